@@ -1,6 +1,6 @@
 """Arithmetic on prices and changes."""
 
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +17,8 @@ def as_column(value: Column | str) -> Column:
 
 
 def is_finite(value: Column | str) -> Column:
-    """False for NaN and the infinities, null for null. Two plain comparisons, so Parquet scans apply it."""
-    value = as_column(value)
-    return (value > -math.inf) & (value < math.inf)
+    """False for NaN and the infinities, null for null. A plain range, so files and databases apply it."""
+    return as_column(value).between(-sys.float_info.max, sys.float_info.max)
 
 
 def all_finite(*values: Column | str) -> Column:
