@@ -10,7 +10,7 @@ from tickwatch import schemas
 from tickwatch.operators.messages import FOREX_FORMAT, STOCK_FORMAT, MessageFormat
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """What sets one feed apart: its topic, its message format and its price table."""
 

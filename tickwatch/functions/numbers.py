@@ -5,6 +5,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DIGITS = r"\A\d+\z"
 _DECIMAL_NUMBER = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 # The stock vendor sends prices as ten-thousandths.
@@ -55,12 +56,17 @@ def from_fixed_point(price: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """A finite decimal number as a double; null for any other text."""
-    text = as_column(text)
-    return finite_or_null(F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double"))
+    """A decimal number as a double, infinite if it is too large for one; null for any other text."""
+    return _if_decimal(text).try_cast("double")
 
 
 def parse_whole_number(text: Column | str) -> Column:
     """A decimal number truncated toward zero; null for other text and for values beyond 64 bits."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("decimal(38,19)").try_cast("bigint")
+    truncated = _if_decimal(text).try_cast("decimal(38,19)").try_cast("bigint")
+    return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).otherwise(truncated)
+
+
+def _if_decimal(text: Column | str) -> Column:
+    """Spark's casts also accept Java spellings such as 1d and 0x1p3, which are not numbers in a quote."""
+    return F.when(as_column(text).rlike(_DECIMAL_NUMBER), as_column(text))

@@ -14,10 +14,12 @@ QUARANTINE = "feed string not null, seq bigint not null, reason string not null,
 QUARANTINE_COUNTS = "feed string not null, reason string not null, n_messages bigint not null"
 
 
-def publish_quotes(vendor_quotes: DataFrame, subscriptions: DataFrame, feed: Feed, topic: Topic) -> None:
+def publish_quotes(
+    vendor_quotes: DataFrame, subscriptions: DataFrame, feed: Feed, topic: Topic, load: int | None = None
+) -> None:
     """Send every quote of a subscribed instrument to a topic. Quotes are checked by consumers, not here."""
     wanted = only_subscribed(vendor_quotes, subscriptions, feed.message_format.key_field)
-    topic.publish(encode_messages(wanted, feed.message_format))
+    topic.publish(encode_messages(wanted, feed.message_format), load)
 
 
 def quarantine(stock_messages: DataFrame, forex_messages: DataFrame, table: Sink, counts: Sink) -> None:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tickwatch.defaults import BAND_FACTOR, MIN_SAMPLES
 from tickwatch.functions.bands import lower_limit, upper_limit
-from tickwatch.functions.moments import statistics_of
+from tickwatch.functions.moments import moments_of, statistics_of
 from tickwatch.functions.numbers import zero_if_below
 from tickwatch.operators.baselines import summarize_changes
+from tickwatch.operators.changes import finite_changes
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import materialize
 
@@ -28,7 +29,7 @@ def clipped_baselines(
     codes that have not settled; no price is shuffled or rewritten. n_rounds counts the passes that
     removed something.
     """
-    changes = prices.select("code", "percent_change")
+    changes = finite_changes(prices).select("code", "percent_change")
     everything = {"n_total": F.col("moments.n"), "floor": F.lit(-math.inf), "ceiling": F.lit(math.inf)}
     kept = summarize_changes(changes).withColumns(everything).filter(F.col("n_total") >= min_samples)
     has_outliers = (F.col("moments.low") < lower_limit(factor)) | (F.col("moments.high") > upper_limit(factor))
@@ -63,5 +64,6 @@ def _keep_inside_band(changes: DataFrame, fits: DataFrame, factor: float) -> Dat
         F.least("ceiling", upper_limit(factor)).alias("ceiling"),
     )
     inside = F.col("percent_change").between(F.col("floor"), F.col("ceiling"))
-    remaining = lookup_join(changes, intervals, "code").filter(inside)
-    return summarize_changes(remaining, "n_total", "floor", "ceiling")
+    remaining = lookup_join(changes, intervals, "code").filter(inside).groupBy("code")
+    carried = (F.max(name).alias(name) for name in intervals.columns[1:])
+    return remaining.agg(moments_of("percent_change").alias("moments"), *carried)

@@ -13,7 +13,13 @@ from tickwatch import schemas
 from tickwatch.defaults import BATCH_MS
 from tickwatch.functions.clock import interval_start, parse_instant
 from tickwatch.functions.labels import strip_feed_suffix
-from tickwatch.functions.numbers import finite_or_null, from_fixed_point, parse_number, parse_whole_number
+from tickwatch.functions.numbers import (
+    all_finite,
+    finite_or_null,
+    from_fixed_point,
+    parse_number,
+    parse_whole_number,
+)
 from tickwatch.scale.joins import lookup_join
 
 
@@ -79,13 +85,18 @@ def decode_messages(messages: DataFrame, message_format: MessageFormat) -> DataF
     fields = {name: F.when(F.schema_of_variant(body[name]) == "STRING", text) for name, text in raw.items()}
     for name in message_format.number_fields:
         raw[name] = fields[name] = body[name]
-    quote = message_format.to_quote(fields)
-    flaw = F.when(body.isNull(), "malformed").when(_any_null(list(raw.values())), "missing_field")
+    lacks_field = F.greatest(*(text.isNull() for text in raw.values()))
+    flaw = F.when(body.isNull(), "malformed").when(lacks_field, "missing_field")
+    texts = _with_body(messages, message_format).select(
+        *messages.columns, flaw.alias("reason"), *(text.alias(f"_{name}") for name, text in fields.items())
+    )
 
+    quote = message_format.to_quote({name: F.col(f"_{name}") for name in fields})
+    outcome = F.struct("reason", *(value.alias(name) for name, value in quote.items()))
     # Filters cannot pass a generator, so one on the outcome does not parse every message a second time.
-    outcome = F.struct(flaw.alias("reason"), *(value.alias(name) for name, value in quote.items()))
-    decoded = _with_body(messages, message_format).select(*messages.columns, F.inline(F.array(outcome)))
-    reason = F.coalesce("reason", F.when(_any_null([F.col(name) for name in quote]), "bad_value"))
+    decoded = texts.select(*messages.columns, F.inline(F.array(outcome)))
+    is_usable = F.isnotnull("time") & F.isnotnull("code") & all_finite("bid_price", "ask_price")
+    reason = F.coalesce("reason", F.when(~is_usable, "bad_value"))
     valid = {name: F.when(F.isnull("reason"), F.col(name)) for name in quote}
     return decoded.withColumn("reason", reason).withColumns(valid)
 
@@ -135,7 +146,3 @@ def _with_body(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     pair = F.from_json(wrapped, f"array<struct<{', '.join(members)}>>", {"allowSingleQuotes": "false"})
     complete = F.get("_pair", 1)["_marker"] == marker
     return messages.withColumn("_pair", pair).withColumn("_body", F.when(complete, F.get("_pair", 0)))
-
-
-def _any_null(values: list[Column]) -> Column:
-    return F.greatest(*(value.isNull() for value in values))

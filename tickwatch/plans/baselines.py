@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch import schemas
-from tickwatch.defaults import BAND_FACTOR
+from tickwatch.defaults import BAND_FACTOR, MIN_SAMPLES
 from tickwatch.functions.clock import market_date, midnight_ms
 from tickwatch.jobs import refresh
 from tickwatch.operators import clipping
-from tickwatch.operators.baselines import cumulative_baselines, latest_baselines, with_control_limits
+from tickwatch.operators.baselines import cumulative_baselines, fit_baselines, latest_baselines, with_control_limits
+from tickwatch.operators.subscriptions import only_subscribed
 from tickwatch.plans.inputs import prices_and_baselines
+from tickwatch.plans.listings import stock_subscription_list
 from tickwatch.scale.scratch import new_folder
 from tickwatch.sources.dataset import read_table, read_tables
 from tickwatch.sources.tables import AppendTable, SnapshotTable
@@ -67,6 +69,12 @@ def incremental_baselines(spark: SparkSession, data_dir: str, *, output: str | N
     return cumulative_baselines(totals.read())
 
 
+def subscribed_baselines(spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """Fresh fits, with their sample sizes, for only the stocks that are subscribed to. Nothing is stored."""
+    codes = stock_subscription_list(spark, data_dir).select(F.col("symbol").alias("code"))
+    return fit_baselines(only_subscribed(read_table(spark, data_dir, "stock_prices"), codes, "code"), min_samples)
+
+
 def latest_control_limits(spark: SparkSession, data_dir: str, *, factor: float = BAND_FACTOR) -> DataFrame:
     """Each stock's newest usable baseline with its control limits."""
     return with_control_limits(latest_baselines(read_table(spark, data_dir, "stock_distributions")), factor)

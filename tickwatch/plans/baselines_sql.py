@@ -1,6 +1,6 @@
 """The results of `baselines`, stated in DuckDB SQL."""
 
-from tickwatch.plans.common_sql import BASELINES, CHANGES, FITS, OUTSIDE, TRADE_DATE, statistics
+from tickwatch.plans.common_sql import BASELINES, CHANGES, FITS, OUTSIDE, TICKERS, TRADE_DATE, statistics
 
 REFRESHED_STOCK_BASELINES = f"""
 WITH {CHANGES}, {FITS}
@@ -34,6 +34,8 @@ FROM days JOIN dated USING (code) WHERE day <= trade_date
 GROUP BY code, trade_date, n_new HAVING count(*) >= 30
 """
 
+SUBSCRIBED_BASELINES = f"WITH {CHANGES}, {FITS}, {TICKERS} FROM fits SEMI JOIN tickers ON code = symbol"
+
 LATEST_CONTROL_LIMITS = f"""
 WITH {BASELINES}
 SELECT code, baseline_time AS time, mean, stdev, mean - 3 * stdev AS lower_limit, mean + 3 * stdev AS upper_limit

@@ -4,14 +4,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwatch.defaults import BATCH_MS
 from tickwatch.feeds import FOREX, STOCK
 from tickwatch.functions.numbers import zero_if_below
 from tickwatch.jobs import repair
 from tickwatch.jobs.refresh import run_stamp
 from tickwatch.operators import changes
+from tickwatch.operators.messages import parse_messages
 from tickwatch.operators.quotes import clean_forex_quotes, is_late, with_mid_and_spread
 from tickwatch.plans.inputs import stock_quotes
-from tickwatch.scale.scratch import new_folder
+from tickwatch.scale.scratch import materialize_if_large, new_folder
 from tickwatch.sources.dataset import read_table
 
 _RUN_TIME = dt.datetime(2024, 3, 30, 6, tzinfo=dt.UTC)
@@ -36,6 +38,12 @@ def forex_changes(spark: SparkSession, data_dir: str, *, run_time: dt.datetime =
     return FOREX.price_rows(moves.withColumn("processing_time", run_stamp(run_time))).drop("arrived_at")
 
 
+def micro_batch_changes(spark: SparkSession, data_dir: str, *, batch_ms: int = BATCH_MS) -> DataFrame:
+    """The price rows that the live job makes of the stock messages, in one batch run, to backfill an outage."""
+    quotes = parse_messages(read_table(spark, data_dir, "stock_messages"), STOCK.message_format)
+    return STOCK.price_rows(changes.batch_changes(materialize_if_large(quotes), batch_ms)).drop("arrived_at")
+
+
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's tick-to-tick log returns."""
     log_return = zero_if_below("log_return", _LEAST_LOG_RETURN)

@@ -1,6 +1,6 @@
 """The results of `changes`, stated in DuckDB SQL."""
 
-from tickwatch.plans.common_sql import QUOTES, instant, linked
+from tickwatch.plans.common_sql import ARRIVAL_BATCH, QUOTES, STOCK_DECODED, instant, linked
 
 _PRICES = "bid_price, ask_price, mid_price, bid_ask_spread"
 
@@ -19,6 +19,12 @@ SELECT seq, TIMESTAMPTZ '2024-03-30 06:00:00+00' AS processing_time, time, code,
 FROM ({linked("quotes")}) WHERE lagged_price <> 0
 """
 
+BATCH_CHANGES = f"""
+WITH {STOCK_DECODED}
+SELECT seq, time, code, {_PRICES}, lagged_price, percent_change
+FROM ({linked("stock_parsed", f"code, {ARRIVAL_BATCH}")}) WHERE lagged_price <> 0
+"""
+
 LOG_RETURNS = f"""
 WITH {QUOTES},
 logged AS (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwatch import schemas
 from tickwatch.defaults import BAND_FACTOR, DAY_MS
+from tickwatch.feeds import FOREX
 from tickwatch.operators import backtests, detection
 from tickwatch.plans.inputs import prices_and_baselines, stock_quotes
 from tickwatch.scale.scratch import new_folder
@@ -20,6 +21,12 @@ def detect_anomalies(
     return table.read()
 
 
+def detect_forex_anomalies(spark: SparkSession, data_dir: str, *, factor: float = BAND_FACTOR) -> DataFrame:
+    """Every stored forex move outside its pair's band, by the batch that stored it."""
+    flagged = detection.detect_anomalies(*prices_and_baselines(spark, data_dir, FOREX), factor)
+    return flagged.select("processing_time", "code", "percent_change", "num_of_std_away")
+
+
 def prices_with_limits(spark: SparkSession, data_dir: str, *, factor: float = BAND_FACTOR) -> DataFrame:
     """Every stored tick with its control limits, for control charts."""
     return detection.classify_prices(*prices_and_baselines(spark, data_dir), factor)

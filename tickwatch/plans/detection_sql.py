@@ -3,6 +3,7 @@
 from tickwatch.plans.common_sql import (
     BASELINES,
     CHANGES,
+    FOREX_BASELINES,
     INTENSITY,
     OUTSIDE,
     QUOTES,
@@ -17,6 +18,12 @@ WITH {CHANGES}, {BASELINES}
 SELECT time, code, percent_change, {INTENSITY} FROM changes JOIN baselines USING (code) WHERE {OUTSIDE}
 """
 
+FOREX_ANOMALIES = f"""
+WITH {FOREX_BASELINES}
+SELECT processing_time, code, percent_change, {INTENSITY}
+FROM forex_prices JOIN forex_baselines USING (code) WHERE isfinite(percent_change) AND {OUTSIDE}
+"""
+
 PRICES_WITH_LIMITS = f"""
 WITH {BASELINES},
 limits AS (

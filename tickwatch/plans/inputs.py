@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwatch.feeds import STOCK, Feed
 from tickwatch.operators.baselines import latest_baselines
 from tickwatch.operators.quotes import clean_stock_quotes
 from tickwatch.sources.dataset import read_table, read_tables
@@ -12,7 +13,7 @@ def stock_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_stock_quotes(read_table(spark, data_dir, "stock_quotes"))
 
 
-def prices_and_baselines(spark: SparkSession, data_dir: str, feed: str = "stock") -> tuple[DataFrame, DataFrame]:
+def prices_and_baselines(spark: SparkSession, data_dir: str, feed: Feed = STOCK) -> tuple[DataFrame, DataFrame]:
     """A feed's stored prices, and the newest usable baseline of each of its codes."""
-    prices, history = read_tables(spark, data_dir, f"{feed}_prices", f"{feed}_distributions")
+    prices, history = read_tables(spark, data_dir, f"{feed.name}_prices", f"{feed.name}_distributions")
     return prices, latest_baselines(history)

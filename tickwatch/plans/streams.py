@@ -1,42 +1,55 @@
-"""The streaming jobs, run over stored tables that are played back in `pieces` micro-batches."""
+"""The streaming jobs, run over stored tables that are played back in `pieces` micro-batches.
+
+Running a plan again with the same `output` resumes it, and adds nothing if it had finished.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.feeds import FOREX, STOCK, Feed, both_feeds
 from tickwatch.plans.inputs import stock_quotes
+from tickwatch.plans.listings import stock_subscription_list
 from tickwatch.scale.scratch import new_folder
 from tickwatch.sources.dataset import InputTable, read_table
+from tickwatch.sources.topics import FolderTopic
 from tickwatch.streaming.bursts import BurstJob
 from tickwatch.streaming.continuous import ContinuousChangesJob, RunWarningsJob
 from tickwatch.streaming.daily_cycle import DailyCycleJob
 from tickwatch.streaming.dashboards import LiveBubblesJob, SlidingPressureJob
-from tickwatch.streaming.feed import FeedJob, FeedSettings
+from tickwatch.streaming.feed import FeedJob
+from tickwatch.streaming.intervals import Intervals
 from tickwatch.streaming.online import OnlineAnomaliesJob
+from tickwatch.streaming.publisher import PublisherJob
 from tickwatch.streaming.recovery import recovery_drill
 from tickwatch.streaming.redeliveries import RedeliveryFilterJob
 from tickwatch.streaming.replay import DEFAULT_PIECES, Replay, play
+from tickwatch.streaming.runtime import Pace, run_jobs
 
 
 def stream_stock_prices(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:
     """Consume the stock messages, difference each arrival batch, and return the price table."""
-    return _run_feed(spark, data_dir, STOCK, None, pieces, output).prices.read().drop("arrived_at")
+    job, replay = _feed_job(spark, data_dir, STOCK, _folder(spark, output), pieces, baselines=None)
+    play({job: replay})
+    return job.prices.read().drop("arrived_at")
 
 
 def stream_forex_prices(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:
     """Consume the forex messages, difference and stamp each arrival batch, and return the price table."""
-    return _run_feed(spark, data_dir, FOREX, None, pieces, output).prices.read().drop("arrived_at")
+    job, replay = _feed_job(spark, data_dir, FOREX, _folder(spark, output), pieces, baselines=None)
+    play({job: replay})
+    return job.prices.read().drop("arrived_at")
 
 
 def stream_stock_anomalies(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:
     """Run the whole live stock job, and return the anomaly table."""
-    job = _run_feed(spark, data_dir, STOCK, _baselines(spark, data_dir, STOCK), pieces, output)
+    job, replay = _feed_job(spark, data_dir, STOCK, _folder(spark, output), pieces, _baselines(spark, data_dir, STOCK))
+    play({job: replay})
     return job.anomalies.read().drop("arrived_at")
 
 
@@ -44,7 +57,8 @@ def stream_forex_anomalies(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:
     """Run the whole live forex job, and return its own anomaly table."""
-    job = _run_feed(spark, data_dir, FOREX, _baselines(spark, data_dir, FOREX), pieces, output)
+    job, replay = _feed_job(spark, data_dir, FOREX, _folder(spark, output), pieces, _baselines(spark, data_dir, FOREX))
+    play({job: replay})
     return job.anomalies.read().drop("arrived_at")
 
 
@@ -52,21 +66,38 @@ def stream_both_feeds(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:
     """Run the stock and forex jobs side by side, and account for every message by arrival date."""
-    folder, replays = _folder(spark, output), {}
-    for feed in (STOCK, FOREX):
-        replay = _messages(spark, data_dir, feed, pieces)
-        settings = FeedSettings(final_seq=replay.final_seq)
-        replays[FeedJob(spark, f"{folder}/{feed.name}", feed, _baselines(spark, data_dir, feed), settings)] = replay
-    play(replays)
-    return both_feeds(*(job.ledger() for job in replays))
+    folder = _folder(spark, output)
+    jobs = dict(
+        _feed_job(spark, data_dir, feed, f"{folder}/{feed.name}", pieces, _baselines(spark, data_dir, feed))
+        for feed in (STOCK, FOREX)
+    )
+    play(jobs)
+    return both_feeds(*(job.ledger() for job in jobs))
+
+
+def publish_and_consume(
+    spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
+) -> DataFrame:
+    """Take the vendor's stock quotes through the publisher, the topic and the live job; return the anomalies."""
+    folder = _folder(spark, output)
+    topic = FolderTopic(spark, folder, STOCK.topic)
+    publisher = PublisherJob(spark, f"{folder}/publisher", STOCK, stock_subscription_list(spark, data_dir), topic)
+    play({publisher: _replay(read_table(spark, data_dir, "stock_quotes"), folder, pieces)})
+
+    final_seq = topic.read().agg(F.max(F.struct("arrived_at", "seq"))["seq"]).first()[0]
+    baselines = _baselines(spark, data_dir, STOCK)
+    consumer = FeedJob(spark, f"{folder}/consumer", STOCK, baselines, Intervals(final_seq=final_seq))
+    run_jobs({consumer: topic.read_stream()}, Pace.BACKLOG)
+    return consumer.anomalies.read().drop("arrived_at")
 
 
 def stream_restart_recovery(
     spark: SparkSession, data_dir: str, *, pieces: int = 3, stop_at_batch: int = 1, output: str | None = None
 ) -> DataFrame:
     """Stop the stock job between its two writes, restart it, and return its price and anomaly tables."""
-    replay, baselines = _messages(spark, data_dir, STOCK, pieces), _baselines(spark, data_dir, STOCK)
-    job = recovery_drill(spark, _folder(spark, output), STOCK, baselines, replay, stop_at_batch)
+    folder = _folder(spark, output)
+    replay = _replay(read_table(spark, data_dir, "stock_messages"), folder, pieces)
+    job = recovery_drill(spark, folder, STOCK, _baselines(spark, data_dir, STOCK), replay, stop_at_batch)
     move = ("seq", "time", "code", "percent_change")
     prices = job.prices.read().select(F.lit("prices").alias("table_name"), *move)
     anomalies = job.anomalies.read().select(F.lit("anomalies").alias("table_name"), *move, "num_of_std_away")
@@ -77,8 +108,9 @@ def stream_anomaly_bursts(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:
     """Gather the live stock job's anomalies into same-direction bursts, and return the burst table."""
-    replay, baselines = _messages(spark, data_dir, STOCK, pieces), _baselines(spark, data_dir, STOCK)
-    job = BurstJob(spark, _folder(spark, output), STOCK, baselines, FeedSettings(final_seq=replay.final_seq))
+    folder = _folder(spark, output)
+    replay = _replay(read_table(spark, data_dir, "stock_messages"), folder, pieces)
+    job = BurstJob(spark, folder, STOCK, _baselines(spark, data_dir, STOCK), replay.intervals)
     play({job: replay})
     return job.bursts()
 
@@ -87,8 +119,9 @@ def stream_daily_cycle(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:
     """Run the stock quotes through the system from a cold start, with nightly refits; return the anomalies."""
-    replay = Replay(stock_quotes(spark, data_dir), pieces=pieces)
-    job = DailyCycleJob(spark, _folder(spark, output), FeedSettings(final_seq=replay.final_seq))
+    folder = _folder(spark, output)
+    replay = _replay(stock_quotes(spark, data_dir), folder, pieces)
+    job = DailyCycleJob(spark, folder, replay.intervals)
     play({job: replay})
     return job.anomalies.read()
 
@@ -98,7 +131,7 @@ def stream_continuous_changes(
 ) -> DataFrame:
     """Difference the stock quotes as they arrive, across batch boundaries, and return the change table."""
     job = ContinuousChangesJob(spark, _folder(spark, output))
-    play({job: Replay(stock_quotes(spark, data_dir), pieces=pieces)})
+    play({job: _replay(stock_quotes(spark, data_dir), job.folder, pieces)})
     return job.changes.read()
 
 
@@ -107,7 +140,7 @@ def stream_run_warnings(
 ) -> DataFrame:
     """Warn whenever a stock makes a second anomalous move in a row in one direction; return the warnings."""
     job = RunWarningsJob(spark, _folder(spark, output), _baselines(spark, data_dir, STOCK))
-    play({job: Replay(stock_quotes(spark, data_dir), pieces=pieces)})
+    play({job: _replay(stock_quotes(spark, data_dir), job.folder, pieces)})
     return job.warnings.read()
 
 
@@ -116,7 +149,7 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Filter redelivered copies out of the stock messages, and return the messages kept."""
     job = RedeliveryFilterJob(spark, _folder(spark, output))
-    play({job: _messages(spark, data_dir, STOCK, pieces)})
+    play({job: _replay(read_table(spark, data_dir, "stock_messages"), job.folder, pieces)})
     return job.kept.read()
 
 
@@ -125,7 +158,7 @@ def stream_online_anomalies(
 ) -> DataFrame:
     """Flag the stored forex moves against baselines that the stream updates itself; return the anomalies."""
     job = OnlineAnomaliesJob(spark, _folder(spark, output))
-    play({job: Replay(read_table(spark, data_dir, "forex_prices"), "processing_time", pieces)})
+    play({job: _replay(read_table(spark, data_dir, "forex_prices"), job.folder, pieces, "processing_time")})
     return job.anomalies.read()
 
 
@@ -134,7 +167,7 @@ def stream_live_bubbles(
 ) -> DataFrame:
     """Keep each day's bubbles up to date as the stored anomalies stream in, and return the bubble table."""
     job = LiveBubblesJob(spark, _folder(spark, output), InputTable(spark, data_dir, "companies"))
-    play({job: Replay(read_table(spark, data_dir, "stock_anomalies"), "time", pieces)})
+    play({job: _replay(read_table(spark, data_dir, "stock_anomalies"), job.folder, pieces, "time")})
     return job.bubbles.read()
 
 
@@ -143,7 +176,7 @@ def stream_sliding_pressure(
 ) -> DataFrame:
     """The sliding five-minute windows, finished or still open, in which a stock's anomalies lean one way."""
     job = SlidingPressureJob(spark, _folder(spark, output))
-    play({job: Replay(read_table(spark, data_dir, "stock_anomalies"), "time", pieces)})
+    play({job: _replay(read_table(spark, data_dir, "stock_anomalies"), job.folder, pieces, "time")})
     return job.finished.read().unionByName(job.unfinished())
 
 
@@ -151,18 +184,16 @@ def _folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "stream")
 
 
-def _baselines(spark: SparkSession, data_dir: str, feed: Feed) -> InputTable:
-    return InputTable(spark, data_dir, f"{feed.name}_distributions")
+def _replay(rows: DataFrame, folder: str, pieces: int, time: str = "arrived_at") -> Replay:
+    return Replay(rows, f"{folder}/replay", pieces, time)
 
 
-def _messages(spark: SparkSession, data_dir: str, feed: Feed, pieces: int) -> Replay:
-    return Replay(read_table(spark, data_dir, f"{feed.name}_messages"), pieces=pieces)
+def _baselines(spark: SparkSession, data_dir: str, feed: Feed) -> InputTable:
+    return InputTable(spark, data_dir, f"{feed.name}_distributions")
 
 
-def _run_feed(
-    spark: SparkSession, data_dir: str, feed: Feed, baselines: InputTable | None, pieces: int, output: str | None
-) -> FeedJob:
-    replay = _messages(spark, data_dir, feed, pieces)
-    job = FeedJob(spark, _folder(spark, output), feed, baselines, FeedSettings(final_seq=replay.final_seq))
-    play({job: replay})
-    return job
+def _feed_job(
+    spark: SparkSession, data_dir: str, feed: Feed, folder: str, pieces: int, baselines: InputTable | None
+) -> tuple[FeedJob, Replay]:
+    replay = _replay(read_table(spark, data_dir, f"{feed.name}_messages"), folder, pieces)
+    return FeedJob(spark, folder, feed, baselines, replay.intervals), replay

@@ -16,6 +16,7 @@ from tickwatch.plans.common_sql import (
     QUOTES,
     STOCK_DECODED,
     STRONG_ANOMALIES,
+    TICKERS,
     TRADE_DATE,
     interval_start,
     linked,
@@ -71,6 +72,13 @@ SELECT feed, {ARRIVAL_DATE} AS arrival_date, count(*) FILTER (stage = 'decoded')
 FROM ({_STAGES}) GROUP BY feed, arrival_date
 """
 
+SUBSCRIBED_ANOMALIES = f"""
+WITH {QUOTES}, {TICKERS}, {BASELINES},
+published AS (FROM quotes WHERE seq IN (SELECT seq FROM stock_quotes SEMI JOIN tickers USING (ticker))),
+ticks AS ({_batch_changes("published")})
+SELECT seq, time, code, percent_change, {INTENSITY} FROM ticks JOIN baselines USING (code) WHERE {OUTSIDE}
+"""
+
 RECOVERED_TABLES = f"""
 WITH {_STOCK_JOB}
 SELECT 'anomalies' AS table_name, {_ANOMALY} FROM stock_flagged

@@ -28,7 +28,7 @@ from tickwatch.scale.sizes import MIN_SLICE_ROWS, is_small
 
 # Bounds the cut points and the carried values, which are both broadcast, whatever the size of the input.
 _MAX_SLICES = 65_536
-_SLICES_PER_PARTITION = 2
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 _POSITION, _SALT, _CUTS, _IS_CUT, _SLICE = "_position", "_salt", "_cuts", "_is_cut", "_slice"

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def staging_name() -> str:
+    """A new name for unfinished work, which Spark's file readers skip."""
+    return f"_staging-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on the file system that its path names."""
 
@@ -31,6 +38,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._locate("")))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def numbers(self, key: str) -> list[int]:
+        """The sorted numbers of the entries named `<key>=<number>`."""
+        return sorted(int(name.partition("=")[2]) for name in self.names(f"{key}="))
+
     def make(self, name: str = "") -> None:
         """Create the folder, or a folder in it, unless it exists."""
         self._files.mkdirs(self._locate(name))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from tickwatch.sources.folders import Folder
+from tickwatch.sources.folders import Folder, staging_name
 
 _SCHEMA_FILE = "_schema.json"
 
@@ -67,7 +67,7 @@ class ParquetTable:
     def create(self) -> Self:
         """Create the table unless it exists. An existing one keeps its rows and must have this schema."""
         if not self.folder.has(_SCHEMA_FILE):
-            staged = _staging_name()
+            staged = staging_name()
             self.folder.write_text(staged, self.schema.json())
             self.folder.rename(staged, _SCHEMA_FILE)
         elif self.stored_schema() != self.schema:
@@ -91,7 +91,7 @@ class AppendTable(ParquetTable):
         if self.folder.has(name):
             return
         self.create()
-        staged, written = _staging_name(), Observation()
+        staged, written = staging_name(), Observation()
         counted = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
         counted.write.parquet(self.folder.child(staged))
         if written.get["rows"]:
@@ -132,7 +132,7 @@ class SnapshotTable(ParquetTable):
 
     def versions(self) -> list[int]:
         """The stored versions, oldest first."""
-        return sorted(int(name.partition("=")[2]) for name in self.folder.names("version="))
+        return self.folder.numbers("version")
 
     def newest_version(self, before: int | None = None) -> int | None:
         """The greatest stored version, or the greatest below `before`."""
@@ -146,7 +146,7 @@ class SnapshotTable(ParquetTable):
         if self.folder.has(name):
             return
         self.create()
-        staged = _staging_name()
+        staged = staging_name()
         conform(rows, self.schema).write.parquet(self.folder.child(staged))
         self.folder.rename(staged, name)
         self._written.append(name)
@@ -217,8 +217,3 @@ class KeyedTable:
     def _patched(self, rows: DataFrame, patch: DataFrame) -> DataFrame:
         untouched = rows.join(patch.select(*self._keys), self._keys, "left_anti")
         return patch.filter(~F.col("deleted")).drop("deleted").unionByName(untouched)
-
-
-def _staging_name() -> str:
-    """A new name that Spark's file readers skip."""
-    return f"_staging-{uuid.uuid4().hex}"

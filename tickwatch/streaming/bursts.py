@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.defaults import BURST_GAP_MS, MINUTE_MS
+from tickwatch.defaults import BAND_FACTOR, BURST_GAP_MS, MINUTE_MS
 from tickwatch.feeds import Feed
 from tickwatch.operators.episodes import directed_moves, merge_bursts, single_bursts
 from tickwatch.operators.quotes import is_late
+from tickwatch.scale.overlap import side_by_side
 from tickwatch.scale.scratch import cached
 from tickwatch.sources.tables import AppendTable, Source
-from tickwatch.streaming.feed import FeedJob, FeedSettings
+from tickwatch.streaming.feed import FeedJob
+from tickwatch.streaming.intervals import Intervals
 
 _BURSTS = "code string, direction int, start_time bigint, end_time bigint, n bigint, total_change double"
 _TOO_LATE = "code string, n_too_late bigint"
@@ -31,29 +33,36 @@ class BurstJob(FeedJob):
         folder: str,
         feed: Feed,
         baselines: Source,
-        settings: FeedSettings = FeedSettings(),
+        intervals: Intervals = Intervals(),
+        *,
+        factor: float = BAND_FACTOR,
         gap_ms: int = BURST_GAP_MS,
         lateness_ms: int = 10 * MINUTE_MS,
         min_count: int = 2,
     ) -> None:
-        super().__init__(spark, folder, feed, baselines, settings)
+        super().__init__(spark, folder, feed, baselines, intervals, factor=factor)
         self._gap_ms, self._lateness_ms, self._min_count = gap_ms, lateness_ms, min_count
         self.too_late = AppendTable(spark, f"{folder}/too_late", _TOO_LATE)
         self._closed = AppendTable(spark, f"{folder}/closed_bursts", _BURSTS)
         self._open = self.state_table("open_bursts", _BURSTS)
 
     def store_anomalies(self, anomalies: DataFrame, batch_id: int, horizon: int) -> None:
+        late = is_late(self._lateness_ms)
         with cached(anomalies):
-            super().store_anomalies(anomalies, batch_id, horizon)
-            late = is_late(self._lateness_ms)
-            ignored = directed_moves(anomalies).filter(late).groupBy("code")
-            self.too_late.append(ignored.agg(F.count("*").alias("n_too_late")), batch_id)
-
-            parts = single_bursts(anomalies.filter(~late)).unionByName(self._open.read(before=batch_id))
-            with cached(merge_bursts(parts, self._gap_ms)) as bursts:
-                out_of_reach = F.col("end_time") < horizon - self._lateness_ms - self._gap_ms
-                self._closed.append(bursts.filter(out_of_reach & (F.col("n") >= self._min_count)), batch_id)
-                self._open.replace(bursts.filter(~out_of_reach), batch_id)
+            ignored = directed_moves(anomalies).filter(late).groupBy("code").agg(F.count("*").alias("n_too_late"))
+            side_by_side(
+                self.spark,
+                lambda: self.anomalies.append(anomalies, batch_id),
+                lambda: self.too_late.append(ignored, batch_id),
+                lambda: self._extend_bursts(anomalies.filter(~late), batch_id, horizon),
+            )
+
+    def _extend_bursts(self, anomalies: DataFrame, batch_id: int, horizon: int) -> None:
+        parts = single_bursts(anomalies).unionByName(self._open.read(before=batch_id))
+        out_of_reach = F.col("end_time") < horizon - self._lateness_ms - self._gap_ms
+        with cached(merge_bursts(parts, self._gap_ms)) as bursts:
+            self._closed.append(bursts.filter(out_of_reach & (F.col("n") >= self._min_count)), batch_id)
+            self._open.replace(bursts.filter(~out_of_reach), batch_id)
 
     def bursts(self) -> DataFrame:
         """The bursts as of the last finished batch, open ones included."""

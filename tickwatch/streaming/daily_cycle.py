@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tickwatch import schemas
-from tickwatch.defaults import MARKET_ZONE, MIN_SAMPLES
+from tickwatch.defaults import BAND_FACTOR, MARKET_ZONE, MIN_SAMPLES
 from tickwatch.functions.clock import arrival_date
 from tickwatch.functions.moments import MOMENTS_TYPE
 from tickwatch.operators.baselines import add_summaries, summarize_changes
 from tickwatch.operators.changes import batch_changes
 from tickwatch.operators.detection import detect_against_moments
+from tickwatch.scale.overlap import side_by_side
 from tickwatch.scale.scratch import cached
 from tickwatch.sources.tables import AppendTable, SnapshotTable
-from tickwatch.streaming.feed import FeedSettings
-from tickwatch.streaming.intervals import IntervalGate
+from tickwatch.streaming.intervals import Intervals
 from tickwatch.streaming.runtime import StreamJob
 
 _PRICES = StructType([*schemas.LIVE_STOCK_PRICES, StructField("arrival_date", DateType())])
@@ -41,42 +41,48 @@ class DailyCycleJob(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        settings: FeedSettings = FeedSettings(),
+        intervals: Intervals = Intervals(),
+        *,
+        factor: float = BAND_FACTOR,
         min_samples: int = MIN_SAMPLES,
         zone: str = MARKET_ZONE,
     ) -> None:
         super().__init__(spark, folder)
-        self._settings, self._min_samples, self._zone = settings, min_samples, zone
+        self._intervals, self._factor, self._min_samples, self._zone = intervals, factor, min_samples, zone
         self.prices = AppendTable(spark, f"{folder}/prices", _PRICES)
         self.baselines = SnapshotTable(spark, f"{folder}/baselines", _BASELINES)
         self.anomalies = AppendTable(spark, f"{folder}/anomalies", _ANOMALIES)
-        held = self.state_table("open_interval", schemas.QUOTES)
-        self._gate = IntervalGate(held, settings.final_seq, settings.batch_ms, settings.grace_ms)
+        self._held = self.state_table("open_interval", schemas.QUOTES)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        released = self._gate.release(batch, batch_id)
-        if released is None:
-            return
-        quotes, _ = released
-        changes = batch_changes(quotes, self._settings.batch_ms).withColumn("arrival_date", arrival_date(self._zone))
+        release = self._intervals.release(batch, self._held.read(before=batch_id))
+        if release is not None:
+            side_by_side(
+                self.spark,
+                lambda: self._store_moves(release.complete, batch_id),
+                lambda: self._held.replace(release.held, batch_id),
+            )
+
+    def _store_moves(self, quotes: DataFrame, batch_id: int) -> None:
+        changes = batch_changes(quotes, self._intervals.length_ms).withColumn("arrival_date", arrival_date(self._zone))
         with cached(changes.select(*_PRICES.names)) as prices:
             self.prices.append(prices, batch_id)
             days = sorted(prices.agg(F.collect_set(F.unix_date("arrival_date"))).first()[0])
             if not days:
                 return
             in_force = functools.reduce(DataFrame.unionByName, map(self._baselines_of, days))
-            anomalies = detect_against_moments(
-                prices, in_force, ["code", "arrival_date"], self._settings.factor, self._min_samples
-            )
+            keys = ["code", "arrival_date"]
+            anomalies = detect_against_moments(prices, in_force, keys, self._factor, self._min_samples)
             self.anomalies.append(anomalies, batch_id)
 
     def _baselines_of(self, day: int) -> DataFrame:
-        """The summaries of everything that arrived before a day, counted in days since the epoch."""
+        """The summaries of everything that arrived before a day, which is counted from the epoch."""
         last_refit = self.baselines.newest_version(before=day + 1)
         date = F.date_from_unix_date(F.lit(day))
         if last_refit != day:
             unseen = self.prices.read().filter(F.col("arrival_date") < date)
             if last_refit is not None:
                 unseen = unseen.filter(F.col("arrival_date") >= F.date_from_unix_date(F.lit(last_refit)))
-            self.baselines.replace(add_summaries(self.baselines.read_version(last_refit), summarize_changes(unseen)), day)
+            summaries = add_summaries(self.baselines.read_version(last_refit), summarize_changes(unseen))
+            self.baselines.replace(summaries, version=day)
         return self.baselines.read_version(day).withColumn("arrival_date", date)

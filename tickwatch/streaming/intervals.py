@@ -1,41 +1,47 @@
-"""Makes whole arrival intervals out of micro-batches that may end anywhere."""
+"""Makes whole arrival intervals out of micro-batches that may end anywhere.
+
+Changes are taken within intervals, so without this they would depend on the trigger's timing.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import BATCH_MS
-from tickwatch.sources.tables import SnapshotTable
 
 # The horizon once a feed is over: later than any arrival.
-END_OF_TIME_MS = 2**62
+_END_OF_TIME_MS = 2**62
+
 
+class Release(NamedTuple):
+    """Records divided at a horizon, in epoch ms: those of `complete` intervals, and those still `held`."""
 
-class IntervalGate:
-    """Holds back the newest arrival interval until a later arrival shows that it is complete.
+    complete: DataFrame
+    held: DataFrame
+    horizon: int
 
-    Changes are taken within intervals, so without this they would depend on the trigger's timing.
-    `final_seq` names the last record of a feed that ends; its arrival releases everything. `grace_ms`
-    waits that much longer, for a topic whose partitions are read slightly out of step. Records that come
-    after their interval was released are released at once, as a group of their own.
-    """
 
-    def __init__(
-        self, held: SnapshotTable, final_seq: int | None = None, batch_ms: int = BATCH_MS, grace_ms: int = 0
-    ) -> None:
-        self._held, self._final_seq, self._batch_ms, self._grace_ms = held, final_seq, batch_ms, grace_ms
+@dataclass(frozen=True)
+class Intervals:
+    """Epoch-aligned arrival intervals. One is complete when a record from after its end has been seen."""
 
-    def release(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int] | None:
-        """The records of all complete intervals, and the horizon in epoch ms before which they arrived.
+    length_ms: int = BATCH_MS
+    # Wait this much longer, for a topic whose partitions are read slightly out of step. Records that come
+    # later still are differenced among themselves.
+    grace_ms: int = 0
+    # The last record of a feed that ends. Its arrival completes every interval.
+    final_seq: int | None = None
 
-        None for an empty batch, which changes nothing.
-        """
+    def release(self, batch: DataFrame, held: DataFrame) -> Release | None:
+        """Divide a micro-batch and the records held so far. None for an empty batch, which changes nothing."""
         arrival = F.unix_millis("arrived_at")
-        newest, is_over = batch.agg(F.max(arrival), F.bool_or(F.col("seq") == self._final_seq)).first()
+        newest, is_over = batch.agg(F.max(arrival), F.bool_or(F.col("seq") == self.final_seq)).first()
         if newest is None:
             return None
-        horizon = END_OF_TIME_MS if is_over else (newest - self._grace_ms) // self._batch_ms * self._batch_ms
-        records = batch.unionByName(self._held.read(before=batch_id))
-        self._held.replace(records.filter(arrival >= horizon), batch_id)
-        return records.filter(arrival < horizon), horizon
+        horizon = _END_OF_TIME_MS if is_over else (newest - self.grace_ms) // self.length_ms * self.length_ms
+        records = batch.unionByName(held)
+        return Release(records.filter(arrival < horizon), records.filter(arrival >= horizon), horizon)

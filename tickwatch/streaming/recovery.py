@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwatch.feeds import Feed
 from tickwatch.sources.tables import Sink, Source
-from tickwatch.streaming.feed import FeedJob, FeedSettings
+from tickwatch.streaming.feed import FeedJob
 from tickwatch.streaming.replay import Replay, play
 
 
@@ -44,11 +44,10 @@ def recovery_drill(
 
     The restarted job shares nothing with the stopped one except the files in `folder`.
     """
-    settings = FeedSettings(final_seq=replay.final_seq)
-    restarted = FeedJob(spark, folder, feed, baselines, settings)
+    restarted = FeedJob(spark, folder, feed, baselines, replay.intervals)
     outage = Outage(restarted.anomalies, stop_at_batch)
     try:
-        play({FeedJob(spark, folder, feed, baselines, settings, anomalies=outage): replay})
+        play({FeedJob(spark, folder, feed, baselines, replay.intervals, anomalies=outage): replay})
     except StreamingQueryException:
         if not outage.has_struck:
             raise

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tickwatch.scale.scratch import new_folder
-from tickwatch.sources.folders import Folder
+from tickwatch.sources.folders import Folder, staging_name
+from tickwatch.streaming.intervals import Intervals
 from tickwatch.streaming.runtime import Pace, StreamJob, running
 
 DEFAULT_PIECES = 2
@@ -18,44 +18,46 @@ DEFAULT_PIECES = 2
 class Replay:
     """A table cut into consecutive pieces of a time column, which are delivered to a file stream in turn.
 
-    Rows are copied unchanged and without a shuffle, and a piece has as many files as there are tasks, so
-    each micro-batch is read in parallel. Rows with the same time stay in the same piece.
+    Rows are copied into `folder` unchanged and without a shuffle. A piece has as many files as there are
+    tasks, so each micro-batch is read in parallel, and rows with the same time stay in the same piece.
+    A replay made again on the same folder goes on where the earlier one stopped.
     """
 
-    def __init__(self, rows: DataFrame, time: str = "arrived_at", pieces: int = DEFAULT_PIECES) -> None:
+    def __init__(self, rows: DataFrame, folder: str, pieces: int = DEFAULT_PIECES, time: str = "arrived_at") -> None:
         spark = rows.sparkSession
-        self._folder = Folder(spark, new_folder(spark, "replay"))
+        self._folder = Folder(spark, folder)
+        self._waiting = Folder(spark, self._folder.child("waiting"))
         self._folder.make("delivered")
-        self._folder.remove_at_exit("")
 
         position = F.unix_micros(time) if rows.schema[time].dataType == TimestampType() else F.col(time)
+        piece_ends = F.percentile_approx(position, [(index + 1) / pieces for index in range(pieces)], 1000)
         last_record = F.max(F.struct(time, "seq"))["seq"] if "seq" in rows.columns else F.lit(None)
-        ends = F.percentile_approx(position, [(index + 1) / pieces for index in range(pieces)], 1000)
-        # The seq of the last record to arrive tells a job that waits for more when the feed is over.
-        ends, self.final_seq = rows.agg(ends, last_record).first()
-
-        piece = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-        rows.withColumn("piece", piece).write.partitionBy("piece").parquet(self._folder.child("waiting"))
-        self._waiting = sorted(
-            int(name.partition("=")[2]) for name in Folder(spark, self._folder.child("waiting")).names("piece=")
-        )
+        ends, final_seq = rows.agg(piece_ends, last_record).first()
+        if not self._folder.has("waiting"):
+            piece = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+            staged = staging_name()
+            rows.withColumn("piece", piece).write.partitionBy("piece").parquet(self._folder.child(staged))
+            self._folder.rename(staged, "waiting")
+
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._folder.child("delivered"))
+        # For jobs that wait for whole intervals: tells them when the table has been played to its end.
+        self.intervals = Intervals(final_seq=final_seq)
 
     def deliver(self) -> bool:
         """Let the next piece arrive. False if none was left."""
-        if not self._waiting:
-            return False
-        piece = self._waiting.pop(0)
-        self._folder.rename(f"waiting/piece={piece}", f"delivered/{piece}")
-        return True
+        pieces = self._waiting.numbers("piece")
+        if pieces:
+            self._folder.rename(f"waiting/piece={pieces[0]}", f"delivered/{pieces[0]}")
+        return bool(pieces)
 
 
 def play(jobs: Mapping[StreamJob, Replay]) -> None:
     """Run jobs side by side over what is left of their replays, one micro-batch per piece."""
     with running({job: replay.stream for job, replay in jobs.items()}, Pace.EAGER) as queries:
-        more = True
-        while more:
+        while True:
             for query in queries:
                 query.processAllAvailable()
-            more = any([replay.deliver() for replay in jobs.values()])
+            delivered = [replay.deliver() for replay in jobs.values()]
+            if not any(delivered):
+                return
