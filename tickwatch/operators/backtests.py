@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import BAND_FACTOR, DAY_MS, MARKET_ZONE, MIN_SAMPLES, SECOND_MS
@@ -12,6 +12,7 @@ from tickwatch.operators.baselines import daily_summaries, usable_baselines, wit
 from tickwatch.operators.changes import finite_changes
 from tickwatch.operators.detection import detect_against_moments, flag_anomalies
 from tickwatch.scale.asof import asof_join
+from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import materialize_if_large
 from tickwatch.scale.timeline import Timeline, ahead, total_before
@@ -110,5 +111,5 @@ def _trailing_sums(moves: DataFrame, window_ms: int) -> DataFrame:
     heads = {f"head_{name}": total_before(F.when(~is_echo, F.col(name))) for name in sums}
     tails = {f"tail_{name}": ahead(total_before(F.when(is_echo, F.col(name)))) for name in sums}
     summed = Timeline(events, ["code", "block"], ["time", "is_echo"]).add(**heads, **tails).rows.filter(~is_echo)
-    totals = ((F.zeroifnull(f"head_{name}") + F.zeroifnull(f"tail_{name}")).alias(name) for name in sums)
-    return summed.select("code", "time", "low", "high", *totals)
+    totals = {name: F.zeroifnull(f"head_{name}") + F.zeroifnull(f"tail_{name}") for name in sums}
+    return with_columns_once(summed, totals).select(*instants.columns)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tickwatch import schemas
 from tickwatch.functions.labels import industry_color
+from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
 
 _ATTRIBUTES = ("company_name", "sector", "industry")
@@ -21,13 +22,13 @@ def parse_listing(lines: DataFrame) -> DataFrame:
     options = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
     header_no = lines.agg(F.min("line_no")).scalar()
     fields = F.from_csv("line", schema.simpleString(), options)
-    parsed = lines.filter(F.col("line_no") > header_no).select("line_no", "line", F.inline(F.array(fields)))
+    parsed = with_columns_once(lines.filter(F.col("line_no") > header_no), {"fields": fields})
     reason = (
         F.when(F.trim("line") == "", "blank")
         .when(F.isnotnull("misfit"), "wrong_field_count")
         .when(F.isnull("symbol"), "no_symbol")
     )
-    return parsed.withColumn("reason", reason).drop("misfit")
+    return parsed.select("line_no", "line", "fields.*").withColumn("reason", reason).drop("misfit")
 
 
 def listing_records(lines: DataFrame) -> DataFrame:

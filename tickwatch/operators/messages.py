@@ -20,6 +20,7 @@ from tickwatch.functions.numbers import (
     parse_number,
     parse_whole_number,
 )
+from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
 
 
@@ -92,9 +93,8 @@ def decode_messages(messages: DataFrame, message_format: MessageFormat) -> DataF
     )
 
     quote = message_format.to_quote({name: F.col(f"_{name}") for name in fields})
-    outcome = F.struct("reason", *(value.alias(name) for name, value in quote.items()))
-    # Filters cannot pass a generator, so one on the outcome does not parse every message a second time.
-    decoded = texts.select(*messages.columns, F.inline(F.array(outcome)))
+    outcome = {"reason": F.col("reason"), **quote}
+    decoded = with_columns_once(texts, outcome).select(*messages.columns, *outcome)
     is_usable = F.isnotnull("time") & F.isnotnull("code") & all_finite("bid_price", "ask_price")
     reason = F.coalesce("reason", F.when(~is_usable, "bad_value"))
     valid = {name: F.when(F.isnull("reason"), F.col(name)) for name in quote}

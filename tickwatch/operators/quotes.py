@@ -8,6 +8,7 @@ from tickwatch.defaults import LATE_MS
 from tickwatch.functions.clock import parse_instant
 from tickwatch.functions.labels import strip_feed_suffix
 from tickwatch.functions.numbers import from_fixed_point, is_finite
+from tickwatch.scale.fence import with_columns_once
 
 
 def clean_stock_quotes(vendor_quotes: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def clean_stock_quotes(vendor_quotes: DataFrame) -> DataFrame:
 
 def clean_forex_quotes(vendor_quotes: DataFrame) -> DataFrame:
     """Keep the forex quotes that have a pair, a real instant and two finite prices."""
-    timed = vendor_quotes.withColumn("time", parse_instant("time"))
+    timed = with_columns_once(vendor_quotes, {"time": parse_instant("time")})
     complete = F.isnotnull("code") & is_finite("bid_price") & is_finite("ask_price") & F.isnotnull("time")
     return timed.filter(complete).select(*schemas.QUOTES.names)
 
