@@ -22,7 +22,6 @@ AS_IF_HUGE = {
     SMALL_INPUT_BYTES.key: "-1",
     BROADCAST_BYTES.key: "-1",
     MIN_SLICE_ROWS.key: "4",
-    "spark.sql.shuffle.partitions": "32",
 }
 
 
