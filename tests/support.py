@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -77,6 +78,16 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(got, wanted)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def json_lines(folder: Path) -> list:
+    """The JSON values in a folder's files, in file order."""
+    return [json.loads(line) for file in sorted(folder.glob("part-*")) for line in file.read_bytes().splitlines()]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
