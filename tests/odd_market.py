@@ -110,10 +110,11 @@ class _Market(random.Random):
         return [*rows, *self.sample(rows, 60), *[(midnight_ms("2024-02-06") + 1, HOT_CODE, 1.5, 6.5)] * 300]
 
     def receipts(self, count: int) -> list[tuple]:
-        """(seq, arrived_at, quote time), where seq does not follow the order of arrival."""
+        """(seq, arrived_at, quote time), half of them in one interval; seq does not follow arrival."""
         receipts = []
         for seq in self.sample(range(-50, 3 * count), count):
-            arrival = self.moment(["2024-04-01", "2024-04-02", "2024-04-04"])
+            flurry = midnight_ms("2024-04-02") + 10 * HOUR_MS + self.randrange(10_000)
+            arrival = self.choice([flurry, self.moment(["2024-04-01", "2024-04-02", "2024-04-04"])])
             delay = self.dirty(self.choice([0, 1000]), [10_000, 10_001, 30_000, 600_000, 600_001, -20_000], 0.2)
             arrived_at = at(arrival) + dt.timedelta(microseconds=self.choice([0, 0, 250]))
             receipts.append((seq, arrived_at, arrival - delay))
@@ -129,7 +130,8 @@ class _Market(random.Random):
             ticker = self.dirty(f"{self.code()}.NB", [None, "AB", "AAA.XY", "ZQVX📉📉📉"])
             note = self.dirty(None, ['a "b" \\ \n 停止 📉'])
             sizes = (self.dirty(100, [None]), 200)
-            rows.append((seq, arrived_at, ticker, self.dirty(time, [None, time // 1000]), *self.sides(1e6), *sizes, "k", note))
+            quote_time = self.dirty(time, [None, time // 1000])
+            rows.append((seq, arrived_at, ticker, quote_time, *self.sides(1e6), *sizes, "k", note))
         return rows
 
     def forex_quotes(self) -> list[tuple]:
@@ -161,8 +163,8 @@ class _Market(random.Random):
 
     def companies(self) -> list[tuple]:
         symbols = [*self.codes[:-1], *ODD_CODES, None, *(f"C{number:02}" for number in range(30))]
-        industries = ["Mining", "mining", "n/a", "", None]
-        rows = [(s, self.choice(["Ab", "Äb", None]), self.choice(["Ore", None]), self.choice(industries)) for s in symbols]
+        attributes = (["Ab", "Äb", None], ["Ore", None], ["Mining", "mining", "n/a", "", None])
+        rows = [(symbol, *map(self.choice, attributes)) for symbol in symbols]
         return [*rows, ("SAME", "Same, Inc.", None, "Mining"), (None, None, None, "Orphans")]
 
     def listing(self) -> list[tuple]:

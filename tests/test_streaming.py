@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame
 from tickwatch import schemas
-from tickwatch.defaults import MINUTE_MS
 from tickwatch.feeds import FOREX, STOCK
 from tickwatch.plans import streams, streams_sql
 from tickwatch.plans.inputs import stock_quotes
@@ -129,7 +128,8 @@ def test_online_baselines_survive_rough_handling(spark, odd_market, tmp_path):
 
 def test_live_bubbles_survive_rough_handling_in_any_order(spark, odd_market, tmp_path):
     anomalies, companies = read_table(spark, odd_market, "stock_anomalies"), InputTable(spark, odd_market, "companies")
-    job = run_roughly(anomalies, ["percent_change"], tmp_path, lambda folder, _: LiveBubblesJob(spark, folder, companies))
+    any_order = ["percent_change"]
+    job = run_roughly(anomalies, any_order, tmp_path, lambda folder, _: LiveBubblesJob(spark, folder, companies))
     assert_matches_sql(job.bubbles.read(), odd_market, streams_sql.DAILY_BUBBLES)
 
 
@@ -156,7 +156,7 @@ def test_a_running_job_starts_cold_and_picks_up_new_baselines(spark, tmp_path):
         query.processAllAvailable()
     assert_rows(job.anomalies.read().select("seq", "num_of_std_away"), [(4, 25.0)])
     assert_rows(job.ledger().drop("arrival_date"), [(5, 1, 2, 2, 1)])
-    assert sorted(path.name for path in tmp_path.glob("prices/load=*")) == ["load=0", "load=1"]
+    assert len(list(tmp_path.glob("prices/load=*"))) == 2
 
 
 def test_grace_lets_a_straggler_join_its_interval(spark, tmp_path):
@@ -168,10 +168,26 @@ def test_grace_lets_a_straggler_join_its_interval(spark, tmp_path):
     assert_rows(job.prices.read().select("seq", "percent_change"), [(3, 1.0)])
 
 
+def test_a_new_job_adds_to_a_table_that_another_job_has_written(spark, tmp_path):
+    prices = AppendTable(spark, tmp_path / "prices", STOCK.price_schema)
+    for first in (10, 20):
+        inbox = Inbox(spark, tmp_path / str(first), schemas.MESSAGES)
+        inbox.drop([message(first, 1000, 100), message(first + 1, 2000, 101), message(first + 2, 11_000, 100)])
+        run_jobs({FeedJob(spark, tmp_path / str(first), STOCK, prices=prices): inbox.stream}, Pace.BACKLOG)
+    assert_rows(prices.read().select("seq"), [(11,), (21,)])
+
+
+def test_a_job_refuses_a_folder_that_has_lost_its_checkpoint(spark, tmp_path):
+    Path(FeedJob(spark, tmp_path, STOCK).checkpoint).rmdir()
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        FeedJob(spark, tmp_path, STOCK)
+
+
 def test_late_quotes_are_counted_and_precede_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.QUOTES)
     job = ContinuousChangesJob(spark, tmp_path)
-    inbox.drop([(seq, at(seq), time, "A", mid, mid) for seq, time, mid in [(1, 50, 100.0), (2, 40, 7.0), (3, 50, 110.0)]])
+    quotes = [(1, 50, 100.0), (2, 40, 7.0), (3, 50, 110.0)]
+    inbox.drop([(seq, at(seq), time, "A", mid, mid) for seq, time, mid in quotes])
     run_jobs({job: inbox.stream}, Pace.BACKLOG)
     assert_rows(job.changes.read(), [(3, 50, "A", 110.0, 100.0, 10.0)])
     assert_rows(job.late_counts.read(), [("A", 1)])
@@ -181,7 +197,7 @@ def test_a_failure_between_the_writes_stops_both_feeds_and_is_reported(spark, tm
     stock_inbox, forex_inbox = (Inbox(spark, tmp_path / name, schemas.MESSAGES) for name in ("stock", "forex"))
     history = AppendTable(spark, tmp_path / "baselines", schemas.STOCK_BASELINES)
     history.append(frame(spark, schemas.STOCK_BASELINES, [(1, "A", 0.0, 2.0)]))
-    anomalies = Outage(AppendTable(spark, tmp_path / "anomalies", schemas.LIVE_ANOMALIES), batch_id=0)
+    anomalies = Outage(AppendTable(spark, tmp_path / "anomalies", schemas.LIVE_ANOMALIES), after_writes=0)
     stock = FeedJob(spark, tmp_path / "stock", STOCK, history, anomalies=anomalies)
     stock_inbox.drop([message(1, 1000, 100), message(2, 2000, 150), message(3, 11_000, 100)])
 

@@ -15,7 +15,7 @@ QUARANTINE_COUNTS = "feed string not null, reason string not null, n_messages bi
 
 
 def publish_quotes(
-    vendor_quotes: DataFrame, subscriptions: DataFrame, feed: Feed, topic: Topic, load: int | None = None
+    vendor_quotes: DataFrame, subscriptions: DataFrame, feed: Feed, topic: Topic, load: str | None = None
 ) -> None:
     """Send every quote of a subscribed instrument to a topic. Quotes are checked by consumers, not here."""
     wanted = only_subscribed(vendor_quotes, subscriptions, feed.message_format.key_field)

@@ -15,6 +15,7 @@ from tickwatch.defaults import MIN_SAMPLES
 from tickwatch.models import student_t
 from tickwatch.operators.changes import finite_changes
 from tickwatch.scale.joins import lookup_join
+from tickwatch.scale.sizes import shuffle_partitions
 
 # Bins grow by a tenth of their distance from the median. Real changes fill a few hundred of them, and the
 # whole range of doubles has fewer than 15,000.
@@ -63,11 +64,10 @@ def _histograms(changes: DataFrame, min_samples: int) -> DataFrame:
             F.count_if(change == upper).alias("n_upper"),
         )
     )
-    # Histograms are small but costly to fit, so they are spread by number rather than by size.
-    partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_varied = F.greatest(F.sum("n_lower"), F.sum("n_upper")) * 2 < F.sum("n")
+    # Histograms are small but costly to fit, so they are spread by number rather than by size.
     return (
-        bins.repartition(partitions, "code")
+        bins.repartition(shuffle_partitions(changes.sparkSession), "code")
         .groupBy("code")
         .agg(F.collect_list(F.struct("value", "n")).alias("bins"), is_varied.alias("is_varied"))
         .filter("is_varied")

@@ -24,6 +24,7 @@ from tickwatch.operators.episodes import directed_moves
 from tickwatch.scale.components import connected_components
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import materialize
+from tickwatch.scale.sizes import shuffle_partitions
 
 # The herds that meet in one bitmap word are compared in this many separate tasks.
 _TILES = 16
@@ -100,11 +101,11 @@ def _herd_overlaps(crowded: DataFrame, rule: LinkRule) -> DataFrame:
         .groupBy("herd", "herd_size", "n_slots", "n_shareable", F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
     )
-    partitions = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiled = bitmaps.withColumn("tile", F.pmod(F.hash("herd"), F.lit(_TILES)))
     others = _as_other(bitmaps, "word").withColumn("tile", F.explode(F.lit(list(range(_TILES)))))
     common = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
-    meetings = tiled.repartition(partitions, "word", "tile").join(others, ["word", "tile"])
+    place = ["word", "tile"]
+    meetings = tiled.repartition(shuffle_partitions(crowded.sparkSession), *place).join(others, place)
     return (
         meetings.filter((common > 0) & rule.is_possible() & (F.col("herd") <= F.col("other_herd")))
         .groupBy("herd", "herd_size", "n_slots", "other_herd", "other_herd_size", "other_n_slots")

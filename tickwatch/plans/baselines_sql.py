@@ -51,12 +51,12 @@ _CLIPPING_PASSES = ",".join(
     )"""
     for step in range(10)
 )
-_SIZES_AFTER_EACH_PASS = " UNION ".join(f"SELECT code, count(*) AS n FROM kept_{step} GROUP BY code" for step in range(11))
+_DISTINCT_SIZES = " UNION ".join(f"SELECT code, count(*) AS n FROM kept_{step} GROUP BY code" for step in range(11))
 
 CLIPPED_BASELINES = f"""
 WITH {CHANGES}, {FITS},
 kept_0 AS (SELECT code, percent_change FROM changes SEMI JOIN fits USING (code)), {_CLIPPING_PASSES},
-history AS (SELECT code, max(n) AS n_total, count(*) - 1 AS shrinks FROM ({_SIZES_AFTER_EACH_PASS}) GROUP BY code)
+history AS (SELECT code, max(n) AS n_total, count(*) - 1 AS shrinks FROM ({_DISTINCT_SIZES}) GROUP BY code)
 SELECT code, n_total, n AS n_kept, CAST(shrinks AS INT) AS n_rounds,
        CASE WHEN abs(mean) < 1e-9 THEN 0 ELSE mean END AS mean, CASE WHEN stdev < 1e-9 THEN 0 ELSE stdev END AS stdev
 FROM history JOIN (SELECT code, {statistics()} FROM kept_10 GROUP BY code) USING (code)

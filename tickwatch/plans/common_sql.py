@@ -65,7 +65,8 @@ def _decoded(table: str, required: list[str], time: str, code: str, bid: str, as
     FROM (
         SELECT *, {time} AS time, {code} AS code, {bid} AS bid_price, {ask} AS ask_price
         FROM (
-            SELECT *, CASE WHEN regexp_matches(msg_value, '^\\s*\\{{') AND json_valid(msg_value) THEN msg_value END AS body
+            SELECT *, CASE WHEN regexp_matches(msg_value, '^\\s*\\{{') AND json_valid(msg_value)
+                           THEN msg_value END AS body
             FROM {table}
         )
     )"""

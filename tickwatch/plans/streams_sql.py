@@ -44,7 +44,9 @@ continuous AS (FROM ({linked("in_order")}) WHERE lagged_price <> 0)"""
 _PRICES = "bid_price, ask_price, mid_price, bid_ask_spread"
 _ANOMALY = "seq, time, code, percent_change, num_of_std_away"
 
-LIVE_STOCK_PRICES = f"WITH {_STOCK_JOB} SELECT seq, time, code, {_PRICES}, lagged_price, percent_change FROM stock_ticks"
+LIVE_STOCK_PRICES = f"""
+WITH {_STOCK_JOB} SELECT seq, time, code, {_PRICES}, lagged_price, percent_change FROM stock_ticks
+"""
 
 LIVE_FOREX_PRICES = f"""
 WITH {_FOREX_JOB}

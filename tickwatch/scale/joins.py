@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.scale.scratch import materialize
-from tickwatch.scale.sizes import BROADCAST_BYTES, MIN_SLICE_ROWS, input_bytes
+from tickwatch.scale.sizes import BROADCAST_BYTES, max_slices, reads_at_most, smallest_slice
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
-# Any key beyond the busiest 10,000 holds less than a ten-thousandth of the rows, and shuffles safely.
-_MAX_HOT_KEYS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 16
 
 
@@ -28,10 +26,9 @@ def lookup_join(
     only its rows for the hot keys are broadcast and the other facts take a shuffle join.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    limit = BROADCAST_BYTES.of(facts.sparkSession)
-    if input_bytes(lookup) > limit:
+    if not reads_at_most(lookup, BROADCAST_BYTES):
         lookup = materialize(lookup)
-    if input_bytes(lookup) <= limit:
+    if reads_at_most(lookup, BROADCAST_BYTES):
         return facts.join(F.broadcast(lookup), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(facts, keys))
@@ -47,9 +44,12 @@ def lookup_join(
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The busiest keys, estimated from a sample and stored so that every branch of the join agrees on them."""
-    hot_rows = MIN_SLICE_ROWS.of(facts.sparkSession)
+    """The busiest keys, estimated from a sample and stored so that every branch of the join agrees on them.
+
+    Their number is bounded: any key beyond the busiest `max_slices` is smaller than a slice, and shuffles safely.
+    """
+    hot_rows = smallest_slice(facts)
     rate = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     sightings = facts.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-    busiest = sightings.filter(F.col("count") >= hot_rows * rate).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return materialize(busiest.select(*keys))
+    busiest = sightings.filter(F.col("count") >= hot_rows * rate).orderBy(F.desc("count"))
+    return materialize(busiest.limit(max_slices(facts.sparkSession)).select(*keys))

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwatch.scale.sizes import is_small
+from tickwatch.scale.sizes import RECOMPUTE_BYTES, reads_at_most
 from tickwatch.sources.folders import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """For a frame that is read several times: store it, unless computing it again is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if reads_at_most(rows, RECOMPUTE_BYTES) else materialize(rows)
 
 
 @contextmanager

@@ -19,14 +19,27 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# One task handles this much input in well under a second, so it is not searched for hot keys.
-SMALL_INPUT_BYTES = Limit("spark.tickwatch.smallInputBytes", 8 << 20)
+# Input up to this size holds a few thousand rows, and is not searched for hot keys.
+TINY_BYTES = Limit("spark.tickwatch.tinyBytes", 256 << 10)
+
+# A result that is needed twice is computed again if its input is no larger than this, and otherwise stored.
+RECOMPUTE_BYTES = Limit("spark.tickwatch.recomputeBytes", 1 << 20)
 
 # A lookup table is broadcast only if the files behind it are no larger than this.
 BROADCAST_BYTES = Limit("spark.tickwatch.broadcastBytes", 16 << 20)
 
-# A hot key is never cut into slices of fewer rows than this.
-MIN_SLICE_ROWS = Limit("spark.tickwatch.minSliceRows", 100_000)
+# A hot key is not cut into slices of fewer rows than this, which is what a Spark window buffers in memory.
+MIN_SLICE_ROWS = Limit("spark.tickwatch.minSliceRows", 4096)
+
+# Bounds the cut points, carried values and hot keys that are broadcast, whatever the size of the input.
+_MAX_SLICES = 65_536
+SLICES_PER_PARTITION = 4
+
+# Stored rows are narrower than this, so a size divided by it underestimates the number of rows.
+_WIDE_ROW_BYTES = 256
+
+# However large the input, or if its size is unknown, a sample must reveal groups of this many rows.
+_ALWAYS_VISIBLE_ROWS = 250_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -38,6 +51,24 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a frame reads so little that skew cannot matter."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
+def reads_at_most(rows: DataFrame, limit: Limit) -> bool:
+    """Whether the sources of a frame are within a limit in bytes."""
+    return input_bytes(rows) <= limit.of(rows.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_slices(spark: SparkSession) -> int:
+    """The most slices worth making: a few per partition, so that hashing evens them out."""
+    return min(_MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
+
+
+def smallest_slice(rows: DataFrame) -> int:
+    """A number of rows below which no group of a frame needs attention. It sets how densely to sample."""
+    spark = rows.sparkSession
+    proportionate = input_bytes(rows) // _WIDE_ROW_BYTES // max_slices(spark)
+    return max(MIN_SLICE_ROWS.of(spark), min(proportionate, _ALWAYS_VISIBLE_ROWS))

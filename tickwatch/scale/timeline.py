@@ -19,16 +19,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwatch.functions.numbers import as_column
 from tickwatch.scale.scratch import cached, materialize
-from tickwatch.scale.sizes import MIN_SLICE_ROWS, is_small
+from tickwatch.scale.sizes import SLICES_PER_PARTITION, TINY_BYTES, max_slices, reads_at_most, smallest_slice
 
-# Bounds the cut points and the carried values, which are both broadcast, whatever the size of the input.
-_MAX_SLICES = 65_536
-_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 
 _POSITION, _SALT, _CUTS, _IS_CUT, _SLICE = "_position", "_salt", "_cuts", "_is_cut", "_slice"
@@ -97,7 +94,7 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys, self._order = list(keys), list(order)
-        cuts = None if is_small(rows) else _plan_cuts(rows, self._keys, self._order)
+        cuts = None if reads_at_most(rows, TINY_BYTES) else _plan_cuts(rows, self._keys, self._order)
         self._is_sliced = cuts is not None
         self._rows = rows if cuts is None else _with_slice(rows, self._keys, self._order, cuts)
 
@@ -147,25 +144,28 @@ class _Cuts(NamedTuple):
 
 
 def _plan_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
-    """Choose cut points for every key with at least two slices' worth of rows; None if there is none."""
-    spark = rows.sparkSession
-    min_rows = MIN_SLICE_ROWS.of(spark)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    max_slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-    rate = min(1.0, _SAMPLES_PER_SLICE / min_rows)
+    """Choose cut points for every key with two slices' worth of rows; None unless some key overfills a partition.
+
+    There are about `max_slices` cut points at most, which bounds them and the values carried across them.
+    """
+    most_slices, least_rows = max_slices(rows.sparkSession), smallest_slice(rows)
+    rate = min(1.0, _SAMPLES_PER_SLICE / least_rows)
 
     with cached(rows.select(*keys, *order).sample(rate, seed=0)) as sample:
-        n_sampled = sample.count()
-        per_slice = max(min_rows * rate, n_sampled / max_slices)
-        if n_sampled < 2 * per_slice:
+        n_sampled, n_hottest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        if n_sampled is None:
+            return None
+        per_slice = max(least_rows * rate, n_sampled / most_slices)
+        if n_hottest < max(2 * per_slice, n_sampled * SLICES_PER_PARTITION / most_slices):
             return None
-        # After thinning, about _SAMPLES_PER_SLICE * max_slices rows are left at most.
         step = min(_SAMPLES_PER_SLICE, int(per_slice))
         thinned = sample.sample(step / per_slice, seed=1).withColumn(_SALT, F.rand(seed=2))
-        cuts = materialize(_every_nth_position(thinned, keys, order, step))
-
-    most_per_key, divide_ties = cuts.agg(F.max(F.size(_CUTS)), F.bool_or("long_tie")).first()
-    return _Cuts(cuts.drop("long_tie"), most_per_key, divide_ties) if most_per_key else None
+        shape = Observation()
+        cuts = _every_nth_position(thinned, keys, order, step).observe(
+            shape, F.max(F.size(_CUTS)).alias("most_per_key"), F.bool_or("long_tie").alias("divide_ties")
+        )
+        cuts = materialize(cuts.drop("long_tie"))
+    return _Cuts(cuts, **shape.get) if shape.get["most_per_key"] else None
 
 
 def _every_nth_position(sample: DataFrame, keys: list[str], order: list[str], step: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing, suppress
 
 from pyspark.sql import SparkSession
 
@@ -61,18 +62,17 @@ class Folder:
         """Remove an entry made by the caller when the application ends."""
         self._files.deleteOnExit(self._locate(name))
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small file that must not exist yet."""
-        stream = self._files.create(self._locate(name), False)
-        try:
+    def write_once(self, name: str, text: str) -> None:
+        """Write a small file in one step, unless it exists."""
+        if self.has(name):
+            return
+        staged = staging_name()
+        with closing(self._files.create(self._locate(staged), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        with suppress(FileExistsError):
+            self.rename(staged, name)
 
     def read_text(self, name: str) -> str:
         """Read a small file."""
-        stream = self._files.open(self._locate(name))
-        try:
+        with closing(self._files.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()

@@ -66,11 +66,8 @@ class ParquetTable:
 
     def create(self) -> Self:
         """Create the table unless it exists. An existing one keeps its rows and must have this schema."""
-        if not self.folder.has(_SCHEMA_FILE):
-            staged = staging_name()
-            self.folder.write_text(staged, self.schema.json())
-            self.folder.rename(staged, _SCHEMA_FILE)
-        elif self.stored_schema() != self.schema:
+        self.folder.write_once(_SCHEMA_FILE, self.schema.json())
+        if self.stored_schema() != self.schema:
             raise ValueError(f"{self.folder.path} was created with another schema")
         return self
 

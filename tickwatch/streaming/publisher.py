@@ -18,4 +18,4 @@ class PublisherJob(StreamJob):
         self._feed, self._subscriptions, self._topic = feed, subscriptions, topic
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        publish_quotes(batch, self._subscriptions, self._feed, self._topic, load=batch_id)
+        publish_quotes(batch, self._subscriptions, self._feed, self._topic, self.shared_load(batch_id))

@@ -14,10 +14,10 @@ from tickwatch.streaming.replay import Replay, play
 
 
 class Outage:
-    """A table that stops accepting writes at a given batch."""
+    """A table that stops accepting writes after a number of them."""
 
-    def __init__(self, table: Sink, batch_id: int) -> None:
-        self._table, self._batch_id = table, batch_id
+    def __init__(self, table: Sink, after_writes: int) -> None:
+        self._table, self._writes_left = table, after_writes
         self.has_struck = False
 
     def create(self) -> Self:
@@ -31,9 +31,10 @@ class Outage:
 
     def append(self, rows: DataFrame, load: int | str | None = None) -> None:
         """Add rows, or fail if the outage has begun."""
-        if load == self._batch_id:
+        if self._writes_left == 0:
             self.has_struck = True
-            raise ConnectionError(f"planned outage at batch {load}")
+            raise ConnectionError(f"planned outage at load {load}")
+        self._writes_left -= 1
         self._table.append(rows, load)
 
 

@@ -14,12 +14,14 @@ from tickwatch.streaming.runtime import Pace, StreamJob, running
 
 DEFAULT_PIECES = 2
 
+_LEAST_FILE_ROWS = 10_000
+
 
 class Replay:
     """A table cut into consecutive pieces of a time column, which are delivered to a file stream in turn.
 
-    Rows are copied into `folder` unchanged and without a shuffle. A piece has as many files as there are
-    tasks, so each micro-batch is read in parallel, and rows with the same time stay in the same piece.
+    Rows are copied into `folder` unchanged and without a shuffle. A piece has enough files for its
+    micro-batch to be read in parallel, and rows with the same time stay in the same piece.
     A replay made again on the same folder goes on where the earlier one stopped.
     """
 
@@ -32,11 +34,13 @@ class Replay:
         position = F.unix_micros(time) if rows.schema[time].dataType == TimestampType() else F.col(time)
         piece_ends = F.percentile_approx(position, [(index + 1) / pieces for index in range(pieces)], 1000)
         last_record = F.max(F.struct(time, "seq"))["seq"] if "seq" in rows.columns else F.lit(None)
-        ends, final_seq = rows.agg(piece_ends, last_record).first()
+        ends, final_seq, n_rows = rows.agg(piece_ends, last_record, F.count("*")).first()
         if not self._folder.has("waiting"):
             piece = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+            file_rows = max(_LEAST_FILE_ROWS, n_rows // (pieces * spark.sparkContext.defaultParallelism) + 1)
+            writer = rows.withColumn("piece", piece).write.partitionBy("piece").option("maxRecordsPerFile", file_rows)
             staged = staging_name()
-            rows.withColumn("piece", piece).write.partitionBy("piece").parquet(self._folder.child(staged))
+            writer.parquet(self._folder.child(staged))
             self._folder.rename(staged, "waiting")
 
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -13,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from tickwatch.defaults import BATCH_MS
 from tickwatch.scale.scratch import temporary_results
+from tickwatch.sources.folders import Folder
 from tickwatch.sources.tables import SnapshotTable
 
+_ID_FILE = "_job_id"
 _POLL_SECONDS = 0.5
 
 
@@ -41,6 +44,16 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = str(folder)
         self.checkpoint = f"{folder}/checkpoint"
+        files = Folder(spark, self.folder)
+        if files.has(_ID_FILE) and not files.has("checkpoint"):
+            raise RuntimeError(f"{folder} has lost its checkpoint; start the job in a new folder")
+        files.make("checkpoint")
+        files.write_once(_ID_FILE, uuid.uuid4().hex)
+        self._id = files.read_text(_ID_FILE)
+
+    def shared_load(self, batch_id: int) -> str:
+        """A batch's name in a table that other jobs, with batch ids of their own, may also write to."""
+        return f"{self._id}-{batch_id}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared on the stream itself."""
