@@ -15,16 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickwatch.scale.sizes import BROADCAST_BYTES, MIN_SLICE_ROWS, RECOMPUTE_BYTES, TINY_BYTES
+from tickwatch.scale.sizes import BROADCAST_BYTES, MIN_SLICE_ROWS, SMALL_BYTES
 from tickwatch.sources.dataset import TABLE_SCHEMAS
 
 # Makes every input count as large and every busy key as hot, so that small data takes the large-scale plans.
-AS_IF_HUGE = {
-    TINY_BYTES.key: "-1",
-    RECOMPUTE_BYTES.key: "-1",
-    BROADCAST_BYTES.key: "-1",
-    MIN_SLICE_ROWS.key: "4",
-}
+AS_IF_HUGE = {SMALL_BYTES.key: "-1", BROADCAST_BYTES.key: "-1", MIN_SLICE_ROWS.key: "4"}
 
 
 def at(millis: int) -> dt.datetime:

@@ -51,8 +51,7 @@ def test_instants_need_seconds_and_an_offset(spark):
 @pytest.mark.parametrize("session_zone", ["UTC", "Europe/Berlin", "Pacific/Kiritimati"])
 def test_the_market_clock_ignores_the_session_zone(spark, session_zone):
     def reading(millis):
-        text = clock.format_wall_clock(clock.wall_clock_ms(millis), "HH:mm:ss.SSS")
-        return F.concat_ws(" ", clock.market_date(millis).cast("string"), text, clock.utc_offset_minutes(millis))
+        return F.concat_ws(" ", clock.local_time_text(millis), clock.utc_offset_minutes(millis))
 
     with settings(spark, {"spark.sql.session.timeZone": session_zone}):
         expected = {

@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickwatch.defaults import DAY_MS, MARKET_ZONE, MINUTE_MS, SECOND_MS
+from tickwatch.defaults import DAY_MS, HOUR_MS, MARKET_ZONE, MINUTE_MS, SECOND_MS
 from tickwatch.functions.numbers import as_column
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
@@ -39,12 +39,22 @@ def arrival_date(zone: str = MARKET_ZONE) -> Column:
     return market_date(F.unix_millis("arrived_at"), zone)
 
 
-def format_wall_clock(wall_ms: Column, pattern: str) -> Column:
-    """Render a reading from `wall_clock_ms` with a Spark datetime pattern."""
-    reading = F.timestamp_add("MILLISECOND", wall_ms, F.lit("1970-01-01").cast("timestamp_ntz"))
-    # date_format passes through the session zone and would shift readings that this zone skips.
-    rendered = F.to_json(F.struct(reading.alias("reading")), {"timestampNTZFormat": pattern})
-    return F.get_json_object(rendered, "$.reading")
+def time_of_day_text(wall_ms: Column) -> Column:
+    """The time of day in a reading from `wall_clock_ms`, as HH:mm:ss.SSS.
+
+    date_format passes through the session's zone, and would shift the readings that this zone skips.
+    """
+
+    def digits(unit_ms: int, cycle_ms: int, width: int) -> Column:
+        return F.lpad(F.floor(F.pmod(wall_ms, F.lit(cycle_ms)) / unit_ms).cast("string"), width, "0")
+
+    clock = (digits(HOUR_MS, DAY_MS, 2), digits(MINUTE_MS, HOUR_MS, 2), digits(SECOND_MS, MINUTE_MS, 2))
+    return F.concat(F.concat_ws(":", *clock), F.lit("."), digits(1, SECOND_MS, 3))
+
+
+def local_time_text(millis: Column | str, zone: str = MARKET_ZONE) -> Column:
+    """An instant on a zone's clock, as yyyy-MM-dd HH:mm:ss.SSS."""
+    return F.concat(market_date(millis, zone).cast("string"), F.lit(" "), time_of_day_text(wall_clock_ms(millis, zone)))
 
 
 def utc_offset_minutes(millis: Column | str, zone: str = MARKET_ZONE) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwatch.defaults import BAND_FACTOR, DAY_MS, INTENSITY_CHOICES, MARKET_ZONE, MIN_SAMPLES, MINUTE_MS
 from tickwatch.functions.bands import is_outside, lower_limit, upper_limit
-from tickwatch.functions.clock import format_wall_clock, interval_start, market_date, wall_clock_ms
+from tickwatch.functions.clock import interval_start, market_date, time_of_day_text, wall_clock_ms
 from tickwatch.operators.baselines import baselines_from, daily_summaries, fit_baselines
 from tickwatch.operators.changes import finite_changes
 from tickwatch.operators.detection import with_baselines
@@ -98,6 +98,5 @@ def intraday_profile(
         F.count("stdev").alias("n_scored"),
         F.count_if(is_outside(factor)).alias("n_anomalies"),
     )
-    return totals.withColumns(
-        {"slot": format_wall_clock(F.col("slot"), "HH:mm"), "anomaly_rate": F.try_divide("n_anomalies", "n_scored")}
-    )
+    hour_and_minute = F.substring_index(time_of_day_text(F.col("slot")), ":", 2)
+    return totals.withColumns({"slot": hour_and_minute, "anomaly_rate": F.try_divide("n_anomalies", "n_scored")})

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tickwatch import schemas
 from tickwatch.defaults import BAND_FACTOR, BATCH_MS, LATE_MS, MARKET_ZONE, MIN_SAMPLES
 from tickwatch.functions.bands import is_outside
-from tickwatch.functions.clock import arrival_date, format_wall_clock, utc_offset_minutes, wall_clock_ms
+from tickwatch.functions.clock import arrival_date, local_time_text, utc_offset_minutes
 from tickwatch.functions.numbers import all_finite, is_finite, percent_move
 from tickwatch.operators.changes import link_quotes, with_batch_end
 from tickwatch.operators.detection import with_baselines
@@ -118,7 +118,7 @@ def stored_batches(forex_prices: DataFrame, zone: str = MARKET_ZONE) -> DataFram
     instant = F.unix_millis("processing_time")
     return batches.select(
         "processing_time",
-        format_wall_clock(wall_clock_ms(instant, zone), "yyyy-MM-dd HH:mm:ss.SSS").alias("local_time"),
+        local_time_text(instant, zone).alias("local_time"),
         utc_offset_minutes(instant, zone).alias("utc_offset_minutes"),
         "n_rows",
         "n_codes",

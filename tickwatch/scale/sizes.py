@@ -19,17 +19,14 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Input up to this size holds a few thousand rows, and is not searched for hot keys.
-TINY_BYTES = Limit("spark.tickwatch.tinyBytes", 256 << 10)
-
-# A result that is needed twice is computed again if its input is no larger than this, and otherwise stored.
-RECOMPUTE_BYTES = Limit("spark.tickwatch.recomputeBytes", 1 << 20)
+# One task sorts input of this size in under a second, so it is neither searched for hot keys nor stored for reuse.
+SMALL_BYTES = Limit("spark.tickwatch.smallBytes", 2 << 20)
 
 # A lookup table is broadcast only if the files behind it are no larger than this.
 BROADCAST_BYTES = Limit("spark.tickwatch.broadcastBytes", 16 << 20)
 
-# A hot key is not cut into slices of fewer rows than this, which is what a Spark window buffers in memory.
-MIN_SLICE_ROWS = Limit("spark.tickwatch.minSliceRows", 4096)
+# A hot key is not cut into slices of fewer rows than this.
+MIN_SLICE_ROWS = Limit("spark.tickwatch.minSliceRows", 16_384)
 
 # Bounds the cut points, carried values and hot keys that are broadcast, whatever the size of the input.
 _MAX_SLICES = 65_536
@@ -56,6 +53,11 @@ def reads_at_most(rows: DataFrame, limit: Limit) -> bool:
     return input_bytes(rows) <= limit.of(rows.sparkSession)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a frame reads so little that the plainest plan is also the fastest."""
+    return reads_at_most(rows, SMALL_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

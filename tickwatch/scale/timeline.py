@@ -19,16 +19,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions.numbers import as_column
 from tickwatch.scale.scratch import cached, materialize
-from tickwatch.scale.sizes import SLICES_PER_PARTITION, TINY_BYTES, max_slices, reads_at_most, smallest_slice
+from tickwatch.scale.sizes import SLICES_PER_PARTITION, is_small, max_slices, smallest_slice
 
 _SAMPLES_PER_SLICE = 32
 
-_POSITION, _SALT, _CUTS, _IS_CUT, _SLICE = "_position", "_salt", "_cuts", "_is_cut", "_slice"
+_SALT, _CUTS, _SLICE = "_salt", "_cuts", "_slice"
 
 
 @dataclass(frozen=True)
@@ -44,20 +44,21 @@ class Running:
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         """This aggregate of `value` as a window expression."""
+        series = Window.partitionBy(*keys)
+        if self.looks_ahead and self.aggregate is None:
+            # F.lead has no way to ask for IGNORE NULLS, which is the last argument.
+            return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True)).over(series.orderBy(*order))
+        # Spark recomputes a frame that ends at the last row for every row, so folding ahead sorts backwards.
+        series = series.orderBy(*map(F.desc if self.looks_ahead else F.asc, order))
         folded = self.aggregate(value) if self.aggregate else F.last(value, ignorenulls=True)
-        return folded.over(self._window(keys, order))
+        return folded.over(series.rowsBetween(Window.unboundedPreceding, -1))
 
-    def of_slice(self) -> Column:
+    def of_slice(self, order: Sequence[str]) -> Column:
         """This aggregate over a whole slice."""
         if self.aggregate:
             return self.aggregate(self.value)
         nearest = F.min_by if self.looks_ahead else F.max_by
-        return nearest(self.value, F.when(self.value.isNotNull(), F.col(_POSITION)))
-
-    def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        # Spark recomputes a frame that ends at the last row for every row, so looking ahead sorts backwards.
-        ordering = map(F.desc if self.looks_ahead else F.asc, order)
-        return Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return nearest(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
 def previous(value: Column | str) -> Running:
@@ -94,30 +95,32 @@ class Timeline:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys, self._order = list(keys), list(order)
-        cuts = None if reads_at_most(rows, TINY_BYTES) else _plan_cuts(rows, self._keys, self._order)
-        self._is_sliced = cuts is not None
-        self._rows = rows if cuts is None else _with_slice(rows, self._keys, self._order, cuts)
+        # `_hot_rows` is the part of `_rows` whose keys are cut; None if no key is.
+        self._rows, self._hot_rows = rows, None
+        cuts = None if is_small(rows) else _plan_cuts(rows, self._keys, self._order)
+        if cuts is None:
+            return
+        if cuts.divide_ties:
+            # Nothing in tied rows tells them apart. A random salt does, once it is stored and cannot change.
+            rows = materialize(rows.withColumn(_SALT, F.rand(seed=3)))
+            self._order.append(_SALT)
+        self._rows = _with_slice(rows, self._keys, self._order, cuts, "left")
+        self._hot_rows = _with_slice(rows, self._keys, self._order, cuts, "inner")
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with the columns added so far."""
-        return self._rows.drop(_POSITION, _SALT, _IS_CUT, _SLICE) if self._is_sliced else self._rows
+        return self._rows.drop(_SALT, _SLICE)
 
     def add(self, **columns: Running) -> Self:
         """A timeline with one new column per argument. Later calls may use these columns."""
-        keys = [*self._keys, _IS_CUT, _SLICE] if self._is_sliced else self._keys
-        order = [*self._order, _SALT] if self._is_sliced else self._order
-        rows = self._rows.withColumns(
-            {name: running.over(running.value, keys, order) for name, running in columns.items()}
-        )
-        if self._is_sliced:
-            combined = {
-                name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()
-            }
-            rows = rows.join(F.broadcast(self._carried(columns)), [*self._keys, _SLICE], "left")
-            rows = rows.withColumns(combined).drop("_carried")
         extended = copy.copy(self)
-        extended._rows = rows
+        if self._hot_rows is None:
+            extended._rows = self._within(self._rows, self._keys, columns)
+        else:
+            carried = F.broadcast(self._carried(columns))
+            extended._rows = self._across_cuts(self._rows, carried, columns)
+            extended._hot_rows = self._across_cuts(self._hot_rows, carried, columns)
         return extended
 
     def numbered(self, name: str) -> DataFrame:
@@ -125,13 +128,21 @@ class Timeline:
         counted = self.add(**{name: total_before(F.lit(1))}).rows
         return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
+    def _within(self, rows: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        return rows.withColumns(
+            {name: running.over(running.value, keys, self._order) for name, running in columns.items()}
+        )
+
+    def _across_cuts(self, rows: DataFrame, carried: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        place = [*self._keys, _SLICE]
+        combined = {name: running.combine(F.col(name), F.col("_carried")[name]) for name, running in columns.items()}
+        return self._within(rows, place, columns).join(carried, place, "left").withColumns(combined).drop("_carried")
+
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """One row per slice of a hot key, with what the key's other slices contribute to it."""
-        slices = self._rows.filter(_IS_CUT).groupBy(*self._keys, _SLICE)
-        totals = slices.agg(*(running.of_slice().alias(name) for name, running in columns.items()))
-        carried = (
-            running.over(F.col(name), self._keys, [_SLICE]).alias(name) for name, running in columns.items()
-        )
+        slices = self._hot_rows.groupBy(_SLICE, *self._keys)
+        totals = slices.agg(*(running.of_slice(self._order).alias(name) for name, running in columns.items()))
+        carried = (running.over(F.col(name), self._keys, [_SLICE]).alias(name) for name, running in columns.items())
         return totals.select(*self._keys, _SLICE, F.struct(*carried).alias("_carried"))
 
 
@@ -140,6 +151,7 @@ class _Cuts(NamedTuple):
 
     by_key: DataFrame
     most_per_key: int
+    # Whether one value of the first order column fills a slice, so that this column cannot place the cuts alone.
     divide_ties: bool
 
 
@@ -169,35 +181,32 @@ def _plan_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | No
 
 
 def _every_nth_position(sample: DataFrame, keys: list[str], order: list[str], step: int) -> DataFrame:
-    """Per key, every `step`-th position of the sample, and whether tied rows fill a whole slice."""
+    """Per key, every `step`-th position of the sample, and whether a tie in the first column fills a slice."""
     in_order = Window.partitionBy(*keys).orderBy(*order, _SALT)
-    place = F.struct(*order)
+    leading = F.struct(order[0])
     ends_slice = F.pmod(F.row_number().over(in_order), F.lit(step)) == 0
     marked = sample.select(
         *keys,
-        F.struct(*order, _SALT).alias(_POSITION),
-        (ends_slice & F.lead(_SALT, step).over(in_order).isNotNull()).alias(_IS_CUT),
-        (F.lag(place, step).over(in_order) == place).alias("long_tie"),
+        F.struct(*order, _SALT).alias("position"),
+        (ends_slice & F.lead(_SALT, step).over(in_order).isNotNull()).alias("is_cut"),
+        (F.lag(leading, step).over(in_order) == leading).alias("long_tie"),
     )
     return (
-        marked.filter(_IS_CUT)
+        marked.filter("is_cut")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(_POSITION)).alias(_CUTS), F.bool_or("long_tie").alias("long_tie"))
+        .agg(F.sort_array(F.collect_list("position")).alias(_CUTS), F.bool_or("long_tie").alias("long_tie"))
     )
 
 
-def _with_slice(rows: DataFrame, keys: list[str], order: list[str], cuts: _Cuts) -> DataFrame:
+def _with_slice(rows: DataFrame, keys: list[str], order: list[str], cuts: _Cuts, how: str) -> DataFrame:
     """Number each row's slice: the count of its key's cut points at or before it, found by bisection."""
     if cuts.divide_ties:
-        # Nothing in tied rows tells them apart. A random salt does, once it is stored and cannot change.
-        rows = materialize(rows.withColumn(_SALT, F.rand(seed=3)))
+        position, points = F.struct(*order), cuts.by_key
     else:
-        rows = rows.withColumn(_SALT, F.lit(0.0))
-    rows = rows.join(F.broadcast(cuts.by_key), keys, "left").withColumns(
-        {_POSITION: F.struct(*order, _SALT), _IS_CUT: F.isnotnull(_CUTS), _SLICE: F.lit(0)}
-    )
+        position, points = F.col(order[0]), cuts.by_key.withColumn(_CUTS, F.col(_CUTS)[order[0]])
+    rows = rows.join(F.broadcast(points), keys, how).withColumns({"_position": position, _SLICE: F.lit(0)})
     for bit in reversed(range(cuts.most_per_key.bit_length())):
         probe = F.col(_SLICE) + (1 << bit)
-        reached = F.try_element_at(_CUTS, probe) <= F.col(_POSITION)
+        reached = F.try_element_at(_CUTS, probe) <= F.col("_position")
         rows = rows.withColumn(_SLICE, F.when(reached, probe).otherwise(F.col(_SLICE)))
-    return rows.drop(_CUTS)
+    return rows.drop(_CUTS, "_position")
