@@ -49,6 +49,21 @@ def test_groups_do_not_depend_on_which_slots_count_as_crowded(spark, tmp_path, q
     assert_matches_sql(groups, data_dir, CO_MOVING_GROUPS)
 
 
+def test_one_crowded_and_one_quiet_slot_make_a_link(spark):
+    shock = [(0, code, 1.0) for code in "ABCD"]
+    later = [(minute * MINUTE_MS, code, 1.0) for code, minute in {"A": 1, "B": 2, "C": 2, "D": 3}.items()]
+    groups = co_moving_groups(frame(spark, MOVES, shock + later), quiet_size=2)
+    assert_rows(groups, [("A", 2, 0, "A", 1), ("B", 2, 1, "B", 2), ("C", 2, 1, "B", 2), ("D", 2, 0, "D", 1)])
+
+
+def test_stocks_that_have_only_a_market_wide_shock_in_common_are_never_compared(spark):
+    """Each stock has the shock, one slot with 19 neighbours, and 19 slots to itself."""
+    minutes = "concat(array(0L, 1 + id div 20), sequence(100000 + 19 * id, 100018 + 19 * id))"
+    moves = spark.range(60_000).selectExpr(f"explode({minutes}) AS minute", "string(id) AS code")
+    moves = moves.selectExpr("minute * 60000 AS time", "code", "1.0D AS percent_change")
+    assert_rows(co_moving_groups(moves).groupBy("n_slots", "n_links", "group_size").count(), [(21, 0, 1, 60_000)])
+
+
 def test_a_market_wide_shock_is_counted_without_listing_its_billions_of_links(spark):
     shock = spark.range(100_000).selectExpr(
         "explode(array(0L, 60000L)) AS time", "format_string('S%06d', id) AS code", "-1.0D AS percent_change"

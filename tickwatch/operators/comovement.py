@@ -6,10 +6,11 @@ everything that links connect.
 In a market-wide shock every stock lands in one slot, so the members of a slot cannot simply be paired.
 Shared slots are counted in two exact parts:
 
-- In a quiet slot, which has a bounded number of members, stocks of comparable size meet directly.
+- In a quiet slot, which has a bounded number of members, stocks of comparable size meet directly. Their
+  crowded slots are then looked up.
 - Crowded slots never pair stocks. Stocks with the same crowded slots and the same slot count are alike in
-  every link that those slots can make, so they form one herd, and only herds are compared, 64 slots at a
-  time as bitmaps. Links between herds are counted by multiplying, without being listed.
+  every link that those slots can make, so they form one herd. Only herds with enough crowded slots for a
+  link are compared, 64 slots at a time as bitmaps, and their links are counted by multiplying.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tickwatch.defaults import MINUTE_MS
 from tickwatch.operators.episodes import directed_moves
 from tickwatch.scale.components import connected_components
 from tickwatch.scale.joins import lookup_join
-from tickwatch.scale.scratch import materialize
+from tickwatch.scale.scratch import materialize, materialize_if_large
 from tickwatch.scale.sizes import shuffle_partitions
 
 # The herds that meet in one bitmap word are compared in this many separate tasks.
@@ -42,9 +43,9 @@ class LinkRule:
         either = F.col("n_slots") + F.col("other_n_slots") - shared
         return (shared >= self.min_shared) & (shared * self.one_in >= either)
 
-    def is_possible(self) -> Column:
-        """Whether the two could be linked at best: if one shared every slot in which it is not alone."""
-        return self.holds(F.least("n_shareable", "other_n_shareable"))
+    def is_within_reach(self, n_usable: str) -> Column:
+        """Whether a stock could be linked to any other through that many of its n_slots."""
+        return (F.col(n_usable) >= self.min_shared) & (F.col(n_usable) * self.one_in >= F.col("n_slots"))
 
 
 def co_moving_groups(anomalies: DataFrame, rule: LinkRule = LinkRule(), quiet_size: int = 16) -> DataFrame:
@@ -54,12 +55,11 @@ def co_moving_groups(anomalies: DataFrame, rule: LinkRule = LinkRule(), quiet_si
     """
     slots = materialize(_slots(anomalies, quiet_size))
     stocks = materialize(_stocks(slots))
-    shareable = stocks.filter(F.col("n_shareable") >= rule.min_shared)
-    members = lookup_join(slots.filter(F.col("n_members") > 1), shareable, "code")
+    members = lookup_join(slots.filter(F.col("n_members") > 1), stocks, "code")
 
-    herd_overlaps = materialize(_herd_overlaps(members.filter("crowded"), rule))
-    herd_links = herd_overlaps.filter("linked")
-    own_links = materialize(_own_links(members.filter(~F.col("crowded")), herd_overlaps, rule))
+    bitmaps = materialize(_bitmaps(members.filter("crowded")))
+    herd_links = materialize(_herd_links(bitmaps, rule))
+    own_links = materialize(_own_links(members.filter(~F.col("crowded")), bitmaps, rule))
 
     roots = connected_components(_spanning_edges(stocks, own_links, herd_links)).toDF("code", "root")
     sizes = roots.groupBy(F.col("root").alias("group_code")).agg((F.count("*") + 1).alias("group_size"))
@@ -71,18 +71,19 @@ def co_moving_groups(anomalies: DataFrame, rule: LinkRule = LinkRule(), quiet_si
 def _slots(anomalies: DataFrame, quiet_size: int) -> DataFrame:
     """Distinct (code, slot), with the slot's n_members and whether it is crowded."""
     slot = F.floor(F.col("time") / MINUTE_MS) * 2 + (F.col("direction") > 0).cast("int")
-    slots = directed_moves(anomalies).select("code", slot.alias("slot")).distinct()
+    slots = materialize_if_large(directed_moves(anomalies).select("code", slot.alias("slot")).distinct())
     sizes = slots.groupBy("slot").agg(F.count("*").alias("n_members"))
     return lookup_join(slots, sizes, "slot").withColumn("crowded", F.col("n_members") > quiet_size)
 
 
 def _stocks(slots: DataFrame) -> DataFrame:
-    """One row per code: n_slots, n_shareable, its `herd`, named by its least code, and herd_size."""
+    """One row per code: n_slots, n_shareable, n_crowded, its `herd`, named by its least code, and herd_size."""
     # A 128-bit digest of the set of crowded slots, in two halves.
     digest = [F.bit_xor(F.when(F.col("crowded"), F.xxhash64("slot", F.lit(half)))) for half in (0, 1)]
     stocks = slots.groupBy("code").agg(
         F.count("*").alias("n_slots"),
         F.count_if(F.col("n_members") > 1).alias("n_shareable"),
+        F.count_if("crowded").alias("n_crowded"),
         F.array(F.count("*"), *digest).alias("profile"),
     )
     herds = stocks.groupBy("profile").agg(F.min("code").alias("herd"), F.count("*").alias("herd_size"))
@@ -93,41 +94,58 @@ def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in keys})
 
 
-def _herd_overlaps(crowded: DataFrame, rule: LinkRule) -> DataFrame:
-    """The crowded slots that two herds share, and whether those alone link them. A herd meets itself too."""
-    bit = F.expr("shiftleft(1L, int(slot & 63))")
-    bitmaps = (
+def _bitmaps(crowded: DataFrame) -> DataFrame:
+    """Each herd's crowded slots, as the `bits` of numbered 64-slot words."""
+    return (
         crowded.filter(F.col("code") == F.col("herd"))
-        .groupBy("herd", "herd_size", "n_slots", "n_shareable", F.shiftright("slot", 6).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy("herd", "herd_size", "n_slots", "n_crowded", F.shiftright("slot", 6).alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits"))
     )
+
+
+def _common_bits() -> Column:
+    return F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
+
+
+def _herd_links(bitmaps: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs of herds that crowded slots alone link, each once. A herd can be linked to itself."""
+    bitmaps = bitmaps.filter(rule.is_within_reach("n_crowded"))
     tiled = bitmaps.withColumn("tile", F.pmod(F.hash("herd"), F.lit(_TILES)))
     others = _as_other(bitmaps, "word").withColumn("tile", F.explode(F.lit(list(range(_TILES)))))
-    common = F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
     place = ["word", "tile"]
-    meetings = tiled.repartition(shuffle_partitions(crowded.sparkSession), *place).join(others, place)
+    meetings = tiled.repartition(shuffle_partitions(bitmaps.sparkSession), *place).join(others, place)
+    could_link = rule.holds(F.least("n_crowded", "other_n_crowded"))
     return (
-        meetings.filter((common > 0) & rule.is_possible() & (F.col("herd") <= F.col("other_herd")))
+        meetings.filter((_common_bits() > 0) & could_link & (F.col("herd") <= F.col("other_herd")))
         .groupBy("herd", "herd_size", "n_slots", "other_herd", "other_herd_size", "other_n_slots")
-        .agg(F.sum(common).alias("n_crowded"), rule.holds(F.sum(common)).alias("linked"))
+        .agg(F.sum(_common_bits()).alias("n_shared"))
+        .filter(rule.holds(F.col("n_shared")))
     )
 
 
-def _own_links(quiet: DataFrame, herd_overlaps: DataFrame, rule: LinkRule) -> DataFrame:
+def _own_links(quiet: DataFrame, bitmaps: DataFrame, rule: LinkRule) -> DataFrame:
     """(code, other_code) for the links that need a quiet slot, each once."""
-    members = quiet.select("slot", "code", "herd", "n_slots", "n_shareable")
-    in_order = F.array("herd", "code") < F.array("other_herd", "other_code")
+    members = quiet.filter(rule.is_within_reach("n_shareable")).select("slot", "code", "herd", "n_slots", "n_crowded")
+    # The stock with fewer crowded slots comes first, since its words are the ones that are looked up.
+    in_order = F.struct("n_crowded", "code") < F.struct("other_n_crowded", "other_code")
+    pair = ["code", "herd", "n_slots", "other_code", "other_herd", "other_n_slots"]
     candidates = (
         members.join(_as_other(members, "slot"), "slot")
-        .filter(rule.is_possible() & in_order)
-        .groupBy("code", "herd", "n_slots", "other_code", "other_herd", "other_n_slots")
+        .filter(rule.holds(F.least("n_slots", "other_n_slots")) & in_order)
+        .groupBy(*pair, "n_crowded")
         .agg(F.count("*").alias("n_quiet"))
+        .filter(rule.holds(F.col("n_quiet") + F.col("n_crowded")))
+    )
+    words = bitmaps.select("herd", "word", "bits")
+    compared = lookup_join(candidates, words, "herd", "left")
+    compared = lookup_join(compared, _as_other(words, "word"), ["other_herd", "word"], "left")
+    n_shared = F.col("n_shared")
+    return (
+        compared.groupBy(*pair, "n_crowded", "n_quiet")
+        .agg(F.zeroifnull(F.sum(_common_bits())).alias("n_shared"))
+        .filter(rule.holds(n_shared + F.col("n_quiet")) & ~rule.holds(n_shared))
+        .select("code", "other_code")
     )
-    herd_pair = ["herd", "other_herd"]
-    counted = lookup_join(candidates, herd_overlaps.select(*herd_pair, "n_crowded"), herd_pair, "left")
-    n_crowded = F.zeroifnull("n_crowded")
-    needs_quiet = rule.holds(n_crowded + F.col("n_quiet")) & ~rule.holds(n_crowded)
-    return counted.filter(needs_quiet).select("code", "other_code")
 
 
 def _herd_link_counts(herd_links: DataFrame) -> DataFrame:
