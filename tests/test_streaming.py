@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, settings
 from tickwatch import schemas
 from tickwatch.feeds import FOREX, STOCK
 from tickwatch.plans import streams, streams_sql
@@ -25,6 +25,7 @@ from tickwatch.streaming.intervals import Intervals
 from tickwatch.streaming.online import OnlineAnomaliesJob
 from tickwatch.streaming.recovery import Outage
 from tickwatch.streaming.redeliveries import RedeliveryFilterJob
+from tickwatch.streaming.replay import PIECE_BYTES_PER_CORE
 from tickwatch.streaming.runtime import Pace, run_jobs, running
 
 
@@ -212,3 +213,11 @@ def test_starting_a_finished_plan_again_adds_nothing(spark, odd_market, tmp_path
         anomalies = streams.stream_forex_anomalies(spark, odd_market, pieces=4, output=str(tmp_path))
         assert_matches_sql(anomalies, odd_market, streams_sql.LIVE_FOREX_ANOMALIES)
         assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 4
+
+
+def test_a_larger_table_is_replayed_in_more_batches(spark, odd_market, tmp_path):
+    quarter = Path(odd_market, "stock_messages.parquet").stat().st_size // 4
+    with settings(spark, {PIECE_BYTES_PER_CORE.key: str(quarter // spark.sparkContext.defaultParallelism)}):
+        kept = streams.stream_drop_redeliveries(spark, odd_market, output=str(tmp_path))
+    assert_matches_sql(kept, odd_market, streams_sql.FIRST_DELIVERIES)
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 5

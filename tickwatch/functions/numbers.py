@@ -50,6 +50,11 @@ def percent_move(price: Column | str, base: Column | str) -> Column:
     return F.try_divide(as_column(price) - as_column(base), base) * 100
 
 
+def log_bin(value: Column | str, unit: float, growth: float) -> Column:
+    """A bin number that never falls as the value rises. Beyond `unit`, each bin is `growth` wider than the last."""
+    return F.signum(value) * F.rint(F.log1p(F.abs(value) / unit) / growth)
+
+
 def from_fixed_point(price: Column | str) -> Column:
     """A vendor price in currency units."""
     return as_column(price) / _FIXED_POINT_SCALE

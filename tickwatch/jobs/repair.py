@@ -29,7 +29,7 @@ def apply_late_quotes(late_quotes: DataFrame, known_quotes: DataFrame, table: Ke
     `known_quotes` are all the other quotes. Only rows that differ from the stored ones are written, so
     applying the same quotes again changes nothing.
     """
-    relinked = materialize_if_large(relink_around(late_quotes, known_quotes))
+    relinked = materialize_if_large(relink_around(materialize_if_large(late_quotes), known_quotes))
     stored = table.read().select("seq", F.col("previous_seq").alias("stored_previous"))
     compared = relinked.join(stored, "seq", "left")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import MIN_SAMPLES
+from tickwatch.functions.numbers import log_bin
 from tickwatch.models import student_t
 from tickwatch.operators.changes import finite_changes
 from tickwatch.scale.joins import lookup_join
@@ -56,7 +57,7 @@ def _histograms(changes: DataFrame, min_samples: int) -> DataFrame:
     lower, median, upper = (F.col("marks")[index] for index in range(3))
     bins = (
         lookup_join(changes, marks.drop("n"), "code")
-        .groupBy("code", F.rint(F.asinh((change - median) / student_t.MIN_SCALE) / _BIN_GROWTH))
+        .groupBy("code", log_bin(change - median, student_t.MIN_SCALE, _BIN_GROWTH))
         .agg(
             F.count("*").alias("n"),
             F.avg(change).alias("value"),

@@ -14,6 +14,7 @@ from tickwatch.functions.numbers import is_finite, percent_move, zero_if_below
 from tickwatch.operators.changes import finite_changes
 from tickwatch.operators.detection import with_baselines
 from tickwatch.scale.asof import asof_join
+from tickwatch.scale.scratch import materialize_if_large
 from tickwatch.scale.timeline import Timeline, max_before
 
 HORIZONS_MS = (10 * SECOND_MS, MINUTE_MS, 5 * MINUTE_MS)
@@ -41,7 +42,7 @@ def follow_through(
     ticks = _priced(prices)
     scored = with_baselines(finite_changes(ticks), baselines, "inner")
     anomalies = scored.withColumn("direction", anomaly_direction(factor)).filter("direction != 0")
-    questions = anomalies.select(
+    questions = materialize_if_large(anomalies.select("code", "direction", "time", "mid_price")).select(
         "code",
         "direction",
         F.col("time").alias("anomaly_time"),

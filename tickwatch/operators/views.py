@@ -6,39 +6,51 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-# Counts each code's price rows against every one of its stored baselines. A change inside the code's
-# narrowest band is inside all of them, so only the few others are compared baseline by baseline.
+# Counts each code's price rows against every one of its stored baselines, without pairing them. The lower
+# side is mirrored, so that on both sides a change breaches the limits that sort before it. Changes inside
+# the narrowest band breach none. The others are sorted among the limits, one narrow bin of levels at a time.
 BAND_COUNTS = """
 WITH bands AS (
-    SELECT code, mean - :factor * stdev AS lower_limit, mean + :factor * stdev AS upper_limit,
-           abs(mean) < double('inf') AND abs(stdev) < double('inf') AS usable, count(*) AS copies
-    FROM distributions
-    GROUP BY ALL
-),
-narrowest AS (
-    SELECT code, sum(copies) AS n_bands, sum(copies) FILTER (WHERE usable) AS n_usable,
-           max(lower_limit) FILTER (WHERE usable) AS lower_limit,
-           min(upper_limit) FILTER (WHERE usable) AS upper_limit
-    FROM bands
-    GROUP BY code
+    SELECT *, abs(mean) < double('inf') AND abs(stdev) < double('inf') AS usable FROM distributions
 ),
 changes AS (
     SELECT code, if(abs(percent_change) < double('inf'), percent_change, NULL) AS change FROM prices
 ),
-totals AS (
-    SELECT code, count(*) AS n_rows, count(change) AS n_changes FROM changes GROUP BY code
+limits AS (
+    SELECT code, side, side * mean + :factor * stdev AS level
+    FROM bands LATERAL VIEW explode(array(-1, 1)) AS side
+    WHERE usable
+),
+levels AS (
+    SELECT code, side, level, signum(level) * rint(100 * log1p(1e6 * abs(level))) AS bin,
+           count_if(is_limit) AS n_limits, count_if(NOT is_limit) AS n_changes
+    FROM (
+        SELECT code, side, level, true AS is_limit FROM limits
+        UNION ALL
+        SELECT code, side, side * change, false
+        FROM changes JOIN (SELECT code, side, min(level) AS narrowest FROM limits GROUP BY ALL) USING (code)
+        WHERE side * change > narrowest
+    )
+    GROUP BY code, side, level
+),
+bins AS (
+    SELECT code, side, bin, sum(n_changes) AS n_changes, sum(n_changes * n_passed) AS n_breaches_within,
+           sum(sum(n_limits)) OVER (PARTITION BY code, side ORDER BY bin) - sum(n_limits) AS n_lower_limits
+    FROM (
+        SELECT *, sum(n_limits) OVER (PARTITION BY code, side, bin ORDER BY level) - n_limits AS n_passed FROM levels
+    )
+    GROUP BY code, side, bin
 ),
 breaches AS (
-    SELECT code, sum(copies) FILTER (WHERE change < bands.lower_limit) AS n_below,
-           sum(copies) FILTER (WHERE change > bands.upper_limit) AS n_above
-    FROM changes JOIN narrowest USING (code) JOIN bands USING (code)
-    WHERE usable AND (change < narrowest.lower_limit OR change > narrowest.upper_limit)
+    SELECT code, sum(n_breaches) FILTER (WHERE side < 0) AS n_below, sum(n_breaches) FILTER (WHERE side > 0) AS n_above
+    FROM (SELECT *, n_breaches_within + n_changes * n_lower_limits AS n_breaches FROM bins)
     GROUP BY code
 )
-SELECT code, n_rows * coalesce(n_bands, 1) AS n_pairs,
-       n_pairs - n_changes * coalesce(n_usable, 0) AS n_unscored,
+SELECT code, n_rows * coalesce(n_bands, 1) AS n_pairs, n_pairs - n_changes * coalesce(n_usable, 0) AS n_unscored,
        coalesce(n_below, 0) AS n_below, coalesce(n_above, 0) AS n_above
-FROM totals LEFT JOIN narrowest USING (code) LEFT JOIN breaches USING (code)
+FROM (SELECT code, count(*) AS n_rows, count(change) AS n_changes FROM changes GROUP BY code)
+LEFT JOIN (SELECT code, count(*) AS n_bands, count_if(usable) AS n_usable FROM bands GROUP BY code) USING (code)
+LEFT JOIN breaches USING (code)
 """
 
 

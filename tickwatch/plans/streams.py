@@ -1,4 +1,4 @@
-"""The streaming jobs, run over stored tables that are played back in `pieces` micro-batches.
+"""The streaming jobs, run over stored tables that are played back in `pieces` micro-batches or more.
 
 Running a plan again with the same `output` resumes it, and adds nothing if it had finished.
 """

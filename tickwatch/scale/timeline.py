@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickwatch.functions.numbers import as_column
+from tickwatch.scale.ranges import with_range_no
 from tickwatch.scale.scratch import cached, materialize
 from tickwatch.scale.sizes import SLICES_PER_PARTITION, is_small, max_slices, smallest_slice
 
@@ -199,14 +200,10 @@ def _every_nth_position(sample: DataFrame, keys: list[str], order: list[str], st
 
 
 def _with_slice(rows: DataFrame, keys: list[str], order: list[str], cuts: _Cuts, how: str) -> DataFrame:
-    """Number each row's slice: the count of its key's cut points at or before it, found by bisection."""
+    """Number each row's slice by its key's cut points. A key without any has the one slice 0."""
     if cuts.divide_ties:
         position, points = F.struct(*order), cuts.by_key
     else:
         position, points = F.col(order[0]), cuts.by_key.withColumn(_CUTS, F.col(_CUTS)[order[0]])
-    rows = rows.join(F.broadcast(points), keys, how).withColumns({"_position": position, _SLICE: F.lit(0)})
-    for bit in reversed(range(cuts.most_per_key.bit_length())):
-        probe = F.col(_SLICE) + (1 << bit)
-        reached = F.try_element_at(_CUTS, probe) <= F.col("_position")
-        rows = rows.withColumn(_SLICE, F.when(reached, probe).otherwise(F.col(_SLICE)))
-    return rows.drop(_CUTS, "_position")
+    rows = rows.join(F.broadcast(points), keys, how)
+    return with_range_no(rows, _SLICE, position, F.col(_CUTS), cuts.most_per_key).drop(_CUTS)

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tickwatch.scale.ranges import with_range_no
+from tickwatch.scale.sizes import Limit, input_bytes
 from tickwatch.sources.folders import Folder, staging_name
 from tickwatch.streaming.intervals import Intervals
 from tickwatch.streaming.runtime import Pace, StreamJob, running
 
 DEFAULT_PIECES = 2
 
+# A large table is cut further, until a micro-batch reads about this much per core and so can be cached.
+PIECE_BYTES_PER_CORE = Limit("spark.tickwatch.replayBytesPerCore", 64 << 20)
+
+_MAX_PIECES = 2_000
 _LEAST_FILE_ROWS = 10_000
 
 
 class Replay:
-    """A table cut into consecutive pieces of a time column, which are delivered to a file stream in turn.
+    """A table cut into at least `pieces` stretches of a time column, which are delivered to a file stream in turn.
 
     Rows are copied into `folder` unchanged and without a shuffle. A piece has enough files for its
     micro-batch to be read in parallel, and rows with the same time stay in the same piece.
@@ -31,23 +37,27 @@ class Replay:
         self._waiting = Folder(spark, self._folder.child("waiting"))
         self._folder.make("delivered")
 
+        cores = spark.sparkContext.defaultParallelism
+        pieces = max(pieces, min(_MAX_PIECES, input_bytes(rows) // (cores * PIECE_BYTES_PER_CORE.of(spark)) + 1))
         position = F.unix_micros(time) if rows.schema[time].dataType == TimestampType() else F.col(time)
-        piece_ends = F.percentile_approx(position, [(index + 1) / pieces for index in range(pieces)], 1000)
+        piece_ends = F.percentile_approx(position, [(index + 1) / pieces for index in range(pieces)], 50 * pieces)
         last_record = F.max(F.struct(time, "seq"))["seq"] if "seq" in rows.columns else F.lit(None)
         ends, final_seq, n_rows = rows.agg(piece_ends, last_record, F.count("*")).first()
-        if not self._folder.has("waiting"):
-            piece = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-            file_rows = max(_LEAST_FILE_ROWS, n_rows // (pieces * spark.sparkContext.defaultParallelism) + 1)
-            writer = rows.withColumn("piece", piece).write.partitionBy("piece").option("maxRecordsPerFile", file_rows)
-            staged = staging_name()
-            writer.parquet(self._folder.child(staged))
-            self._folder.rename(staged, "waiting")
+        if n_rows and not self._folder.has("waiting"):
+            self._write_pieces(rows, position, ends, max(_LEAST_FILE_ROWS, n_rows // (pieces * cores) + 1))
 
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._folder.child("delivered"))
         # For jobs that wait for whole intervals: tells them when the table has been played to its end.
         self.intervals = Intervals(final_seq=final_seq)
 
+    def _write_pieces(self, rows: DataFrame, position: Column, ends: list[int], file_rows: int) -> None:
+        next_starts = F.lit([end + 1 for end in ends])
+        writer = with_range_no(rows, "piece", position, next_starts, len(ends)).write.partitionBy("piece")
+        staged = staging_name()
+        writer.option("maxRecordsPerFile", file_rows).parquet(self._folder.child(staged))
+        self._folder.rename(staged, "waiting")
+
     def deliver(self) -> bool:
         """Let the next piece arrive. False if none was left."""
         pieces = self._waiting.numbers("piece")
