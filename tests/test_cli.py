@@ -1,5 +1,6 @@
 """The whole system, driven from the command line."""
 
+import dataclasses
 import json
 
 import pyarrow.parquet as pq
@@ -35,7 +36,7 @@ def storage_options(request, spark, tmp_path):
         yield []
         return
     with embedded_database(spark) as database:
-        (tmp_path / "database.json").write_text(json.dumps({"url": database.url, "options": database.options}))
+        (tmp_path / "database.json").write_text(json.dumps(dataclasses.asdict(database)))
         yield ["--database", tmp_path / "database.json"]
 
 

@@ -125,14 +125,42 @@ def test_a_listing_file_reads_like_the_csv_that_was_written(spark, tmp_path, quo
         assert_rows(listing_records(lines), [record for record in expected if record[1]])
 
 
-def test_a_database_load_that_was_cut_short_is_completed_without_doubles(spark):
-    rows = [(seq, at(seq), seq, code, 1.5, None) for seq, code in enumerate(["a", "A ", "", "Ñ📉", "'"] * 4)]
+DATABASE_ROWS = [(seq, at(seq), seq, code, 1.5, None) for seq, code in enumerate(["a", "A ", "", "Ñ📉", "'"] * 4)]
+
+
+@pytest.fixture
+def database_table(spark):
     with embedded_database(spark) as database:
-        table = DatabaseTable(spark, database, "anomalies", schemas.LIVE_ANOMALIES).create()
-        table.append(frame(spark, schemas.LIVE_ANOMALIES, rows[3:9]), load=0)
-        table.create().append(frame(spark, schemas.LIVE_ANOMALIES, rows), load=0)
-        assert table.read().rdd.getNumPartitions() > 1
-        assert_rows(table.read(), rows)
+        yield DatabaseTable(spark, database, "anomalies", schemas.LIVE_ANOMALIES).create()
+        tables = spark.read.jdbc(database.url, "sys.systables").filter("tabletype = 'T'").select("tablename")
+        assert_rows(tables, [("ANOMALIES",), ("ANOMALIES_LOADS",)])
+
+
+def test_a_database_load_that_was_cut_short_is_completed_without_doubles(spark, database_table, monkeypatch):
+    rows, write = frame(spark, schemas.LIVE_ANOMALIES, DATABASE_ROWS), database_table._write
+
+    def write_some_and_fail(staged, table, mode):
+        write(staged.filter("seq BETWEEN 3 AND 8"), table, mode)
+        if mode == "append":
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(database_table, "_write", write_some_and_fail)
+        database_table.append(rows, load=0)
+    assert database_table.read().isEmpty()
+
+    for _ in range(2):
+        database_table.create().append(rows, load=0)
+    assert database_table.read().rdd.getNumPartitions() > 1
+    assert_rows(database_table.read(), DATABASE_ROWS)
+
+
+def test_tasks_that_run_twice_double_nothing_while_true_repeats_stay(spark, database_table, monkeypatch):
+    write = database_table._write
+    monkeypatch.setattr(database_table, "_write", lambda staged, *target: write(staged.union(staged), *target))
+    rows = DATABASE_ROWS + DATABASE_ROWS[:3]
+    database_table.append(frame(spark, schemas.LIVE_ANOMALIES, rows))
+    assert_rows(database_table.read(), rows)
 
 
 def test_database_settings_stay_out_of_logs_and_statements(spark):
