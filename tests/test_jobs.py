@@ -17,6 +17,7 @@ from tickwatch.sources.dataset import read_table
 @pytest.mark.parametrize(
     "plan",
     [
+        baselines.refresh_stock_baselines,
         baselines.refresh_forex_baselines,
         baselines.upsert_current_baselines,
         baselines.incremental_baselines,

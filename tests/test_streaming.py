@@ -27,6 +27,7 @@ from tickwatch.streaming.recovery import Outage
 from tickwatch.streaming.redeliveries import RedeliveryFilterJob
 from tickwatch.streaming.replay import PIECE_BYTES_PER_CORE
 from tickwatch.streaming.runtime import Pace, run_jobs, running
+from tickwatch.streaming.totals import RunningTotalsJob
 
 
 class Inbox:
@@ -127,6 +128,12 @@ def test_online_baselines_survive_rough_handling(spark, odd_market, tmp_path):
     assert_matches_sql(job.anomalies.read(), odd_market, streams_sql.ONLINE_ANOMALIES)
 
 
+def test_running_baselines_survive_rough_handling_in_any_order(spark, odd_market, tmp_path):
+    prices = read_table(spark, odd_market, "stock_prices")
+    job = run_roughly(prices, ["bid_price"], tmp_path, lambda folder, _: RunningTotalsJob(spark, folder))
+    assert_matches_sql(job.fits(), odd_market, streams_sql.RUNNING_BASELINES)
+
+
 def test_live_bubbles_survive_rough_handling_in_any_order(spark, odd_market, tmp_path):
     anomalies, companies = read_table(spark, odd_market, "stock_anomalies"), InputTable(spark, odd_market, "companies")
     any_order = ["percent_change"]

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.defaults import BAND_FACTOR, DAY_MS, INTENSITY_CHOICES, MARKET_ZONE, MIN_SAMPLES, MINUTE_MS
+from tickwatch.defaults import BAND_FACTOR, DAY_MS, HOUR_MS, INTENSITY_CHOICES, MARKET_ZONE, MIN_SAMPLES, MINUTE_MS
 from tickwatch.functions.bands import is_outside, lower_limit, upper_limit
 from tickwatch.functions.clock import interval_start, market_date, time_of_day_text, wall_clock_ms
+from tickwatch.functions.numbers import is_finite
 from tickwatch.operators.baselines import baselines_from, daily_summaries, fit_baselines
 from tickwatch.operators.changes import finite_changes
 from tickwatch.operators.detection import with_baselines
+from tickwatch.scale.timeline import Timeline, previous
 
 # A smaller change, in percent, is floating-point noise around a price that stood still.
 _STILL = 1e-9
@@ -38,6 +41,60 @@ def tail_diagnostics(prices: DataFrame, factor: float = BAND_FACTOR, min_samples
     return describe_changes(prices, factor, min_samples).drop("n_still").withColumn("share_inside", share_inside)
 
 
+def tails_by_horizon(
+    prices: DataFrame, horizons_ms: Sequence[int] = (MINUTE_MS, 10 * MINUTE_MS, HOUR_MS), min_samples: int = MIN_SAMPLES
+) -> DataFrame:
+    """Per code and horizon, the stdev and excess kurtosis of its log returns, in percent, over periods that long.
+
+    Tails that thin out as the horizon grows show where the normal distribution starts to apply. Periods are
+    epoch-aligned, and those without a tick are left out. So are changes of -100% or less, which have no log.
+    """
+    step_ms = math.gcd(*horizons_ms)
+    steps = (
+        finite_changes(prices)
+        .filter(F.col("percent_change") > -100)
+        .groupBy("code", interval_start("time", step_ms).alias("time"))
+        .agg(F.sum(F.log1p(F.col("percent_change") / 100) * 100).alias("move"))
+    )
+    periods = [
+        F.struct(F.lit(horizon).alias("horizon_ms"), interval_start("time", horizon).alias("period"))
+        for horizon in horizons_ms
+    ]
+    moves = (
+        steps.select("code", "move", F.inline(F.array(*periods)))
+        .groupBy("code", "horizon_ms", "period")
+        .agg(F.sum("move").alias("move"))
+    )
+    tails = moves.groupBy("code", "horizon_ms").agg(
+        F.count("*").alias("n_periods"),
+        F.stddev_samp("move").alias("stdev"),
+        F.when(F.stddev_samp("move") >= _STILL, F.kurtosis("move")).alias("excess_kurtosis"),
+    )
+    return tails.filter(F.col("n_periods") >= min_samples)
+
+
+def serial_correlation(prices: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
+    """Per code, how strongly a tick's mid price and its change follow those of the tick before.
+
+    A price_correlation near 1 with a change_correlation near 0 means that differencing has removed the trend.
+    A clearly negative one for changes points to bad quotes or a bouncing price. Each is null for a flat series.
+    """
+    tick = F.struct("mid_price", "percent_change")
+    ticks = finite_changes(prices).filter(is_finite("mid_price")).select("code", "time", "percent_change", "mid_price")
+    linked = Timeline(ticks, ["code"], ticks.columns[1:]).add(last=previous(tick)).rows.filter(F.isnotnull("last"))
+
+    def correlation(name: str) -> Column:
+        now, before = F.stddev_pop(name), F.stddev_pop(f"last.{name}")
+        return F.when(F.least(now, before) >= _STILL, F.covar_pop(name, f"last.{name}") / (now * before))
+
+    per_code = linked.groupBy("code").agg(
+        F.count("*").alias("n_pairs"),
+        correlation("mid_price").alias("price_correlation"),
+        correlation("percent_change").alias("change_correlation"),
+    )
+    return per_code.filter(F.col("n_pairs") >= min_samples)
+
+
 def threshold_sweep(
     prices: DataFrame, baselines: DataFrame, factors: Sequence[int] = INTENSITY_CHOICES, zone: str = MARKET_ZONE
 ) -> DataFrame:

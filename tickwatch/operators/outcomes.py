@@ -1,4 +1,4 @@
-"""What happens to prices afterwards: whether anomalies carry on, and how far a stock falls in a day."""
+"""What happens to prices afterwards: whether anomalies carry on or are undone, and how far a stock falls."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.defaults import BAND_FACTOR, MARKET_ZONE, MINUTE_MS, SECOND_MS
-from tickwatch.functions.bands import anomaly_direction
+from tickwatch.defaults import BAND_FACTOR, BURST_GAP_MS, MARKET_ZONE, MINUTE_MS, SECOND_MS
+from tickwatch.functions.bands import anomaly_direction, is_outside
 from tickwatch.functions.clock import market_date
 from tickwatch.functions.numbers import is_finite, percent_move, zero_if_below
 from tickwatch.operators.changes import finite_changes
 from tickwatch.operators.detection import with_baselines
+from tickwatch.operators.episodes import run_warnings
 from tickwatch.scale.asof import asof_join
+from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import materialize_if_large
-from tickwatch.scale.timeline import Timeline, max_before
+from tickwatch.scale.timeline import Timeline, ahead, max_before, previous
 
 HORIZONS_MS = (10 * SECOND_MS, MINUTE_MS, 5 * MINUTE_MS)
 
@@ -23,11 +25,20 @@ HORIZONS_MS = (10 * SECOND_MS, MINUTE_MS, 5 * MINUTE_MS)
 _LEAST_MOVE = 1e-6
 _LEAST_AVERAGE = 1e-9
 
+# Stored prices have no record number, so ticks of one instant are ordered by their values.
+_TICK_ORDER = ("time", "percent_change", "mid_price")
+
 
 def _priced(prices: DataFrame) -> DataFrame:
     return prices.filter(is_finite("mid_price") & (F.col("mid_price") > 0))
 
 
+def _directed_ticks(prices: DataFrame, baselines: DataFrame, factor: float) -> DataFrame:
+    """The priced ticks that have a change and a baseline, with their anomaly `direction`."""
+    scored = with_baselines(finite_changes(_priced(prices)), baselines, "inner")
+    return scored.select("code", *_TICK_ORDER, anomaly_direction(factor).alias("direction"))
+
+
 def follow_through(
     prices: DataFrame,
     baselines: DataFrame,
@@ -39,17 +50,15 @@ def follow_through(
     The later price is the last one after the anomaly and within the horizon. It is found by an as-of
     join, so the cost does not depend on how many ticks a horizon holds.
     """
-    ticks = _priced(prices)
-    scored = with_baselines(finite_changes(ticks), baselines, "inner")
-    anomalies = scored.withColumn("direction", anomaly_direction(factor)).filter("direction != 0")
-    questions = materialize_if_large(anomalies.select("code", "direction", "time", "mid_price")).select(
+    anomalies = materialize_if_large(_directed_ticks(prices, baselines, factor).filter("direction != 0"))
+    questions = anomalies.select(
         "code",
         "direction",
         F.col("time").alias("anomaly_time"),
         F.col("mid_price").alias("anomaly_price"),
         F.explode(F.lit(list(horizons_ms))).alias("horizon_ms"),
     ).withColumn("time", F.col("anomaly_time") + F.col("horizon_ms"))
-    answered = asof_join(questions, ticks.select("code", "time", "mid_price"), ["code"], "time", "later")
+    answered = asof_join(questions, _priced(prices).select("code", "time", "mid_price"), ["code"], "time", "later")
 
     move = F.when(F.col("later.time") > F.col("anomaly_time"), percent_move("later.mid_price", "anomaly_price"))
     return answered.groupBy("code", "direction", "horizon_ms").agg(
@@ -60,6 +69,62 @@ def follow_through(
     )
 
 
+def reversed_spikes(
+    prices: DataFrame, baselines: DataFrame, gap_ms: int = BURST_GAP_MS, factor: float = BAND_FACTOR
+) -> DataFrame:
+    """Anomalies that the very next tick undoes, which is what one bad quote looks like.
+
+    The next tick comes within `gap_ms` and is an anomaly the other way, and the two changes compound to a
+    net_change inside the band.
+    """
+    tick = F.struct("time", "percent_change", "direction")
+    timeline = Timeline(_directed_ticks(prices, baselines, factor), ["code"], _TICK_ORDER)
+    turns_back = (F.col("direction") * F.col("next.direction") < 0) & (F.col("next.time") - F.col("time") <= gap_ms)
+    there, back = F.col("percent_change"), F.col("next.percent_change")
+    spikes = timeline.add(next=ahead(previous(tick))).rows.filter(turns_back).select(
+        "time",
+        "code",
+        "mid_price",
+        there,
+        F.col("next.time").alias("reversed_at"),
+        (there + back + there * back / 100).alias("net_change"),
+    )
+    return with_baselines(spikes, baselines, "inner").filter(~is_outside(factor, "net_change")).select(*spikes.columns)
+
+
+def sell_warning_outcomes(
+    prices: DataFrame, baselines: DataFrame, factor: float = BAND_FACTOR, zone: str = MARKET_ZONE
+) -> DataFrame:
+    """Per code and day with a downward run: the first warning, and where the price went afterwards that day.
+
+    move_to_low and move_to_close are in percent of the price at the warning, so a negative one is a loss that
+    selling would have avoided. Both are null if the warning came with the day's last tick.
+    """
+    keys, trade_date = ["code", "trade_date"], market_date("time", zone).alias("trade_date")
+    first = F.min(F.struct("position", "time", "mid_price"))
+    warned = materialize_if_large(
+        run_warnings(_directed_ticks(prices, baselines, factor), _TICK_ORDER)
+        .filter("direction < 0")
+        .groupBy("code", trade_date)
+        .agg(
+            F.count("*").alias("n_warnings"),
+            first["time"].alias("warning_time"),
+            first["mid_price"].alias("warning_price"),
+        )
+    )
+    afterwards = (
+        lookup_join(_priced(prices).select("code", trade_date, "time", "mid_price"), warned, keys)
+        .filter(F.col("time") > F.col("warning_time"))
+        .groupBy(*keys)
+        .agg(F.min("mid_price").alias("low"), F.max(F.struct("time", "mid_price"))["mid_price"].alias("close"))
+    )
+    return warned.join(afterwards, keys, "left").select(
+        *warned.columns,
+        percent_move("low", "warning_price").alias("move_to_low"),
+        percent_move("close", "warning_price").alias("move_to_close"),
+    )
+
+
 def intraday_drawdowns(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
     """Each code's deepest fall below an earlier peak of the same day, and the first tick that reaches it."""
     keys = ["code", "trade_date"]

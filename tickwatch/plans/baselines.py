@@ -28,7 +28,7 @@ def refresh_stock_baselines(
     prices, stored = read_tables(spark, data_dir, "stock_prices", "stock_distributions")
     history = AppendTable(spark, output or new_folder(spark, "stock-baselines"), schemas.STOCK_BASELINES)
     history.append(stored, load="initial")
-    refresh.append_baselines(prices, history, run_time)
+    refresh.append_baselines(fit_baselines(prices), history, run_time)
     return history.read()
 
 
@@ -39,7 +39,7 @@ def refresh_forex_baselines(
     prices, stored = read_tables(spark, data_dir, "forex_prices", "forex_distributions")
     table = SnapshotTable(spark, output or new_folder(spark, "forex-baselines"), schemas.FOREX_BASELINES)
     table.replace(stored, version=0)
-    refresh.replace_baselines(prices, table, run_time)
+    refresh.replace_baselines(fit_baselines(prices), table, run_time)
     return table.read()
 
 
@@ -50,7 +50,7 @@ def upsert_current_baselines(
     prices, current = prices_and_baselines(spark, data_dir)
     table = SnapshotTable(spark, output or new_folder(spark, "current-baselines"), refresh.CURRENT_BASELINES)
     table.replace(current.withColumn("outcome", F.lit(None)), version=0)
-    refresh.upsert_baselines(prices, table, run_time)
+    refresh.upsert_baselines(fit_baselines(prices), table, run_time)
     return table.read()
 
 

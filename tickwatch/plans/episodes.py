@@ -24,6 +24,16 @@ def anomaly_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.follow_through(*prices_and_baselines(spark, data_dir))
 
 
+def reversed_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalies that the next tick undoes: false alarms from single bad quotes."""
+    return outcomes.reversed_spikes(*prices_and_baselines(spark, data_dir))
+
+
+def sell_warning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's fall was still to come when a stock's first downward run raised a warning."""
+    return outcomes.sell_warning_outcomes(*prices_and_baselines(spark, data_dir))
+
+
 def intraday_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's worst fall within each day."""
     return outcomes.intraday_drawdowns(read_table(spark, data_dir, "stock_prices"))

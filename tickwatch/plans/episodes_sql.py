@@ -52,6 +52,43 @@ SELECT code, direction, horizon_ms, count(*) AS n_anomalies, count(step) AS n_fo
 FROM followed GROUP BY ALL
 """
 
+_DIRECTED_TICKS = f"""{_PRICED}, {BASELINES},
+ticks AS (
+    SELECT *, {ANOMALY_DIRECTION} AS direction FROM priced JOIN baselines USING (code) WHERE isfinite(percent_change)
+)"""
+_IN_TICK_ORDER = "WINDOW in_order AS (PARTITION BY code ORDER BY time, percent_change, mid_price)"
+
+REVERSED_SPIKES = f"""
+WITH {_DIRECTED_TICKS},
+paired AS (
+    SELECT *, lead(time) OVER in_order AS reversed_at, lead(direction) OVER in_order AS next_direction,
+           lead(percent_change) OVER in_order AS next_change
+    FROM ticks {_IN_TICK_ORDER}
+)
+SELECT time, code, mid_price, percent_change, reversed_at,
+       percent_change + next_change + percent_change * next_change / 100 AS net_change
+FROM paired
+WHERE direction * next_direction = -1 AND reversed_at - time <= 10000
+  AND net_change BETWEEN mean - 3 * stdev AND mean + 3 * stdev
+"""
+
+SELL_WARNING_OUTCOMES = f"""
+WITH {_DIRECTED_TICKS},
+warnings AS (
+    FROM ticks {_IN_TICK_ORDER}
+    QUALIFY direction = -1 AND lag(direction) OVER in_order = -1 AND lag(direction, 2, 0) OVER in_order <> -1
+),
+warned AS (
+    SELECT code, {TRADE_DATE} AS trade_date, count(*) AS n_warnings, min(time) AS warning_time,
+           first(mid_price ORDER BY time, percent_change, mid_price) AS warning_price
+    FROM warnings GROUP BY ALL
+)
+SELECT warned.*, (min(mid_price) - warning_price) / warning_price * 100 AS move_to_low,
+       (last(mid_price ORDER BY time, mid_price) - warning_price) / warning_price * 100 AS move_to_close
+FROM warned LEFT JOIN priced ON priced.code = warned.code AND {TRADE_DATE} = trade_date AND time > warning_time
+GROUP BY warned.code, trade_date, n_warnings, warning_time, warning_price
+"""
+
 INTRADAY_DRAWDOWNS = f"""
 WITH {_PRICED},
 peaks AS (

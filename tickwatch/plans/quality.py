@@ -44,6 +44,16 @@ def tail_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.tail_diagnostics(read_table(spark, data_dir, "stock_prices"))
 
 
+def tails_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stock's moves come closer to normally distributed over minutes and hours."""
+    return diagnostics.tails_by_horizon(read_table(spark, data_dir, "stock_prices"))
+
+
+def serial_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether differencing leaves each stock's changes independent of the tick before, as the bands assume."""
+    return diagnostics.serial_correlation(read_table(spark, data_dir, "stock_prices"))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many moves and stocks each sensitivity would flag per day."""
     return diagnostics.threshold_sweep(*prices_and_baselines(spark, data_dir))

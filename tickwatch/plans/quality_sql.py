@@ -19,6 +19,10 @@ def _wrong(stored: str, expected: str) -> str:
     return f"abs({stored} - ({expected})) > 1e-6 * greatest(1, abs({expected}))"
 
 
+def _correlation(now: str, before: str) -> str:
+    return f"CASE WHEN least(stddev_pop({now}), stddev_pop({before})) >= 1e-9 THEN corr({now}, {before}) END"
+
+
 PRICE_AUDIT = f"""
 WITH marked AS (
     SELECT *, row_number() OVER (PARTITION BY p) > 1 AS is_repeat,
@@ -95,6 +99,31 @@ SELECT code, n, stdev,
 FROM changes JOIN fits USING (code) GROUP BY code, n, stdev
 """
 
+TAILS_BY_HORIZON = f"""
+WITH {CHANGES},
+periods AS (
+    SELECT code, horizon_ms, sum(100 * ln(1 + percent_change / 100)) AS growth
+    FROM (SELECT *, unnest([60000, 600000, 3600000]) AS horizon_ms FROM changes WHERE percent_change > -100)
+    GROUP BY code, horizon_ms, floor(time / horizon_ms)
+)
+SELECT code, horizon_ms, count(*) AS n_periods, stddev_samp(growth) AS stdev,
+       CASE WHEN stdev >= 1e-9 THEN avg(deviation ^ 4) / avg(deviation ^ 2) ^ 2 - 3 END AS excess_kurtosis
+FROM (SELECT *, growth - avg(growth) OVER (PARTITION BY code, horizon_ms) AS deviation FROM periods)
+GROUP BY code, horizon_ms HAVING count(*) >= 30
+"""
+
+SERIAL_CORRELATION = f"""
+WITH {CHANGES},
+paired AS (
+    SELECT *, lag(mid_price) OVER in_order AS last_price, lag(percent_change) OVER in_order AS last_change
+    FROM changes WHERE isfinite(mid_price)
+    WINDOW in_order AS (PARTITION BY code ORDER BY time, percent_change, mid_price)
+)
+SELECT code, count(*) AS n_pairs, {_correlation("mid_price", "last_price")} AS price_correlation,
+       {_correlation("percent_change", "last_change")} AS change_correlation
+FROM paired WHERE last_price IS NOT NULL GROUP BY code HAVING count(*) >= 30
+"""
+
 THRESHOLD_SWEEP = f"""
 WITH {CHANGES}, {BASELINES},
 tried AS (SELECT *, unnest([3, 4, 5, 6, 7, 8, 9, 10]) AS factor FROM changes JOIN baselines USING (code)),

@@ -24,6 +24,7 @@ from tickwatch.streaming.recovery import recovery_drill
 from tickwatch.streaming.redeliveries import RedeliveryFilterJob
 from tickwatch.streaming.replay import DEFAULT_PIECES, Replay, play
 from tickwatch.streaming.runtime import Pace, run_jobs
+from tickwatch.streaming.totals import RunningTotalsJob
 
 
 def stream_stock_prices(
@@ -162,6 +163,16 @@ def stream_online_anomalies(
     return job.anomalies.read()
 
 
+def stream_running_baselines(
+    spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
+) -> DataFrame:
+    """Keep every stock's baseline current as its prices are stored, reading each once; return the baselines."""
+    prices = read_table(spark, data_dir, "stock_prices").select("time", "code", "percent_change")
+    job = RunningTotalsJob(spark, _folder(spark, output))
+    play({job: _replay(prices, job.folder, pieces, "time")})
+    return job.fits()
+
+
 def stream_live_bubbles(
     spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,9 @@ from tickwatch.plans.common_sql import (
     BASELINES,
     BUBBLE_AXES,
     BURSTS,
+    CHANGES,
     COMPANY,
+    FITS,
     FOREX_BASELINES,
     FOREX_DECODED,
     INTENSITY,
@@ -141,6 +143,8 @@ WITH scored AS (
 SELECT processing_time, code, percent_change, n AS n_baseline, {INTENSITY} FROM scored WHERE n >= 30 AND {OUTSIDE}
 """
 
+RUNNING_BASELINES = f"WITH {CHANGES}, {FITS} FROM fits"
+
 DAILY_BUBBLES = f"""
 WITH {STRONG_ANOMALIES}, {COMPANY}
 SELECT {TRADE_DATE} AS trade_date, code AS name, {BUBBLE_AXES}, max(time) AS last_time, company_name, industry

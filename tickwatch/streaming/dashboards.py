@@ -10,7 +10,6 @@ from tickwatch.functions.clock import market_date
 from tickwatch.operators.bubbles import above_intensity, bubble_axes
 from tickwatch.operators.companies import with_company
 from tickwatch.operators.episodes import directed_moves
-from tickwatch.scale.scratch import materialize
 from tickwatch.sources.folders import Folder
 from tickwatch.sources.tables import AppendTable, KeyedTable, Source, no_rows
 from tickwatch.streaming.runtime import StreamJob
@@ -26,6 +25,7 @@ class LiveBubblesJob(StreamJob):
     """Keeps one bubble per day and code up to date. Anomalies may come in any order; none is too late."""
 
     output_mode = "update"
+    uses_state_store = True
 
     def __init__(
         self,
@@ -47,9 +47,7 @@ class LiveBubblesJob(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only when the batch is computed, which a skipped repeat of a merge would not do.
-        changed = materialize(batch)
-        self.bubbles.merge(with_company(changed, self._companies.read(), "name"), version=batch_id)
+        self.bubbles.merge(with_company(batch, self._companies.read(), "name"), version=batch_id)
 
 
 class SlidingPressureJob(StreamJob):
@@ -58,6 +56,8 @@ class SlidingPressureJob(StreamJob):
     A window is finished once an anomaly from `lateness_ms` after its end has been seen.
     """
 
+    uses_state_store = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -83,8 +83,7 @@ class SlidingPressureJob(StreamJob):
         return self._leaning(windows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only when the batch is computed, which a skipped repeat of a load would not do.
-        self.finished.append(materialize(batch), batch_id)
+        self.finished.append(batch, batch_id)
 
     def unfinished(self) -> DataFrame:
         """The windows that qualify so far and are still open, read from the stream's recorded state."""

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickwatch.defaults import BATCH_MS
-from tickwatch.scale.scratch import temporary_results
+from tickwatch.scale.scratch import materialize, temporary_results
 from tickwatch.sources.folders import Folder
 from tickwatch.sources.tables import SnapshotTable
 
@@ -39,6 +39,9 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Set by a job whose `prepare` aggregates. Spark commits such state only when the batch is computed, so
+    # the batch is then computed once even if `process` finds all its writes already done.
+    uses_state_store = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -68,7 +71,7 @@ class StreamJob(ABC):
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with temporary_results():
-                self.process(batch, batch_id)
+                self.process(materialize(batch) if self.uses_state_store else batch, batch_id)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return writer.option("checkpointLocation", self.checkpoint).trigger(**pace.value).start()
