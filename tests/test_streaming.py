@@ -228,3 +228,11 @@ def test_a_larger_table_is_replayed_in_more_batches(spark, odd_market, tmp_path)
         kept = streams.stream_drop_redeliveries(spark, odd_market, output=str(tmp_path))
     assert_matches_sql(kept, odd_market, streams_sql.FIRST_DELIVERIES)
     assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 5
+
+
+def test_a_small_batch_is_one_file_however_many_shuffle_partitions_there_are(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.MESSAGES)
+    inbox.drop([message(seq, 1000 * seq, 100 + seq) for seq in range(1, 500)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        run_jobs({FeedJob(spark, tmp_path, STOCK): inbox.stream}, Pace.BACKLOG)
+    assert len(list(tmp_path.glob("prices/load=*/*.parquet"))) == 1

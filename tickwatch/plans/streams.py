@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.feeds import FOREX, STOCK, Feed, both_feeds
+from tickwatch.operators.subscriptions import only_subscribed
 from tickwatch.plans.inputs import stock_quotes
 from tickwatch.plans.listings import stock_subscription_list
 from tickwatch.scale.scratch import new_folder
+from tickwatch.sources.database import Database
 from tickwatch.sources.dataset import InputTable, read_table
 from tickwatch.sources.topics import FolderTopic
 from tickwatch.streaming.bursts import BurstJob
@@ -17,14 +19,14 @@ from tickwatch.streaming.continuous import ContinuousChangesJob, RunWarningsJob
 from tickwatch.streaming.daily_cycle import DailyCycleJob
 from tickwatch.streaming.dashboards import LiveBubblesJob, SlidingPressureJob
 from tickwatch.streaming.feed import FeedJob
-from tickwatch.streaming.intervals import Intervals
+from tickwatch.streaming.intervals import Intervals, last_arrival_seq
 from tickwatch.streaming.online import OnlineAnomaliesJob
 from tickwatch.streaming.publisher import PublisherJob
 from tickwatch.streaming.recovery import recovery_drill
 from tickwatch.streaming.redeliveries import RedeliveryFilterJob
 from tickwatch.streaming.replay import DEFAULT_PIECES, Replay, play
-from tickwatch.streaming.runtime import Pace, run_jobs
 from tickwatch.streaming.totals import RunningTotalsJob
+from tickwatch.system import System
 
 
 def stream_stock_prices(
@@ -64,14 +66,23 @@ def stream_forex_anomalies(
 
 
 def stream_both_feeds(
-    spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
-) -> DataFrame:
-    """Run the stock and forex jobs side by side, and account for every message by arrival date."""
-    folder = _folder(spark, output)
-    jobs = dict(
-        _feed_job(spark, data_dir, feed, f"{folder}/{feed.name}", pieces, _baselines(spark, data_dir, feed))
-        for feed in (STOCK, FOREX)
-    )
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pieces: int = DEFAULT_PIECES,
+    output: str | None = None,
+    database: Database | None = None,
+) -> DataFrame:
+    """Run an installation's stock and forex jobs side by side, and account for every message by arrival date.
+
+    `System.consume` runs the same two jobs on live topics, with a batch every 10 seconds.
+    """
+    system = System(spark, _folder(spark, output), database)
+    jobs = {}
+    for feed in (STOCK, FOREX):
+        system.import_baselines(feed, _baselines(spark, data_dir, feed).read())
+        replay = _replay(read_table(spark, data_dir, f"{feed.name}_messages"), f"{system.root}/{feed.topic}", pieces)
+        jobs[system.feed_job(feed, replay.intervals)] = replay
     play(jobs)
     return both_feeds(*(job.ledger() for job in jobs))
 
@@ -81,14 +92,14 @@ def publish_and_consume(
 ) -> DataFrame:
     """Take the vendor's stock quotes through the publisher, the topic and the live job; return the anomalies."""
     folder = _folder(spark, output)
-    topic = FolderTopic(spark, folder, STOCK.topic)
-    publisher = PublisherJob(spark, f"{folder}/publisher", STOCK, stock_subscription_list(spark, data_dir), topic)
-    play({publisher: _replay(read_table(spark, data_dir, "stock_quotes"), folder, pieces)})
+    quotes, tickers = read_table(spark, data_dir, "stock_quotes"), stock_subscription_list(spark, data_dir)
+    final_seq = only_subscribed(quotes, tickers, "ticker").agg(last_arrival_seq()).first()[0]
 
-    final_seq = topic.read().agg(F.max(F.struct("arrived_at", "seq"))["seq"]).first()[0]
+    topic = FolderTopic(spark, folder, STOCK.topic)
+    publisher = PublisherJob(spark, f"{folder}/publisher", STOCK, tickers, topic)
     baselines = _baselines(spark, data_dir, STOCK)
     consumer = FeedJob(spark, f"{folder}/consumer", STOCK, baselines, Intervals(final_seq=final_seq))
-    run_jobs({consumer: topic.read_stream()}, Pace.BACKLOG)
+    play({publisher: _replay(quotes, folder, pieces)}, downstream={consumer: topic.read_stream()})
     return consumer.anomalies.read().drop("arrived_at")
 
 

@@ -42,9 +42,10 @@ _ALWAYS_VISIBLE_ROWS = 250_000
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the sources that a frame reads, known without running a job.
 
-    Spark reports a source of unknown size, such as a database table, as the largest possible.
+    A cached frame counts as a source. Spark reports one of unknown size, such as a database table, as the
+    largest possible.
     """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = rows.select("*")._jdf.queryExecution().withCachedData().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 

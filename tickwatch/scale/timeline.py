@@ -90,8 +90,9 @@ def ahead(running: Running) -> Running:
 class Timeline:
     """The rows of each key in ascending `order`, nulls first, to which running values can be added.
 
-    Rows that tie in `order` are taken in any order, so they should be interchangeable. A large input is
-    read more than once; store it first if it is costly to compute.
+    Rows that tie in `order` are taken in any order, so they should be interchangeable. A null key is never
+    cut, unless it is wrapped in a struct. A large input is read more than once; store it first if it is
+    costly to compute.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -119,6 +120,7 @@ class Timeline:
         if self._hot_rows is None:
             extended._rows = self._within(self._rows, self._keys, columns)
         else:
+            # One row per slice, so about `max_slices` rows at most.
             carried = F.broadcast(self._carried(columns))
             extended._rows = self._across_cuts(self._rows, carried, columns)
             extended._hot_rows = self._across_cuts(self._hot_rows, carried, columns)
@@ -205,5 +207,6 @@ def _with_slice(rows: DataFrame, keys: list[str], order: list[str], cuts: _Cuts,
         position, points = F.struct(*order), cuts.by_key
     else:
         position, points = F.col(order[0]), cuts.by_key.withColumn(_CUTS, F.col(_CUTS)[order[0]])
+    # All keys together have about `max_slices` points at most.
     rows = rows.join(F.broadcast(points), keys, how)
     return with_range_no(rows, _SLICE, position, F.col(_CUTS), cuts.most_per_key).drop(_CUTS)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import BATCH_MS
@@ -17,6 +17,11 @@ from tickwatch.defaults import BATCH_MS
 _END_OF_TIME_MS = 2**62
 
 
+def last_arrival_seq() -> Column:
+    """Aggregate: the seq of the record that arrives last."""
+    return F.max(F.struct("arrived_at", "seq"))["seq"]
+
+
 class Release(NamedTuple):
     """Records divided at a horizon, in epoch ms: those of `complete` intervals, and those still `held`."""
 

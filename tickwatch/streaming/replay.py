@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampType
 from tickwatch.scale.ranges import with_range_no
 from tickwatch.scale.sizes import Limit, input_bytes
 from tickwatch.sources.folders import Folder, staging_name
-from tickwatch.streaming.intervals import Intervals
+from tickwatch.streaming.intervals import Intervals, last_arrival_seq
 from tickwatch.streaming.runtime import Pace, StreamJob, running
 
 DEFAULT_PIECES = 2
@@ -41,7 +41,7 @@ class Replay:
         pieces = max(pieces, min(_MAX_PIECES, input_bytes(rows) // (cores * PIECE_BYTES_PER_CORE.of(spark)) + 1))
         position = F.unix_micros(time) if rows.schema[time].dataType == TimestampType() else F.col(time)
         piece_ends = F.percentile_approx(position, [(index + 1) / pieces for index in range(pieces)], 50 * pieces)
-        last_record = F.max(F.struct(time, "seq"))["seq"] if "seq" in rows.columns else F.lit(None)
+        last_record = last_arrival_seq() if "seq" in rows.columns else F.lit(None)
         ends, final_seq, n_rows = rows.agg(piece_ends, last_record, F.count("*")).first()
         if n_rows and not self._folder.has("waiting"):
             self._write_pieces(rows, position, ends, max(_LEAST_FILE_ROWS, n_rows // (pieces * cores) + 1))
@@ -66,9 +66,14 @@ class Replay:
         return bool(pieces)
 
 
-def play(jobs: Mapping[StreamJob, Replay]) -> None:
-    """Run jobs side by side over what is left of their replays, one micro-batch per piece."""
-    with running({job: replay.stream for job, replay in jobs.items()}, Pace.EAGER) as queries:
+def play(jobs: Mapping[StreamJob, Replay], downstream: Mapping[StreamJob, DataFrame] | None = None) -> None:
+    """Run jobs side by side over what is left of their replays, one micro-batch per piece.
+
+    `downstream` jobs read what those jobs write, and catch up after each piece. If any job fails, all are
+    stopped and its error is raised.
+    """
+    streams = {job: replay.stream for job, replay in jobs.items()}
+    with running({**streams, **(downstream or {})}, Pace.EAGER) as queries:
         while True:
             for query in queries:
                 query.processAllAvailable()

@@ -20,6 +20,9 @@ from tickwatch.sources.tables import SnapshotTable
 _ID_FILE = "_job_id"
 _POLL_SECONDS = 0.5
 
+# Lets Spark shrink a cached micro-batch to a few partitions, instead of writing a file per shuffle partition.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class Pace(Enum):
     """When micro-batches run."""
@@ -70,6 +73,8 @@ class StreamJob(ABC):
         """Start the job, from its recorded progress if it has run before."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            # Each stream has a session of its own, so the caller's settings stay as they are.
+            batch.sparkSession.conf.set(_COALESCE_CACHED, True)
             with temporary_results():
                 self.process(materialize(batch) if self.uses_state_store else batch, batch_id)
 
