@@ -6,13 +6,15 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_rows, at, json_lines
+from tests.support import arrow_table, assert_rows, at, frame, json_lines
 from tickwatch import schemas
 from tickwatch.cli import main
+from tickwatch.feeds import STOCK
 from tickwatch.functions.clock import midnight_ms
 from tickwatch.plans import reports
 from tickwatch.plans.catalog import all_plans
 from tickwatch.sources.database import embedded_database
+from tickwatch.system import System
 
 LISTING = 'Symbol,Name,Sector,Industry\nSKIP,First,Ore,Mining\nAAA,"Alpha, Inc.",Ore,Mining\n'
 
@@ -69,6 +71,19 @@ def test_two_days_from_vendor_quotes_to_charts(spark, tmp_path, storage_options)
     assert flag["title"] == str(int(bubble["y"]))
 
 
+def test_a_fall_in_several_steps_raises_one_warning(spark, tmp_path):
+    system, root = System(spark, str(tmp_path / "system")), ["--backlog", "--root", str(tmp_path / "system")]
+    system.import_baselines(STOCK, frame(spark, schemas.STOCK_BASELINES, [(1, "AAA", 0.0, 1.0)]))
+    (tmp_path / "stock.txt").write_text(LISTING)
+    land_quotes(tmp_path, "2024-04-01", [100.0, 100.0, 80.0, 40.0, 20.0])
+
+    sources = ["--quotes", str(tmp_path / "stock"), "--subscriptions", str(tmp_path / "stock.txt")]
+    main(["publish", "stock", *sources, *root], spark)
+    main(["warn", *root], spark)
+    warnings = system.warning_job(STOCK).warnings.read()
+    assert_rows(warnings.select("code", "direction", "total_change"), [("AAA", -1, -70.0)])
+
+
 def test_a_plan_takes_its_parameters_as_options(spark, odd_market, tmp_path):
     options = ["--since-date", "2024-02-06", "--intensity", "6.5", "--save", str(tmp_path / "out")]
     main(["run", "recent_anomalies", "--data", odd_market, *options], spark)

@@ -12,6 +12,7 @@ from tickwatch.jobs.rebuild import rebuild
 from tickwatch.operators.messages import parse_messages
 from tickwatch.plans import baselines, changes, detection, listings, storage
 from tickwatch.sources.dataset import read_table
+from tickwatch.system import System
 
 
 @pytest.mark.parametrize(
@@ -33,6 +34,17 @@ def test_running_again_changes_no_stored_value(spark, odd_market, tmp_path, plan
     assert_rows(plan(spark, odd_market, output=str(tmp_path)).drop("outcome"), first)
 
 
+def test_a_refresh_counts_old_prices_without_reading_them_again(spark, tmp_path):
+    system = System(spark, str(tmp_path))
+    for day, changes in enumerate([[1.0] * 15, [-1.0] * 15], start=1):
+        rows = [(0, at(0), 0, "A", *[None] * 5, change) for change in changes]
+        system.prices(STOCK).append(frame(spark, STOCK.price_schema, rows), load=day)
+        system.refresh(STOCK, at(1000 * day))
+        for file in tmp_path.glob("stock_prices/load=*/*.parquet"):
+            file.write_bytes(b"made unreadable for the test")
+    assert_rows(system.baselines(STOCK).read(), [(2, "A", 0.0, (30 / 29) ** 0.5)])
+
+
 def test_a_run_time_must_name_its_zone(spark, odd_market):
     with pytest.raises(ValueError, match="no time zone"):
         baselines.refresh_stock_baselines(spark, odd_market, run_time=dt.datetime(2024, 3, 23))

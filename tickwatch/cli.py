@@ -31,8 +31,20 @@ from tickwatch.system import System
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+
+def _read_database(file: str) -> Database:
+    return Database(**json.loads(Path(file).read_text()))
+
+
 # How the keyword parameters of plans are read from the command line, by their annotation.
-_PARAMETER_TYPES = {str: str, str | None: str, int: int, float: float, dt.datetime: dt.datetime.fromisoformat}
+_PARAMETER_TYPES = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    dt.datetime: dt.datetime.fromisoformat,
+    Database | None: _read_database,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -61,9 +73,13 @@ def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Consume the topics side by side, storing prices and anomalies."""
-    topics = {FEEDS[name]: _topic(spark, FEEDS[name], arguments) for name in arguments.feed or FEEDS}
     intervals = Intervals(arguments.interval_ms, arguments.grace_ms)
-    _system(spark, arguments).consume(topics, arguments.pace, intervals, arguments.factor)
+    _system(spark, arguments).consume(_topics(spark, arguments), arguments.pace, intervals, arguments.factor)
+
+
+def warn(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Watch the topics, and store a warning whenever an instrument makes two anomalous moves in one direction."""
+    _system(spark, arguments).warn(_topics(spark, arguments), arguments.pace, arguments.factor)
 
 
 def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -102,8 +118,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _system(spark: SparkSession, arguments: argparse.Namespace) -> System:
-    database = Database(**json.loads(arguments.database.read_text())) if arguments.database else None
-    return System(spark, arguments.root, database)
+    return System(spark, arguments.root, arguments.database)
 
 
 def _topic(spark: SparkSession, feed: Feed, arguments: argparse.Namespace) -> Topic:
@@ -112,6 +127,10 @@ def _topic(spark: SparkSession, feed: Feed, arguments: argparse.Namespace) -> To
     return FolderTopic(spark, f"{arguments.root}/topics", feed.topic)
 
 
+def _topics(spark: SparkSession, arguments: argparse.Namespace) -> dict[Feed, Topic]:
+    return {FEEDS[name]: _topic(spark, FEEDS[name], arguments) for name in arguments.feed or FEEDS}
+
+
 def _options_of(plan: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(plan, eval_str=True).parameters
     return {
@@ -137,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         option = subparser.add_argument
         option("--root", required=True, help="folder of the installation")
         if tables:
-            option("--database", type=Path, metavar="FILE", help="JSON with a JDBC url and options")
+            option("--database", type=_read_database, metavar="FILE", help="JSON with a JDBC url and options")
         if topics:
             option("--kafka", type=Path, metavar="FILE", help="JSON with servers and options; default: folders")
             pace = {"dest": "pace", "const": Pace.BACKLOG, "default": Pace.LIVE}
@@ -158,6 +177,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--interval-ms", type=int, default=BATCH_MS, help="length of the intervals that quotes are differenced in")
     option("--grace-ms", type=int, default=0, help="how long an interval waits for stragglers")
 
+    option = add_command(warn, topics=True)
+    option("--feed", choices=FEEDS, action="append", help="default: both")
+    option("--factor", type=float, default=BAND_FACTOR, help="half-width of the band, in standard deviations")
+
     option = add_command(refresh)
     option("feed", choices=FEEDS)
     option("--run-time", type=dt.datetime.fromisoformat, help="ISO 8601 with an offset; default: now")

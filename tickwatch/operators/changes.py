@@ -22,7 +22,7 @@ def link_quotes(quotes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Quotes follow each other by (time, seq) within a code and the `scope` columns. Every quote stays;
     percent_change is null for the first one and after a mid of 0.
     """
-    timeline = Timeline(with_mid_and_spread(quotes), ["code", *scope], ["time", "seq"])
+    timeline = Timeline(with_mid_and_spread(quotes), [*scope, "code"], ["time", "seq"])
     linked = timeline.add(previous_seq=previous("seq"), lagged_price=previous("mid_price")).rows
     return linked.withColumn("percent_change", percent_move("mid_price", "lagged_price"))
 

@@ -8,7 +8,8 @@ from tickwatch.functions.clock import market_date
 from tickwatch.scale.timeline import Timeline
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-_DOCUMENT = ["kind", "code", "trade_date"]
+# Spark sorts fastest when the first key tells most rows apart.
+_DOCUMENT = ["code", "trade_date", "kind"]
 _STORED_PAGE = "code string, page bigint, items array<string>, kind string, trade_date date"
 
 
@@ -64,7 +65,7 @@ def describe_chart_documents(spark: SparkSession, path: str) -> DataFrame:
     pages = spark.read.json(path, _STORED_PAGE, mode="FAILFAST").select(
         *_DOCUMENT, F.size("items").alias("n"), decoded(1).alias("head"), decoded(-1).alias("tail")
     )
-    return pages.groupBy(*_DOCUMENT).agg(
+    return pages.groupBy("kind", "code", "trade_date").agg(
         F.sum("n").alias("n_items"),
         F.min("head")["time"].alias("first_time"),
         F.min("head")["value"].alias("first_item_value"),

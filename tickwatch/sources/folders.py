@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing, suppress
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,7 +22,7 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _locate(self, name: str):
+    def _locate(self, name: str) -> JavaObject:
         return self._path_class(self.child(name))
 
     def child(self, name: str) -> str:
