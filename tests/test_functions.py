@@ -37,6 +37,11 @@ def test_whole_numbers_truncate_toward_zero_within_64_bits(spark):
     assert_maps(spark, "string", numbers.parse_whole_number, expected | dict.fromkeys([str(2**63), "1e30", "x"]))
 
 
+def test_extreme_exponents_do_not_stop_a_job(spark):
+    expected = {"1e-2147483647": 0, "-1e-99999999": 0, "0e9999999": 0, "1e2147483647": None, "1e99999999999": None}
+    assert_maps(spark, "string", numbers.parse_whole_number, expected)
+
+
 def test_instants_need_seconds_and_an_offset(spark):
     expected = {
         "1970-01-01T00:00:01Z": 1000,

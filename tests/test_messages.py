@@ -2,6 +2,9 @@
 
 import json
 import math
+import random
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +62,42 @@ def test_values_of_the_wrong_kind_are_bad(spark):
     assert decode(spark, texts) == dict.fromkeys(texts, "bad_value")
 
 
+def decode_in_python(text):
+    """The decoding rules on top of the standard library's JSON parser."""
+    try:
+        body = json.loads(text, parse_float=Decimal, parse_int=Decimal)
+    except ValueError:
+        return "malformed"
+    if not isinstance(body, dict):
+        return "malformed"
+    ticker, *numbers = fields = [body.get(name) for name in QUOTE]
+    if None in fields:
+        return "missing_field"
+    decimal = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
+    if not isinstance(ticker, str) or not all(re.fullmatch(decimal, str(number), re.ASCII) for number in numbers):
+        return "bad_value"
+    time, bid, ask = Decimal(numbers[0]), float(numbers[1]), float(numbers[2])
+    if not (-(2**63) - 1 < time < 2**63 and math.isfinite(bid) and math.isfinite(ask)):
+        return "bad_value"
+    return int(time), ticker[:-3], bid / 10_000, ask / 10_000
+
+
+def test_randomly_damaged_messages_decode_as_they_do_in_python(spark):
+    dice = random.Random(10)
+    originals = [TEXT, altered(quote_time="1000.5", bid_price_4d="-9.9e5", extra={"ticker": [1, None]})]
+    scraps = [*'{}[]",:\\ \n\t-+.eE019é📉', "null", "NaN", "-Infinity", "true", '"ticker":', "\\u0041", "/**/", ""]
+    texts = set()
+    for _ in range(20_000):
+        text = dice.choice(originals)
+        for _ in range(dice.randint(1, 2)):
+            start = dice.randint(0, len(text))
+            text = text[:start] + dice.choice(scraps) + text[start + dice.choice([0, 0, 1, 4, 6, 7]) :]
+        texts.add(text)
+    decoded = decode(spark, texts)
+    assert {text: outcome for text, outcome in decoded.items() if outcome != decode_in_python(text)} == {}
+    assert decoded.keys() == texts
+
+
 def test_times_keep_all_64_bits(spark):
     text = altered(quote_time=2**63 - 1, ticker="AB", bid_price_4d=-10000, ask_price_4d=0)
     assert decode(spark, [text]) == {text: (2**63 - 1, "", -1.0, 0.0)}

@@ -62,16 +62,14 @@ def from_fixed_point(price: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """A decimal number as a double, infinite if it is too large for one; null for any other text."""
-    return _if_decimal(text).try_cast("double")
+    text = as_column(text)
+    # Spark's cast also accepts Java spellings such as 1d and 0x1p3, which are not numbers in a quote.
+    return F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
 
 
 def parse_whole_number(text: Column | str) -> Column:
     """A decimal number truncated toward zero; null for other text and for values beyond 64 bits."""
-    text = as_column(text)
-    truncated = _if_decimal(text).try_cast("decimal(38,19)").try_cast("bigint")
+    text, size = as_column(text), F.abs(parse_number(text))
+    # The cast to decimal stalls or fails on extreme exponents, so only numbers of a plausible size reach it.
+    truncated = F.when(size < 1, 0).when(size < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
     return F.when(text.rlike(_DIGITS), text.try_cast("bigint")).otherwise(truncated)
-
-
-def _if_decimal(text: Column | str) -> Column:
-    """Spark's casts also accept Java spellings such as 1d and 0x1p3, which are not numbers in a quote."""
-    return F.when(as_column(text).rlike(_DECIMAL_NUMBER), as_column(text))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +34,11 @@ class MessageFormat:
     # From the text of the required fields to time, code, bid_price and ask_price; null where unusable.
     to_quote: Callable[[dict[str, Column]], dict[str, Column]]
 
+    @property
+    def required_fields(self) -> list[str]:
+        """The fields that every quote must have."""
+        return [*self.text_fields, *self.number_fields]
+
 
 def _stock_quote(fields: dict[str, Column]) -> dict[str, Column]:
     return {
@@ -81,29 +86,20 @@ def decode_messages(messages: DataFrame, message_format: MessageFormat) -> DataF
     The reason is `malformed` if the text is not exactly one JSON object, `missing_field` if a required
     field is absent or null, and otherwise `bad_value`. Numbers may come as strings. Works on streams.
     """
-    body = F.col("_body")
-    raw = {name: body[name].try_cast("string") for name in message_format.text_fields}
-    fields = {name: F.when(F.schema_of_variant(body[name]) == "STRING", text) for name, text in raw.items()}
-    for name in message_format.number_fields:
-        raw[name] = fields[name] = body[name]
-    lacks_field = F.greatest(*(text.isNull() for text in raw.values()))
-    flaw = F.when(body.isNull(), "malformed").when(lacks_field, "missing_field")
-    texts = _with_body(messages, message_format).select(
-        *messages.columns, flaw.alias("reason"), *(text.alias(f"_{name}") for name, text in fields.items())
-    )
-
-    quote = message_format.to_quote({name: F.col(f"_{name}") for name in fields})
-    outcome = {"reason": F.col("reason"), **quote}
-    decoded = with_columns_once(texts, outcome).select(*messages.columns, *outcome)
+    texts = _with_field_texts(messages, message_format)
+    quote = message_format.to_quote({name: F.col(f"_{name}") for name in message_format.required_fields})
+    decoded = with_columns_once(texts, quote)
     is_usable = F.isnotnull("time") & F.isnotnull("code") & all_finite("bid_price", "ask_price")
-    reason = F.coalesce("reason", F.when(~is_usable, "bad_value"))
-    valid = {name: F.when(F.isnull("reason"), F.col(name)) for name in quote}
-    return decoded.withColumn("reason", reason).withColumns(valid)
+    return decoded.select(
+        *messages.columns,
+        F.when(~is_usable, F.coalesce("reason", F.lit("bad_value"))).alias("reason"),
+        *(F.when(is_usable, F.col(name)).alias(name) for name in quote),
+    )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """The quotes among decoded messages."""
-    return decoded.filter(F.isnull("reason")).select(*schemas.QUOTES.names)
+    """The quotes among decoded messages. They do not need the reason, so Spark never works it out."""
+    return decoded.filter(F.isnotnull("time")).select(*schemas.QUOTES.names)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -132,17 +128,42 @@ def preview_batches(
     )
 
 
-def _with_body(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """Add `_body`, a struct of the required fields; null unless the text is exactly one JSON object.
+def _with_field_texts(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """Add the text of each required field as `_<field>`, and a `reason` if the message or a field is absent.
 
-    from_json ignores whatever follows the first value. Parsing `[message, marker]` instead makes it read
-    to the end: the marker comes out second only if the message was one complete value. Text fields are
-    read as variants, which remember whether they were JSON strings.
+    Text fields are read as variants, which remember whether they were JSON strings; other types become null.
     """
-    members = [f"{name}: variant" for name in message_format.text_fields]
-    members += [f"{name}: string" for name in (*message_format.number_fields, "_marker")]
-    marker = F.xxhash64("msg_value").cast("string")
-    wrapped = F.concat(F.lit("["), "msg_value", F.lit(',{"_marker":"'), marker, F.lit('"}]'))
-    pair = F.from_json(wrapped, f"array<struct<{', '.join(members)}>>", {"allowSingleQuotes": "false"})
-    complete = F.get("_pair", 1)["_marker"] == marker
-    return messages.withColumn("_pair", pair).withColumn("_body", F.when(complete, F.get("_pair", 0)))
+    types = dict.fromkeys(message_format.text_fields, "variant") | dict.fromkeys(message_format.number_fields, "string")
+    pair = F.col("_pair")
+    parsed = messages.withColumn("_pair", _parse_with_marker(types))
+    parsed = parsed.withColumn("_body", F.when(_is_one_value(pair), F.get(pair, 0)))
+
+    body = F.col("_body")
+    texts = {name: body[name].try_cast("string") for name in types}
+    lacks_field = F.greatest(*(text.isNull() for text in texts.values()))
+    # from_json reads on after a broken string in a field that it was asked for, and leaves that field null.
+    lack = F.when(_is_one_value(_parse_with_marker({})), "missing_field").otherwise("malformed")
+    flaw = F.when(body.isNull(), "malformed").when(lacks_field, lack)
+    for name in message_format.text_fields:
+        texts[name] = F.when(F.schema_of_variant(body[name]) == "STRING", texts[name])
+    return parsed.select(*messages.columns, flaw.alias("reason"), *(texts[name].alias(f"_{name}") for name in texts))
+
+
+def _parse_with_marker(types: Mapping[str, str]) -> Column:
+    """Parse `[message, marker]` into two structs with the given fields.
+
+    from_json ignores whatever follows the first value. The array makes it read the message to its end.
+    """
+    members = ", ".join(f"{name}: {data_type}" for name, data_type in {**types, "_marker": "string"}.items())
+    wrapped = F.concat(F.lit("["), "msg_value", F.lit(',{"_marker":"'), _marker(), F.lit('"}]'))
+    return F.from_json(wrapped, f"array<struct<{members}>>", {"allowSingleQuotes": "false"})
+
+
+def _is_one_value(pair: Column) -> Column:
+    """The marker comes out second only if the message was exactly one complete value."""
+    return F.get(pair, 1)["_marker"] == _marker()
+
+
+def _marker() -> Column:
+    """A hash of the message, which the message itself cannot imitate."""
+    return F.xxhash64("msg_value").cast("string")
