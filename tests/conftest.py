@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.odd_market import write_empty_market, write_odd_market
-from tests.support import AS_IF_HUGE, settings
-from tickwatch.session import build_session
+from tests.support import AS_IF_HUGE
+from tickwatch.session import build_session, settings
 
 
 @pytest.fixture(scope="session")

@@ -6,12 +6,13 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql, settings
+from tests.support import assert_matches_sql, assert_rows, frame, run_sql
 from tickwatch.models import behaviour, cold_start, continuation
 from tickwatch.models.fat_tails import fit_fat_tails
 from tickwatch.operators import sketches
 from tickwatch.plans import estimates, estimates_sql
 from tickwatch.plans.inputs import prices_and_baselines
+from tickwatch.session import settings
 
 
 @pytest.fixture(params=["busy_market", "odd_market", "empty_market"])

@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, settings
+from tests.support import frame
 from tickwatch.functions import clock, labels, numbers
 from tickwatch.functions.moments import merge_moments, moments_of, statistics_of
+from tickwatch.session import settings
 
 
 def evaluate(spark, data_type, expression, inputs):

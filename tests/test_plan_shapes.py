@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 from tickwatch.plans import changes, detection, episodes, ingest, quality, reports
+from tickwatch.session import settings
 
 
 def test_report_filters_reach_the_scan(spark, market):

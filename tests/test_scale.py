@@ -9,12 +9,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_rows, frame, physical_plan, settings
+from tests.support import AS_IF_HUGE, assert_rows, frame, physical_plan
 from tickwatch.scale.components import connected_components
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.overlap import side_by_side
 from tickwatch.scale.scratch import materialize, shared_folder, temporary_results
 from tickwatch.scale.sizes import MIN_SLICE_ROWS
+from tickwatch.session import settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, settings, tuples
+from tests.support import assert_rows, at, frame, tuples
 from tickwatch import schemas
 from tickwatch.operators.companies import listing_records
+from tickwatch.session import settings
 from tickwatch.sources.archive import PriceArchive
 from tickwatch.sources.database import Database, DatabaseTable, embedded_database
 from tickwatch.sources.dataset import InputTable, read_table

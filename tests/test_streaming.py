@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, settings
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame
 from tickwatch import schemas
 from tickwatch.feeds import FOREX, STOCK
 from tickwatch.plans import streams, streams_sql
 from tickwatch.plans.inputs import stock_quotes
+from tickwatch.session import settings
 from tickwatch.sources.dataset import InputTable, read_table
 from tickwatch.sources.tables import AppendTable
 from tickwatch.streaming.bursts import BurstJob
@@ -236,3 +237,12 @@ def test_a_small_batch_is_one_file_however_many_shuffle_partitions_there_are(spa
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         run_jobs({FeedJob(spark, tmp_path, STOCK): inbox.stream}, Pace.BACKLOG)
     assert len(list(tmp_path.glob("prices/load=*/*.parquet"))) == 1
+
+
+def test_state_is_not_spread_over_thousands_of_shuffle_partitions(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.ANOMALIES)
+    inbox.drop([(0, "A", 1.0, None)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        run_jobs({RunningTotalsJob(spark, tmp_path): inbox.stream}, Pace.BACKLOG)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == max(16, spark.sparkContext.defaultParallelism)

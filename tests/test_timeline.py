@@ -6,9 +6,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_rows, frame, physical_plan, settings
+from tests.support import AS_IF_HUGE, assert_rows, frame, physical_plan
 from tickwatch.scale.asof import asof_join
 from tickwatch.scale.timeline import Timeline, ahead, max_before, min_before, previous, total_before
+from tickwatch.session import settings
 
 # Without coalescing, a row's partition is the task that sorted it.
 UNCOALESCED = {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}

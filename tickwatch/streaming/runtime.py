@@ -14,11 +14,14 @@ from pyspark.sql.types import StructType
 
 from tickwatch.defaults import BATCH_MS
 from tickwatch.scale.scratch import materialize, temporary_results
+from tickwatch.scale.sizes import shuffle_partitions
+from tickwatch.session import settings
 from tickwatch.sources.folders import Folder
 from tickwatch.sources.tables import SnapshotTable
 
 _ID_FILE = "_job_id"
 _POLL_SECONDS = 0.5
+_LEAST_STATE_PARTITIONS = 16
 
 # Lets Spark shrink a cached micro-batch to a few partitions, instead of writing a file per shuffle partition.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -79,7 +82,8 @@ class StreamJob(ABC):
                 self.process(materialize(batch) if self.uses_state_store else batch, batch_id)
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**pace.value).start()
+        with settings(self.spark, self._state_settings()):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace.value).start()
 
     def state_table(self, name: str, schema: StructType | str) -> SnapshotTable:
         """A table for what one micro-batch hands to the next.
@@ -88,6 +92,13 @@ class StreamJob(ABC):
         """
         return SnapshotTable(self.spark, f"{self.folder}/state/{name}", schema, keep=8)
 
+    def _state_settings(self) -> dict[str, str]:
+        """Each state partition writes a file per batch, so there is about one per core rather than thousands."""
+        if not self.uses_state_store:
+            return {}
+        enough = max(self.spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTITIONS)
+        return {"spark.sql.shuffle.partitions": str(min(enough, shuffle_partitions(self.spark)))}
+
 
 @contextmanager
 def running(jobs: Mapping[StreamJob, DataFrame], pace: Pace = Pace.LIVE) -> Iterator[list[StreamingQuery]]:
