@@ -5,6 +5,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame
 from tickwatch import schemas
@@ -13,6 +14,7 @@ from tickwatch.operators.baselines import fit_baselines, latest_baselines
 from tickwatch.operators.changes import batch_changes, percent_changes
 from tickwatch.operators.clipping import clipped_baselines
 from tickwatch.operators.detection import detect_anomalies
+from tickwatch.plans.inputs import prices_and_baselines, stock_quotes
 
 MOVES = "time bigint, code string, percent_change double"
 QUOTES = [
@@ -97,3 +99,15 @@ def test_clipping_matches_a_plain_loop(spark, either_scale):
             kept, passes = inside, passes + 1
         expected.append((code, len(values), len(kept), passes, statistics.fmean(kept), statistics.stdev(kept)))
     assert_rows(clipped_baselines(moves(spark, **series)), expected)
+
+
+def test_changes_ignore_the_price_level_and_the_order_of_rows(spark, odd_market, either_scale):
+    quotes = stock_quotes(spark, odd_market)
+    rescaled = quotes.withColumns({side: F.col(side) * 1024 for side in ("bid_price", "ask_price")})
+    shuffled = rescaled.repartition(5).sortWithinPartitions("ask_price")
+    assert_rows(*(percent_changes(rows).select("seq", "percent_change") for rows in (shuffled, quotes)))
+
+
+def test_a_wider_band_flags_a_subset(spark, odd_market):
+    narrow, wide = (detect_anomalies(*prices_and_baselines(spark, odd_market), factor) for factor in (3, 6))
+    assert wide.exceptAll(narrow).isEmpty() and 0 < wide.count() < narrow.count()

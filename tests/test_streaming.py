@@ -15,6 +15,7 @@ from tickwatch.feeds import FOREX, STOCK
 from tickwatch.plans import streams, streams_sql
 from tickwatch.plans.inputs import stock_quotes
 from tickwatch.session import settings
+from tickwatch.sources.database import embedded_database
 from tickwatch.sources.dataset import InputTable, read_table
 from tickwatch.sources.tables import AppendTable
 from tickwatch.streaming.bursts import BurstJob
@@ -223,6 +224,12 @@ def test_starting_a_finished_plan_again_adds_nothing(spark, odd_market, tmp_path
         assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 4
 
 
+def test_both_feeds_can_write_to_a_database(spark, odd_market):
+    with embedded_database(spark) as database:
+        ledger = streams.stream_both_feeds(spark, odd_market, database=database)
+        assert_matches_sql(ledger, odd_market, streams_sql.FEED_LEDGER)
+
+
 def test_a_larger_table_is_replayed_in_more_batches(spark, odd_market, tmp_path):
     quarter = Path(odd_market, "stock_messages.parquet").stat().st_size // 4
     with settings(spark, {PIECE_BYTES_PER_CORE.key: str(quarter // spark.sparkContext.defaultParallelism)}):
