@@ -36,6 +36,12 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def take_lists(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of the chosen lists, in the order chosen."""
+    sizes = np.diff(bounds)[chosen]
+    return values[spans(bounds[chosen], sizes)], bounds_of(sizes)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """An Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -60,20 +66,17 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return non_empty(pc.ascii_split_whitespace(texts))
 
 
-def split_terms(texts: pa.Array, separator: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Cut texts at white space and at a pattern, in lower case.
+def split_terms(texts: pa.Array, cut: Callable[[pa.Array], pa.ListArray]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Split texts into words, and those into terms with `cut`, which only has to see each distinct word.
 
     Returns the distinct terms, each occurrence as a position among those, and the occurrences' bounds per text.
-    The pattern only runs over distinct words.
     """
     words, word_bounds = split_words(texts)
     words = words.dictionary_encode()
-    parts, part_bounds = non_empty(pc.split_pattern_regex(pc.utf8_lower(words.dictionary), separator))
+    parts, part_bounds = non_empty(cut(words.dictionary))
     parts = parts.dictionary_encode()
-    codes = words.indices.to_numpy()
-    sizes = np.diff(part_bounds)[codes]
-    occurrences = parts.indices.to_numpy()[spans(part_bounds[codes], sizes)]
-    return parts.dictionary, occurrences, bounds_of(sizes)[word_bounds]
+    occurrences, bounds = take_lists(parts.indices.to_numpy(), part_bounds, words.indices.to_numpy())
+    return parts.dictionary, occurrences, bounds[word_bounds]
 
 
 def positions_in(values: pa.Array, table: pa.Array) -> np.ndarray:

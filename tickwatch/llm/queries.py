@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.llm import line_templates, mixing, sharding, simhash
+from tickwatch.llm import bpe, language, line_templates, mixing, neighbours, sharding, simhash, token_files
+from tickwatch.llm.tokenizer import load_tokenizer
+from tickwatch.scale.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -13,6 +15,7 @@ MAX_REPEATS = 2
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 SHARDS = 16
+END_ID = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -53,3 +56,37 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 def template_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines of recurring templates, and the numbers of those lines."""
     return line_templates.drop_template_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and give checksums of its ids and of the decoded text."""
+    tokenizer = load_tokenizer(tokenizer_file)
+    encoded = bpe.encode(read_corpus_table(spark, data_dir).select("doc_id", "text"), tokenizer)
+    return bpe.decode(encoded.withColumn("ids_sha256", F.sha2(bpe.id_bytes(F.col("ids")), 256)), tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    )
+
+
+def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from a model that has not seen the quarter of them marked `held_out`."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = read_corpus_table(spark, data_dir).withColumn("held_out", held_out)
+    model = language.fit_language_model(documents.filter(~F.col("held_out")))
+    return language.identify_language(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """The `k` embeddings nearest by inner product to each one whose id is divisible by `query_every`."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.filter(F.col("vec_id") % query_every == 0)
+    return neighbours.search(neighbours.build_graph(embeddings), queries, k)
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write all documents as compressed token files, and list from those files where each one is, with a checksum."""
+    output = output or new_folder(spark, "tokens")
+    token_files.write_token_files(read_corpus_table(spark, data_dir), output, load_tokenizer(tokenizer_file), END_ID)
+    written = token_files.read_token_documents(spark, output)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("id_bytes").alias("ids_crc32"))
