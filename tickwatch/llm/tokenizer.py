@@ -15,13 +15,13 @@ DEFAULT_FILE = "word_bpe_49k.json"
 _LETTERS, _STOPS = "a-zA-ZÀ-ÖØ-öø-ÿ", ".,;:!?"
 _ASCII_SPACE = r"\x20\x09-\x0D"
 # The characters with Unicode's White_Space property.
-_ANY_SPACE = _ASCII_SPACE + r"\x85\xA0  -     　"
+_ANY_SPACE = _ASCII_SPACE + r"\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 # Both patterns mean the same to Java and to Python.
 BARE_WORDS = rf"[{_LETTERS}]++(?=[{_ASCII_SPACE}{_STOPS}])|[^{_ASCII_SPACE}]+"
 SPACED_WORDS = rf"[{_ANY_SPACE}]*+[^{_ANY_SPACE}]+|[{_ANY_SPACE}]+"
 
-_PROBE = " It's  the\tend, isn't it?\n\nÉté: 12.5 of the x;y!  So... \r\n"
+_PROBE = " It's  the\tend, isn't it?\n\nÉté: 12.5 of the x;y!\u00a0 So... \r\n"
 _TEXTS_AT_ONCE = 4096
 
 
