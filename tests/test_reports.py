@@ -1,5 +1,6 @@
 """Reports and the files that they write."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -11,7 +12,7 @@ from tickwatch.operators import bubbles
 from tickwatch.operators.charts import anomaly_flags, chart_points
 from tickwatch.plans import reports, storage
 from tickwatch.plans.storage_sql import CHART_DOCUMENTS
-from tickwatch.sources.chart_json import describe_chart_documents, write_chart_documents
+from tickwatch.sources.chart_json import describe_chart_documents, read_chart_document, write_chart_documents
 from tickwatch.sources.dataset import read_tables
 
 MIDNIGHT = midnight_ms("2024-01-08")
@@ -71,19 +72,30 @@ def test_a_ticker_is_only_ever_matched_as_text(spark, odd_market, ticker):
     assert reports.ticker_page(spark, odd_market, ticker=ticker).isEmpty()
 
 
+def chart_document(spark, folder, kind, code):
+    pieces = read_chart_document(spark, str(folder), kind, code, dt.date(2024, 1, 8))
+    return json.loads("".join(piece.text for piece in pieces.collect()))
+
+
 def test_a_chart_document_is_found_by_kind_day_and_code(spark, tmp_path):
     points = frame(spark, "code string, time bigint, price double", [('A"', MIDNIGHT, 1e-7), ('A"', MIDNIGHT, None)])
     write_chart_documents(points, anomaly_flags(frame(spark, schemas.ANOMALIES, ANOMALIES[-1:])), str(tmp_path / "c"))
-    series, flags = (json_lines(tmp_path / f"c/kind={kind}/trade_date=2024-01-08") for kind in ("series", "flags"))
-    assert series == [{"code": 'A"', "page": 0, "items": [[MIDNIGHT, None], [MIDNIGHT, 1e-7]]}]
-    assert flags == [{"code": "ZZZ", "page": 0, "items": [{"x": MIDNIGHT + 4, "title": "-8", "text": -4.0}]}]
+    assert chart_document(spark, tmp_path / "c", "series", 'A"') == [[MIDNIGHT, None], [MIDNIGHT, 1e-7]]
+    assert chart_document(spark, tmp_path / "c", "flags", "ZZZ") == [{"x": MIDNIGHT + 4, "title": "-8", "text": -4.0}]
+
+
+def test_a_day_longer_than_a_file_is_still_one_array(spark, tmp_path):
+    points = spark.range(250_001).selectExpr("'A' AS code", f"{MIDNIGHT} + id AS time", "1.5D AS price")
+    write_chart_documents(points, anomaly_flags(frame(spark, schemas.ANOMALIES, [])), str(tmp_path / "c"))
+    files = sorted(tmp_path.glob("c/documents/kind=series/trade_date=2024-01-08/*/part-*"))
+    assert len(files) == 2
+    assert json.loads("".join(file.read_text() for file in files)) == [[MIDNIGHT + n, 1.5] for n in range(250_001)]
 
 
-def test_long_chart_documents_continue_on_further_pages(spark, odd_market, tmp_path):
+def test_chart_documents_do_not_depend_on_where_files_end(spark, odd_market, tmp_path):
     prices, anomalies = read_tables(spark, odd_market, "stock_prices", "stock_anomalies")
-    write_chart_documents(chart_points(prices), anomaly_flags(anomalies), str(tmp_path / "c"), page_items=25)
-    pages = [json.loads(line) for file in tmp_path.glob("c/*/*/part-*") for line in file.read_bytes().splitlines()]
-    assert max(len(page["items"]) for page in pages) == 25
+    write_chart_documents(chart_points(prices), anomaly_flags(anomalies), str(tmp_path / "c"), file_lines=25)
+    assert max(len(file.read_bytes().splitlines()) for file in tmp_path.glob("c/documents/*/*/*/part-*")) == 25
     assert_matches_sql(describe_chart_documents(spark, str(tmp_path / "c")), odd_market, CHART_DOCUMENTS)
 
 

@@ -1,16 +1,23 @@
 """JSON files for a charting front end."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import MARKET_ZONE
 from tickwatch.functions.clock import market_date
-from tickwatch.scale.timeline import Timeline
+from tickwatch.scale.fence import with_columns_once
+from tickwatch.scale.joins import lookup_join
+from tickwatch.scale.scratch import materialize, temporary_results
+from tickwatch.scale.timeline import Timeline, total_before
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 # Spark sorts fastest when the first key tells most rows apart.
 _DOCUMENT = ["code", "trade_date", "kind"]
-_STORED_PAGE = "code string, page bigint, items array<string>, kind string, trade_date date"
+_FILE = ["kind", "trade_date", "file_no"]
+_FILE_TYPES = "kind string, trade_date date, file_no bigint"
+_INDEX = f"{_FILE_TYPES}, code string, first_line int, n_lines int, opens boolean, closes boolean"
 
 
 def write_json_objects(rows: DataFrame, path: str) -> None:
@@ -24,31 +31,43 @@ def write_json_series(series: DataFrame, path: str) -> None:
 
 
 def write_chart_documents(
-    points: DataFrame, flags: DataFrame, path: str, page_items: int = 250_000, zone: str = MARKET_ZONE
+    points: DataFrame, flags: DataFrame, path: str, file_lines: int = 250_000, zone: str = MARKET_ZONE
 ) -> None:
     """Write one JSON array per kind (`series` or `flags`), code and day, in order of time and value.
 
-    Documents are lines `{"code": ..., "page": 0, "items": [...]}` under `kind=<kind>/trade_date=<day>`.
-    An array longer than `page_items` continues on pages 1, 2 and so on, so that neither a task nor a
-    reader has to hold all of a very busy day.
+    Each item is a line that carries its own comma or brackets, so no task holds a whole array. A day's arrays
+    follow each other by code under `documents/kind=<kind>/trade_date=<day>`, in numbered files of `file_lines`
+    lines. The Parquet table `index` says which lines of which files make up each array.
     """
     series = points.select(F.lit("series").alias("kind"), "code", "time", F.col("price").alias("value"))
     marks = flags.select(
         F.lit("flags").alias("kind"), "code", F.col("x").alias("time"), F.col("text").alias("value"), "title"
     )
     items = series.unionByName(marks, allowMissingColumns=True).withColumn("trade_date", market_date("time", zone))
-    numbered = Timeline(items, _DOCUMENT, ["time", "value", "title"]).numbered("item_no")
 
     flag = F.to_json(F.struct(F.col("time").alias("x"), "title", F.col("value").alias("text")), _KEEP_NULLS)
-    item = F.when(F.col("kind") == "series", _pair("time", "value")).otherwise(flag)
-    in_order = F.sort_array(F.collect_list(F.struct("item_no", item.alias("item"))))["item"]
-    page = F.floor((F.col("item_no") - 1) / page_items)
-    pages = numbered.groupBy(*_DOCUMENT, page.alias("page")).agg(F.array_join(in_order, ",").alias("items"))
+    item, item_no = F.when(F.col("kind") == "series", _pair("time", "value")).otherwise(flag), F.col("item_no")
+    opening, closing = F.when(item_no == 1, "[").otherwise(""), F.when(item_no == F.col("n"), "]").otherwise(",")
+    line_no = F.col("start") + item_no - 1
+
+    with temporary_results():
+        sizes = materialize(items.groupBy(*_DOCUMENT).agg(F.count("*").alias("n")))
+        extents = Timeline(sizes, ["trade_date", "kind"], ["code"]).add(start=total_before("n")).rows.fillna(0)
+        _index(extents, file_lines).write.parquet(f"{path}/index")
+
+        numbered = lookup_join(Timeline(items, _DOCUMENT, ["time", "value", "title"]).numbered("item_no"), extents, _DOCUMENT)
+        lines = numbered.withColumns({"line_no": line_no, "file_no": F.floor(line_no / file_lines)})
+        in_order = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no")
+        in_order.select(*_FILE, F.concat(opening, item, closing)).write.partitionBy(*_FILE).text(f"{path}/documents")
+
 
-    heading = F.to_json(F.struct("code", "page"))
-    line = F.concat(F.left(heading, F.length(heading) - 1), F.lit(',"items":['), "items", F.lit("]}"))
-    lines = pages.select("kind", "trade_date", line.alias("line")).hint("rebalance", "kind", "trade_date")
-    lines.write.partitionBy("kind", "trade_date").text(path)
+def read_chart_document(spark: SparkSession, path: str, kind: str, code: str, day: dt.date) -> DataFrame:
+    """One array, as a row (file_no, text) for each file that holds part of it. Other files are not opened."""
+    of_the_day = (F.col("kind") == kind) & (F.col("trade_date") == day)
+    entries = _read_index(spark, path).filter(of_the_day & (F.col("code") == code))
+    first, last = entries.agg(F.min("file_no"), F.max("file_no")).first()
+    files = _read_files(spark, path).filter(of_the_day & F.col("file_no").between(first, last))
+    return _pieces(entries, files).select("file_no", "text").orderBy("file_no")
 
 
 def describe_chart_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -60,12 +79,15 @@ def describe_chart_documents(spark: SparkSession, path: str) -> DataFrame:
         is_pair = F.col("kind") == "series"
         time = F.when(is_pair, pair[0].cast("bigint")).otherwise(flag["x"])
         value = F.when(is_pair, pair[1].cast("double")).otherwise(flag["text"])
-        return F.struct("page", time.alias("time"), value.alias("value"))
-
-    pages = spark.read.json(path, _STORED_PAGE, mode="FAILFAST").select(
-        *_DOCUMENT, F.size("items").alias("n"), decoded(1).alias("head"), decoded(-1).alias("tail")
-    )
-    return pages.groupBy("kind", "code", "trade_date").agg(
+        return F.struct("file_no", time.alias("time"), value.alias("value"))
+
+    # An array that runs over several files is decoded a file at a time, with brackets supplied at the cuts.
+    opened = F.when(F.col("opens"), F.col("text")).otherwise(F.concat(F.lit("["), "text"))
+    closed = F.when(F.col("closes"), opened).otherwise(F.regexp_replace(opened, r",\z", "]"))
+    items = F.from_json(closed, "array<string>", {"mode": "FAILFAST"})
+    pieces = with_columns_once(_pieces(_read_index(spark, path), _read_files(spark, path)), {"items": items})
+    ends = pieces.select(*_DOCUMENT, F.size("items").alias("n"), decoded(1).alias("head"), decoded(-1).alias("tail"))
+    return ends.groupBy("kind", "code", "trade_date").agg(
         F.sum("n").alias("n_items"),
         F.min("head")["time"].alias("first_time"),
         F.min("head")["value"].alias("first_item_value"),
@@ -74,6 +96,37 @@ def describe_chart_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _index(extents: DataFrame, file_lines: int) -> DataFrame:
+    """Cut each document's stretch of its day's lines at the ends of files."""
+    start, stop, file_start = F.col("start"), F.col("start") + F.col("n"), F.col("file_no") * file_lines
+    first, last = F.greatest(start, file_start), F.least(stop, file_start + file_lines)
+    file_nos = F.sequence(F.floor(start / file_lines), F.floor((stop - 1) / file_lines))
+    return extents.withColumn("file_no", F.explode(file_nos)).select(
+        *_FILE,
+        "code",
+        (first - file_start + 1).cast("int").alias("first_line"),
+        (last - first).cast("int").alias("n_lines"),
+        (first == start).alias("opens"),
+        (last == stop).alias("closes"),
+    )
+
+
+def _read_index(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_INDEX).parquet(f"{path}/index")
+
+
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"value string, {_FILE_TYPES}").text(f"{path}/documents", wholetext=True)
+
+
+def _pieces(index: DataFrame, files: DataFrame) -> DataFrame:
+    """The index rows with their `text`. A file has no more of them than it has lines."""
+    entries = index.groupBy(*_FILE).agg(F.collect_list(F.struct(*index.drop(*_FILE).columns)).alias("entries"))
+    split = with_columns_once(files.join(entries, _FILE), {"lines": F.split("value", "\n")})
+    text = F.array_join(F.slice("lines", F.col("first_line"), F.col("n_lines")), "\n")
+    return split.select(*_FILE, "lines", F.inline("entries")).withColumn("text", text).drop("lines")
+
+
 def _pair(time: str, price: str) -> Column:
     price_text = F.coalesce(F.col(price).cast("string"), F.lit("null"))
     return F.concat(F.lit("["), F.col(time).cast("string"), F.lit(","), price_text, F.lit("]"))
