@@ -80,6 +80,14 @@ def test_a_bad_quote_leaves_no_trace_once_it_is_out_of_the_window(spark, either_
     assert_rows(backtests.rolling_anomalies(prices, window_ms=40), [(61, "CALM", 1.0, 40, stdev, 1 / stdev)])
 
 
+@pytest.mark.parametrize(("level", "wobble", "outlier"), [(-100.0, 2e-4, -95.0), (1.0, 2e-6, 6.0), (-100.0, 5e-4, 0.0)])
+def test_a_small_spread_around_a_large_mean_is_not_mistaken_for_flat(spark, level, wobble, outlier):
+    history = [level + wobble, level - wobble] * 20
+    stdev = statistics.stdev(history)
+    flagged = backtests.rolling_anomalies(moves(spark, A=[*history, outlier]))
+    assert_rows(flagged, [(40, "A", outlier, 40, stdev, abs(outlier) / stdev)])
+
+
 def test_clipping_matches_a_plain_loop(spark, either_scale):
     dice = random.Random(4)
     series = {

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from tickwatch.defaults import BAND_FACTOR, DAY_MS, MARKET_ZONE, MIN_SAMPLES, SECOND_MS
 from tickwatch.functions.bands import lower_limit, upper_limit
 from tickwatch.functions.clock import interval_start, market_date
-from tickwatch.operators.baselines import daily_summaries, usable_baselines, with_earlier_moments
+from tickwatch.functions.moments import merge_moments
+from tickwatch.operators.baselines import (
+    baselines_from,
+    daily_summaries,
+    summarize_changes,
+    usable_baselines,
+    with_earlier_moments,
+    with_running_moments,
+)
 from tickwatch.operators.changes import finite_changes
 from tickwatch.operators.detection import detect_against_moments, flag_anomalies
 from tickwatch.scale.asof import asof_join
 from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import materialize_if_large
-from tickwatch.scale.timeline import Timeline, ahead, total_before
+from tickwatch.scale.timeline import Timeline
 
 _MOVE = ("time", "code", "percent_change")
 _SCORE = ("n_baseline", "stdev", "num_of_std_away")
@@ -26,9 +34,6 @@ _FEW_BASELINES = 64
 # A trailing window that varies less than this is flat, and scores nothing.
 _FLAT_STDEV = 1e-6
 
-# Squared deviations below this share of the sum of squares are what rounding leaves of a constant series.
-_ROUNDING = 1e-11
-
 
 def asof_anomalies(prices: DataFrame, history: DataFrame, factor: float = BAND_FACTOR) -> DataFrame:
     """Flag each move against the stored baseline in force at its time. `history` is stamped in seconds."""
@@ -75,41 +80,30 @@ def rolling_anomalies(
 ) -> DataFrame:
     """Flag each move against its code's changes in the `window_ms` before it, its own instant excluded."""
     moves = finite_changes(prices).select(*_MOVE)
-    windows = _trailing_sums(moves, window_ms).filter(F.col("n_baseline") >= min_samples)
-
-    mean = F.col("sum") / F.col("n_baseline")
-    m2 = F.col("squares") - F.col("sum") * mean
-    scored = windows.withColumns({"mean": mean, "stdev": F.sqrt(F.try_divide(m2, F.col("n_baseline") - 1))})
-    varies = (m2 > F.col("squares") * _ROUNDING) & (F.col("stdev") >= _FLAT_STDEV)
-    breached = (F.col("low") < lower_limit(factor)) | (F.col("high") > upper_limit(factor))
-    suspects = scored.filter(varies & breached).select("code", "time", "n_baseline", "mean", "stdev")
-    return flag_anomalies(lookup_join(moves, suspects, ["code", "time"]), factor).select(*_MOVE, *_SCORE)
+    windows = baselines_from(_trailing_moments(moves, window_ms), "window", min_samples)
+    breached = (F.col("moments.low") < lower_limit(factor)) | (F.col("moments.high") > upper_limit(factor))
+    suspects = windows.filter((F.col("stdev") >= _FLAT_STDEV) & breached).drop("moments")
+    scored = lookup_join(moves, suspects.withColumnRenamed("n", "n_baseline"), ["code", "time"])
+    return flag_anomalies(scored, factor).select(*_MOVE, *_SCORE)
 
 
-def _trailing_sums(moves: DataFrame, window_ms: int) -> DataFrame:
-    """Per code and instant: its own `low` and `high` change, and n_baseline, sum and squares of its window.
+def _trailing_moments(moves: DataFrame, window_ms: int) -> DataFrame:
+    """Per code and instant: the `moments` of its own changes, and those of its `window`.
 
     A sliding frame would be recomputed for every row, and a difference of running sums would let one old
     bad quote drown a quiet week in rounding error. So time is cut into blocks as long as the window. Any
-    window is then the head of its own block plus the tail of the block before, and each is a plain running
-    sum. The tail comes from an echo of every instant, placed one block later.
+    window is then the head of its own block plus the tail of the block before, and each is a running merge.
+    The tail comes from an echo of every instant, placed one block later.
     """
-    change = F.col("percent_change")
-    sums = {"n_baseline": F.count("*"), "sum": F.sum(change), "squares": F.sum(change * change)}
-    instants = moves.groupBy("code", "time").agg(
-        F.min(change).alias("low"), F.max(change).alias("high"), *(total.alias(name) for name, total in sums.items())
-    )
-    is_echo = F.col("is_echo")
+    is_echo, moments = F.col("is_echo"), F.col("moments")
     events = (
-        materialize_if_large(instants)
+        materialize_if_large(summarize_changes(moves, "time"))
         .withColumn("is_echo", F.explode(F.lit([False, True])))
         .withColumn("time", F.col("time") + F.when(is_echo, window_ms).otherwise(0))
         .withColumn("block", interval_start("time", window_ms))
         .filter(F.col("block") <= moves.agg(F.max("time")).scalar())
     )
-
-    heads = {f"head_{name}": total_before(F.when(~is_echo, F.col(name))) for name in sums}
-    tails = {f"tail_{name}": ahead(total_before(F.when(is_echo, F.col(name)))) for name in sums}
-    summed = Timeline(events, ["code", "block"], ["time", "is_echo"]).add(**heads, **tails).rows.filter(~is_echo)
-    totals = {name: F.zeroifnull(f"head_{name}") + F.zeroifnull(f"tail_{name}") for name in sums}
-    return with_columns_once(summed, totals).select(*instants.columns)
+    blocks = Timeline(events, ["code", "block"], ["time", "is_echo"])
+    halves = with_running_moments(blocks, F.when(~is_echo, moments), F.when(is_echo, moments)).filter(~is_echo)
+    windows = with_columns_once(halves, {"window": merge_moments("later", "earlier")})
+    return windows.select("code", "time", "moments", "window")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import BAND_FACTOR, MARKET_ZONE, MIN_SAMPLES
@@ -14,7 +14,7 @@ from tickwatch.functions.moments import make_moments, merge_moments, moments_of,
 from tickwatch.functions.numbers import is_finite
 from tickwatch.operators.changes import finite_changes
 from tickwatch.scale.scratch import materialize_if_large
-from tickwatch.scale.timeline import Timeline, max_before, min_before, total_before
+from tickwatch.scale.timeline import Timeline, ahead, max_before, min_before, total_before
 
 
 def summarize_changes(prices: DataFrame, *by: str) -> DataFrame:
@@ -46,22 +46,35 @@ def daily_summaries(prices: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
 
 
 def with_earlier_moments(summaries: DataFrame, period: str) -> DataFrame:
-    """Add `earlier` to (code, period, moments) rows: all the code's earlier periods merged, null if none.
+    """Add `earlier` to (code, period, moments) rows: all the code's earlier periods merged, null if none."""
+    periods = Timeline(materialize_if_large(summaries), ["code"], [period])
+    return with_running_moments(periods, earlier=F.col("moments"))
 
-    The merge is written as running sums of non-negative terms, one term per period.
+
+def with_running_moments(timeline: Timeline, earlier: Column, later: Column | None = None) -> DataFrame:
+    """Add `earlier`, those moments merged over the rows before, and if asked `later`, over the rows after.
+
+    Either is null where there are none. The merge is written as running sums of non-negative terms, one per row.
     """
-    own = F.col("moments")
-    counted = Timeline(materialize_if_large(summaries), ["code"], [period]).add(
-        _n=total_before(own["n"]),
-        _sum=total_before(own["n"] * own["average"]),
-        _low=min_before(own["low"]),
-        _high=max_before(own["high"]),
-    )
-    n, average = F.col("_n"), F.col("_sum") / F.col("_n")
-    gained = spread_between(F.struct(n.alias("n"), average.alias("average")), own)
-    summed = counted.add(_m2=total_before(own["m2"] + F.coalesce(gained, F.lit(0.0)))).rows
-    earlier = make_moments(n, average, F.col("_m2"), F.col("_low"), F.col("_high"))
-    return summed.select(*summaries.columns, F.when(n.isNotNull(), earlier).alias("earlier"))
+    sides = {"earlier": earlier} if later is None else {"earlier": earlier, "later": later}
+    totals, deviations, merged = {}, {}, {}
+    for side, own in sides.items():
+        n, total, low, high, m2 = (f"_{side}_{name}" for name in ("n", "total", "low", "high", "m2"))
+        running = {
+            n: total_before(own["n"]),
+            total: total_before(own["n"] * own["average"]),
+            low: min_before(own["low"]),
+            high: max_before(own["high"]),
+        }
+        average = F.col(total) / F.col(n)
+        gained = spread_between(F.struct(F.col(n).alias("n"), average.alias("average")), own)
+        running[m2] = total_before(own["m2"] + F.coalesce(gained, F.lit(0.0)))
+        if side == "later":
+            running = {name: ahead(value) for name, value in running.items()}
+        deviations[m2] = running.pop(m2)
+        totals |= running
+        merged[side] = F.when(F.isnotnull(n), make_moments(F.col(n), average, F.col(m2), F.col(low), F.col(high)))
+    return timeline.add(**totals).add(**deviations).rows.withColumns(merged).drop(*totals, *deviations)
 
 
 def cumulative_baselines(daily: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
