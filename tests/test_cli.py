@@ -14,6 +14,7 @@ from tickwatch.functions.clock import midnight_ms
 from tickwatch.plans import reports
 from tickwatch.plans.catalog import all_plans
 from tickwatch.sources.database import embedded_database
+from tickwatch.sources.topics import FolderTopic
 from tickwatch.system import System
 
 LISTING = 'Symbol,Name,Sector,Industry\nSKIP,First,Ore,Mining\nAAA,"Alpha, Inc.",Ore,Mining\n'
@@ -84,6 +85,17 @@ def test_a_fall_in_several_steps_raises_one_warning(spark, tmp_path):
     assert_rows(warnings.select("code", "direction", "total_change"), [("AAA", -1, -70.0)])
 
 
+def test_the_publisher_can_take_the_whole_listing(spark, tmp_path):
+    others = "".join(f"S{number},Other,Ore,Mining\n" for number in range(2600))
+    (tmp_path / "stock.txt").write_text(LISTING.replace("AAA,", f"{others}AAA,"))
+    land_quotes(tmp_path, "2024-04-01", [100.0])
+    sources = ["--quotes", str(tmp_path / "stock"), "--subscriptions", str(tmp_path / "stock.txt"), "--backlog"]
+    for name, options, keys in [("usual", [], set()), ("all", ["--skip", "0", "--take", "all"], {"AAA.NB", "SKIP.NB"})]:
+        main(["publish", "stock", *sources, *options, "--root", str(tmp_path / name)], spark)
+        topic = FolderTopic(spark, f"{tmp_path}/{name}/topics", STOCK.topic)
+        assert {message.msg_key for message in topic.read().collect()} == keys
+
+
 def test_a_plan_takes_its_parameters_as_options(spark, odd_market, tmp_path):
     options = ["--since-date", "2024-02-06", "--intensity", "6.5", "--save", str(tmp_path / "out")]
     main(["run", "recent_anomalies", "--data", odd_market, *options], spark)

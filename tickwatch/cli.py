@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwatch.defaults import BAND_FACTOR, BATCH_MS, MARKET_ZONE, MIN_SAMPLES
+from tickwatch.defaults import BAND_FACTOR, BATCH_MS, LISTING_SKIP, LISTING_TAKE, MARKET_ZONE, MIN_SAMPLES
 from tickwatch.feeds import FEEDS, STOCK, Feed
 from tickwatch.jobs.listing import upsert_listing
 from tickwatch.operators import bubbles, charts
@@ -36,11 +36,16 @@ def _read_database(file: str) -> Database:
     return Database(**json.loads(Path(file).read_text()))
 
 
+def _count_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 # How the keyword parameters of plans are read from the command line, by their annotation.
 _PARAMETER_TYPES = {
     str: str,
     str | None: str,
     int: int,
+    int | None: _count_or_all,
     float: float,
     dt.datetime: dt.datetime.fromisoformat,
     Database | None: _read_database,
@@ -63,7 +68,7 @@ def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = FEEDS[arguments.feed]
     lines = read_numbered_lines(spark, arguments.subscriptions)
     if feed is STOCK:
-        subscriptions = stock_subscriptions(listing_records(lines))
+        subscriptions = stock_subscriptions(listing_records(lines), arguments.skip, arguments.take)
     else:
         subscriptions = forex_pairs(lines.toDF("channel_no", "channel"))
     quotes = spark.readStream.schema(TABLE_SCHEMAS[f"{feed.name}_quotes"]).parquet(arguments.quotes)
@@ -170,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     option("feed", choices=FEEDS)
     option("--quotes", required=True, help="folder in which the vendor's quotes land")
     option("--subscriptions", required=True, help="the listing CSV for stocks; one channel per line for forex")
+    option("--skip", type=int, default=LISTING_SKIP, help="listed stocks to pass over; default: %(default)s")
+    option("--take", type=_count_or_all, default=LISTING_TAKE, help="stocks to publish, or all; default: %(default)s")
 
     option = add_command(consume, topics=True)
     option("--feed", choices=FEEDS, action="append", help="default: both")

@@ -11,6 +11,10 @@ MIN_SAMPLES = 30
 # The intensity thresholds that a reader of the reports can choose from.
 INTENSITY_CHOICES = (3, 4, 5, 6, 7, 8, 9, 10)
 
+# The stock subscription skips this many records of the listing, and then takes this many.
+LISTING_SKIP = 1
+LISTING_TAKE = 2499
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS

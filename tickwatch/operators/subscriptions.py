@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwatch.defaults import LISTING_SKIP, LISTING_TAKE
 from tickwatch.functions.labels import add_feed_suffix, channel_code
 from tickwatch.scale.joins import lookup_join
 
 
-def stock_subscriptions(records: DataFrame, skip: int = 1, take: int = 2499) -> DataFrame:
-    """(list_no, symbol, ticker) for the `take` listing records after the first `skip`."""
-    chosen = records.orderBy("line_no").offset(skip).limit(take)
-    # At most `take` rows reach this window.
+def stock_subscriptions(records: DataFrame, skip: int = LISTING_SKIP, take: int | None = LISTING_TAKE) -> DataFrame:
+    """(list_no, symbol, ticker) for the `take` listing records after the first `skip`; None takes them all."""
+    chosen = records.orderBy("line_no").offset(skip)
+    if take is not None:
+        chosen = chosen.limit(take)
+    # Only the symbols of one exchange reach this window.
     list_no = F.row_number().over(Window.orderBy("line_no"))
     return chosen.select(list_no.alias("list_no"), "symbol", add_feed_suffix("symbol").alias("ticker"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch import schemas
-from tickwatch.defaults import BAND_FACTOR, MIN_SAMPLES
+from tickwatch.defaults import BAND_FACTOR, LISTING_SKIP, LISTING_TAKE, MIN_SAMPLES
 from tickwatch.functions.clock import market_date, midnight_ms
 from tickwatch.jobs import refresh
 from tickwatch.operators import clipping
@@ -69,9 +69,16 @@ def incremental_baselines(spark: SparkSession, data_dir: str, *, output: str | N
     return cumulative_baselines(totals.read())
 
 
-def subscribed_baselines(spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES) -> DataFrame:
+def subscribed_baselines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_samples: int = MIN_SAMPLES,
+    skip: int = LISTING_SKIP,
+    take: int | None = LISTING_TAKE,
+) -> DataFrame:
     """Fresh fits, with their sample sizes, for only the stocks that are subscribed to. Nothing is stored."""
-    codes = stock_subscription_list(spark, data_dir).select(F.col("symbol").alias("code"))
+    codes = stock_subscription_list(spark, data_dir, skip=skip, take=take).select(F.col("symbol").alias("code"))
     return fit_baselines(only_subscribed(read_table(spark, data_dir, "stock_prices"), codes, "code"), min_samples)
 
 

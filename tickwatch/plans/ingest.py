@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwatch.defaults import LISTING_SKIP, LISTING_TAKE
 from tickwatch.feeds import FOREX, STOCK, Feed
 from tickwatch.jobs import intake
 from tickwatch.operators.companies import listing_records
@@ -13,10 +14,17 @@ from tickwatch.sources.tables import AppendTable
 from tickwatch.sources.topics import FolderTopic
 
 
-def publish_stock_quotes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def publish_stock_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    skip: int = LISTING_SKIP,
+    take: int | None = LISTING_TAKE,
+    output: str | None = None,
+) -> DataFrame:
     """Publish the quotes of the listed stocks as keyed JSON, and return the topic's records."""
     quotes, lines = read_tables(spark, data_dir, "stock_quotes", "listing_lines")
-    return _publish(quotes, stock_subscriptions(listing_records(lines)), STOCK, output)
+    return _publish(quotes, stock_subscriptions(listing_records(lines), skip, take), STOCK, output)
 
 
 def publish_forex_quotes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch import schemas
+from tickwatch.defaults import LISTING_SKIP, LISTING_TAKE
 from tickwatch.feeds import both_feeds
 from tickwatch.jobs import listing
 from tickwatch.operators import companies, subscriptions
@@ -30,7 +31,9 @@ def merge_company_listing(spark: SparkSession, data_dir: str, *, output: str | N
     return table.read()
 
 
-def stock_subscription_list(spark: SparkSession, data_dir: str, *, skip: int = 1, take: int = 2499) -> DataFrame:
+def stock_subscription_list(
+    spark: SparkSession, data_dir: str, *, skip: int = LISTING_SKIP, take: int | None = LISTING_TAKE
+) -> DataFrame:
     """The stock channels to subscribe to, in the listing's order."""
     records = companies.listing_records(read_table(spark, data_dir, "listing_lines"))
     return subscriptions.stock_subscriptions(records, skip, take)
@@ -41,11 +44,14 @@ def forex_pair_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions.forex_pairs(read_table(spark, data_dir, "forex_channels"))
 
 
-def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_coverage(
+    spark: SparkSession, data_dir: str, *, skip: int = LISTING_SKIP, take: int | None = LISTING_TAKE
+) -> DataFrame:
     """Both feeds against their subscriptions: silent instruments, and quotes that nobody asked for."""
     stock_quotes, forex_quotes = read_tables(spark, data_dir, "stock_quotes", "forex_quotes")
+    tickers = stock_subscription_list(spark, data_dir, skip=skip, take=take)
     return both_feeds(
-        subscriptions.subscription_coverage(stock_quotes, stock_subscription_list(spark, data_dir), "ticker"),
+        subscriptions.subscription_coverage(stock_quotes, tickers, "ticker"),
         subscriptions.subscription_coverage(forex_quotes, forex_pair_universe(spark, data_dir), "code"),
     )
 

@@ -6,6 +6,7 @@ Running a plan again with the same `output` resumes it, and adds nothing if it h
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwatch.defaults import LISTING_SKIP, LISTING_TAKE
 from tickwatch.feeds import FOREX, STOCK, Feed, both_feeds
 from tickwatch.operators.subscriptions import only_subscribed
 from tickwatch.plans.inputs import stock_quotes
@@ -88,11 +89,18 @@ def stream_both_feeds(
 
 
 def publish_and_consume(
-    spark: SparkSession, data_dir: str, *, pieces: int = DEFAULT_PIECES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    skip: int = LISTING_SKIP,
+    take: int | None = LISTING_TAKE,
+    pieces: int = DEFAULT_PIECES,
+    output: str | None = None,
 ) -> DataFrame:
     """Take the vendor's stock quotes through the publisher, the topic and the live job; return the anomalies."""
     folder = _folder(spark, output)
-    quotes, tickers = read_table(spark, data_dir, "stock_quotes"), stock_subscription_list(spark, data_dir)
+    quotes = read_table(spark, data_dir, "stock_quotes")
+    tickers = stock_subscription_list(spark, data_dir, skip=skip, take=take)
     final_seq = only_subscribed(quotes, tickers, "ticker").agg(last_arrival_seq()).first()[0]
 
     topic = FolderTopic(spark, folder, STOCK.topic)
