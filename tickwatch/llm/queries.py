@@ -62,9 +62,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     """Encode every document and decode it again, and give checksums of its ids and of the decoded text."""
     tokenizer = load_tokenizer(tokenizer_file)
     encoded = bpe.encode(read_corpus_table(spark, data_dir).select("doc_id", "text"), tokenizer)
-    return bpe.decode(encoded.withColumn("ids_sha256", F.sha2(bpe.id_bytes(F.col("ids")), 256)), tokenizer).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(bpe.id_bytes(F.col("ids")), 256)}
+    decoded = bpe.decode(encoded.withColumns(digests), tokenizer)
+    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def held_out_languages(spark: SparkSession, data_dir: str) -> DataFrame:
