@@ -14,7 +14,7 @@ from tickwatch.scale.components import connected_components
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.overlap import side_by_side
 from tickwatch.scale.scratch import materialize, shared_folder, temporary_results
-from tickwatch.scale.sizes import MIN_SLICE_ROWS
+from tickwatch.scale.sizes import HOT_BROADCAST_BYTES, MIN_SLICE_ROWS
 from tickwatch.session import settings
 
 
@@ -26,6 +26,16 @@ def test_a_lookup_join_equals_a_plain_join(spark, either_scale, how):
     assert_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_hot_lookup_rows_too_large_to_broadcast_take_a_salted_join(spark, how):
+    facts = spark.range(400, numPartitions=4).selectExpr("id", "if(id < 300, id % 2, id) AS key")
+    lookup = frame(spark, "key bigint, detail int", [(0, 1), (0, 2), (399, 3)])
+    with settings(spark, {**AS_IF_HUGE, HOT_BROADCAST_BYTES.key: "-1"}):
+        joined = lookup_join(facts, lookup, "key", how)
+    assert "_join_salt" in physical_plan(joined)
+    assert_rows(joined, facts.join(lookup, "key", how))
+
+
 def test_a_small_lookup_spares_the_facts_any_shuffle(spark):
     lookup = frame(spark, "id bigint, detail int", [(1, 1)])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

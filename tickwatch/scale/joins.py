@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.scale.scratch import materialize
-from tickwatch.scale.sizes import BROADCAST_BYTES, max_slices, reads_at_most, smallest_slice
+from tickwatch.scale.sizes import BROADCAST_BYTES, HOT_BROADCAST_BYTES, max_slices, reads_at_most, smallest_slice
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 _SIGHTINGS_OF_A_HOT_KEY = 16
+_SALT = "_join_salt"
 
 
 def lookup_join(
@@ -23,7 +24,7 @@ def lookup_join(
 
     The lookup is broadcast when its size allows, and then the facts are not shuffled at all. A lookup
     aggregated from large sources is stored first, to learn its true size. If that is still too large,
-    only its rows for the hot keys are broadcast and the other facts take a shuffle join.
+    the facts of the hot keys are joined apart, and the others take a shuffle join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not reads_at_most(lookup, BROADCAST_BYTES):
@@ -32,8 +33,8 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(facts, keys))
-    hot_lookup = F.broadcast(lookup.join(hot_keys, keys, "left_semi"))
-    hot = facts.join(hot_keys, keys, "left_semi").join(hot_lookup, keys, how)
+    hot_lookup = materialize(lookup.join(hot_keys, keys, "left_semi"))
+    hot = _hot_join(facts.join(hot_keys, keys, "left_semi"), hot_lookup, keys, how)
     rest = facts.join(hot_keys, keys, "left_anti").dropna(subset=keys).join(lookup, keys, how)
     joined = hot.unionByName(rest)
     if how in ("left", "left_anti"):
@@ -43,6 +44,16 @@ def lookup_join(
     return joined
 
 
+def _hot_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
+    """Broadcast the stored lookup if its size allows. Otherwise salt the facts by the task that reads them."""
+    if reads_at_most(lookup, HOT_BROADCAST_BYTES):
+        return facts.join(F.broadcast(lookup), keys, how)
+    n_salts = max_slices(facts.sparkSession)
+    salted = facts.withColumn(_SALT, F.spark_partition_id() % n_salts)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """The busiest keys, estimated from a sample and stored so that every branch of the join agrees on them.
 

@@ -25,6 +25,9 @@ SMALL_BYTES = Limit("spark.tickwatch.smallBytes", 2 << 20)
 # A lookup table is broadcast only if the files behind it are no larger than this.
 BROADCAST_BYTES = Limit("spark.tickwatch.broadcastBytes", 16 << 20)
 
+# The same limit for the rows that a larger lookup has for the hot keys.
+HOT_BROADCAST_BYTES = Limit("spark.tickwatch.hotBroadcastBytes", 16 << 20)
+
 # A hot key is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Limit("spark.tickwatch.minSliceRows", 16_384)
 
