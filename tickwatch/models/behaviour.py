@@ -47,6 +47,8 @@ def cluster_by_behaviour(traits: DataFrame, n_clusters: int = 4) -> DataFrame:
         volatilities = clustered.groupBy("prediction").agg(F.avg("log_stdev").alias("volatility")).collect()
         if len(volatilities) == min(n_clusters, n_distinct):
             break
+    else:
+        raise RuntimeError(f"no seeding filled {min(n_clusters, n_distinct)} clusters")
     calmest_first = [row.prediction for row in sorted(volatilities, key=lambda row: (row.volatility, row.prediction))]
     cluster_no = F.array_position(F.lit(calmest_first), F.col("prediction")).cast("int")
     return clustered.select(*traits.columns, cluster_no.alias("cluster_no"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -31,8 +32,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickwatch-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One folder for the process, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tickwatch-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
