@@ -8,6 +8,7 @@ from tests.odd_market import write_tables
 from tests.support import assert_matches_sql, assert_rows, frame
 from tickwatch import schemas
 from tickwatch.defaults import MINUTE_MS
+from tickwatch.operators import comovement
 from tickwatch.operators.comovement import co_moving_groups
 from tickwatch.operators.episodes import anomaly_bursts, directional_runs
 from tickwatch.operators.peers import count_industry_peers
@@ -49,6 +50,19 @@ def test_groups_do_not_depend_on_which_slots_count_as_crowded(spark, tmp_path, q
     assert_matches_sql(groups, data_dir, CO_MOVING_GROUPS)
 
 
+def test_dense_distinct_histories_join_fewer_rows_than_there_are_anomalies(spark, tmp_path, monkeypatch):
+    dice, joined, join = random.Random(8), [], comovement._tile_meetings
+    rows = [
+        (minute * MINUTE_MS, f"S{stock}", 1.0, 4.0)
+        for stock in range(400)
+        for minute in dice.sample(range(320), dice.choice([3, 20, 50]))
+    ]
+    data_dir = write_tables(tmp_path, stock_anomalies=rows)
+    monkeypatch.setattr(comovement, "_tile_meetings", lambda *given: joined.append(join(*given)) or joined[0])
+    assert_matches_sql(co_moving_groups(read_table(spark, data_dir, "stock_anomalies")), data_dir, CO_MOVING_GROUPS)
+    assert joined[0].count() < len(rows) / 10
+
+
 def test_one_crowded_and_one_quiet_slot_make_a_link(spark):
     shock = [(0, code, 1.0) for code in "ABCD"]
     later = [(minute * MINUTE_MS, code, 1.0) for code, minute in {"A": 1, "B": 2, "C": 2, "D": 3}.items()]

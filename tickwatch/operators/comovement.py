@@ -10,25 +10,35 @@ Shared slots are counted in two exact parts:
   crowded slots are then looked up.
 - Crowded slots never pair stocks. Stocks with the same crowded slots and the same slot count are alike in
   every link that those slots can make, so they form one herd. Only herds with enough crowded slots for a
-  link are compared, 64 slots at a time as bitmaps, and their links are counted by multiplying.
+  link are compared. Spark joins whole tiles of them, of comparable sizes and with a slot in common; a task
+  counts shared slots as bitmaps, and returns link counts and a spanning forest rather than pairs.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import MINUTE_MS
+from tickwatch.operators import herd_tiles
 from tickwatch.operators.episodes import directed_moves
 from tickwatch.scale.components import connected_components
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import materialize, materialize_if_large
 from tickwatch.scale.sizes import shuffle_partitions
+from tickwatch.scale.timeline import Timeline
 
-# The herds that meet in one bitmap word are compared in this many separate tasks.
-_TILES = 16
+# Sent to executors with each task, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(herd_tiles)
+
+# A task holds a count for each pair of herds from two tiles, which this bounds.
+_MAX_TILE_SIZE = 1024
 
 
 @dataclass(frozen=True)
@@ -58,7 +68,7 @@ def co_moving_groups(anomalies: DataFrame, rule: LinkRule = LinkRule(), quiet_si
     members = lookup_join(slots.filter(F.col("n_members") > 1), stocks, "code")
 
     bitmaps = materialize(_bitmaps(members.filter("crowded")))
-    herd_links = materialize(_herd_links(bitmaps, rule))
+    herd_links = materialize(_herd_links(stocks, bitmaps, rule))
     own_links = materialize(_own_links(members.filter(~F.col("crowded")), bitmaps, rule))
 
     roots = connected_components(_spanning_edges(stocks, own_links, herd_links)).toDF("code", "root")
@@ -98,7 +108,7 @@ def _bitmaps(crowded: DataFrame) -> DataFrame:
     """Each herd's crowded slots, as the `bits` of numbered 64-slot words."""
     return (
         crowded.filter(F.col("code") == F.col("herd"))
-        .groupBy("herd", "herd_size", "n_slots", "n_crowded", F.shiftright("slot", 6).alias("word"))
+        .groupBy("herd", F.shiftright("slot", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("bits"))
     )
 
@@ -107,19 +117,43 @@ def _common_bits() -> Column:
     return F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits")))
 
 
-def _herd_links(bitmaps: DataFrame, rule: LinkRule) -> DataFrame:
-    """The pairs of herds that crowded slots alone link, each once. A herd can be linked to itself."""
-    bitmaps = bitmaps.filter(rule.is_within_reach("n_crowded"))
-    tiled = bitmaps.withColumn("tile", F.pmod(F.hash("herd"), F.lit(_TILES)))
-    others = _as_other(bitmaps, "word").withColumn("tile", F.explode(F.lit(list(range(_TILES)))))
-    place = ["word", "tile"]
-    meetings = tiled.repartition(shuffle_partitions(bitmaps.sparkSession), *place).join(others, place)
-    could_link = rule.holds(F.least("n_crowded", "other_n_crowded"))
+def _herd_links(stocks: DataFrame, bitmaps: DataFrame, rule: LinkRule) -> DataFrame:
+    """(herd, partners, other_herd): rows that count each herd's links through crowded slots, and connect the same."""
+    herds = stocks.filter((F.col("code") == F.col("herd")) & rule.is_within_reach("n_crowded"))
+    herds = materialize(Timeline(herds.withColumn("all", F.lit(0)), ["all"], ["n_slots", "herd"]).numbered("herd_no"))
+    # With this many tiles, the pairs of tiles are about twice the partitions.
+    n_tiles = 2 * math.sqrt(shuffle_partitions(herds.sparkSession))
+    tile_size = min(_MAX_TILE_SIZE, int(herds.count() / n_tiles) + 1)
+    link_tiles, min_shared, one_in = herd_tiles.link_tiles, rule.min_shared, rule.one_in
+
+    def compare(words: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield link_tiles(words, tile_size, min_shared, one_in)
+
+    meetings = _tile_meetings(bitmaps.join(herds, "herd"), tile_size, rule).groupBy("tile", "other_tile")
+    links = materialize(meetings.applyInArrow(compare, "herd_no long, partners long, root_no long"))
+    names = herds.select("herd_no", "herd")
+    named = lookup_join(lookup_join(links, names, "herd_no"), names.toDF("root_no", "other_herd"), "root_no")
+    return named.select("herd", "partners", "other_herd")
+
+
+def _tile_meetings(bitmaps: DataFrame, tile_size: int, rule: LinkRule) -> DataFrame:
+    """One row per word and pair of tiles that may hold a link, with the herds that each has in that word."""
+    cells = bitmaps.groupBy("word", F.floor(F.col("herd_no") / tile_size).alias("tile")).agg(
+        F.collect_list(F.struct("herd_no", "herd_size", "n_slots", "bits")).alias("herds"),
+        F.bit_or("bits").alias("bits"),
+        F.min("n_slots").alias("n_slots"),
+        F.max("n_crowded").alias("n_crowded"),
+    )
+    cells = materialize(cells)
+    outlines, contents = cells.drop("herds"), cells.select("word", "tile", "herds")
+    comparable = F.least("n_crowded", "other_n_crowded") * rule.one_in >= F.greatest("n_slots", "other_n_slots")
     return (
-        meetings.filter((_common_bits() > 0) & could_link & (F.col("herd") <= F.col("other_herd")))
-        .groupBy("herd", "herd_size", "n_slots", "other_herd", "other_herd_size", "other_n_slots")
-        .agg(F.sum(_common_bits()).alias("n_shared"))
-        .filter(rule.holds(F.col("n_shared")))
+        outlines.join(_as_other(outlines, "word"), "word")
+        .filter((F.col("tile") <= F.col("other_tile")) & (_common_bits() > 0) & comparable)
+        .join(contents, ["word", "tile"])
+        .join(_as_other(contents, "word"), ["word", "other_tile"])
+        .select("tile", "other_tile", "herds", "other_herds")
+        .repartition(shuffle_partitions(cells.sparkSession), "tile", "other_tile")
     )
 
 
@@ -150,15 +184,7 @@ def _own_links(quiet: DataFrame, bitmaps: DataFrame, rule: LinkRule) -> DataFram
 
 def _herd_link_counts(herd_links: DataFrame) -> DataFrame:
     """Per herd, the number of stocks that each of its members is linked to through crowded slots."""
-
-    def side(herd: str, partners: Column) -> Column:
-        return F.struct(F.col(herd).alias("herd"), partners.alias("partners"))
-
-    size, other_size = F.col("herd_size"), F.col("other_herd_size")
-    sides = F.when(F.col("herd") == F.col("other_herd"), F.array(side("herd", size - 1))).otherwise(
-        F.array(side("herd", other_size), side("other_herd", size))
-    )
-    return herd_links.select(F.inline(sides)).groupBy("herd").agg(F.sum("partners").alias("n_herd_links"))
+    return herd_links.groupBy("herd").agg(F.sum("partners").alias("n_herd_links"))
 
 
 def _with_link_counts(stocks: DataFrame, own_links: DataFrame, herd_links: DataFrame) -> DataFrame:
