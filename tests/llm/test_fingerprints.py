@@ -44,7 +44,8 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark, lexicon):
     def spliced(seed, n_words):
         return " ".join(TEXTS[seed].split()[:-n_words] + TEXTS[seed + 1].split()[-n_words:])
 
-    values = likenesses(spark, lexicon, [(TEXTS[seed], spliced(seed, n)) for n in (3, 30, 150, 300) for seed in range(40)])
+    pairs = [(TEXTS[seed], spliced(seed, n_words)) for n_words in (3, 30, 150, 300) for seed in range(40)]
+    values = likenesses(spark, lexicon, pairs)
     slight, some, half, whole = (sum(values[start : start + 40]) / 40 for start in range(0, 160, 40))
     assert 1 > slight > some > half > whole and slight > 0.6 and whole < 0.05
 

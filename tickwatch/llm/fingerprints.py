@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.llm.batches import bounds_of, owners, per_text, positions_in, slices, split_terms
+from tickwatch.llm.batches import owners, per_text, positions_in, slices, split_terms
 from tickwatch.llm.rows import stored
 
 _SEPARATOR = ":"

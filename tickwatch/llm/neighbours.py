@@ -81,7 +81,7 @@ def _descend(vectors: DataFrame, degree: int, max_passes: int, settled: float) -
     n_nodes = vectors.count()
     tiles = _tile_count(vectors, n_nodes * 2 * degree)
     n_groups = max(1, n_nodes // (2 * degree))
-    hosts = (F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(n_groups)) + turn * n_groups for turn in range(_RANDOM_GROUPINGS))
+    hosts = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n_groups)) + n * n_groups for n in range(_RANDOM_GROUPINGS))
     strangers = vectors.select(F.explode(F.array(*hosts)).alias("host"), "id", F.lit(True).alias("fresh"))
 
     nodes = _improve(_with_empty_shortlist(vectors), strangers, tiles, degree, degree)
@@ -97,11 +97,13 @@ def _neighbourhoods(nodes: DataFrame, degree: int) -> DataFrame:
     """(host, id, fresh): each node's shortlist, and the nearest `degree` of the nodes that have it on theirs."""
     edges = nodes.select("id", F.inline(F.arrays_zip("found", "scores", "fresh")))
     backward = _ranked(edges, W.partitionBy("found").orderBy(F.desc("scores"), "id"), degree)
-    return edges.select("id", "found", "fresh").union(backward.select("found", "id", "fresh")).toDF("host", "id", "fresh")
+    both_ways = edges.select("id", "found", "fresh").union(backward.select("found", "id", "fresh"))
+    return both_ways.toDF("host", "id", "fresh")
 
 
 def _improve(nodes: DataFrame, neighbourhoods: DataFrame, tiles: int, offers_each: int, degree: int) -> DataFrame:
-    asked = neighbourhoods.groupBy("id", _tile("host", tiles)).agg(F.collect_list(F.struct("host", "fresh")).alias("places"))
+    places = F.collect_list(F.struct("host", "fresh")).alias("places")
+    asked = neighbourhoods.groupBy("id", _tile("host", tiles)).agg(places)
     floor = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf))
     members = asked.join(nodes.select("id", "vector", floor.alias("floor")), "id")
     offers = _by_tile(members, tiles).applyInArrow(
@@ -135,7 +137,8 @@ def _walk(graph: NeighbourGraph, queries: DataFrame, wanted: int, beam: int, str
         )
         candidates = _by_tile(asked.join(graph.nodes.select("id", "vector"), "id"), tiles)
         meeting = _by_tile(walking.select("*", _tile("id", tiles)), tiles).cogroup(candidates)
-        walkers = stored(meeting.applyInArrow(lambda tile, near: step(tile, near, wanted, beam, stride), walking.schema))
+        stepped = meeting.applyInArrow(lambda tile, near: step(tile, near, wanted, beam, stride), walking.schema)
+        walkers = stored(stepped)
         ended.append(walkers.filter(F.size("frontier") == 0))
     best = F.inline(F.slice(F.arrays_zip("found", "scores"), 1, wanted))
     return reduce(DataFrame.union, ended).select("id", best).toDF("query_id", "id", "score")
@@ -143,7 +146,8 @@ def _walk(graph: NeighbourGraph, queries: DataFrame, wanted: int, beam: int, str
 
 def _with_empty_shortlist(vectors: DataFrame) -> DataFrame:
     types = {"found": "long", "scores": "double", "fresh": "boolean"}
-    return vectors.select("id", "vector", *(F.array().cast(f"array<{kind}>").alias(name) for name, kind in types.items()))
+    empty = (F.array().cast(f"array<{kind}>").alias(name) for name, kind in types.items())
+    return vectors.select("id", "vector", *empty)
 
 
 def _ranked(rows: DataFrame, order: W, limit: int) -> DataFrame:

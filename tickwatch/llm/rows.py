@@ -73,9 +73,8 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column], within: Column
     group = F.struct((F.lit(0) if within is None else within).alias("value"))
     work = packed(rows, group=group, rank=F.struct(*order), origin=F.spark_partition_id())
     ranges = work.repartitionByRange("group", "rank", "origin").sortWithinPartitions("group", "rank")
-    laid_out = stored(
-        ranges.select("row", "group", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial"))
-    )
+    place = {"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    laid_out = stored(ranges.select("row", "group").withColumns(place))
     runs = laid_out.groupBy("group", "part").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
     before = F.sum("n").over(W.partitionBy("group").orderBy("part")) - F.col("n")
     shifts = runs.select("group", "part", (before - F.col("first")).alias("shift"))

@@ -65,11 +65,11 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([place | contents | compress(ids).to_bytes()], arrow_schema)
             part_start += len(ids)
 
-    texts = documents.select(
-        document_key().alias("document"), F.coalesce("text", F.lit("")).alias("text"), F.spark_partition_id().alias("origin")
-    )
-    in_order = texts.repartitionByRange("document", "origin").sortWithinPartitions("document")
-    shards = in_order.select(F.col("document.doc_id").cast("long").alias("doc_id"), "text").mapInArrow(make_shards, schema)
+    texts = documents.select(document_key().alias("document"), F.coalesce("text", F.lit("")).alias("text"))
+    # The source partition only breaks ties, so that copies of one row can be divided too.
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange("document", "origin")
+    doc_id = F.col("document.doc_id").cast("long").alias("doc_id")
+    shards = ranges.sortWithinPartitions("document").select(doc_id, "text").mapInArrow(make_shards, schema)
     shards.write.options(maxRecordsPerFile=1, compression="none", **{"parquet.enable.dictionary": False}).parquet(path)
 
 
@@ -101,7 +101,8 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, grammar in _grammars(batches):
             first, last = max(start - shard["start"], 0), min(stop - shard["start"], shard["n_tokens"])
-            yield pa.record_batch({"start": [shard["start"] + first], "id_bytes": [grammar.decode(first, last).tobytes()]})
+            ids = grammar.decode(first, last)
+            yield pa.record_batch({"start": [shard["start"] + first], "id_bytes": [ids.tobytes()]})
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
     return _shards(spark, path).filter(overlaps).mapInArrow(unpack, "start long, id_bytes binary")
