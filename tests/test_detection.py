@@ -7,7 +7,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, physical_plan
 from tickwatch import schemas
 from tickwatch.operators import backtests
 from tickwatch.operators.baselines import fit_baselines, latest_baselines
@@ -61,18 +61,24 @@ def test_limits_are_strict_and_intensity_is_measured_from_zero(spark):
     assert_rows(detect_anomalies(prices, baselines, factor=4).select("code"), [("FLAT",)])
 
 
-@pytest.mark.parametrize("n_refreshes", [3, 200])
-def test_a_baseline_is_in_force_from_its_own_second(spark, n_refreshes):
+@pytest.mark.parametrize(("n_refreshes", "max_listed"), [(3, 1000), (200, 1000), (200, 10)])
+def test_a_baseline_is_in_force_from_its_own_second(spark, n_refreshes, max_listed):
     seconds = range(1, n_refreshes + 1)
     history = [(second, "A", mean, 1 / second) for second in seconds for mean in (-500.0, 0.0)]
     times = [999, 1000, 1999, 2000, 10**9]
-    flagged = backtests.asof_anomalies(
-        frame(spark, MOVES, [(time, "A", 10.0) for time in times]), frame(spark, schemas.STOCK_BASELINES, history)
-    )
+    prices = frame(spark, MOVES, [(time, "A", 10.0) for time in times])
+    flagged = backtests.asof_anomalies(prices, frame(spark, schemas.STOCK_BASELINES, history), max_listed=max_listed)
     in_force = zip(times[1:], [1, 1, 2, n_refreshes], strict=True)
     assert_rows(flagged, [(time, "A", 10.0, second, 10.0 * second) for time, second in in_force])
 
 
+def test_a_year_of_baselines_shuffles_no_price(spark):
+    history = frame(spark, schemas.STOCK_BASELINES, [(day, code, 0.0, 1.0) for day in range(365) for code in "AB"])
+    prices = spark.range(10**12).selectExpr("id AS time", "char(65 + id % 2) AS code", "double(id) AS percent_change")
+    plan = physical_plan(backtests.asof_anomalies(prices, history))
+    assert "Exchange" not in plan[: plan.index("Range (")]
+
+
 def test_a_bad_quote_leaves_no_trace_once_it_is_out_of_the_window(spark, either_scale):
     quiet = [1e-4, -1e-4] * 30
     prices = moves(spark, CALM=[1e9, *quiet, 1.0], STILL=[1e9, *[0.0] * 60, 1.0], STEADY=[*[100.1] * 61, 1.0])

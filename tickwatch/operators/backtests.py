@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwatch.defaults import BAND_FACTOR, DAY_MS, MARKET_ZONE, MIN_SAMPLES, SECOND_MS
@@ -22,21 +22,28 @@ from tickwatch.operators.detection import detect_against_moments, flag_anomalies
 from tickwatch.scale.asof import asof_join
 from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
+from tickwatch.scale.ranges import with_range_no
 from tickwatch.scale.scratch import materialize_if_large
 from tickwatch.scale.timeline import Timeline
 
 _MOVE = ("time", "code", "percent_change")
 _SCORE = ("n_baseline", "stdev", "num_of_std_away")
 
-# Up to this many baselines per code, trying each against a price is cheaper than sorting the prices.
-_FEW_BASELINES = 64
+# A code's baselines are searched as one sorted list up to this many, which is decades of nightly refreshes.
+_LISTED_BASELINES = 16_384
 
 # A trailing window that varies less than this is flat, and scores nothing.
 _FLAT_STDEV = 1e-6
 
 
-def asof_anomalies(prices: DataFrame, history: DataFrame, factor: float = BAND_FACTOR) -> DataFrame:
-    """Flag each move against the stored baseline in force at its time. `history` is stamped in seconds."""
+def asof_anomalies(
+    prices: DataFrame, history: DataFrame, factor: float = BAND_FACTOR, max_listed: int = _LISTED_BASELINES
+) -> DataFrame:
+    """Flag each move against the stored baseline in force at its time. `history` is stamped in seconds.
+
+    Each price finds its baseline by binary search. Only the prices of a code with more than `max_listed`
+    baselines are sorted instead; that choice affects speed only.
+    """
     moves = finite_changes(prices).select(*_MOVE)
     baselines = usable_baselines(history).select(
         "code",
@@ -44,21 +51,25 @@ def asof_anomalies(prices: DataFrame, history: DataFrame, factor: float = BAND_F
         "mean",
         "stdev",
         F.col("time").alias("baseline_time"),
-    )
-    if baselines.groupBy("code").count().filter(F.col("count") > _FEW_BASELINES).isEmpty():
-        scored = _join_periods_in_force(moves, baselines)
+    ).dropna(subset="time")
+    counts = baselines.groupBy("code").count()
+    longest = counts.agg(F.max("count")).first()[0] or 0
+    if longest <= max_listed:
+        matched = _search_lists(moves, baselines, longest)
     else:
-        matched = asof_join(moves, baselines.dropna(subset="time"), ["code"], "time", "found")
-        scored = matched.select(*_MOVE, "found.mean", "found.stdev", "found.baseline_time")
+        unlisted = counts.filter(F.col("count") > max_listed)
+        searched = _search_lists(moves, lookup_join(baselines, unlisted, "code", "left_anti"), max_listed)
+        own_moves, own_baselines = (lookup_join(rows, unlisted, "code", "left_semi") for rows in (moves, baselines))
+        matched = searched.unionByName(asof_join(own_moves, own_baselines, ["code"], "time", "found"))
+    scored = matched.select(*_MOVE, "found.mean", "found.stdev", "found.baseline_time")
     return flag_anomalies(scored, factor).select(*_MOVE, "baseline_time", "num_of_std_away")
 
 
-def _join_periods_in_force(moves: DataFrame, baselines: DataFrame) -> DataFrame:
-    succession = Window.partitionBy("code").orderBy("since", "mean", "stdev")
-    periods = baselines.withColumnRenamed("time", "since").withColumn("until", F.lead("since").over(succession))
-    time = F.col("time")
-    in_force = (time >= F.col("since")) & (F.isnull("until") | (time < F.col("until")))
-    return lookup_join(moves, periods, "code").filter(in_force)
+def _search_lists(moves: DataFrame, baselines: DataFrame, longest: int) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("time", "mean", "stdev", "baseline_time")))
+    lists = baselines.groupBy("code").agg(in_order.alias("listed"), in_order["time"].alias("starts"))
+    placed = with_range_no(lookup_join(moves, lists, "code"), "n_begun", F.col("time"), F.col("starts"), longest)
+    return with_columns_once(placed, {"found": F.get("listed", F.col("n_begun") - 1)}).select(*_MOVE, "found")
 
 
 def point_in_time_anomalies(
