@@ -11,7 +11,9 @@ from tickwatch.defaults import BATCH_MS
 from tickwatch.functions.clock import interval_start
 from tickwatch.functions.numbers import is_finite, percent_move
 from tickwatch.operators.quotes import with_mid_and_spread
+from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
+from tickwatch.scale.ranges import with_range_no
 from tickwatch.scale.scratch import materialize_if_large
 from tickwatch.scale.timeline import Timeline, previous
 
@@ -57,11 +59,10 @@ def finite_changes(prices: DataFrame) -> DataFrame:
 def relink_around(late_quotes: DataFrame, known_quotes: DataFrame) -> DataFrame:
     """The linked quotes that change when `late_quotes` join `known_quotes`: they, and the ones after them.
 
-    The two must not share a quote. Only the stretch of each code's history that the late quotes fall in
-    is sorted again.
+    The two must not share a quote. Only the quotes near a late one are sorted again.
     """
     columns = ["seq", "time", "code", "bid_price", "ask_price"]
-    nearby = _quotes_around(late_quotes, known_quotes.select(*columns)).withColumn("is_new", F.lit(False))
+    nearby = quotes_around(late_quotes, known_quotes.select(*columns)).withColumn("is_new", F.lit(False))
     merged = nearby.unionByName(late_quotes.select(*columns, F.lit(True).alias("is_new")))
     timeline = Timeline(with_mid_and_spread(merged), ["code"], ["time", "seq"])
     linked = timeline.add(
@@ -71,14 +72,19 @@ def relink_around(late_quotes: DataFrame, known_quotes: DataFrame) -> DataFrame:
     return touched.withColumn("percent_change", percent_move("mid_price", "lagged_price"))
 
 
-def _quotes_around(late_quotes: DataFrame, known_quotes: DataFrame) -> DataFrame:
-    """Per code, the known quotes from the first late one to the last, and one more on either side."""
-    spans = late_quotes.groupBy("code").agg(F.min("time").alias("since"), F.max("time").alias("until"))
-    candidates = lookup_join(known_quotes, spans, "code")
-    within = F.col("time").between(F.col("since"), F.col("until"))
+def quotes_around(late_quotes: DataFrame, known_quotes: DataFrame, cell_ms: int = BATCH_MS) -> DataFrame:
+    """The known quotes in the cells (code, stretch of time) that have a late one, and one more on either side.
+
+    The others are reduced to the first and last of each gap between such cells before anything is shuffled.
+    """
+    cell = interval_start("time", cell_ms)
+    cells = materialize_if_large(late_quotes.groupBy("code").agg(F.sort_array(F.collect_set(cell)).alias("cells")))
+    most_cells = cells.agg(F.max(F.size("cells"))).first()[0] or 0
+    placed = with_range_no(lookup_join(known_quotes, cells, "code"), "gap", cell, F.col("cells"), most_cells)
+    placed = with_columns_once(placed, {"within": F.get("cells", F.col("gap") - 1).eqNullSafe(cell)})
+
     quote = F.struct("time", "seq", "bid_price", "ask_price")
-    before = F.max(F.when(F.col("time") < F.col("since"), quote))
-    after = F.min(F.when(F.col("time") > F.col("until"), quote))
-    edges = candidates.filter(~within).groupBy("code").agg(F.array_compact(F.array(before, after)).alias("edges"))
+    gaps = placed.filter(~F.col("within")).groupBy("code", "gap")
+    edges = gaps.agg(F.array_distinct(F.array(F.min(quote), F.max(quote))).alias("edges"))
     neighbours = materialize_if_large(edges.select("code", F.inline("edges")))
-    return candidates.filter(within).drop("since", "until").unionByName(neighbours)
+    return placed.filter(F.col("within")).select(*neighbours.columns).union(neighbours)
