@@ -26,6 +26,12 @@ def at(millis: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(milliseconds=millis)
 
 
+def message(seq: int, arrival: int, mid: float) -> tuple:
+    """A made-up message of the stock A that is quoted when it arrives."""
+    quote = {"ticker": "A.NB", "quote_time": arrival, "bid_price_4d": mid * 1e4, "ask_price_4d": mid * 1e4}
+    return seq, at(arrival), "A.NB", json.dumps(quote)
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """Rows given as tuples, as an Arrow table."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -62,6 +62,7 @@ def test_two_days_from_vendor_quotes_to_charts(spark, tmp_path, storage_options)
         tickwatch("refresh", feed, "--run-time", "2024-04-02T00:00:00-04:00", *storage_options)
     trade("2024-04-02", [100.0, 100.1, 100.0, 50.0])
 
+    tickwatch("upkeep", "forex", "--before", "2024-04-02", *storage_options)
     tickwatch("overview", "2024-04-02", "--intensity", 10, "--output", tmp_path / "overview", *storage_options)
     [bubble] = json_lines(tmp_path / "overview" / "bubbles")
     assert (bubble["name"], bubble["x"], bubble["z"], bubble["company_name"]) == ("AAA", -50.0, 1, "Alpha, Inc.")

@@ -9,8 +9,11 @@ from tickwatch import schemas
 from tickwatch.feeds import FOREX, STOCK
 from tickwatch.jobs import repair
 from tickwatch.jobs.rebuild import rebuild
+from tickwatch.operators.changes import quotes_around
 from tickwatch.operators.messages import parse_messages
-from tickwatch.plans import baselines, changes, detection, listings, storage
+from tickwatch.operators.quotes import is_late
+from tickwatch.plans import baselines, changes, detection, ingest, listings, storage
+from tickwatch.sources.database import embedded_database
 from tickwatch.sources.dataset import read_table
 from tickwatch.system import System
 
@@ -24,7 +27,13 @@ from tickwatch.system import System
         baselines.incremental_baselines,
         changes.merge_late_quotes,
         detection.deduplicate_anomalies,
+        detection.detect_anomalies,
+        ingest.publish_forex_quotes,
+        ingest.publish_stock_quotes,
+        ingest.quarantine_messages,
+        listings.load_company_listing,
         listings.merge_company_listing,
+        storage.archive_prices_by_day,
         storage.create_and_load_tables,
     ],
     ids=lambda plan: plan.__name__,
@@ -34,13 +43,32 @@ def test_running_again_changes_no_stored_value(spark, odd_market, tmp_path, plan
     assert_rows(plan(spark, odd_market, output=str(tmp_path)).drop("outcome"), first)
 
 
+def test_a_second_round_trip_through_a_database_adds_nothing(spark, odd_market):
+    with embedded_database(spark) as database:
+        first = storage.database_anomaly_round_trip(spark, odd_market, database=database).toArrow()
+        assert_rows(storage.database_anomaly_round_trip(spark, odd_market, database=database), first)
+
+
+def test_a_quote_is_late_by_any_fraction_of_a_millisecond(spark):
+    delays = {1: 10_000_000, 2: 10_000_001, 3: 10_000_500}
+    rows = [(seq, at(5000) + dt.timedelta(microseconds=delay), 5000, "A", 1.0, 1.0) for seq, delay in delays.items()]
+    assert_rows(frame(spark, schemas.QUOTES, rows).filter(is_late()).select("seq"), [(2,), (3,)])
+
+
+def test_a_repair_takes_only_the_quotes_near_the_late_ones(spark):
+    known = frame(spark, schemas.QUOTES, [(seq, at(0), 1000 * seq, "A", 1.0, 1.0) for seq in range(10_000)])
+    late = frame(spark, "code string, time bigint", [("A", 25_500), ("A", 9_000_500)])
+    near = [0, *range(19, 31), *range(8999, 9011), 9999]
+    assert_rows(quotes_around(late, known).select("seq"), [(seq,) for seq in near])
+
+
 def test_a_refresh_counts_old_prices_without_reading_them_again(spark, tmp_path):
     system = System(spark, str(tmp_path))
     for day, changes in enumerate([[1.0] * 15, [-1.0] * 15], start=1):
         rows = [(0, at(0), 0, "A", *[None] * 5, change) for change in changes]
         system.prices(STOCK).append(frame(spark, STOCK.price_schema, rows), load=day)
         system.refresh(STOCK, at(1000 * day))
-        for file in tmp_path.glob("stock_prices/load=*/*.parquet"):
+        for file in tmp_path.glob("stock_prices/*/load=*/*.parquet"):
             file.write_bytes(b"made unreadable for the test")
     assert_rows(system.baselines(STOCK).read(), [(2, "A", 0.0, (30 / 29) ** 0.5)])
 

@@ -1,7 +1,7 @@
 """Streaming results depend neither on where batches end nor on restarts."""
 
 import datetime as dt
-import json
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, frame, message, physical_plan
 from tickwatch import schemas
 from tickwatch.feeds import FOREX, STOCK
+from tickwatch.operators.redeliveries import content_digest
 from tickwatch.plans import streams, streams_sql
 from tickwatch.plans.inputs import stock_quotes
 from tickwatch.session import settings
@@ -23,13 +24,14 @@ from tickwatch.streaming.continuous import ContinuousChangesJob, RunWarningsJob
 from tickwatch.streaming.daily_cycle import DailyCycleJob
 from tickwatch.streaming.dashboards import LiveBubblesJob, SlidingPressureJob
 from tickwatch.streaming.feed import FeedJob
-from tickwatch.streaming.intervals import Intervals
+from tickwatch.streaming.intervals import END_OF_TIME_MS, READ_AT, Intervals, now_ms
 from tickwatch.streaming.online import OnlineAnomaliesJob
-from tickwatch.streaming.recovery import Outage
+from tickwatch.streaming.recovery import Outage, recovery_drill
 from tickwatch.streaming.redeliveries import RedeliveryFilterJob
-from tickwatch.streaming.replay import PIECE_BYTES_PER_CORE
+from tickwatch.streaming.replay import PIECE_BYTES_PER_CORE, Replay
 from tickwatch.streaming.runtime import Pace, run_jobs, running
 from tickwatch.streaming.totals import RunningTotalsJob
+from tickwatch.system import System
 
 
 class Inbox:
@@ -50,14 +52,16 @@ class Inbox:
 def run_roughly(rows, order, folder, make_job):
     """Feed rows in uneven parts that split ties, with a new job for each, and have the second part repeated.
 
-    The repeat comes from a crash after all of that batch's writes and before Spark records it as done.
+    The repeat comes from a crash after all of that batch's writes and before Spark records it as done. The
+    clock shows the arrival of the last row fed, and runs on after the last part.
     """
     table = rows.orderBy(*order).toArrow()
     inbox = Inbox(rows.sparkSession, folder, rows.schema)
-    intervals = Intervals(final_seq=table["seq"][-1].as_py()) if "seq" in rows.columns else None
     ends = [int(share * table.num_rows) for share in (0, 0.39, 0.41, 0.83, 1)]
     for part, (start, end) in enumerate(zip(ends, ends[1:], strict=False)):
         inbox.drop(table.slice(start, end - start))
+        goes_on = end < table.num_rows and "arrived_at" in rows.columns
+        intervals = stopped_clock(table["arrived_at"][end - 1].value // 1000 if goes_on else END_OF_TIME_MS)
         if part == 1:
             with pytest.raises(StreamingQueryException, match="crash"):
                 run_jobs({crashing(make_job(str(folder), intervals)): inbox.stream}, Pace.BACKLOG)
@@ -77,9 +81,8 @@ def crashing(job):
     return job
 
 
-def message(seq, arrival, mid, time=None):
-    quote = {"ticker": "A.NB", "quote_time": time or arrival, "bid_price_4d": mid * 1e4, "ask_price_4d": mid * 1e4}
-    return seq, at(arrival), "A.NB", json.dumps(quote)
+def stopped_clock(millis, **options):
+    return Intervals(clock=lambda: millis, **options)
 
 
 ARRIVAL = ("arrived_at", "seq")
@@ -98,7 +101,7 @@ def test_prices_anomalies_and_bursts_survive_rough_handling(spark, odd_market, b
     assert_matches_sql(anomalies.drop("arrived_at"), odd_market, streams_sql.LIVE_STOCK_ANOMALIES)
     assert_matches_sql(job.bursts(), odd_market, streams_sql.LIVE_BURSTS)
     assert job.ledger().agg(F.sum("n_messages")).first()[0] == messages.count()
-    n_too_late = anomalies.filter("percent_change != 0 AND unix_millis(arrived_at) - time > 600000").count()
+    n_too_late = anomalies.filter("percent_change != 0 AND unix_micros(arrived_at) - 1000 * time > 600000000").count()
     assert job.too_late.read().agg(F.sum("n_too_late")).first()[0] == n_too_late > 0
 
 
@@ -120,8 +123,24 @@ def test_the_redelivery_filter_survives_rough_handling(spark, odd_market, tmp_pa
     job = run_roughly(messages, ARRIVAL, tmp_path, lambda folder, _: RedeliveryFilterJob(spark, folder))
     assert_matches_sql(job.kept.read(), odd_market, streams_sql.FIRST_DELIVERIES)
     last_minutes = F.col("arrived_at") >= messages.agg(F.max("arrived_at")).scalar() - dt.timedelta(minutes=10)
-    remembered = job.recent.read().select("msg_key", "msg_value")
-    assert_rows(remembered, messages.filter(last_minutes).select("msg_key", "msg_value").distinct())
+    remembered = job.seen.read().withColumn("arrived_at", F.timestamp_micros("last_seen_us"))
+    sent = messages.withColumn("content", content_digest())
+    assert_rows(*(rows.filter(last_minutes).select("content").distinct() for rows in (remembered, sent)))
+
+
+def test_the_redelivery_filter_stores_each_batch_once_and_forgets_what_cannot_match(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, schemas.MESSAGES), RedeliveryFilterJob(spark, tmp_path)
+    first = [(seq, at(0), None, str(seq)) for seq in range(100)]
+    with running({job: inbox.stream}, Pace.EAGER) as [query]:
+        for batch, sizes in [
+            (first, [100]),
+            ([(100, at(600_000), None, "7")], [100, 1]),
+            ([(101, at(600_001), None, "7"), (102, at(600_001), None, "8")], [1, 2]),
+        ]:
+            inbox.drop(batch)
+            query.processAllAvailable()
+            assert [job.seen.read_loads([load]).count() for load in job.seen.loads()] == sizes
+    assert_rows(job.kept.read().select("seq"), [(seq,) for seq in (*range(100), 102)])
 
 
 def test_online_baselines_survive_rough_handling(spark, odd_market, tmp_path):
@@ -153,7 +172,7 @@ def test_sliding_windows_survive_rough_handling(spark, odd_market, tmp_path):
 def test_a_running_job_starts_cold_and_picks_up_new_baselines(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.MESSAGES)
     history = AppendTable(spark, tmp_path / "baselines", schemas.STOCK_BASELINES)
-    job = FeedJob(spark, tmp_path, STOCK, history)
+    job = FeedJob(spark, tmp_path, STOCK, history, Intervals(grace_ms=0))
     with running({job: inbox.stream}, Pace.EAGER) as [query]:
         inbox.drop([message(1, 1000, 100), message(2, 2000, 150), message(3, 11_000, 100)])
         query.processAllAvailable()
@@ -166,16 +185,84 @@ def test_a_running_job_starts_cold_and_picks_up_new_baselines(spark, tmp_path):
         query.processAllAvailable()
     assert_rows(job.anomalies.read().select("seq", "num_of_std_away"), [(4, 25.0)])
     assert_rows(job.ledger().drop("arrival_date"), [(5, 1, 2, 2, 1)])
-    assert len(list(tmp_path.glob("prices/load=*"))) == 2
+    assert len(list(tmp_path.glob("prices/trade_date=1969-12-31/load=*"))) == 2
 
 
 def test_grace_lets_a_straggler_join_its_interval(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, schemas.MESSAGES)
-    job = FeedJob(spark, tmp_path, STOCK, intervals=Intervals(grace_ms=2000))
-    for messages in ([message(1, 1000, 100), message(2, 11_000, 9)], [message(3, 9000, 101), message(4, 12_000, 9)]):
+    for messages, now in [
+        ([message(1, 1000, 100), message(2, 11_000, 9)], 11_999),
+        ([message(3, 9000, 101), message(4, 12_000, 9)], 12_000),
+        ([message(5, 9500, 50)], 12_001),
+    ]:
         inbox.drop(messages)
+        job = FeedJob(spark, tmp_path, STOCK, intervals=stopped_clock(now, grace_ms=2000))
         run_jobs({job: inbox.stream}, Pace.BACKLOG)
     assert_rows(job.prices.read().select("seq", "percent_change"), [(3, 1.0)])
+    assert_rows(job.batch_ledger(), [(0, 3, 1, 0, 1, 0)])
+
+
+@pytest.mark.parametrize("pieces", [1, 5])
+def test_read_times_decide_who_is_a_straggler_wherever_the_stream_is_cut(spark, tmp_path, pieces):
+    read = [(1, 1000, 100, 1000), (2, 11_000, 9, 11_000), (3, 9000, 50, 19_999), (4, 9500, 7, 20_000)]
+    rows = [(*message(seq, arrival, mid), at(read_at)) for seq, arrival, mid, read_at in read]
+    schema = f"{schemas.MESSAGES.toDDL()}, {READ_AT} timestamp"
+    messages = frame(spark, schema, [*rows, (5, at(2000), None, "ping", at(25_000))])
+    [job] = System(spark, str(tmp_path)).backfill({STOCK: messages}, pieces)
+    assert_rows(job.prices.read().select("seq", "percent_change"), [(3, -50.0)])
+    assert_rows(job.batch_ledger(), [(0, 4, 2, 0, 1, 0), (10_000, 1, 0, 0, 0, 0)])
+
+
+@pytest.mark.parametrize("pace", [Pace.LIVE, Pace.BACKLOG])
+def test_a_fall_followed_by_silence_is_stored_by_the_wall_clock(spark, tmp_path, pace):
+    history = AppendTable(spark, tmp_path / "baselines", schemas.STOCK_BASELINES)
+    history.append(frame(spark, schemas.STOCK_BASELINES, [(1, "A", 0.0, 2.0)]))
+    inbox, job = Inbox(spark, tmp_path, schemas.MESSAGES), FeedJob(spark, tmp_path, STOCK, history)
+    arrival = now_ms() - (0 if pace is Pace.LIVE else 60_000)
+    inbox.drop([message(seq, arrival, mid) for seq, mid in enumerate([100, 70, 50])])
+    if pace is Pace.BACKLOG:
+        run_jobs({job: inbox.stream}, pace)
+    else:
+        with running({job: inbox.stream}, pace):
+            while not any(tmp_path.glob("anomalies/trade_date=*/load=*")) and now_ms() < arrival + 120_000:
+                time.sleep(0.2)
+    assert (job.prices.read().count(), job.anomalies.read().count()) == (2, 2)
+
+
+def test_a_retried_batch_closes_the_same_intervals_although_time_has_passed(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.MESSAGES)
+    inbox.drop([message(1, 1000, 100), message(2, 2000, 101), message(3, 21_000, 100), message(4, 22_000, 102)])
+    first, retry = (FeedJob(spark, tmp_path, STOCK, None, stopped_clock(now, grace_ms=0)) for now in (22_000, 31_000))
+    with pytest.raises(StreamingQueryException, match="crash"):
+        run_jobs({crashing(first): inbox.stream}, Pace.BACKLOG)
+    run_jobs({retry: inbox.stream}, Pace.BACKLOG)
+    assert_rows(retry.prices.read().select("seq"), [(2,), (4,)])
+
+
+def test_the_recovery_drill_stops_with_input_left_even_if_most_arrivals_tie(spark, baselines, tmp_path, monkeypatch):
+    rows = [message(seq, 1000 * seq if seq < 20 else 60_000, 100 + seq) for seq in range(100)]
+    replay, stops, append = Replay(frame(spark, schemas.MESSAGES, rows), f"{tmp_path}/replay", 3), [], Outage.append
+
+    def watched_append(outage, anomalies, load):
+        try:
+            append(outage, anomalies, load)
+        except ConnectionError:
+            stops.append(len(replay.waiting()))
+            raise
+
+    monkeypatch.setattr(Outage, "append", watched_append)
+    job = recovery_drill(spark, str(tmp_path), STOCK, baselines, replay, stop_at_batch=9)
+    assert stops == [1] and job.prices.read().count() == 97
+
+
+def test_the_daily_refit_opens_only_the_days_since_the_last_one(spark, tmp_path, monkeypatch):
+    inbox, job, scans = Inbox(spark, tmp_path, schemas.QUOTES), DailyCycleJob(spark, tmp_path, zone="UTC"), []
+    inbox.drop([(2 * day + n, at(day * 86_400_000), n, "A", 1.0, 1.0) for day in range(3) for n in range(2)])
+    read = job.prices.read
+    monkeypatch.setattr(job.prices, "read", lambda *days, **more: scans.append(read(*days, **more)) or scans[-1])
+    run_jobs({job: inbox.stream}, Pace.BACKLOG)
+    assert {Path(file).parts[-3] for file in scans[-1].inputFiles()} == {"arrival_date=1970-01-02"}
+    assert "PartitionFilters: [isnotnull(arrival_date" in physical_plan(scans[-1])
 
 
 def test_a_new_job_adds_to_a_table_that_another_job_has_written(spark, tmp_path):
@@ -208,7 +295,7 @@ def test_a_failure_between_the_writes_stops_both_feeds_and_is_reported(spark, tm
     history = AppendTable(spark, tmp_path / "baselines", schemas.STOCK_BASELINES)
     history.append(frame(spark, schemas.STOCK_BASELINES, [(1, "A", 0.0, 2.0)]))
     anomalies = Outage(AppendTable(spark, tmp_path / "anomalies", schemas.LIVE_ANOMALIES), after_writes=0)
-    stock = FeedJob(spark, tmp_path / "stock", STOCK, history, anomalies=anomalies)
+    stock = FeedJob(spark, tmp_path / "stock", STOCK, history, Intervals(grace_ms=0), anomalies=anomalies)
     stock_inbox.drop([message(1, 1000, 100), message(2, 2000, 150), message(3, 11_000, 100)])
 
     with pytest.raises(StreamingQueryException, match="planned outage"):
@@ -221,7 +308,7 @@ def test_starting_a_finished_plan_again_adds_nothing(spark, odd_market, tmp_path
     for _ in range(2):
         anomalies = streams.stream_forex_anomalies(spark, odd_market, pieces=4, output=str(tmp_path))
         assert_matches_sql(anomalies, odd_market, streams_sql.LIVE_FOREX_ANOMALIES)
-        assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 4
+        assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 4 + 1
 
 
 def test_both_feeds_can_write_to_a_database(spark, odd_market):
@@ -243,7 +330,7 @@ def test_a_small_batch_is_one_file_however_many_shuffle_partitions_there_are(spa
     inbox.drop([message(seq, 1000 * seq, 100 + seq) for seq in range(1, 500)])
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         run_jobs({FeedJob(spark, tmp_path, STOCK): inbox.stream}, Pace.BACKLOG)
-    assert len(list(tmp_path.glob("prices/load=*/*.parquet"))) == 1
+    assert [len(list(load.glob("*.parquet"))) for load in tmp_path.glob("prices/*/load=*")] == [1, 1]
 
 
 def test_state_is_not_spread_over_thousands_of_shuffle_partitions(spark, tmp_path):

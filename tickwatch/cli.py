@@ -8,11 +8,13 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwatch.defaults import BAND_FACTOR, BATCH_MS, LISTING_SKIP, LISTING_TAKE, MARKET_ZONE, MIN_SAMPLES
+from tickwatch.defaults import BAND_FACTOR, BATCH_MS, GRACE_MS, LISTING_SKIP, LISTING_TAKE, MARKET_ZONE, MIN_SAMPLES
 from tickwatch.feeds import FEEDS, STOCK, Feed
+from tickwatch.functions.clock import midnight_ms
 from tickwatch.jobs.listing import upsert_listing
 from tickwatch.operators import bubbles, charts
 from tickwatch.operators.companies import listing_records
@@ -21,12 +23,15 @@ from tickwatch.plans.catalog import all_plans
 from tickwatch.session import build_session
 from tickwatch.sources.chart_json import write_json_objects, write_json_series
 from tickwatch.sources.database import Database
-from tickwatch.sources.dataset import TABLE_SCHEMAS
+from tickwatch.sources.dataset import TABLE_SCHEMAS, read_table, read_tables
+from tickwatch.sources.dated import stored_after
+from tickwatch.sources.tables import AppendTable
 from tickwatch.sources.text import read_numbered_lines
 from tickwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickwatch.streaming.intervals import Intervals
 from tickwatch.streaming.publisher import PublisherJob
 from tickwatch.streaming.runtime import Pace, run_jobs
+from tickwatch.streaming.view import VIEW_LOG, BatchView
 from tickwatch.system import System
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -63,6 +68,13 @@ def load_listing(spark: SparkSession, arguments: argparse.Namespace) -> None:
     upsert_listing(read_numbered_lines(spark, arguments.file), _system(spark, arguments).companies())
 
 
+def import_history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Start an installation from the stock prices, anomalies, baselines and companies of a data folder."""
+    system = _system(spark, arguments)
+    system.import_history(*read_tables(spark, arguments.data, "stock_prices", "stock_anomalies", "companies"))
+    system.import_baselines(STOCK, read_table(spark, arguments.data, "stock_distributions"))
+
+
 def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish the subscribed instruments' quotes, as their Parquet files land in a folder."""
     feed = FEEDS[arguments.feed]
@@ -78,8 +90,9 @@ def publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def consume(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Consume the topics side by side, storing prices and anomalies."""
-    intervals = Intervals(arguments.interval_ms, arguments.grace_ms)
-    _system(spark, arguments).consume(_topics(spark, arguments), arguments.pace, intervals, arguments.factor)
+    intervals, topics = Intervals(arguments.interval_ms, arguments.grace_ms), _topics(spark, arguments)
+    views = {feed: _view(spark, feed, arguments) for feed in topics}
+    _system(spark, arguments).consume(topics, arguments.pace, intervals, arguments.factor, views)
 
 
 def warn(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -93,11 +106,24 @@ def refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _system(spark, arguments).refresh(FEEDS[arguments.feed], run_time, arguments.min_samples)
 
 
+def upkeep(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Rewrite each ended day of a feed's tables into few ordered files. Meant to be scheduled nightly."""
+    today = arguments.before or dt.datetime.now(ZoneInfo(MARKET_ZONE)).date()
+    _system(spark, arguments).upkeep(FEEDS[arguments.feed], today)
+
+
+def reconcile(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the ticks on which a feed's tables differ from a rebuild from its topic, and count the alerts."""
+    feed = FEEDS[arguments.feed]
+    differences = _system(spark, arguments).reconcile(feed, _topic(spark, feed, arguments).read(), arguments.factor)
+    differences.read().groupBy("status", "alert").count().orderBy("status", "alert").show()
+
+
 def overview(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the anomalies since a date, and their bubbles, as JSON."""
     system = _system(spark, arguments)
-    stored = system.anomalies(FEEDS[arguments.feed]).read()
-    anomalies = bubbles.recent_anomalies(stored, arguments.since_date, arguments.intensity, arguments.zone)
+    recent = stored_after(system.anomalies(FEEDS[arguments.feed]), midnight_ms(arguments.since_date, arguments.zone))
+    anomalies = bubbles.above_intensity(recent, arguments.intensity)
     summary = bubbles.bubble_summary(anomalies, system.companies().read())
     write_json_objects(anomalies, f"{arguments.output}/anomalies")
     write_json_objects(summary.orderBy("name"), f"{arguments.output}/bubbles")
@@ -136,6 +162,12 @@ def _topics(spark: SparkSession, arguments: argparse.Namespace) -> dict[Feed, To
     return {FEEDS[name]: _topic(spark, FEEDS[name], arguments) for name in arguments.feed or FEEDS}
 
 
+def _view(spark: SparkSession, feed: Feed, arguments: argparse.Namespace) -> BatchView | None:
+    if arguments.view_log:
+        return BatchView(AppendTable(spark, f"{arguments.view_log}/{feed.name}", VIEW_LOG))
+    return BatchView() if arguments.view else None
+
+
 def _options_of(plan: Callable[..., DataFrame]) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(plan, eval_str=True).parameters
     return {
@@ -155,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(command: Command, *, tables: bool = True, topics: bool = False) -> Callable:
+    def add_command(command: Command, *, tables: bool = True, topics: bool = False, runs_on: bool = True) -> Callable:
         subparser = _add_described(commands, command.__name__.replace("_", "-"), command)
         subparser.set_defaults(command=command)
         option = subparser.add_argument
@@ -164,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
             option("--database", type=_read_database, metavar="FILE", help="JSON with a JDBC url and options")
         if topics:
             option("--kafka", type=Path, metavar="FILE", help="JSON with servers and options; default: folders")
+        if topics and runs_on:
             pace = {"dest": "pace", "const": Pace.BACKLOG, "default": Pace.LIVE}
             option("--backlog", action="store_const", help="handle what is there now, then stop", **pace)
         return option
@@ -171,6 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     option = add_command(load_listing)
     option("file", help="CSV with the header Symbol,Name,Sector,Industry")
 
+    option = add_command(import_history)
+    option("data", help="folder with one <table>.parquet per table")
+
     option = add_command(publish, tables=False, topics=True)
     option("feed", choices=FEEDS)
     option("--quotes", required=True, help="folder in which the vendor's quotes land")
@@ -182,7 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--feed", choices=FEEDS, action="append", help="default: both")
     option("--factor", type=float, default=BAND_FACTOR, help="half-width of the band, in standard deviations")
     option("--interval-ms", type=int, default=BATCH_MS, help="length of the intervals that quotes are differenced in")
-    option("--grace-ms", type=int, default=0, help="how long an interval waits for stragglers")
+    option("--grace-ms", type=int, default=GRACE_MS, help="how long after its end an interval closes")
+    option("--view", action="store_true", help="print the first parsed, differenced and flagged rows of each batch")
+    option("--view-log", metavar="PATH", help="append those rows to a table per feed instead")
 
     option = add_command(warn, topics=True)
     option("--feed", choices=FEEDS, action="append", help="default: both")
@@ -193,6 +231,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-time", type=dt.datetime.fromisoformat, help="ISO 8601 with an offset; default: now")
     option("--min-samples", type=int, default=MIN_SAMPLES)
 
+    option = add_command(upkeep)
+    option("feed", choices=FEEDS)
+    option("--before", type=dt.date.fromisoformat, help="first day to leave alone; default: today")
+
+    option = add_command(reconcile, topics=True, runs_on=False)
+    option("feed", choices=FEEDS)
+    option("--factor", type=float, default=BAND_FACTOR, help="half-width of the band, in standard deviations")
+
     option = add_command(overview)
     option("since_date", help="YYYY-MM-DD")
     option("--feed", choices=FEEDS, default=STOCK.name)
@@ -216,7 +262,7 @@ def _add_plans(parser: argparse.ArgumentParser) -> None:
         subparser = _add_described(plans, name, plan)
         subparser.set_defaults(command=run, plan=plan)
         option = subparser.add_argument
-        option("--data", required=True, help="folder with one <table>.parquet per table")
+        option("--data", required=True, help="folder with one <table>.parquet per table, or root of an installation")
         option("--save", metavar="PATH", help="write the whole result as Parquet instead of showing it")
         option("--show", type=int, default=20, metavar="ROWS")
         for key, parameter in _options_of(plan).items():

@@ -23,6 +23,12 @@ DAY_MS = 24 * HOUR_MS
 # The live jobs difference quotes within arrival intervals of this length.
 BATCH_MS = 10 * SECOND_MS
 
+# An interval waits this long after its end for messages that are read out of step.
+GRACE_MS = 10 * SECOND_MS
+
+# A message is a redelivery if an identical one arrived at most this long before it.
+REDELIVERY_MS = 10 * MINUTE_MS
+
 # A quote that arrives more than this long after its own time is late.
 LATE_MS = 10 * SECOND_MS
 

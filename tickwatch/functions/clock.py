@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tickwatch.defaults import DAY_MS, HOUR_MS, MARKET_ZONE, MINUTE_MS, SECOND_MS
 from tickwatch.functions.numbers import as_column
 
+EPOCH_DAY = dt.date(1970, 1, 1)
+
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 

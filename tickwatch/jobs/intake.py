@@ -22,12 +22,12 @@ def publish_quotes(
     topic.publish(encode_messages(wanted, feed.message_format), load)
 
 
-def quarantine(stock_messages: DataFrame, forex_messages: DataFrame, table: Sink, counts: Sink) -> None:
+def quarantine(stock_messages: DataFrame, forex_messages: DataFrame, table: Sink, counts: Sink, load: str) -> None:
     """Store every message that decoding rejects, unchanged so that it can be replayed, and count the reasons."""
     rejects = both_feeds(
         rejected(decode_messages(stock_messages, STOCK.message_format)),
         rejected(decode_messages(forex_messages, FOREX.message_format)),
     )
     with cached(rejects):
-        table.append(rejects)
-        counts.append(rejects.groupBy("feed", "reason").agg(F.count("*").alias("n_messages")))
+        table.append(rejects, load)
+        counts.append(rejects.groupBy("feed", "reason").agg(F.count("*").alias("n_messages")), load)

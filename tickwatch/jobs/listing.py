@@ -7,13 +7,12 @@ from tickwatch.operators.companies import listing_records, merge_listing, parse_
 from tickwatch.sources.tables import Sink, SnapshotTable
 
 REJECTED_LINES = "line_no bigint not null, line string not null, reason string not null"
-CURRENT_COMPANIES = "symbol string not null, company_name string, sector string, industry string, outcome string"
 
 
-def load_listing(lines: DataFrame, records: Sink, rejected_lines: Sink) -> None:
+def load_listing(lines: DataFrame, records: Sink, rejected_lines: Sink, load: str) -> None:
     """Store a listing's records, and set its other lines aside with their numbers and the reason."""
-    records.append(listing_records(lines))
-    rejected_lines.append(parse_listing(lines).filter(F.isnotnull("reason")))
+    records.append(listing_records(lines), load)
+    rejected_lines.append(parse_listing(lines).filter(F.isnotnull("reason")), load)
 
 
 def upsert_listing(lines: DataFrame, companies: SnapshotTable) -> None:

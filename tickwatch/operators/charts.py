@@ -12,12 +12,12 @@ from tickwatch.operators.detection import with_baselines
 from tickwatch.scale.timeline import Timeline
 
 
-def for_ticker(rows: DataFrame, ticker: str) -> DataFrame:
-    """The rows of one code, matched exactly."""
-    return rows.filter(F.col("code") == ticker)
+def for_ticker(rows: DataFrame, ticker: str | None) -> DataFrame:
+    """The rows of one code, matched exactly, or all rows for None."""
+    return rows if ticker is None else rows.filter(F.col("code") == ticker)
 
 
-def ticker_page(prices: DataFrame, anomalies: DataFrame, ticker: str) -> DataFrame:
+def ticker_page(prices: DataFrame, anomalies: DataFrame, ticker: str | None) -> DataFrame:
     """All of one stock's price rows and anomalies as stored; `kind` tells them apart."""
     price_rows = for_ticker(prices, ticker).select(F.lit("price").alias("kind"), "*")
     anomaly_rows = for_ticker(anomalies, ticker).select(F.lit("anomaly").alias("kind"), "*")

@@ -11,7 +11,6 @@ from tickwatch.functions.clock import arrival_date, local_time_text, utc_offset_
 from tickwatch.functions.numbers import all_finite, is_finite, percent_move
 from tickwatch.operators.changes import link_quotes, with_batch_end
 from tickwatch.operators.detection import with_baselines
-from tickwatch.operators.quotes import is_late
 from tickwatch.scale.timeline import Timeline, max_before
 
 # A stored value may differ from its formula by this much, relative to values above 1.
@@ -62,7 +61,7 @@ def feed_health(vendor_quotes: DataFrame, late_ms: int = LATE_MS, zone: str = MA
         F.count("*").alias("n_quotes"),
         F.count_if("unusable").alias("n_unusable"),
         F.count_if("crossed").alias("n_crossed"),
-        F.count_if(is_late(late_ms, "quote_time")).alias("n_late"),
+        F.count_if(F.col("quote_time") < F.unix_millis("arrived_at") - late_ms).alias("n_late"),
         F.count_if(F.col("quote_time") < F.col("newest_time")).alias("n_out_of_order"),
         F.max(F.unix_millis("arrived_at") - F.unix_millis("last_arrival")).alias("max_silence_ms"),
     )
@@ -139,3 +138,13 @@ def describe_columns(rows: DataFrame, schema: StructType) -> DataFrame:
         for column_no, field in enumerate(schema, start=1)
     ]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def describe_days(rows: DataFrame, zone: str = MARKET_ZONE) -> DataFrame:
+    """Per trade_date of a live table: its rows and codes, a checksum, and the rows that arrived on a later day."""
+    return rows.groupBy("trade_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("code").alias("n_codes"),
+        F.sum(F.abs("percent_change")).alias("sum_abs_change"),
+        F.count_if(arrival_date(zone) > F.col("trade_date")).alias("n_late"),
+    )

@@ -39,6 +39,7 @@ def with_mid_and_spread(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({"mid_price": (bid + ask) / 2, "bid_ask_spread": ask - bid})
 
 
-def is_late(allowed_ms: int = LATE_MS, time: str = "time") -> Column:
-    """Whether a row arrived more than `allowed_ms` after its own time."""
-    return F.col(time) < F.unix_millis("arrived_at") - allowed_ms
+def is_late(allowed_ms: int = LATE_MS) -> Column:
+    """Whether a row arrived more than `allowed_ms` after its own time, if only by a microsecond."""
+    has_fraction = F.pmod(F.unix_micros("arrived_at"), F.lit(1000)) > 0
+    return F.col("time") < F.unix_millis("arrived_at") + has_fraction.cast("long") - allowed_ms

@@ -12,6 +12,7 @@ from tickwatch.plans import (
     episodes,
     estimates,
     ingest,
+    installation,
     listings,
     quality,
     reports,
@@ -19,7 +20,20 @@ from tickwatch.plans import (
     streams,
 )
 
-_MODULES = (listings, ingest, changes, baselines, detection, episodes, reports, quality, estimates, storage, streams)
+_MODULES = (
+    listings,
+    ingest,
+    changes,
+    baselines,
+    detection,
+    episodes,
+    reports,
+    quality,
+    estimates,
+    storage,
+    streams,
+    installation,
+)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:

@@ -10,6 +10,7 @@ from tickwatch.functions.numbers import zero_if_below
 from tickwatch.jobs import repair
 from tickwatch.jobs.refresh import run_stamp
 from tickwatch.operators import changes
+from tickwatch.operators.cross_rates import cross_rates
 from tickwatch.operators.messages import parse_messages
 from tickwatch.operators.quotes import clean_forex_quotes, is_late, with_mid_and_spread
 from tickwatch.plans.inputs import stock_quotes
@@ -38,6 +39,11 @@ def forex_changes(spark: SparkSession, data_dir: str, *, run_time: dt.datetime =
     return FOREX.price_rows(moves.withColumn("processing_time", run_stamp(run_time))).drop("arrived_at")
 
 
+def forex_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forex quote beside the rate that two other pairs imply, to find quotes out of line with the market."""
+    return cross_rates(clean_forex_quotes(read_table(spark, data_dir, "forex_quotes")))
+
+
 def micro_batch_changes(spark: SparkSession, data_dir: str, *, batch_ms: int = BATCH_MS) -> DataFrame:
     """The price rows that the live job makes of the stock messages, in one batch run, to backfill an outage."""
     quotes = parse_messages(read_table(spark, data_dir, "stock_messages"), STOCK.message_format)

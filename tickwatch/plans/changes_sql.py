@@ -37,7 +37,7 @@ FROM logged
 
 REPAIRED_CHANGES = f"""
 WITH {QUOTES},
-punctual AS (FROM quotes WHERE time >= epoch_ms(arrived_at) - 10000),
+punctual AS (FROM quotes WHERE CAST(time AS HUGEINT) * 1000 >= epoch_us(arrived_at) - 10000000),
 first_table AS (FROM ({linked("punctual")}) WHERE lagged_price <> 0),
 final_table AS (FROM ({linked("quotes")}) WHERE lagged_price <> 0)
 SELECT b.seq, b.time, b.code, b.previous_seq, b.lagged_price, b.percent_change,
@@ -45,3 +45,27 @@ SELECT b.seq, b.time, b.code, b.previous_seq, b.lagged_price, b.percent_change,
             ELSE 'kept' END AS outcome
 FROM final_table b LEFT JOIN first_table a ON a.seq = b.seq
 """
+
+CROSS_RATES = f"""
+WITH timed AS (SELECT * REPLACE ({instant("time")} AS time) FROM forex_quotes),
+rated AS (
+    SELECT seq, time, code, (bid_price + ask_price) / 2 AS mid_price, code[1:3] AS a, code[5:7] AS b FROM timed
+    WHERE time IS NOT NULL AND regexp_full_match(code, '[A-Z]{{3}}/[A-Z]{{3}}') AND a <> b
+      AND isfinite(bid_price) AND isfinite(ask_price) AND bid_price > 0 AND ask_price > 0
+),
+rates AS MATERIALIZED (
+    FROM (
+        SELECT a, b, time, seq, mid_price AS rate FROM rated UNION ALL SELECT b, a, time, seq, 1 / mid_price FROM rated
+    )
+    QUALIFY row_number() OVER (PARTITION BY a, b, time ORDER BY seq DESC) = 1
+),
+routes AS (
+    SELECT q.seq, q.via, q.time - least(x.time, y.time) AS age_ms, x.rate * y.rate AS implied_price
+    FROM (FROM rated JOIN (SELECT DISTINCT a, b AS via FROM rates) USING (a)) q
+    ASOF JOIN rates x ON x.a = q.a AND x.b = q.via AND q.time > x.time
+    ASOF JOIN rates y ON y.a = q.via AND y.b = q.b AND q.time > y.time
+    QUALIFY row_number() OVER (PARTITION BY q.seq ORDER BY age_ms, q.via) = 1
+)
+SELECT seq, time, code, mid_price, via AS via_currency, age_ms, implied_price, mid_price / implied_price AS ratio
+FROM rated LEFT JOIN routes USING (seq)
+"""

@@ -8,7 +8,7 @@ from tickwatch.feeds import FOREX
 from tickwatch.operators import backtests, detection
 from tickwatch.plans.inputs import prices_and_baselines, stock_quotes
 from tickwatch.scale.scratch import new_folder
-from tickwatch.sources.dataset import read_table, read_tables
+from tickwatch.sources.dataset import load_name, read_table, read_tables
 from tickwatch.sources.tables import AppendTable, SnapshotTable
 
 
@@ -17,7 +17,7 @@ def detect_anomalies(
 ) -> DataFrame:
     """Store every stock move outside its newest baseline's band, and return the anomaly table."""
     table = AppendTable(spark, output or new_folder(spark, "anomalies"), schemas.ANOMALIES)
-    table.append(detection.detect_anomalies(*prices_and_baselines(spark, data_dir), factor))
+    table.append(detection.detect_anomalies(*prices_and_baselines(spark, data_dir), factor), load_name(data_dir))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from tickwatch.operators.companies import listing_records
 from tickwatch.operators.messages import parse_messages, preview_batches
 from tickwatch.operators.subscriptions import forex_pairs, stock_subscriptions
 from tickwatch.scale.scratch import new_folder
-from tickwatch.sources.dataset import read_table, read_tables
+from tickwatch.sources.dataset import load_name, read_table, read_tables
 from tickwatch.sources.tables import AppendTable
 from tickwatch.sources.topics import FolderTopic
 
@@ -24,19 +24,19 @@ def publish_stock_quotes(
 ) -> DataFrame:
     """Publish the quotes of the listed stocks as keyed JSON, and return the topic's records."""
     quotes, lines = read_tables(spark, data_dir, "stock_quotes", "listing_lines")
-    return _publish(quotes, stock_subscriptions(listing_records(lines), skip, take), STOCK, output)
+    return _publish(quotes, stock_subscriptions(listing_records(lines), skip, take), STOCK, data_dir, output)
 
 
 def publish_forex_quotes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the quotes of the subscribed currency pairs as keyed JSON, and return the topic's records."""
     quotes, channels = read_tables(spark, data_dir, "forex_quotes", "forex_channels")
-    return _publish(quotes, forex_pairs(channels), FOREX, output)
+    return _publish(quotes, forex_pairs(channels), FOREX, data_dir, output)
 
 
-def _publish(quotes: DataFrame, subscriptions: DataFrame, feed: Feed, output: str | None) -> DataFrame:
+def _publish(quotes: DataFrame, subscriptions: DataFrame, feed: Feed, data_dir: str, output: str | None) -> DataFrame:
     spark = quotes.sparkSession
     topic = FolderTopic(spark, output or new_folder(spark, "topics"), feed.topic)
-    intake.publish_quotes(quotes, subscriptions, feed, topic)
+    intake.publish_quotes(quotes, subscriptions, feed, topic, load_name(data_dir))
     return topic.read().drop("arrived_at")
 
 
@@ -55,7 +55,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str, *, output: str | Non
     folder = output or new_folder(spark, "quarantine")
     table = AppendTable(spark, f"{folder}/messages", intake.QUARANTINE)
     counts = AppendTable(spark, f"{folder}/counts", intake.QUARANTINE_COUNTS)
-    intake.quarantine(*read_tables(spark, data_dir, "stock_messages", "forex_messages"), table, counts)
+    messages = read_tables(spark, data_dir, "stock_messages", "forex_messages")
+    intake.quarantine(*messages, table, counts, load_name(data_dir))
     return table.read()
 
 

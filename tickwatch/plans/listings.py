@@ -9,7 +9,7 @@ from tickwatch.feeds import both_feeds
 from tickwatch.jobs import listing
 from tickwatch.operators import companies, subscriptions
 from tickwatch.scale.scratch import new_folder
-from tickwatch.sources.dataset import read_table, read_tables
+from tickwatch.sources.dataset import load_name, read_table, read_tables
 from tickwatch.sources.tables import AppendTable, SnapshotTable
 
 
@@ -18,14 +18,14 @@ def load_company_listing(spark: SparkSession, data_dir: str, *, output: str | No
     folder = output or new_folder(spark, "listing")
     records = AppendTable(spark, f"{folder}/companies", schemas.LISTING_RECORDS)
     rejected_lines = AppendTable(spark, f"{folder}/rejected_lines", listing.REJECTED_LINES)
-    listing.load_listing(read_table(spark, data_dir, "listing_lines"), records, rejected_lines)
+    listing.load_listing(read_table(spark, data_dir, "listing_lines"), records, rejected_lines, load_name(data_dir))
     return records.read()
 
 
 def merge_company_listing(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the listing into a copy of the company table, and return it with one row per symbol."""
     stored, lines = read_tables(spark, data_dir, "companies", "listing_lines")
-    table = SnapshotTable(spark, output or new_folder(spark, "companies"), listing.CURRENT_COMPANIES)
+    table = SnapshotTable(spark, output or new_folder(spark, "companies"), schemas.CURRENT_COMPANIES)
     table.replace(companies.unique_companies(stored).withColumn("outcome", F.lit(None)), version=0)
     listing.upsert_listing(lines, table)
     return table.read()

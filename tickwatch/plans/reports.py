@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwatch.defaults import MARKET_ZONE
 from tickwatch.feeds import STOCK
+from tickwatch.functions.clock import midnight_ms
 from tickwatch.jobs.rebuild import rebuild
 from tickwatch.operators import bubbles, charts
 from tickwatch.plans.inputs import prices_and_baselines
@@ -40,7 +41,8 @@ def recent_anomalies(
     zone: str = MARKET_ZONE,
 ) -> DataFrame:
     """The stored anomalies after a date and above an intensity."""
-    return bubbles.recent_anomalies(read_table(spark, data_dir, "stock_anomalies"), since_date, intensity, zone)
+    anomalies = read_table(spark, data_dir, "stock_anomalies", after_ms=midnight_ms(since_date, zone))
+    return bubbles.above_intensity(anomalies, intensity)
 
 
 def top_movers(
@@ -79,8 +81,8 @@ def messages_to_bubbles(
     return bubbles.bubble_summary(anomalies, companies).drop("color")
 
 
-def ticker_page(spark: SparkSession, data_dir: str, *, ticker: str = _TICKER) -> DataFrame:
-    """Everything stored about one stock: its price rows and its anomalies."""
+def ticker_page(spark: SparkSession, data_dir: str, *, ticker: str | None = _TICKER) -> DataFrame:
+    """Everything stored about one stock, or about each for None: its price rows and its anomalies."""
     return charts.ticker_page(*read_tables(spark, data_dir, "stock_prices", "stock_anomalies"), ticker)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickwatch.defaults import LISTING_SKIP, LISTING_TAKE
 from tickwatch.feeds import FOREX, STOCK, Feed, both_feeds
-from tickwatch.operators.subscriptions import only_subscribed
 from tickwatch.plans.inputs import stock_quotes
 from tickwatch.plans.listings import stock_subscription_list
 from tickwatch.scale.scratch import new_folder
@@ -20,7 +19,6 @@ from tickwatch.streaming.continuous import ContinuousChangesJob, RunWarningsJob
 from tickwatch.streaming.daily_cycle import DailyCycleJob
 from tickwatch.streaming.dashboards import LiveBubblesJob, SlidingPressureJob
 from tickwatch.streaming.feed import FeedJob
-from tickwatch.streaming.intervals import Intervals, last_arrival_seq
 from tickwatch.streaming.online import OnlineAnomaliesJob
 from tickwatch.streaming.publisher import PublisherJob
 from tickwatch.streaming.recovery import recovery_drill
@@ -79,13 +77,10 @@ def stream_both_feeds(
     `System.consume` runs the same two jobs on live topics, with a batch every 10 seconds.
     """
     system = System(spark, _folder(spark, output), database)
-    jobs = {}
-    for feed in (STOCK, FOREX):
+    messages = {feed: read_table(spark, data_dir, f"{feed.name}_messages") for feed in (STOCK, FOREX)}
+    for feed in messages:
         system.import_baselines(feed, _baselines(spark, data_dir, feed).read())
-        replay = _replay(read_table(spark, data_dir, f"{feed.name}_messages"), f"{system.root}/{feed.topic}", pieces)
-        jobs[system.feed_job(feed, replay.intervals)] = replay
-    play(jobs)
-    return both_feeds(*(job.ledger() for job in jobs))
+    return both_feeds(*(job.ledger() for job in system.backfill(messages, pieces)))
 
 
 def publish_and_consume(
@@ -101,12 +96,11 @@ def publish_and_consume(
     folder = _folder(spark, output)
     quotes = read_table(spark, data_dir, "stock_quotes")
     tickers = stock_subscription_list(spark, data_dir, skip=skip, take=take)
-    final_seq = only_subscribed(quotes, tickers, "ticker").agg(last_arrival_seq()).first()[0]
 
     topic = FolderTopic(spark, folder, STOCK.topic)
     publisher = PublisherJob(spark, f"{folder}/publisher", STOCK, tickers, topic)
     baselines = _baselines(spark, data_dir, STOCK)
-    consumer = FeedJob(spark, f"{folder}/consumer", STOCK, baselines, Intervals(final_seq=final_seq))
+    consumer = FeedJob(spark, f"{folder}/consumer", STOCK, baselines, Replay.intervals)
     play({publisher: _replay(quotes, folder, pieces)}, downstream={consumer: topic.read_stream()})
     return consumer.anomalies.read().drop("arrived_at")
 
@@ -116,7 +110,7 @@ def stream_restart_recovery(
 ) -> DataFrame:
     """Stop the stock job between its two writes, restart it, and return its price and anomaly tables."""
     folder = _folder(spark, output)
-    replay = _replay(read_table(spark, data_dir, "stock_messages"), folder, pieces)
+    replay = _replay(read_table(spark, data_dir, "stock_messages"), folder, max(pieces, 2))
     job = recovery_drill(spark, folder, STOCK, _baselines(spark, data_dir, STOCK), replay, stop_at_batch)
     move = ("seq", "time", "code", "percent_change")
     prices = job.prices.read().select(F.lit("prices").alias("table_name"), *move)

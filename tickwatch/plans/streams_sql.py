@@ -30,11 +30,11 @@ def _batch_changes(source: str) -> str:
     return f"FROM ({linked(source, f'code, {ARRIVAL_BATCH}')}) WHERE lagged_price <> 0"
 
 
-_STOCK_JOB = f"""{STOCK_DECODED}, {BASELINES},
+STOCK_JOB = f"""{STOCK_DECODED}, {BASELINES},
 stock_ticks AS ({_batch_changes("stock_parsed")}),
 stock_flagged AS (SELECT *, {INTENSITY} FROM stock_ticks JOIN baselines USING (code) WHERE {OUTSIDE})"""
 
-_FOREX_JOB = f"""{FOREX_DECODED}, {FOREX_BASELINES},
+FOREX_JOB = f"""{FOREX_DECODED}, {FOREX_BASELINES},
 forex_ticks AS ({_batch_changes("forex_parsed")}),
 forex_flagged AS (SELECT *, {INTENSITY} FROM forex_ticks JOIN forex_baselines USING (code) WHERE {OUTSIDE})"""
 
@@ -47,33 +47,33 @@ _PRICES = "bid_price, ask_price, mid_price, bid_ask_spread"
 _ANOMALY = "seq, time, code, percent_change, num_of_std_away"
 
 LIVE_STOCK_PRICES = f"""
-WITH {_STOCK_JOB} SELECT seq, time, code, {_PRICES}, lagged_price, percent_change FROM stock_ticks
+WITH {STOCK_JOB} SELECT seq, time, code, {_PRICES}, lagged_price, percent_change FROM stock_ticks
 """
 
 LIVE_FOREX_PRICES = f"""
-WITH {_FOREX_JOB}
+WITH {FOREX_JOB}
 SELECT seq, timezone('UTC', epoch_ms({ARRIVAL_BATCH} + 10000)) AS processing_time, time, code, {_PRICES},
        lagged_price AS lagged_mid_price, percent_change
 FROM forex_ticks
 """
 
-LIVE_STOCK_ANOMALIES = f"WITH {_STOCK_JOB} SELECT {_ANOMALY} FROM stock_flagged"
+LIVE_STOCK_ANOMALIES = f"WITH {STOCK_JOB} SELECT {_ANOMALY} FROM stock_flagged"
 
-LIVE_FOREX_ANOMALIES = f"WITH {_FOREX_JOB} SELECT {_ANOMALY} FROM forex_flagged"
+LIVE_FOREX_ANOMALIES = f"WITH {FOREX_JOB} SELECT {_ANOMALY} FROM forex_flagged"
 
-_STAGES = " UNION ALL ".join(
+FEED_STAGES = " UNION ALL ".join(
     f"SELECT '{feed}' AS feed, '{stage}' AS stage, arrived_at FROM {feed}_{stage}"
     for feed in ("stock", "forex")
     for stage in ("decoded", "parsed", "ticks", "flagged")
 )
 
 FEED_LEDGER = f"""
-WITH {_STOCK_JOB}, {_FOREX_JOB}
+WITH {STOCK_JOB}, {FOREX_JOB}
 SELECT feed, {ARRIVAL_DATE} AS arrival_date, count(*) FILTER (stage = 'decoded') AS n_messages,
        n_messages - count(*) FILTER (stage = 'parsed') AS n_rejected,
        count(*) FILTER (stage = 'parsed') - count(*) FILTER (stage = 'ticks') AS n_undifferenced,
        count(*) FILTER (stage = 'ticks') AS n_prices, count(*) FILTER (stage = 'flagged') AS n_anomalies
-FROM ({_STAGES}) GROUP BY feed, arrival_date
+FROM ({FEED_STAGES}) GROUP BY feed, arrival_date
 """
 
 SUBSCRIBED_ANOMALIES = f"""
@@ -84,17 +84,17 @@ SELECT seq, time, code, percent_change, {INTENSITY} FROM ticks JOIN baselines US
 """
 
 RECOVERED_TABLES = f"""
-WITH {_STOCK_JOB}
+WITH {STOCK_JOB}
 SELECT 'anomalies' AS table_name, {_ANOMALY} FROM stock_flagged
 UNION ALL
 SELECT 'prices', seq, time, code, percent_change, NULL FROM stock_ticks
 """
 
 LIVE_BURSTS = f"""
-WITH {_STOCK_JOB},
+WITH {STOCK_JOB},
 moves AS (
     SELECT *, CAST(sign(percent_change) AS INT) AS direction FROM stock_flagged
-    WHERE percent_change <> 0 AND time >= epoch_ms(arrived_at) - 600000
+    WHERE percent_change <> 0 AND CAST(time AS HUGEINT) * 1000 >= epoch_us(arrived_at) - 600000000
 ), {BURSTS}
 FROM bursts
 """

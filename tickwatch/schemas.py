@@ -63,12 +63,14 @@ STOCK_BASELINES = StructType(_TICK + _STATISTICS)
 FOREX_BASELINES = StructType(_required(time=_TIMESTAMP, code=_STRING) + _STATISTICS)
 ANOMALIES = StructType(_TICK + _SCORE)
 
-# The live jobs keep the receipt, so that every stored row can be traced to its message.
-LIVE_STOCK_PRICES = StructType(_RECEIPT + STOCK_PRICES.fields)
-LIVE_FOREX_PRICES = StructType(_RECEIPT + _STAMP + _TICK + _PRICES + _FOREX_CHANGE)
-LIVE_ANOMALIES = StructType(_RECEIPT + ANOMALIES.fields)
+# The live jobs keep the receipt, so that a stored row can be traced to its message. Imported history has none.
+TRACE = StructType(_optional(seq=_LONG, arrived_at=_TIMESTAMP))
+LIVE_STOCK_PRICES = StructType(TRACE.fields + STOCK_PRICES.fields)
+LIVE_FOREX_PRICES = StructType(TRACE.fields + _STAMP + _TICK + _PRICES + _FOREX_CHANGE)
+LIVE_ANOMALIES = StructType(TRACE.fields + ANOMALIES.fields)
 
 COMPANIES = StructType(_optional(symbol=_STRING, company_name=_STRING, sector=_STRING, industry=_STRING))
+CURRENT_COMPANIES = StructType(_required(symbol=_STRING) + COMPANIES.fields[1:] + _optional(outcome=_STRING))
 LISTING_LINES = StructType(_required(line_no=_LONG, line=_STRING))
 LISTING_RECORDS = StructType(_required(line_no=_LONG) + COMPANIES.fields)
 FOREX_CHANNELS = StructType(_required(channel_no=_LONG, channel=_STRING))

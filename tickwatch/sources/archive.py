@@ -4,33 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tickwatch import schemas
 from tickwatch.defaults import MARKET_ZONE
-from tickwatch.functions.clock import market_date
 from tickwatch.functions.numbers import finite_or_null
-from tickwatch.sources.tables import ParquetTable, conform
+from tickwatch.sources.dated import DatedTable
 
 
-class PriceArchive(ParquetTable):
+class PriceArchive:
     """Stock prices by trade_date. A filter on the date skips folders, and one on the code skips row groups."""
 
     def __init__(self, spark: SparkSession, path: str, zone: str = MARKET_ZONE) -> None:
-        super().__init__(spark, path, StructType([*schemas.STOCK_PRICES, StructField("trade_date", DateType())]))
-        self._zone = zone
+        self._table = DatedTable(spark, path, schemas.STOCK_PRICES, zone)
 
-    def append(self, prices: DataFrame) -> None:
-        """Add price rows unchanged, creating the archive if it is missing."""
-        self.create()
-        dated = conform(prices.withColumn("trade_date", market_date("time", self._zone)), self.schema)
-        # Rebalancing splits a large day over many tasks and gathers a small one into one file.
-        arranged = dated.hint("rebalance", "trade_date").sortWithinPartitions("trade_date", "code", "time")
-        arranged.write.partitionBy("trade_date").mode("append").parquet(self.folder.path)
+    def append(self, prices: DataFrame, load: str | None = None) -> None:
+        """Add price rows unchanged, creating the archive if it is missing. A named load is stored only once."""
+        self._table.append(prices, load, in_order=True)
 
     def read(self) -> DataFrame:
         """The archived rows with their trade_date."""
-        return self._scan()
+        return self._table.read_dated()
 
     def manifest(self) -> DataFrame:
         """What each day's folder holds, with a checksum over its finite changes."""

@@ -55,8 +55,9 @@ def write_chart_documents(
         extents = Timeline(sizes, ["trade_date", "kind"], ["code"]).add(start=total_before("n")).rows.fillna(0)
         _index(extents, file_lines).write.parquet(f"{path}/index")
 
-        numbered = lookup_join(Timeline(items, _DOCUMENT, ["time", "value", "title"]).numbered("item_no"), extents, _DOCUMENT)
-        lines = numbered.withColumns({"line_no": line_no, "file_no": F.floor(line_no / file_lines)})
+        numbered = Timeline(items, _DOCUMENT, ["time", "value", "title"]).numbered("item_no")
+        place = {"line_no": line_no, "file_no": F.floor(line_no / file_lines)}
+        lines = lookup_join(numbered, extents, _DOCUMENT).withColumns(place)
         in_order = lines.repartition(*_FILE).sortWithinPartitions(*_FILE, "line_no")
         in_order.select(*_FILE, F.concat(opening, item, closing)).write.partitionBy(*_FILE).text(f"{path}/documents")
 

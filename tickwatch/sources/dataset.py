@@ -1,12 +1,14 @@
-"""Reads the input tables of a data folder, which holds one Parquet file or folder per table."""
+"""Reads the tables of a data folder: one Parquet file or folder per table, or else the root of an installation."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwatch import schemas
+from tickwatch.sources.dated import DatedTable, stored_after
 from tickwatch.sources.folders import Folder
-from tickwatch.sources.tables import no_rows
+from tickwatch.sources.tables import AppendTable, SnapshotTable, no_rows
 
 TABLE_SCHEMAS = {
     "stock_quotes": schemas.STOCK_QUOTES,
@@ -23,10 +25,43 @@ TABLE_SCHEMAS = {
     "forex_channels": schemas.FOREX_CHANNELS,
 }
 
+_INSTALLED = {
+    "stock_prices": (DatedTable, schemas.LIVE_STOCK_PRICES),
+    "forex_prices": (DatedTable, schemas.LIVE_FOREX_PRICES),
+    "stock_anomalies": (DatedTable, schemas.LIVE_ANOMALIES),
+    "forex_anomalies": (DatedTable, schemas.LIVE_ANOMALIES),
+    "stock_distributions": (AppendTable, schemas.STOCK_BASELINES),
+    "forex_distributions": (SnapshotTable, schemas.FOREX_BASELINES),
+    "companies": (SnapshotTable, schemas.CURRENT_COMPANIES),
+}
+
+
+def installed_table(spark: SparkSession, root: str, name: str) -> DatedTable | AppendTable | SnapshotTable:
+    """A table of the installation in `root`, whether or not it exists yet."""
+    kind, schema = _INSTALLED[name]
+    return kind(spark, f"{root}/{name}", schema)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, after_ms: int | None = None) -> DataFrame:
+    """Read `<data_dir>/<name>.parquet`, or an installation's table of that name, with the declared columns.
+
+    `after_ms` keeps only the rows with a later `time`, and spares an installation's table its earlier days.
+    """
+    if _is_installed(spark, data_dir, name):
+        return stored_after(installed_table(spark, data_dir, name), after_ms).select(*TABLE_SCHEMAS[name].names)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return rows if after_ms is None else rows.filter(rows["time"] > after_ms)
+
+
+def load_name(data_dir: str) -> str:
+    """A name for what a job makes of a data folder, so that a retry adds nothing while another folder does."""
+    return f"from-{hashlib.sha256(str(data_dir).rstrip('/').encode()).hexdigest()[:16]}"
+
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with the table's declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def _is_installed(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if name not in _INSTALLED or Folder(spark, data_dir).has(f"{name}.parquet"):
+        return False
+    return any(installed_table(spark, data_dir, table).exists() for table in _INSTALLED)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,6 +79,7 @@ class InputTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table is missing."""
-        if not Folder(self.spark, self.data_dir).has(f"{self.name}.parquet"):
-            return no_rows(self.spark, TABLE_SCHEMAS[self.name])
-        return read_table(self.spark, self.data_dir, self.name)
+        place = self.spark, self.data_dir
+        if Folder(*place).has(f"{self.name}.parquet") or _is_installed(*place, self.name):
+            return read_table(*place, self.name)
+        return no_rows(self.spark, TABLE_SCHEMAS[self.name])

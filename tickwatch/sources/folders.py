@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from contextlib import closing, suppress
 
@@ -19,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,6 +31,12 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def within(self, name: str) -> Folder:
+        """A folder in this one."""
+        folder = copy.copy(self)
+        folder.path = self.child(name)
+        return folder
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         return self._files.exists(self._locate(name))
@@ -37,7 +45,10 @@ class Folder:
         """The sorted names of the entries that start with `prefix`; none if the folder is missing."""
         if not self.has(""):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._locate("")))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._locate("")))
+        # One text for all entries, since each call into the JVM costs more than listing one.
+        listing = getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if name.startswith(prefix))
 
     def numbers(self, key: str) -> list[int]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -71,6 +71,10 @@ class ParquetTable:
             raise ValueError(f"{self.folder.path} was created with another schema")
         return self
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.folder.has(_SCHEMA_FILE)
+
     def stored_schema(self) -> StructType:
         """The schema that the table was created with. Parquet itself forgets which columns are required."""
         return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA_FILE)))
@@ -79,12 +83,31 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(self.folder.child(name)).select(*self.schema.names)
 
 
-class AppendTable(ParquetTable):
-    """A table that only grows. Each append becomes a folder `load=<name>`."""
+def load_folder(load: int | str | None) -> str:
+    """The folder of a named load, or of a new one without a name."""
+    return f"load={f'run-{uuid.uuid4().hex}' if load is None else load}"
+
+
+class GrowingTable(ParquetTable):
+    """A table to which files are only added."""
+
+    def read_stream(self) -> DataFrame:
+        """The stored rows and every later load, as a stream."""
+        self.create()
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self.folder.path)
+
+
+class AppendTable(GrowingTable):
+    """A table in which each append becomes a folder `load=<name>`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema)
+        self._written: set[str] = set()
 
     def append(self, rows: DataFrame, load: int | str | None = None) -> None:
         """Add all the rows or none. An empty load, or a named one that is already stored, adds nothing."""
-        name = f"load={f'run-{uuid.uuid4().hex}' if load is None else load}"
+        name = load_folder(load)
         if self.folder.has(name):
             return
         self.create()
@@ -93,6 +116,7 @@ class AppendTable(ParquetTable):
         counted.write.parquet(self.folder.child(staged))
         if written.get["rows"]:
             self.folder.rename(staged, name)
+            self._written.add(name)
         else:
             self.folder.remove(staged)
 
@@ -106,11 +130,21 @@ class AppendTable(ParquetTable):
             rows = rows.filter(F.col("load").try_cast("bigint") <= through)
         return rows.drop("load")
 
-    def read_stream(self) -> DataFrame:
-        """The stored rows and every later load, as a stream."""
-        self.create()
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self.folder.path)
+    def loads(self) -> list[str]:
+        """The names of the stored loads."""
+        return [name.partition("=")[2] for name in self.folder.names("load=")]
+
+    def read_loads(self, loads: Sequence[str]) -> DataFrame:
+        """The rows of some stored loads."""
+        if not loads:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(self.folder.child(load_folder(load)) for load in loads))
+
+    def discard(self, loads: Iterable[str]) -> None:
+        """Remove those of the loads that this object wrote."""
+        for name in self._written.intersection(map(load_folder, loads)):
+            self.folder.remove(name)
+            self._written.remove(name)
 
 
 class SnapshotTable(ParquetTable):

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tickwatch import schemas
 from tickwatch.defaults import BAND_FACTOR, MARKET_ZONE, MIN_SAMPLES
-from tickwatch.functions.clock import arrival_date
+from tickwatch.functions.clock import EPOCH_DAY, arrival_date
 from tickwatch.functions.moments import MOMENTS_TYPE
 from tickwatch.operators.baselines import add_summaries, summarize_changes
 from tickwatch.operators.changes import batch_changes
 from tickwatch.operators.detection import detect_against_moments
 from tickwatch.scale.overlap import side_by_side
 from tickwatch.scale.scratch import cached
+from tickwatch.sources.dated import ArrivalDatedTable
 from tickwatch.sources.tables import AppendTable, SnapshotTable
-from tickwatch.streaming.intervals import Intervals
-from tickwatch.streaming.runtime import StreamJob
+from tickwatch.streaming.intervals import IntervalJob, Intervals, Release
 
-_PRICES = StructType([*schemas.LIVE_STOCK_PRICES, StructField("arrival_date", DateType())])
 _BASELINES = f"code string not null, moments {MOMENTS_TYPE}"
 _ANOMALIES = """
     seq bigint not null, time bigint not null, code string not null,
@@ -29,12 +28,12 @@ _ANOMALIES = """
 """
 
 
-class DailyCycleJob(StreamJob):
+class DailyCycleJob(IntervalJob):
     """Runs on a stream of clean quotes, and needs no prices or baselines to begin with.
 
     The first batch of each arrival day refits the baselines from the stored prices. They are stored whole,
-    as the version numbered by that day, before anything is scored against them. A refit reads only the
-    prices stored since the one before.
+    as the version numbered by that day, before anything is scored against them. A refit opens only the
+    days stored since the one before. Quotes that come after their interval has closed go to `stragglers`.
     """
 
     def __init__(
@@ -47,25 +46,23 @@ class DailyCycleJob(StreamJob):
         min_samples: int = MIN_SAMPLES,
         zone: str = MARKET_ZONE,
     ) -> None:
-        super().__init__(spark, folder)
-        self._intervals, self._factor, self._min_samples, self._zone = intervals, factor, min_samples, zone
-        self.prices = AppendTable(spark, f"{folder}/prices", _PRICES)
+        super().__init__(spark, folder, intervals, schemas.QUOTES)
+        self._factor, self._min_samples, self._zone = factor, min_samples, zone
+        self.prices = ArrivalDatedTable(spark, f"{folder}/prices", schemas.LIVE_STOCK_PRICES, zone)
         self.baselines = SnapshotTable(spark, f"{folder}/baselines", _BASELINES)
         self.anomalies = AppendTable(spark, f"{folder}/anomalies", _ANOMALIES)
-        self._held = self.state_table("open_interval", schemas.QUOTES)
+        self.stragglers = AppendTable(spark, f"{folder}/stragglers", schemas.QUOTES)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        release = self._intervals.release(batch, self._held.read(before=batch_id))
-        if release is not None:
-            side_by_side(
-                self.spark,
-                lambda: self._store_moves(release.complete, batch_id),
-                lambda: self._held.replace(release.held, batch_id),
-            )
+    def store(self, release: Release, batch_id: int) -> None:
+        side_by_side(
+            self.spark,
+            lambda: self._store_moves(release.complete, batch_id),
+            lambda: self.stragglers.append(release.stragglers, batch_id),
+        )
 
     def _store_moves(self, quotes: DataFrame, batch_id: int) -> None:
-        changes = batch_changes(quotes, self._intervals.length_ms).withColumn("arrival_date", arrival_date(self._zone))
-        with cached(changes.select(*_PRICES.names)) as prices:
+        changes = batch_changes(quotes, self.intervals.length_ms).select(*self.prices.schema.names)
+        with cached(changes.withColumn("arrival_date", arrival_date(self._zone))) as prices:
             self.prices.append(prices, batch_id)
             days = sorted(prices.agg(F.collect_set(F.unix_date("arrival_date"))).first()[0])
             if not days:
@@ -78,11 +75,10 @@ class DailyCycleJob(StreamJob):
     def _baselines_of(self, day: int) -> DataFrame:
         """The summaries of everything that arrived before a day, which is counted from the epoch."""
         last_refit = self.baselines.newest_version(before=day + 1)
-        date = F.date_from_unix_date(F.lit(day))
+        date = EPOCH_DAY + dt.timedelta(day)
         if last_refit != day:
-            unseen = self.prices.read().filter(F.col("arrival_date") < date)
-            if last_refit is not None:
-                unseen = unseen.filter(F.col("arrival_date") >= F.date_from_unix_date(F.lit(last_refit)))
+            since = None if last_refit is None else EPOCH_DAY + dt.timedelta(last_refit)
+            unseen = self.prices.read(since, before=date)
             summaries = add_summaries(self.baselines.read_version(last_refit), summarize_changes(unseen))
             self.baselines.replace(summaries, version=day)
-        return self.baselines.read_version(day).withColumn("arrival_date", date)
+        return self.baselines.read_version(day).withColumn("arrival_date", F.lit(date))

@@ -1,52 +1,165 @@
-"""Makes whole arrival intervals out of micro-batches that may end anywhere.
+"""Makes whole arrival intervals out of micro-batches that may end anywhere, and closes them by the clock.
 
 Changes are taken within intervals, so without this they would depend on the trigger's timing.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tickwatch.defaults import BATCH_MS
+from tickwatch.defaults import BATCH_MS, GRACE_MS
+from tickwatch.functions.clock import interval_start
+from tickwatch.scale.overlap import side_by_side
+from tickwatch.scale.scratch import cached
+from tickwatch.sources.folders import Folder
+from tickwatch.streaming.runtime import Pace, StreamJob
 
-# The horizon once a feed is over: later than any arrival.
-_END_OF_TIME_MS = 2**62
+# An optional column of a stream: when each record was read from its topic, if that is later than its arrival.
+READ_AT = "read_at"
 
+# Later than any arrival.
+END_OF_TIME_MS = 2**62
 
-def last_arrival_seq() -> Column:
-    """Aggregate: the seq of the record that arrives last."""
-    return F.max(F.struct("arrived_at", "seq"))["seq"]
+_NOTES_KEPT = 16
+
+
+def now_ms() -> int:
+    """The wall clock."""
+    return time.time_ns() // 1_000_000
+
+
+class Progress(NamedTuple):
+    """Intervals before `horizon` are closed, and `newest` is the latest arrival seen. Both are in epoch ms."""
+
+    horizon: int = -END_OF_TIME_MS
+    newest: int = -END_OF_TIME_MS - 1
 
 
 class Release(NamedTuple):
-    """Records divided at a horizon, in epoch ms: those of `complete` intervals, and those still `held`."""
+    """The records of the intervals that have just closed, and the `stragglers` of intervals closed before."""
 
     complete: DataFrame
-    held: DataFrame
+    stragglers: DataFrame
     horizon: int
 
 
 @dataclass(frozen=True)
 class Intervals:
-    """Epoch-aligned arrival intervals. One is complete when a record from after its end has been seen."""
+    """Epoch-aligned arrival intervals. Each closes `grace_ms` after its end, for partitions read out of step."""
 
     length_ms: int = BATCH_MS
-    # Wait this much longer, for a topic whose partitions are read slightly out of step. Records that come
-    # later still are differenced among themselves.
-    grace_ms: int = 0
-    # The last record of a feed that ends. Its arrival completes every interval.
-    final_seq: int | None = None
-
-    def release(self, batch: DataFrame, held: DataFrame) -> Release | None:
-        """Divide a micro-batch and the records held so far. None for an empty batch, which changes nothing."""
+    grace_ms: int = GRACE_MS
+    clock: Callable[[], int] = now_ms
+
+    def advance(self, progress: Progress, newest: int | None = None, last_read: int | None = None) -> Progress:
+        """The progress after a micro-batch with these latest arrival and read times, or after an empty one.
+
+        While a job is catching up, its time is that of its records, since more of the past may be on its way. For
+        the same reason, silence never closes an interval beyond the newest record.
+        """
+        now = self.clock()
+        if last_read is not None and last_read < now - self.length_ms:
+            now = last_read
+        newest = progress.newest if newest is None else max(progress.newest, newest)
+        if newest < progress.horizon:
+            return progress
+        closed = min(now - self.grace_ms, newest + self.length_ms) // self.length_ms * self.length_ms
+        return Progress(max(progress.horizon, closed), newest)
+
+    def is_straggler(self, progress: Progress) -> Column:
+        """Whether a record was read at or after the close of its interval."""
         arrival = F.unix_millis("arrived_at")
-        newest, is_over = batch.agg(F.max(arrival), F.bool_or(F.col("seq") == self.final_seq)).first()
-        if newest is None:
-            return None
-        horizon = _END_OF_TIME_MS if is_over else (newest - self.grace_ms) // self.length_ms * self.length_ms
-        records = batch.unionByName(held)
-        return Release(records.filter(arrival < horizon), records.filter(arrival >= horizon), horizon)
+        close = interval_start(arrival, self.length_ms) + self.length_ms + self.grace_ms
+        return (arrival < progress.horizon) | (F.unix_millis(READ_AT) >= close)
+
+
+class IntervalJob(StreamJob):
+    """A job that holds records until their interval closes, and then handles each interval once and whole.
+
+    Spark runs no micro-batch without input. So the stream also watches a folder of the job's own, where a file
+    without records, a heartbeat, brings about the batch in which a silent feed's last intervals close.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, intervals: Intervals, schema: StructType) -> None:
+        super().__init__(spark, folder)
+        self.intervals = intervals
+        self._held = self.state_table("open_interval", schema)
+        self._state = Folder(spark, f"{self.folder}/state")
+        self._state.make("heartbeats")
+        self._state.make("progress")
+        self._notes: list[str] = []
+        self._is_live = False
+
+    def decode(self, stream: DataFrame) -> DataFrame:
+        """Add the columns of the job's schema that the stream lacks."""
+        return stream
+
+    @abstractmethod
+    def store(self, release: Release, batch_id: int) -> None:
+        """Handle what a micro-batch has released."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        read_at = F.col(READ_AT if READ_AT in stream.columns else "arrived_at").alias(READ_AT)
+        records = self.decode(stream).select(*self._held.schema.names, read_at)
+        return records.union(self.spark.readStream.schema(records.schema).json(self._state.child("heartbeats")))
+
+    def start(self, stream: DataFrame, pace: Pace = Pace.LIVE) -> StreamingQuery:
+        self._is_live = pace is Pace.LIVE
+        self._stay_awake(self._progress())
+        return super().start(stream, pace)
+
+    def wake(self) -> bool:
+        progress = self._progress()
+        is_due = self.intervals.advance(progress) != progress
+        if is_due:
+            self._beat()
+        return is_due
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        before, arrival = self._progress(before=batch_id), F.unix_millis("arrived_at")
+        with cached(batch):
+            newest, last_read = batch.agg(F.max(arrival), F.max(F.unix_millis(READ_AT))).first()
+            # Noted before any write, so that a retry closes the same intervals although the clock has moved on.
+            self._note(f"progress/batch={batch_id}", json.dumps(self.intervals.advance(before, newest, last_read)))
+            after = self._progress(before=batch_id + 1)
+            if newest is not None or after != before:
+                too_late = self.intervals.is_straggler(before)
+                records = batch.filter(~too_late).drop(READ_AT).unionByName(self._held.read(before=batch_id))
+                release = Release(records.filter(arrival < after.horizon), batch.filter(too_late), after.horizon)
+                side_by_side(
+                    self.spark,
+                    lambda: self.store(release, batch_id),
+                    lambda: self._held.replace(records.filter(arrival >= after.horizon), batch_id),
+                )
+        self._stay_awake(after)
+
+    def _progress(self, before: int | None = None) -> Progress:
+        noted = [n for n in self._state.within("progress").numbers("batch") if before is None or n < before]
+        return Progress(*json.loads(self._state.read_text(f"progress/batch={noted[-1]}"))) if noted else Progress()
+
+    def _stay_awake(self, progress: Progress) -> None:
+        if self._is_live and progress.newest >= progress.horizon:
+            self._beat()
+
+    def _beat(self) -> None:
+        self._note(f"heartbeats/{uuid.uuid4().hex}.json", "\n")
+
+    def _note(self, name: str, text: str) -> None:
+        """Write a small state file unless it exists. Of those that this object wrote, the last few remain."""
+        if self._state.has(name):
+            return
+        self._state.write_once(name, text)
+        self._notes.append(name)
+        if len(self._notes) > _NOTES_KEPT:
+            self._state.remove(self._notes.pop(0))

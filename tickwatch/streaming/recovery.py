@@ -43,14 +43,19 @@ def recovery_drill(
 ) -> FeedJob:
     """Stop the job after a batch's prices are stored and before its anomalies are, then run it to the end.
 
-    The restarted job shares nothing with the stopped one except the files in `folder`.
+    The stop comes at `stop_at_batch`, or earlier if no input would be left by then. Only a replay with fewer than
+    two pieces left is run without one. The restarted job shares nothing with the stopped one but `folder`.
     """
     restarted = FeedJob(spark, folder, feed, baselines, replay.intervals)
-    outage = Outage(restarted.anomalies, stop_at_batch)
-    try:
-        play({FeedJob(spark, folder, feed, baselines, replay.intervals, anomalies=outage): replay})
-    except StreamingQueryException:
-        if not outage.has_struck:
-            raise
+    last_chance = len(replay.waiting()) - 2
+    if last_chance >= 0:
+        outage = Outage(restarted.anomalies, min(stop_at_batch, last_chance))
+        try:
+            play({FeedJob(spark, folder, feed, baselines, replay.intervals, anomalies=outage): replay})
+        except StreamingQueryException:
+            if not outage.has_struck:
+                raise
+        else:
+            raise RuntimeError("the job ran to its end without meeting the outage")
     play({restarted: replay})
     return restarted

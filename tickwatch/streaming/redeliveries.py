@@ -1,51 +1,47 @@
-"""Removes redelivered messages, which would otherwise add false zero changes."""
+"""Removes redelivered messages from a stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch import schemas
-from tickwatch.defaults import MINUTE_MS
-from tickwatch.functions.clock import interval_start
+from tickwatch.defaults import REDELIVERY_MS
+from tickwatch.operators.redeliveries import first_deliveries, sightings_of
+from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import cached
 from tickwatch.sources.tables import AppendTable
 from tickwatch.streaming.runtime import StreamJob
 
-_CONTENT = ("msg_key", "msg_value")
-_RECENT = "msg_key string, msg_value string, last_seen_us bigint"
+_SEEN = "content binary, last_seen_us bigint"
+_UNTIL = "-until-"
 
 
 class RedeliveryFilterJob(StreamJob):
     """Keeps a message unless an identical one, kept or not, arrived at most `memory_ms` before it.
 
-    Every copy renews the memory, which dropDuplicatesWithinWatermark does not do. Messages that can no
-    longer match are forgotten, so the state holds `memory_ms` of the feed.
+    Every copy renews the memory, which dropDuplicatesWithinWatermark does not do. Each batch stores the digests
+    of its own messages once, in a load named by its last arrival. Later batches probe only the loads that can
+    still match, and the others are discarded.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, memory_ms: int = 10 * MINUTE_MS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, memory_ms: int = REDELIVERY_MS) -> None:
         super().__init__(spark, folder)
-        self._memory_us = memory_ms * 1000
+        self._memory_ms = memory_ms
         self.kept = AppendTable(spark, f"{folder}/kept", schemas.MESSAGES)
-        self.recent = self.state_table("recent", _RECENT)
+        self.seen = AppendTable(spark, f"{folder}/state/seen", _SEEN)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrival = F.unix_micros("arrived_at")
-        newest = batch.agg(F.max(arrival)).first()[0]
+        oldest, newest = batch.agg(F.min(arrival), F.max(arrival)).first()
         if newest is None:
             return
-        # Within a cell as long as the memory only the first copy can be kept, so a storm of copies shrinks
-        # to one row per cell before it is shuffled.
-        cells = batch.groupBy(*_CONTENT, interval_start(arrival, self._memory_us).alias("cell")).agg(
-            F.min(F.struct("arrived_at", "seq")).alias("first"), F.max(arrival).alias("last_seen_us")
-        )
-        sightings = cells.unionByName(self.recent.read(before=batch_id), allowMissingColumns=True)
-        in_order = Window.partitionBy(*_CONTENT).orderBy("last_seen_us", "cell")
-        pause = F.unix_micros("first.arrived_at") - F.lag("last_seen_us").over(in_order)
-        is_newest = F.lead("last_seen_us").over(in_order).isNull()
-
-        with cached(sightings.withColumns({"pause": pause, "is_newest": is_newest})) as sightings:
-            is_fresh = F.isnotnull("first") & (F.isnull("pause") | (F.col("pause") > self._memory_us))
-            self.kept.append(sightings.filter(is_fresh).select("first.*", *_CONTENT), batch_id)
-            can_match = F.col("is_newest") & (F.col("last_seen_us") >= newest - self._memory_us)
-            self.recent.replace(sightings.filter(can_match), batch_id)
+        own = f"{batch_id}{_UNTIL}{newest}"
+        earlier = {load: int(load.partition(_UNTIL)[2]) for load in self.seen.loads() if load != own}
+        recent = [load for load, until in earlier.items() if until >= oldest - self._memory_ms * 1000]
+        with cached(sightings_of(batch, self._memory_ms)) as sightings:
+            self.seen.append(sightings, own)
+            matches = lookup_join(self.seen.read_loads(recent), self.seen.read_loads([own]), "content", "left_semi")
+            known = sightings.unionByName(matches, allowMissingColumns=True)
+            self.kept.append(first_deliveries(known, self._memory_ms), batch_id)
+        self.seen.discard(earlier.keys() - recent)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from tickwatch.functions.clock import EPOCH_DAY, arrival_date
 from tickwatch.scale.ranges import with_range_no
-from tickwatch.scale.sizes import Limit, input_bytes
+from tickwatch.scale.sizes import Limit, input_bytes, is_small
 from tickwatch.sources.folders import Folder, staging_name
-from tickwatch.streaming.intervals import Intervals, last_arrival_seq
+from tickwatch.streaming.intervals import END_OF_TIME_MS, Intervals
 from tickwatch.streaming.runtime import Pace, StreamJob, running
 
 DEFAULT_PIECES = 2
@@ -21,62 +24,100 @@ PIECE_BYTES_PER_CORE = Limit("spark.tickwatch.replayBytesPerCore", 64 << 20)
 
 _MAX_PIECES = 2_000
 _LEAST_FILE_ROWS = 10_000
+_SAMPLES_PER_PIECE = 100
 
 
 class Replay:
     """A table cut into at least `pieces` stretches of a time column, which are delivered to a file stream in turn.
 
-    Rows are copied into `folder` unchanged and without a shuffle. A piece has enough files for its
-    micro-batch to be read in parallel, and rows with the same time stay in the same piece.
-    A replay made again on the same folder goes on where the earlier one stopped.
+    Rows with the same time are divided by `seq`, if the table has one. With `by_day`, pieces also end at each
+    midnight of arrival. Rows are copied into `folder` unchanged, in enough files for a micro-batch to be read in
+    parallel. A replay made again on the same folder goes on where the earlier one stopped.
     """
 
-    def __init__(self, rows: DataFrame, folder: str, pieces: int = DEFAULT_PIECES, time: str = "arrived_at") -> None:
+    # For jobs that wait for whole intervals. All of a stored table lies in the past.
+    intervals = Intervals(clock=lambda: END_OF_TIME_MS)
+
+    def __init__(
+        self, rows: DataFrame, folder: str, pieces: int = DEFAULT_PIECES, time: str = "arrived_at", by_day: bool = False
+    ) -> None:
         spark = rows.sparkSession
         self._folder = Folder(spark, folder)
-        self._waiting = Folder(spark, self._folder.child("waiting"))
         self._folder.make("delivered")
-
-        cores = spark.sparkContext.defaultParallelism
-        pieces = max(pieces, min(_MAX_PIECES, input_bytes(rows) // (cores * PIECE_BYTES_PER_CORE.of(spark)) + 1))
-        position = F.unix_micros(time) if rows.schema[time].dataType == TimestampType() else F.col(time)
-        piece_ends = F.percentile_approx(position, [(index + 1) / pieces for index in range(pieces)], 50 * pieces)
-        last_record = last_arrival_seq() if "seq" in rows.columns else F.lit(None)
-        ends, final_seq, n_rows = rows.agg(piece_ends, last_record, F.count("*")).first()
-        if n_rows and not self._folder.has("waiting"):
-            self._write_pieces(rows, position, ends, max(_LEAST_FILE_ROWS, n_rows // (pieces * cores) + 1))
-
+        if not self._folder.has("waiting") and (n_rows := rows.count()):
+            self._write_pieces(rows, n_rows, pieces, time, by_day)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(self._folder.child("delivered"))
-        # For jobs that wait for whole intervals: tells them when the table has been played to its end.
-        self.intervals = Intervals(final_seq=final_seq)
-
-    def _write_pieces(self, rows: DataFrame, position: Column, ends: list[int], file_rows: int) -> None:
-        next_starts = F.lit([end + 1 for end in ends])
-        writer = with_range_no(rows, "piece", position, next_starts, len(ends)).write.partitionBy("piece")
-        staged = staging_name()
-        writer.option("maxRecordsPerFile", file_rows).parquet(self._folder.child(staged))
+
+    def _write_pieces(self, rows: DataFrame, n_rows: int, pieces: int, time: str, by_day: bool) -> None:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        by_size = input_bytes(rows) // (cores * PIECE_BYTES_PER_CORE.of(rows.sparkSession)) + 1
+        pieces = min(_MAX_PIECES, max(pieces, by_size))
+
+        instant = F.unix_micros(time) if rows.schema[time].dataType == TimestampType() else F.col(time)
+        seq = F.col("seq") if "seq" in rows.columns else F.lit(0).cast("long")
+        position = F.struct(instant.alias("instant"), seq.alias("seq"))
+        cut = with_range_no(rows, "piece", position, _piece_starts(rows.select(position), n_rows, pieces), pieces)
+        if by_day:
+            cut = cut.withColumn("piece", F.unix_date(arrival_date()).cast("long") * _MAX_PIECES + F.col("piece"))
+        if not is_small(rows):
+            # Otherwise each task would write a file for every piece of an unordered table.
+            cut = cut.hint("rebalance", "piece")
+
+        staged, file_rows = staging_name(), max(_LEAST_FILE_ROWS, n_rows // (pieces * cores) + 1)
+        cut.write.partitionBy("piece").option("maxRecordsPerFile", file_rows).parquet(self._folder.child(staged))
         self._folder.rename(staged, "waiting")
 
+    def waiting(self) -> list[int]:
+        """The pieces that are still to be delivered, in order."""
+        return self._folder.within("waiting").numbers("piece")
+
+    def next_day(self) -> dt.date | None:
+        """The arrival date of the next piece of a replay by day. None if none is left."""
+        return next((EPOCH_DAY + dt.timedelta(piece // _MAX_PIECES) for piece in self.waiting()), None)
+
     def deliver(self) -> bool:
         """Let the next piece arrive. False if none was left."""
-        pieces = self._waiting.numbers("piece")
+        pieces = self.waiting()
         if pieces:
             self._folder.rename(f"waiting/piece={pieces[0]}", f"delivered/{pieces[0]}")
         return bool(pieces)
 
 
+def _piece_starts(positions: DataFrame, n_rows: int, pieces: int) -> Column:
+    """Where each piece but the first begins, from a sample of bounded size."""
+    sample = positions.sample(min(1.0, _SAMPLES_PER_PIECE * pieces / n_rows), seed=0)
+    ordered = sorted(position for (position,) in sample.collect())
+    starts = sorted({ordered[len(ordered) * piece // pieces] for piece in range(1, pieces)})
+    return F.from_json(F.lit(json.dumps([start.asDict() for start in starts])), "array<struct<instant:long,seq:long>>")
+
+
 def play(jobs: Mapping[StreamJob, Replay], downstream: Mapping[StreamJob, DataFrame] | None = None) -> None:
     """Run jobs side by side over what is left of their replays, one micro-batch per piece.
 
     `downstream` jobs read what those jobs write, and catch up after each piece. If any job fails, all are
     stopped and its error is raised.
     """
-    streams = {job: replay.stream for job, replay in jobs.items()}
-    with running({**streams, **(downstream or {})}, Pace.EAGER) as queries:
+    streams = {job: replay.stream for job, replay in jobs.items()} | dict(downstream or {})
+    with running(streams, Pace.EAGER) as queries:
         while True:
             for query in queries:
                 query.processAllAvailable()
-            delivered = [replay.deliver() for replay in jobs.values()]
-            if not any(delivered):
+            if not any([replay.deliver() for replay in jobs.values()]) and not any([job.wake() for job in streams]):
                 return
+
+
+def play_by_day(job: StreamJob, replay: Replay, at_midnight: Callable[[dt.date], None]) -> None:
+    """Run a job over a replay by day. While it runs, `at_midnight` is called before and after each day with input.
+
+    It gets the date that begins, at a moment when the job has stored all that arrived earlier and nothing else.
+    """
+    with running({job: replay.stream}, Pace.EAGER) as [query]:
+        query.processAllAvailable()
+        while (day := replay.next_day()) is not None:
+            at_midnight(day)
+            while (replay.next_day() == day and replay.deliver()) or job.wake():
+                query.processAllAvailable()
+            at_midnight(day + dt.timedelta(1))
+        if job.wake():
+            query.processAllAvailable()

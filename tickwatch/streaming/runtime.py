@@ -33,7 +33,7 @@ class Pace(Enum):
     LIVE = {"processingTime": f"{BATCH_MS} milliseconds"}
     # As soon as there is input.
     EAGER = {"processingTime": "0 seconds"}
-    # Over the input that is there at the start; then the job stops.
+    # Over the input that is there at the start, and then for what is due by the clock; then the job stops.
     BACKLOG = {"availableNow": True}
 
 
@@ -72,6 +72,10 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of the prepared stream."""
 
+    def wake(self) -> bool:
+        """Bring about one more micro-batch if time alone has made work due, and tell whether it has."""
+        return False
+
     def start(self, stream: DataFrame, pace: Pace = Pace.LIVE) -> StreamingQuery:
         """Start the job, from its recorded progress if it has run before."""
 
@@ -122,3 +126,6 @@ def run_jobs(jobs: Mapping[StreamJob, DataFrame], pace: Pace = Pace.LIVE) -> Non
     """Run jobs side by side until they end. If one fails, the others are stopped and its error is raised."""
     with running(jobs, pace) as queries:
         await_all(queries)
+    if pace is Pace.BACKLOG:
+        with running({job: stream for job, stream in jobs.items() if job.wake()}, pace) as queries:
+            await_all(queries)
