@@ -27,7 +27,10 @@ from tickwatch.scale.sizes import input_bytes
 # Common words are picked from this much of the input. The choice decides how a word is joined, never its ids.
 _SAMPLE_BYTES = 32 << 20
 _LONGEST_COMMON_WORD_BYTES = 32
-_ITEMS_AT_ONCE = 1 << 18
+
+# Handing a row to Python costs far more than a lookup, so each row carries this many items through the join.
+_LANES = 12
+_ROWS_AT_ONCE = 1 << 14
 
 # Takes the head of each document, all their items in order, and the items' bounds; gives a value per document.
 Assembler = Callable[[pa.StructArray, pa.Array, np.ndarray], pa.Array]
@@ -50,8 +53,8 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = 1 <<
     rare = stored_result(lambda: _rare_ids_per_document(documents, words, common, shared))
 
     work = documents.select(_row_without(documents, "text"), document_key().alias("document"), "text")
-    places = _one_row_per_item(work.join(rare, "document", "left"), words, "word", F.struct("row", "rare"))
-    encoded = _reassemble(places.join(common, "word", "left"), "ids", _fill_in_rare_words, ArrayType(IntegerType()))
+    places = _look_up(work.join(rare, "document", "left"), words, common, "row", "rare")
+    encoded = _reassemble(places, _fill_in_rare_words, ArrayType(IntegerType()))
     return unpacked(encoded, ids=F.col("value"))
 
 
@@ -72,10 +75,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             return pc.binary_join(lists, " ")
         return pa.array([decoder.decode(pieces) for pieces in lists.to_pylist()], pa.string())
 
-    work = encoded.select(_row_without(encoded, "ids"), "ids")
-    places = _one_row_per_item(work, F.col("ids"), "id", F.struct("row"))
-    pieces = places.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-    return unpacked(_reassemble(pieces, "piece", join_pieces, StringType()), text=F.col("value"))
+    pieces = F.broadcast(stored(encoded.sparkSession.createDataFrame(table)))
+    places = _look_up(encoded.select(_row_without(encoded, "ids"), "ids"), F.col("ids"), pieces, "row")
+    return unpacked(_reassemble(places, join_pieces, StringType()), text=F.col("value"))
 
 
 def id_bytes(ids: Column) -> Column:
@@ -132,42 +134,50 @@ def _fill_in_rare_words(heads: pa.StructArray, common: pa.ListArray, bounds: np.
     return as_lists(ids, bounds_of(sizes)[bounds])
 
 
-def _one_row_per_item(work: DataFrame, items: Column, name: str, head: Column) -> DataFrame:
-    """(position, item, head). A document opens with a row that has only the head; its items count from 1."""
+def _look_up(work: DataFrame, items: Column, table: DataFrame, *carried: str) -> DataFrame:
+    """Join each document's items to a broadcast table of (key, value), giving rows (position, head, found).
+
+    A row has the values for `_LANES` items in order, null where there is none. A document's rows count from
+    position 0, which also has the `head`: the carried columns and the number of items.
+    """
     work = with_columns_once(work, {"items": F.coalesce(items, F.array())})
-    position = F.col("position")
-    return work.select("*", F.explode(F.sequence(F.lit(0), F.size("items"))).alias("position")).select(
-        position, F.get("items", position - 1).alias(name), F.when(position == 0, head).alias("head")
-    )
+    position, n_items = F.col("position"), F.size("items")
+    last = F.floor(F.greatest(n_items - 1, F.lit(0)) / _LANES).cast("int")
+    rows = work.select(*carried, "items", F.explode(F.sequence(F.lit(0), last)).alias("position"))
+    for lane in range(_LANES):
+        item = F.get("items", position * _LANES + lane)
+        rows = rows.join(table.toDF(f"key_{lane}", f"value_{lane}"), item == F.col(f"key_{lane}"), "left")
+    head = F.when(position == 0, F.struct(*carried, n_items.alias("n_items"))).alias("head")
+    return rows.select(position, head, F.array(*(f"value_{lane}" for lane in range(_LANES))).alias("found"))
 
 
-def _reassemble(places: DataFrame, item: str, assemble: Assembler, result_type: DataType) -> DataFrame:
-    """Fold the rows of `_one_row_per_item` back into (row, value).
+def _reassemble(places: DataFrame, assemble: Assembler, result_type: DataType) -> DataFrame:
+    """Fold the rows of `_look_up` back into (row, value).
 
-    Only a broadcast join lies between the two, so a document's rows are still together. That saves shuffling
-    every item; the positions are checked, so that any other plan would fail rather than garble a text.
+    Broadcast joins leave a document's rows together. That saves shuffling every item; the positions are checked,
+    so that any other plan would fail rather than garble a text.
     """
 
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_documents(batches):
             positions = batch["position"].to_numpy()
             starts = np.flatnonzero(positions == 0)
-            n_rows = np.diff(starts, append=len(positions))
-            if not np.array_equal(positions, spans(np.zeros_like(starts), n_rows)):
-                raise RuntimeError("the items of a document did not arrive in order")
             heads = batch["head"].take(starts)
-            values = assemble(heads, batch[item].filter(positions != 0), bounds_of(n_rows - 1))
-            yield pa.record_batch({"row": heads.field("row"), "value": values})
+            n_items = heads.field("n_items").to_numpy()
+            if not np.array_equal(positions, spans(np.zeros_like(starts), np.maximum(n_items - 1, 0) // _LANES + 1)):
+                raise RuntimeError("the items of a document did not arrive in order")
+            found = batch["found"].flatten().take(spans(starts * _LANES, n_items))
+            yield pa.record_batch({"row": heads.field("row"), "value": assemble(heads, found, bounds_of(n_items))})
 
     schema = StructType().add("row", places.schema["head"].dataType["row"].dataType).add("value", result_type)
-    return places.select("position", "head", item).mapInArrow(fold, schema)
+    return places.mapInArrow(fold, schema)
 
 
 def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup batches into larger ones that end where a document does."""
     pending, n_pending = [], 0
     for batch in batches:
-        start = pc.index(batch["position"], 0).as_py() if n_pending >= _ITEMS_AT_ONCE else -1
+        start = pc.index(batch["position"], 0).as_py() if n_pending >= _ROWS_AT_ONCE else -1
         if start >= 0:
             yield pa.concat_batches([*pending, batch[:start]])
             pending, n_pending, batch = [], 0, batch[start:]
