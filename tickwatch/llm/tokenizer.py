@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,8 +13,10 @@ from tokenizers import Tokenizer
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Latin-1 letters stay letters under normalisation and lower-casing, so a token always ends between one and a stop.
-_LETTERS, _STOPS = "a-zA-ZÀ-ÖØ-öø-ÿ", ".,;:!?"
-_ASCII_SPACE = r"\x20\x09-\x0D"
+# They are spelled out because Java looks single characters up in a bitmap, but tries ranges one by one.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STOPS = ".,;:!?"
+_ASCII_SPACE = r" \t\n\x0B\f\r"
 # The characters with Unicode's White_Space property.
 _ANY_SPACE = _ASCII_SPACE + r"\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
