@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from tokenizers import Tokenizer
 
 from tickwatch.llm.batches import as_lists, bounds_of, list_bounds, spans
-from tickwatch.llm.rows import document_key, stored, stored_result, unpacked
+from tickwatch.llm.rows import stored, stored_result, unpacked
 from tickwatch.llm.tokenizer import encode_each, word_pattern
 from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.sizes import input_bytes
@@ -28,6 +28,8 @@ from tickwatch.scale.sizes import input_bytes
 _SAMPLE_BYTES = 32 << 20
 _LONGEST_COMMON_WORD_BYTES = 32
 
+_ADDRESS = ["text_hash", "doc_id"]
+
 # Handing a row to Python costs far more than a lookup, so each row carries this many items through the join.
 _LANES = 12
 _ROWS_AT_ONCE = 1 << 14
@@ -52,8 +54,8 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = 1 <<
     common = F.broadcast(stored(_word_table(_commonest(documents, words, common_words), shared)))
     rare = stored_result(lambda: _rare_ids_per_document(documents, words, common, shared))
 
-    work = documents.select(_row_without(documents, "text"), document_key().alias("document"), "text")
-    places = _look_up(work.join(rare, "document", "left"), words, common, "row", "rare")
+    work = documents.select(_row_without(documents, "text"), *_address(), "text")
+    places = _look_up(work.join(rare, _ADDRESS, "left"), words, common, "row", "rare")
     encoded = _reassemble(places, _fill_in_rare_words, ArrayType(IntegerType()))
     return unpacked(encoded, ids=F.col("value"))
 
@@ -90,6 +92,11 @@ def id_bytes(ids: Column) -> Column:
     return F.arrow_udf(pack, "binary")(ids)
 
 
+def _address() -> list[Column]:
+    """Tells documents apart even if their ids are null or repeated. Every rare word carries it, so it is narrow."""
+    return [F.xxhash64("text").alias("text_hash"), F.zeroifnull("doc_id").alias("doc_id")]
+
+
 def _row_without(rows: DataFrame, name: str) -> Column:
     return F.struct(*(F.struct("*")[other].alias(other) for other in rows.drop(name).columns)).alias("row")
 
@@ -110,16 +117,14 @@ def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _rare_ids_per_document(documents: DataFrame, words: Column, common: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """(document, rare): the ids of a document's uncommon words by position, and how many each word has."""
-    places = documents.select(document_key().alias("document"), "text").select(
-        "document", F.posexplode(words).alias("position", "word")
-    )
+    """Per address, `rare`: the ids of the document's uncommon words by position, and how many each word has."""
+    places = documents.select(*_address(), "text").select(*_ADDRESS, F.posexplode(words).alias("position", "word"))
     places = stored(places.join(common, "word", "left_anti"))
     table = stored(_word_table(places.select("word").distinct(), tokenizer))
-    found = places.join(table, "word").groupBy("document")
+    found = places.join(table, "word").groupBy(*_ADDRESS)
     in_order = found.agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("words"))
     rare = F.struct(F.flatten("words").alias("ids"), F.transform("words", F.size).alias("sizes"))
-    return in_order.select("document", rare.alias("rare"))
+    return in_order.select(*_ADDRESS, rare.alias("rare"))
 
 
 def _fill_in_rare_words(heads: pa.StructArray, common: pa.ListArray, bounds: np.ndarray) -> pa.Array:
