@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default Spark starts a task for each folder that it lists, and a live table has one per micro-batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Two feeds' micro-batches use more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
