@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwatch.defaults import MARKET_ZONE
 from tickwatch.functions.clock import market_date
@@ -11,6 +12,8 @@ from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.scratch import materialize, temporary_results
 from tickwatch.scale.timeline import Timeline, total_before
+from tickwatch.sources.folders import Folder
+from tickwatch.sources.tables import no_rows
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 # Spark sorts fastest when the first key tells most rows apart.
@@ -117,7 +120,10 @@ def _read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"value string, {_FILE_TYPES}").text(f"{path}/documents", wholetext=True)
+    schema, folder = StructType.fromDDL(f"value string, {_FILE_TYPES}"), Folder(spark, f"{path}/documents")
+    if not folder.names("kind="):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).text(folder.path, wholetext=True)
 
 
 def _pieces(index: DataFrame, files: DataFrame) -> DataFrame:
