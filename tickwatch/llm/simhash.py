@@ -22,6 +22,7 @@ from tickwatch.llm.batches import bounds_of, owners, per_text, spans, split_word
 from tickwatch.llm.rows import document_key, packed, stored, stored_result, unpacked
 from tickwatch.scale.components import connected_components
 from tickwatch.scale.joins import lookup_join
+from tickwatch.scale.sizes import shuffle_partitions
 
 _BITS = 64
 _HASH_SEED = 42
@@ -71,8 +72,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 3, max_bucket: int
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
     segments, parts = max_distance // 2 + 1, max_distance + 1
-    distinct = stored(fingerprints.select("fingerprint").dropna().repartition("fingerprint").distinct())
-    entries, rest_bits, found = _signatures(distinct, segments), _BITS - _BITS // segments, []
+    distinct = stored(fingerprints.select("fingerprint").dropna().distinct())
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    entries, rest_bits, found = _signatures(spread, segments), _BITS - _BITS // segments, []
     while rest_bits >= parts:
         sides = entries.groupBy("bucket").agg(F.least(F.count_if("on_left"), F.count_if("on_right")).alias("n"))
         crowded = stored(sides.filter(F.col("n") > max_bucket).select("bucket"))
@@ -142,7 +144,9 @@ def _verified(entries: DataFrame, max_distance: int) -> DataFrame:
     right = entries.filter("on_right").select("bucket", F.col("fingerprint").alias("b"))
     a, b = F.col("a"), F.col("b")
     close = (F.bit_count(a.bitwiseXOR(b)) <= max_distance) & F.when(F.col("both"), a < b).otherwise(a != b)
-    return left.join(right, "bucket").filter(close).select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    # Spark sizes a side by its fingerprints and not by their many signatures, so it might broadcast it otherwise.
+    pairs = left.join(right.hint("merge"), "bucket").filter(close)
+    return pairs.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
