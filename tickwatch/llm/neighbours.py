@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tickwatch.llm.neighbour_tiles import accept, introduce, step
 from tickwatch.llm.rows import stored, stored_result
 
-# A tile has so few nodes or queries that it asks for about this many vectors at most.
+# What one task holds at most: requests for a vector, and the distinct vectors that answer them.
+_REQUESTS_PER_TILE = 1 << 20
 _VECTORS_PER_TILE = 1 << 18
-_LEAST_VECTORS_PER_TILE = 1 << 14
+_LEAST_REQUESTS_PER_TILE = 1 << 14
 _OFFERS_PER_MEETING = 4
 _RANDOM_GROUPINGS = 2
 _ENTRY_POINTS = 8
@@ -33,6 +34,7 @@ class NeighbourGraph:
 
     nodes: DataFrame
     members: DataFrame
+    n_nodes: int
     degree: int
 
 
@@ -49,15 +51,16 @@ def build_graph(embeddings: DataFrame, degree: int = 32, max_passes: int = 6, se
     rows = stored(_usable(embeddings))
     distinct = stored(rows.groupBy("vector").agg(F.min("id").alias("id")))
     members = rows.withColumnRenamed("id", "vec_id").join(distinct, "vector").select("id", "vec_id")
-    nodes = stored_result(lambda: _with_links(_descend(distinct, degree, max_passes, settled), degree))
-    return NeighbourGraph(nodes, members, degree)
+    n_nodes = distinct.count()
+    nodes = stored_result(lambda: _with_links(_descend(distinct, n_nodes, degree, max_passes, settled), degree))
+    return NeighbourGraph(nodes, members, n_nodes, degree)
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 256, stride: int = 64) -> DataFrame:
     """The `k` nearest found for each (vec_id, embedding): (query_id, rank, vec_id, score).
 
     A query starts at a few entry points and at the node of its own vector, if there is one. It keeps the best
-    `beam` nodes, steps to the neighbours of `stride` of them at a time, and ends when a step brings nothing nearer.
+    `beam` nodes, steps to the neighbours of `stride` of them at a time, and ends once that many stay the best.
     Scores are inner products in double precision, ties go to the smaller `vec_id`, and the row with the query's
     own id is left out. Queries that `build_graph` would not index get no rows.
     """
@@ -77,9 +80,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
 
 
-def _descend(vectors: DataFrame, degree: int, max_passes: int, settled: float) -> DataFrame:
-    n_nodes = vectors.count()
-    tiles = _tile_count(vectors, n_nodes * 2 * degree)
+def _descend(vectors: DataFrame, n_nodes: int, degree: int, max_passes: int, settled: float) -> DataFrame:
+    tiles = _tile_count(vectors, n_nodes, n_nodes * 2 * degree)
     n_groups = max(1, n_nodes // (2 * degree))
     hosts = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n_groups)) + n * n_groups for n in range(_RANDOM_GROUPINGS))
     strangers = vectors.select(F.explode(F.array(*hosts)).alias("host"), "id", F.lit(True).alias("fresh"))
@@ -128,7 +130,7 @@ def _walk(graph: NeighbourGraph, queries: DataFrame, wanted: int, beam: int, str
 
     ended = [walkers.limit(0)]
     while n_walking := (walking := walkers.filter(F.size("frontier") > 0)).count():
-        tiles = _tile_count(walking, n_walking * stride * 2 * graph.degree)
+        tiles = _tile_count(walking, graph.n_nodes, n_walking * stride * 2 * graph.degree)
         visits = walking.select(F.col("id").alias("asker"), F.explode("frontier").alias("id")).join(graph.nodes, "id")
         asked = (
             visits.select("asker", F.explode(F.array_append("links", F.col("id"))).alias("id"))
@@ -155,9 +157,11 @@ def _ranked(rows: DataFrame, order: W, limit: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
 
 
-def _tile_count(rows: DataFrame, n_requests: int) -> int:
-    to_fill_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_requests // _LEAST_VECTORS_PER_TILE)
-    return max(1, to_fill_cores, math.ceil(n_requests / _VECTORS_PER_TILE))
+def _tile_count(rows: DataFrame, n_nodes: int, n_requests: int) -> int:
+    """As few tiles as fill the cores and fit in memory, since each one more is sent many of the same vectors."""
+    to_fill_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_requests // _LEAST_REQUESTS_PER_TILE)
+    capacity = _REQUESTS_PER_TILE if n_nodes <= _VECTORS_PER_TILE else _VECTORS_PER_TILE
+    return max(1, to_fill_cores, math.ceil(n_requests / capacity))
 
 
 def _tile(key: str, tiles: int) -> Column:
