@@ -89,7 +89,8 @@ def accept(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
 def step(queries: pa.Table, candidates: pa.Table, wanted: int, beam: int, stride: int) -> pa.Table:
     """Score the candidates for the queries in their `askers`, and pick each query's next `frontier`.
 
-    That is the best `stride` fresh nodes of its beam, or none once a step leaves its best `wanted` unchanged.
+    That is the best `stride` fresh nodes of its beam, or none once a step changes neither its best `stride` nodes
+    nor its best `wanted`.
     """
     ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["vector"])
     targets = _matrix(queries["vector"]).astype(float)
@@ -97,12 +98,12 @@ def step(queries: pa.Table, candidates: pa.Table, wanted: int, beam: int, stride
     askers = candidates["askers"].combine_chunks()
     candidate_nos, by_asker = owners(list_bounds(askers)), _groups(askers.flatten().to_numpy())
 
-    shortlists, frontiers = [], []
+    shortlists, frontiers, watched = [], [], max(wanted, stride)
     for query, target, before in zip(queries["id"].to_pylist(), targets, _shortlists(queries)):
         rows = candidate_nos[by_asker.get(query, _EMPTY.found)]
         scores = np.einsum("ij,j->i", vectors[rows, :shared].astype(float), target[:shared])
         after = before.improved(ids[rows], scores, beam)
-        settled = np.array_equal(before.found[:wanted], after.found[:wanted])
+        settled = np.array_equal(before.found[:watched], after.found[:watched])
         chosen = np.flatnonzero(after.fresh)[: 0 if settled else stride]
         after.fresh[chosen] = False
         shortlists.append(after)
