@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
+from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
 from tickwatch.llm.batches import as_lists, bounds_of, list_bounds, spans
@@ -34,16 +34,19 @@ _ADDRESS = ["text_hash", "doc_id"]
 _LANES = 12
 _ROWS_AT_ONCE = 1 << 14
 
-# Takes the head of each document, all their items in order, and the items' bounds; gives a value per document.
-Assembler = Callable[[pa.StructArray, pa.Array, np.ndarray], pa.Array]
+# Takes the head of each document, all their items in order, and the items' bounds; gives the result columns.
+Assembler = Callable[[pa.StructArray, pa.Array, np.ndarray], list[pa.Array]]
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = 1 << 19) -> DataFrame:
+def encode(
+    documents: DataFrame, tokenizer: Tokenizer, common_words: int = 1 << 19, with_bytes: bool = False
+) -> DataFrame:
     """Replace `text` by `ids`: what `tokenizer.encode(text, add_special_tokens=False)` gives.
 
     Every input row comes back with its other columns, also if it is repeated or its `doc_id` is null. A null or
     blank text has no ids, a text of any length is encoded whole, and an input column `ids` is replaced.
-    `common_words` bounds the broadcast part of the word table and does not affect the result.
+    `common_words` bounds the broadcast part of the word table and does not affect the result. `with_bytes` adds
+    `id_bytes`: the same ids as little-endian unsigned 32-bit integers.
     """
     pattern = word_pattern(tokenizer)
     if pattern is None:
@@ -56,8 +59,12 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, common_words: int = 1 <<
 
     work = documents.select(_row_without(documents, "text"), *_address(), "text")
     places = _look_up(work.join(rare, _ADDRESS, "left"), words, common, "row", "rare")
-    encoded = _reassemble(places, _fill_in_rare_words, ArrayType(IntegerType()))
-    return unpacked(encoded, ids=F.col("value"))
+
+    def assemble(heads: pa.StructArray, found: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
+        ids = _fill_in_rare_words(heads, found, bounds)
+        return [ids, _as_bytes(ids)] if with_bytes else [ids]
+
+    return _reassemble(places, assemble, "ids array<int>, id_bytes binary" if with_bytes else "ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -70,26 +77,16 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
     table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
 
-    def join_pieces(_: pa.StructArray, pieces: pa.Array, bounds: np.ndarray) -> pa.Array:
+    def join_pieces(_: pa.StructArray, pieces: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
         known = pieces.is_valid().to_numpy(zero_copy_only=False)
         lists = as_lists(pieces.drop_null(), bounds_of(known)[bounds])
         if decoder is None:
-            return pc.binary_join(lists, " ")
-        return pa.array([decoder.decode(pieces) for pieces in lists.to_pylist()], pa.string())
+            return [pc.binary_join(lists, " ")]
+        return [pa.array(map(decoder.decode, lists.to_pylist()), pa.string())]
 
     pieces = F.broadcast(stored(encoded.sparkSession.createDataFrame(table)))
     places = _look_up(encoded.select(_row_without(encoded, "ids"), "ids"), F.col("ids"), pieces, "row")
-    return unpacked(_reassemble(places, join_pieces, StringType()), text=F.col("value"))
-
-
-def id_bytes(ids: Column) -> Column:
-    """Lists of ids as little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        buffers = (4 * list_bounds(lists)).astype(np.int32), lists.flatten().to_numpy().astype("<u4")
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, *map(pa.py_buffer, buffers)])
-
-    return F.arrow_udf(pack, "binary")(ids)
+    return _reassemble(places, join_pieces, "text string")
 
 
 def _address() -> list[Column]:
@@ -139,6 +136,11 @@ def _fill_in_rare_words(heads: pa.StructArray, common: pa.ListArray, bounds: np.
     return as_lists(ids, bounds_of(sizes)[bounds])
 
 
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    buffers = (4 * list_bounds(ids)).astype(np.int32), ids.flatten().to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
+
+
 def _look_up(work: DataFrame, items: Column, table: DataFrame, *carried: str) -> DataFrame:
     """Join each document's items to a broadcast table of (key, value), giving rows (position, head, found).
 
@@ -156,8 +158,8 @@ def _look_up(work: DataFrame, items: Column, table: DataFrame, *carried: str) ->
     return rows.select(position, head, F.array(*(f"value_{lane}" for lane in range(_LANES))).alias("found"))
 
 
-def _reassemble(places: DataFrame, assemble: Assembler, result_type: DataType) -> DataFrame:
-    """Fold the rows of `_look_up` back into (row, value).
+def _reassemble(places: DataFrame, assemble: Assembler, columns: str) -> DataFrame:
+    """Fold the rows of `_look_up` back into the carried `row`, with the `columns` that `assemble` makes.
 
     Broadcast joins leave a document's rows together. That saves shuffling every item; the positions are checked,
     so that any other plan would fail rather than garble a text.
@@ -172,10 +174,11 @@ def _reassemble(places: DataFrame, assemble: Assembler, result_type: DataType) -
             if not np.array_equal(positions, spans(np.zeros_like(starts), np.maximum(n_items - 1, 0) // _LANES + 1)):
                 raise RuntimeError("the items of a document did not arrive in order")
             found = batch["found"].flatten().take(spans(starts * _LANES, n_items))
-            yield pa.record_batch({"row": heads.field("row"), "value": assemble(heads, found, bounds_of(n_items))})
+            yield pa.record_batch([heads.field("row"), *assemble(heads, found, bounds_of(n_items))], ["row", *names])
 
-    schema = StructType().add("row", places.schema["head"].dataType["row"].dataType).add("value", result_type)
-    return places.mapInArrow(fold, schema)
+    added = StructType.fromDDL(columns)
+    names, row = added.names, StructField("row", places.schema["head"].dataType["row"].dataType)
+    return unpacked(places.mapInArrow(fold, StructType([row, *added])), **{name: F.col(name) for name in names})
 
 
 def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

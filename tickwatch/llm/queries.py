@@ -61,9 +61,9 @@ def template_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and give checksums of its ids and of the decoded text."""
     tokenizer = load_tokenizer(tokenizer_file)
-    encoded = bpe.encode(read_corpus_table(spark, data_dir).select("doc_id", "text"), tokenizer)
-    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(bpe.id_bytes(F.col("ids")), 256)}
-    decoded = bpe.decode(encoded.withColumns(digests), tokenizer)
+    encoded = bpe.encode(read_corpus_table(spark, data_dir).select("doc_id", "text"), tokenizer, with_bytes=True)
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("id_bytes", 256)}
+    decoded = bpe.decode(encoded.withColumns(digests).drop("id_bytes"), tokenizer)
     return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
 
 
