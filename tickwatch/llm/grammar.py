@@ -16,6 +16,7 @@ SYMBOLS_PER_MARK = 256
 
 _FIRST_PASS_RULES = 2048
 _NO_RANK = 0xFFFF
+_EVERYWHERE = slice(None)
 _SLOT_BITS = 19
 # 2^64 divided by the golden ratio, for multiplicative hashing.
 _SCATTER = 0x9E3779B97F4A7C15
@@ -77,8 +78,9 @@ def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
     max_symbols = min(np.iinfo(symbol).max + 1, len(alphabet) + _NO_RANK)
 
     rules, lengths, quota = np.empty((0, 2), symbol), np.ones(len(alphabet), "<u4"), _FIRST_PASS_RULES
+    hopeful = _EVERYWHERE
     while (room := max_symbols - len(lengths)) >= _FIRST_PASS_RULES:
-        sequence, new_rules = _replace_frequent_pairs(sequence, len(lengths), min(quota, room), min_uses)
+        sequence, hopeful, new_rules = _replace_pairs(sequence, hopeful, len(lengths), min(quota, room), min_uses)
         if not len(new_rules):
             break
         rules = np.concatenate([rules, new_rules])
@@ -93,16 +95,21 @@ def _symbol_type(n_ids: int) -> np.dtype:
     return np.dtype("<u2" if n_ids <= 1 << 15 else "<u4")
 
 
-def _replace_frequent_pairs(
-    sequence: np.ndarray, next_symbol: int, quota: int, min_uses: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the pairs that its new symbols stand for."""
+def _replace_pairs(
+    sequence: np.ndarray, hopeful: np.ndarray | slice, next_symbol: int, quota: int, min_uses: int
+) -> tuple[np.ndarray, np.ndarray | slice, np.ndarray]:
+    """One pass: the shorter sequence, its `hopeful` places, and the pairs that its new symbols stand for.
+
+    A pair of old symbols never gets more frequent. So once the quota covers all frequent pairs, the next pass
+    need only count the places that had one, and those beside a new symbol.
+    """
     keys = sequence[1:].astype(f"<u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[:-1]
-    pairs, counts = np.unique(keys, return_counts=True)
-    frequent = counts >= min_uses
+    pairs, counts = np.unique(keys[hopeful], return_counts=True)
+    frequent = np.flatnonzero(counts >= min_uses)
     pairs = pairs[frequent][np.argsort(-counts[frequent], kind="stable")[:quota]]
 
-    ranks = _ranks(keys, pairs)
+    ranks, has_hope = np.full(len(keys), _NO_RANK, np.uint16), np.zeros(len(sequence), bool)
+    ranks[hopeful], has_hope[:-1][hopeful] = _ranks(keys[hopeful], pairs)
     # In a run of one symbol a pair overlaps itself, so only every other one may go.
     ranks[np.flatnonzero(keys[1:] == keys[:-1]) | 1] = _NO_RANK
     beside = np.pad(ranks, 1, constant_values=_NO_RANK)
@@ -111,13 +118,15 @@ def _replace_frequent_pairs(
     useful = np.bincount(ranks, minlength=len(pairs)) >= min_uses
     places, ranks = places[useful[ranks]], ranks[useful[ranks]]
 
-    replaced = sequence.copy()
+    replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
     replaced[places] = (next_symbol + np.cumsum(useful) - 1).astype(sequence.dtype)[ranks]
-    return np.delete(replaced, places + 1), pairs[useful].view(sequence.dtype).reshape(-1, 2)
+    stays[places + 1], has_hope[places - 1] = False, True
+    hopeful = np.flatnonzero(has_hope[stays][:-1]) if len(frequent) <= quota else _EVERYWHERE
+    return replaced[stays], hopeful, pairs[useful].view(sequence.dtype).reshape(-1, 2)
 
 
-def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Each key's position in `pairs`, by a hash table. A pair that loses its slot waits for the next pass."""
+def _ranks(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's position in `pairs` by a hash table, and whether its slot is taken. A pair that loses one waits."""
     bits = 8 * keys.itemsize
 
     def slots(values: np.ndarray) -> np.ndarray:
@@ -127,4 +136,4 @@ def _ranks(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     slot_ranks, slot_keys = np.full(1 << _SLOT_BITS, _NO_RANK, np.uint16), np.zeros(_NO_RANK + 1, keys.dtype)
     slot_ranks[taken], slot_keys[: len(pairs)] = winners, pairs
     ranks = slot_ranks.take(slots(keys))
-    return np.where(slot_keys.take(ranks) == keys, ranks, np.uint16(_NO_RANK))
+    return np.where(slot_keys.take(ranks) == keys, ranks, np.uint16(_NO_RANK)), ranks != _NO_RANK
