@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tickwatch.llm.batches import bounds_of, list_bounds, positions_in, slices, split_terms, take_lists
 from tickwatch.llm.grammar import Grammar, compress
 from tickwatch.llm.rows import document_key
-from tickwatch.llm.tokenizer import BARE_WORDS, cut_at_stops, encode_each, word_pattern
+from tickwatch.llm.tokenizer import BARE_WORDS, cut_at_stops, encode_each, encode_words, word_pattern
 
 SHARD_SCHEMA = (
     "part int, part_start long, n_tokens long, doc_ids array<long>, doc_sizes array<long>,"
@@ -152,7 +152,7 @@ def _encode_by_words(memo: SimpleNamespace, texts: pa.Array) -> tuple[np.ndarray
     new = np.flatnonzero(rows < 0)
     rows[new] = len(known_words) + np.arange(len(new))
     known_words = pa.concat_arrays([known_words, words.take(new)])
-    known_ids = pa.concat_arrays([known_ids, encode_each(memo.tokenizer, words.take(new))])
+    known_ids = pa.concat_arrays([known_ids, encode_words(memo.tokenizer, words.take(new))])
     ids, bounds = take_lists(known_ids.flatten().to_numpy(), list_bounds(known_ids), rows[occurrences])
 
     # Common words turn up first, so a full memo keeps its older half.

@@ -6,10 +6,13 @@ import os
 import re
 import string
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tickwatch.llm.batches import as_lists
+
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Latin-1 letters stay letters under normalisation and lower-casing, so a token always ends between one and a stop.
@@ -67,3 +70,38 @@ def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         encoded.append(pa.array([encoding.ids for encoding in encodings], encoded[0].type))
     return pa.concat_arrays(encoded)
+
+
+def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The same ids as `encode_each`, but words of letters only go straight to the tokenizer's model.
+
+    Normalising and splitting a word costs several times as much as merging it.
+    """
+    spelling = _letter_spelling(tokenizer)
+    if spelling is None:
+        return encode_each(tokenizer, words)
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+    plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+    tokenize, ids, bounds = tokenizer.model.tokenize, [], [0]
+    for word in words.take(plain).to_numpy(zero_copy_only=False):
+        ids += [token.id for token in tokenize(word.translate(spelling))]
+        bounds.append(len(ids))
+    encoded = [as_lists(np.array(ids, np.int32), np.array(bounds)), encode_each(tokenizer, words.take(others))]
+    return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, others])))
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each letter reaches the model, or None unless a word of letters gets there whole, letter by letter."""
+
+    def normal(text: str) -> str:
+        return text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal(text))]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or any(token.isalpha() or normal(token).isalpha() for token in added):
+        return None
+    spelling = {ord(letter): "".join(parts(letter)) for letter in _LETTERS}
+    probe = _LETTERS + _LETTERS[::-1]
+    return spelling if parts(probe) == [probe.translate(spelling)] else None
