@@ -8,6 +8,7 @@ their occurrences are never shuffled. Only the places of the other words travel
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tickwatch.llm.batches import as_lists, bounds_of, list_bounds, spans
 from tickwatch.llm.rows import stored, stored_result, unpacked
-from tickwatch.llm.tokenizer import encode_each, word_pattern
+from tickwatch.llm.tokenizer import encode_words, word_pattern
 from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.sizes import input_bytes
 
@@ -30,11 +31,17 @@ _LONGEST_COMMON_WORD_BYTES = 32
 
 _ADDRESS = ["text_hash", "doc_id"]
 
-# Handing a row to Python costs far more than a lookup, so each row carries this many items through the join.
+# Stands for a word that the common table lacks: the id -1.
+_RARE_MARK = b"\xff" * 4
+
+# Handing a value to Python costs far more than a lookup, so each row merges what it finds for this many items.
 _LANES = 12
 _ROWS_AT_ONCE = 1 << 14
 
-# Takes the head of each document, all their items in order, and the items' bounds; gives the result columns.
+# Takes a row's items and the values found for them, null where there is none; gives one value for the row.
+Merger = Callable[[list[Column], list[Column]], Column]
+
+# Takes the head of each document, the values of all their rows in order, and their bounds; gives the result columns.
 Assembler = Callable[[pa.StructArray, pa.Array, np.ndarray], list[pa.Array]]
 
 
@@ -54,11 +61,11 @@ def encode(
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), 0)
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
-    common = F.broadcast(stored(_word_table(_commonest(documents, words, common_words), shared)))
+    common = F.broadcast(stored(_word_table(_commonest(documents, words, common_words), shared).drop("ids")))
     rare = stored_result(lambda: _rare_ids_per_document(documents, words, common, shared))
 
     work = documents.select(_row_without(documents, "text"), *_address(), "text")
-    places = _look_up(work.join(rare, _ADDRESS, "left"), words, common, "row", "rare")
+    places = _look_up(work.join(rare, _ADDRESS, "left"), words, common, _marked_ids, "row", "rare")
 
     def assemble(heads: pa.StructArray, found: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
         ids = _fill_in_rare_words(heads, found, bounds)
@@ -76,16 +83,22 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
     table = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    in_pieces = set("".join(vocabulary))
+    separator = " " if decoder is None else next(char for char in map(chr, count()) if char not in in_pieces)
+
+    def merge(_: list[Column], pieces: list[Column]) -> Column:
+        return F.when(F.coalesce(*pieces).isNotNull(), F.concat_ws(separator, *pieces))
 
-    def join_pieces(_: pa.StructArray, pieces: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
-        known = pieces.is_valid().to_numpy(zero_copy_only=False)
-        lists = as_lists(pieces.drop_null(), bounds_of(known)[bounds])
+    def join_pieces(_: pa.StructArray, runs: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
+        known = runs.is_valid().to_numpy(zero_copy_only=False)
+        texts = pc.binary_join(as_lists(runs.drop_null(), bounds_of(known)[bounds]), separator)
         if decoder is None:
-            return [pc.binary_join(lists, " ")]
-        return [pa.array(map(decoder.decode, lists.to_pylist()), pa.string())]
+            return [texts]
+        lists = (text.split(separator) if text else [] for text in texts.to_pylist())
+        return [pa.array(map(decoder.decode, lists), pa.string())]
 
     pieces = F.broadcast(stored(encoded.sparkSession.createDataFrame(table)))
-    places = _look_up(encoded.select(_row_without(encoded, "ids"), "ids"), F.col("ids"), pieces, "row")
+    places = _look_up(encoded.select(_row_without(encoded, "ids"), "ids"), F.col("ids"), pieces, merge, "row")
     return _reassemble(places, join_pieces, "text string")
 
 
@@ -106,34 +119,41 @@ def _commonest(documents: DataFrame, words: Column, limit: int) -> DataFrame:
 
 
 def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("ids", encode_each(tokenizer.value, batch["word"]))
+            ids = encode_words(tokenizer.value, batch["word"])
+            yield batch.append_column("ids", ids).append_column("id_bytes", _as_bytes(ids))
 
-    return words.select("word").mapInArrow(encode_words, "word string, ids array<int>")
+    return words.select("word").mapInArrow(add_ids, "word string, ids array<int>, id_bytes binary")
 
 
 def _rare_ids_per_document(documents: DataFrame, words: Column, common: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Per address, `rare`: the ids of the document's uncommon words by position, and how many each word has."""
     places = documents.select(*_address(), "text").select(*_ADDRESS, F.posexplode(words).alias("position", "word"))
     places = stored(places.join(common, "word", "left_anti"))
-    table = stored(_word_table(places.select("word").distinct(), tokenizer))
+    table = stored(_word_table(places.select("word").distinct(), tokenizer).drop("id_bytes"))
     found = places.join(table, "word").groupBy(*_ADDRESS)
     in_order = found.agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("words"))
     rare = F.struct(F.flatten("words").alias("ids"), F.transform("words", F.size).alias("sizes"))
     return in_order.select(*_ADDRESS, rare.alias("rare"))
 
 
-def _fill_in_rare_words(heads: pa.StructArray, common: pa.ListArray, bounds: np.ndarray) -> pa.Array:
-    """The words that the common table lacks take their document's rare ids, which are in the same order."""
+def _marked_ids(words: list[Column], id_bytes: list[Column]) -> Column:
+    """The ids of a row's words, with `_RARE_MARK` for each uncommon one. Lanes beyond the last word add nothing."""
+    marks = (F.when(word.isNull(), F.lit(b"")).otherwise(F.lit(_RARE_MARK)) for word in words)
+    return F.concat(*map(F.coalesce, id_bytes, marks))
+
+
+def _fill_in_rare_words(heads: pa.StructArray, runs: pa.BinaryArray, bounds: np.ndarray) -> pa.Array:
+    """Replace the marks among the common words' ids by their document's rare ids, which are in the same order."""
     rare = pc.struct_field(heads, "rare")
-    is_rare, sizes = common.is_null().to_numpy(zero_copy_only=False), np.diff(list_bounds(common))
-    sizes[is_rare] = pc.struct_field(rare, "sizes").flatten().to_numpy()
-    from_rare = np.repeat(is_rare, sizes)
-    ids = np.empty(len(from_rare), np.int32)
-    ids[from_rare] = pc.struct_field(rare, "ids").flatten().to_numpy()
-    ids[~from_rare] = common.flatten().to_numpy()
-    return as_lists(ids, bounds_of(sizes)[bounds])
+    marked = np.frombuffer(pc.binary_join(as_lists(runs, np.array([0, len(runs)])), b"")[0].as_buffer(), "<i4")
+    sizes = np.ones(len(marked), np.int64)
+    sizes[marked < 0] = pc.struct_field(rare, "sizes").flatten().to_numpy()
+    ids = np.repeat(marked, sizes)
+    ids[ids < 0] = pc.struct_field(rare, "ids").flatten().to_numpy()
+    run_bounds = bounds_of(pc.binary_length(runs).to_numpy() // marked.itemsize)
+    return as_lists(ids, bounds_of(sizes)[run_bounds[bounds]])
 
 
 def _as_bytes(ids: pa.ListArray) -> pa.Array:
@@ -141,21 +161,21 @@ def _as_bytes(ids: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
 
 
-def _look_up(work: DataFrame, items: Column, table: DataFrame, *carried: str) -> DataFrame:
+def _look_up(work: DataFrame, items: Column, table: DataFrame, merge: Merger, *carried: str) -> DataFrame:
     """Join each document's items to a broadcast table of (key, value), giving rows (position, head, found).
 
-    A row has the values for `_LANES` items in order, null where there is none. A document's rows count from
+    A row has what `merge` makes of the values for `_LANES` items in order. A document's rows count from
     position 0, which also has the `head`: the carried columns and the number of items.
     """
     work = with_columns_once(work, {"items": F.coalesce(items, F.array())})
     position, n_items = F.col("position"), F.size("items")
     last = F.floor(F.greatest(n_items - 1, F.lit(0)) / _LANES).cast("int")
     rows = work.select(*carried, "items", F.explode(F.sequence(F.lit(0), last)).alias("position"))
-    for lane in range(_LANES):
-        item = F.get("items", position * _LANES + lane)
+    lanes = [F.get("items", position * _LANES + lane) for lane in range(_LANES)]
+    for lane, item in enumerate(lanes):
         rows = rows.join(table.toDF(f"key_{lane}", f"value_{lane}"), item == F.col(f"key_{lane}"), "left")
     head = F.when(position == 0, F.struct(*carried, n_items.alias("n_items"))).alias("head")
-    return rows.select(position, head, F.array(*(f"value_{lane}" for lane in range(_LANES))).alias("found"))
+    return rows.select(position, head, merge(lanes, [F.col(f"value_{lane}") for lane in range(_LANES)]).alias("found"))
 
 
 def _reassemble(places: DataFrame, assemble: Assembler, columns: str) -> DataFrame:
@@ -170,11 +190,11 @@ def _reassemble(places: DataFrame, assemble: Assembler, columns: str) -> DataFra
             positions = batch["position"].to_numpy()
             starts = np.flatnonzero(positions == 0)
             heads = batch["head"].take(starts)
-            n_items = heads.field("n_items").to_numpy()
-            if not np.array_equal(positions, spans(np.zeros_like(starts), np.maximum(n_items - 1, 0) // _LANES + 1)):
+            n_rows = np.maximum(heads.field("n_items").to_numpy() - 1, 0) // _LANES + 1
+            if not np.array_equal(positions, spans(np.zeros_like(starts), n_rows)):
                 raise RuntimeError("the items of a document did not arrive in order")
-            found = batch["found"].flatten().take(spans(starts * _LANES, n_items))
-            yield pa.record_batch([heads.field("row"), *assemble(heads, found, bounds_of(n_items))], ["row", *names])
+            results = assemble(heads, batch["found"], bounds_of(n_rows))
+            yield pa.record_batch([heads.field("row"), *results], ["row", *names])
 
     added = StructType.fromDDL(columns)
     names, row = added.names, StructField("row", places.schema["head"].dataType["row"].dataType)
