@@ -5,7 +5,8 @@ Lists of varying length are held flat, with `bounds`: list i is `values[bounds[i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 # Working arrays are many times the size of their text, so a batch is handled in slices of about this size.
 _SLICE_BYTES = 2 << 20
+_HELD_BYTES = 128 << 20
+
+BatchMap = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -98,3 +102,28 @@ def per_text(text: Column, compute: Callable[[pa.Array], pa.Array], result_type:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
     return F.arrow_udf(in_slices, result_type)(text)
+
+
+def held_back(compute: BatchMap, max_bytes: int = _HELD_BYTES) -> BatchMap:
+    """The same function for `mapInArrow`, but it answers only once its input ends or `max_bytes` of results wait.
+
+    Spark reads a worker's results only when it can send no more input. A worker that answers batch by batch thus
+    keeps the socket full in both directions, and a packet that is dropped then can stall the task for good.
+    """
+
+    def in_turns(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = deque(), 0
+        for result in compute(batches):
+            held.append(result)
+            held_bytes += result.get_total_buffer_size()
+            if held_bytes >= max_bytes:
+                yield from _emptied(held)
+                held_bytes = 0
+        yield from _emptied(held)
+
+    return in_turns
+
+
+def _emptied(queue: deque[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while queue:
+        yield queue.popleft()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from tickwatch.llm.batches import as_lists, bounds_of, list_bounds, spans
+from tickwatch.llm.batches import as_lists, bounds_of, held_back, list_bounds, spans
 from tickwatch.llm.rows import stored, stored_result, unpacked
 from tickwatch.llm.tokenizer import encode_words, word_pattern
 from tickwatch.scale.fence import with_columns_once
@@ -124,7 +124,7 @@ def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
             ids = encode_words(tokenizer.value, batch["word"])
             yield batch.append_column("ids", ids).append_column("id_bytes", _as_bytes(ids))
 
-    return words.select("word").mapInArrow(add_ids, "word string, ids array<int>, id_bytes binary")
+    return words.select("word").mapInArrow(held_back(add_ids), "word string, ids array<int>, id_bytes binary")
 
 
 def _rare_ids_per_document(documents: DataFrame, words: Column, common: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -198,7 +198,8 @@ def _reassemble(places: DataFrame, assemble: Assembler, columns: str) -> DataFra
 
     added = StructType.fromDDL(columns)
     names, row = added.names, StructField("row", places.schema["head"].dataType["row"].dataType)
-    return unpacked(places.mapInArrow(fold, StructType([row, *added])), **{name: F.col(name) for name in names})
+    folded = places.mapInArrow(held_back(fold), StructType([row, *added]))
+    return unpacked(folded, **{name: F.col(name) for name in names})
 
 
 def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwatch.llm.batches import held_back
 from tickwatch.scale.timeline import Timeline, ahead, previous, total_before
 
 _LAST_TURN = (1 << 63) - 1
@@ -151,7 +152,7 @@ def transcript_digests(segments: DataFrame, template: ChatTemplate = ChatTemplat
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "turn_no", "segment_no")
-    return in_order.select("conv_id", "text", "loss", "error").mapInArrow(read_back, schema)
+    return in_order.select("conv_id", "text", "loss", "error").mapInArrow(held_back(read_back), schema)
 
 
 def _digest(conv_id: int | None, segments: Iterable[dict], template: ChatTemplate) -> dict:

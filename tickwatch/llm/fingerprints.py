@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwatch.llm.batches import owners, per_text, positions_in, slices, split_terms
+from tickwatch.llm.batches import held_back, owners, per_text, positions_in, slices, split_terms
 from tickwatch.llm.rows import stored
 
 _SEPARATOR = ":"
@@ -48,7 +48,7 @@ def fit_lexicon(
     a text. Beyond `max_terms` it is refused rather than cut.
     """
     n_rows = documents.count()
-    counts = documents.select("text").mapInArrow(_document_frequencies, "term long, n long")
+    counts = documents.select("text").mapInArrow(held_back(_document_frequencies), "term long, n long")
     frequencies = counts.groupBy("term").agg(F.sum("n").alias("n"))
     in_band = stored(frequencies.filter((F.col("n") > 1) & F.log(n_rows / F.col("n")).between(min_idf, max_idf)))
     if in_band.count() > max_terms:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tickwatch.llm.batches import bounds_of, owners, per_text, positions_in, slices, spans, split_terms
+from tickwatch.llm.batches import bounds_of, held_back, owners, per_text, positions_in, slices, spans, split_terms
 from tickwatch.llm.rows import packed, stored, uniform, unpacked
 from tickwatch.scale.fence import with_columns_once
 
@@ -55,7 +55,7 @@ def fit_language_model(
     rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, texts_per_language / size)))
     sample = labelled.filter(uniform(F.col("text")) < rates.cast("map<string,double>")[F.col("lang")]).distinct()
 
-    counts = sample.mapInArrow(_count_words, "lang string, word string, n long")
+    counts = sample.mapInArrow(held_back(_count_words), "lang string, word string, n long")
     features = _count_features(stored(counts.groupBy("lang", "word").agg(F.sum("n").alias("n"))), longest_ngram)
     alike = W.partitionBy("lang", "length")
     ranked = features.select(

@@ -22,7 +22,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tickwatch.llm.batches import bounds_of, list_bounds, non_empty, positions_in, slices, split_words, take_lists
+from tickwatch.llm.batches import (
+    bounds_of,
+    held_back,
+    list_bounds,
+    non_empty,
+    positions_in,
+    slices,
+    split_words,
+    take_lists,
+)
 from tickwatch.llm.grammar import Grammar, compress
 from tickwatch.llm.rows import document_key
 from tickwatch.llm.tokenizer import BARE_WORDS, cut_at_stops, encode_each, encode_words, word_pattern
@@ -69,7 +78,7 @@ def write_token_files(
     # The source partition only breaks ties, so that copies of one row can be divided too.
     ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange("document", "origin")
     doc_id = F.col("document.doc_id").cast("long").alias("doc_id")
-    shards = ranges.sortWithinPartitions("document").select(doc_id, "text").mapInArrow(make_shards, schema)
+    shards = ranges.sortWithinPartitions("document").select(doc_id, "text").mapInArrow(held_back(make_shards), schema)
     shards.write.options(maxRecordsPerFile=1, compression="none", **{"parquet.enable.dictionary": False}).parquet(path)
 
 
@@ -92,7 +101,7 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
                 }
             )
 
-    return _shards(spark, path).mapInArrow(unpack, "doc_id long, start long, n_tokens long, id_bytes binary")
+    return _shards(spark, path).mapInArrow(held_back(unpack), "doc_id long, start long, n_tokens long, id_bytes binary")
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -105,7 +114,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             yield pa.record_batch({"start": [shard["start"] + first], "id_bytes": [ids.tobytes()]})
 
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return _shards(spark, path).filter(overlaps).mapInArrow(unpack, "start long, id_bytes binary")
+    return _shards(spark, path).filter(overlaps).mapInArrow(held_back(unpack), "start long, id_bytes binary")
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:
