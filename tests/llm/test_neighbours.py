@@ -1,6 +1,7 @@
 """Neighbour search against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 
@@ -32,6 +33,29 @@ def test_recall_with_uneven_lengths_a_hot_vector_and_outside_queries(spark):
     assert hits / (10 * len(queries)) >= 0.9
 
 
+def recall_of(rows, vectors, queries, k):
+    exact = {(query_id, vec_id) for query_id, query in queries for vec_id in np.argsort(-(vectors @ query))[:k]}
+    return len(exact & {(row.query_id, row.vec_id) for row in rows}) / len(exact)
+
+
+def test_a_search_that_starts_too_narrow_widens_until_its_recall_suffices(spark):
+    dice = np.random.default_rng(2)
+    vectors = dice.normal(size=(2000, 16)).astype(np.float32)
+    queries = list(enumerate(dice.normal(size=(700, 16)).astype(np.float32).tolist(), start=10_000))
+    graph = build_graph(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), degree=3)
+    rows = search(graph, frame(spark, EMBEDDINGS, queries), k=10, beam=20, stride=20).collect()
+    assert recall_of(rows, vectors, queries, 10) >= 0.9
+
+
+def test_nodes_that_no_walk_reaches_are_found_by_brute_force(spark):
+    dice = np.random.default_rng(3)
+    vectors = dice.normal(size=(9000, 8)).astype(np.float32)
+    queries = list(enumerate(dice.normal(size=(1100, 8)).astype(np.float32).tolist(), start=10_000))
+    graph = build_graph(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), degree=40, settled=1)
+    unlinked = replace(graph, nodes=graph.nodes.selectExpr("id", "vector", "slice(links, 1, 0) AS links"))
+    assert recall_of(search(unlinked, frame(spark, EMBEDDINGS, queries), k=5).collect(), vectors, queries, 5) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (5, [-1.0, 0.0, 7.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]

@@ -112,6 +112,22 @@ def step(queries: pa.Table, candidates: pa.Table, wanted: int, beam: int, stride
     return pa.table({"id": queries["id"], "vector": queries["vector"], **_columns(shortlists), "frontier": frontier})
 
 
+def compare_all(queries: pa.Table, nodes: pa.Table, wanted: int) -> pa.Table:
+    """(query_id, id, score) for each query's best `wanted` of all the nodes, scored as `step` does."""
+    nodes = nodes.sort_by("id")
+    ids, vectors = nodes["id"].to_numpy(), _matrix(nodes["vector"]).astype(float)
+    targets = _matrix(queries["vector"]).astype(float)
+    shared, wanted = min(vectors.shape[1], targets.shape[1]), min(wanted, len(ids))
+
+    found, best = np.empty((len(targets), wanted), np.int64), np.empty((len(targets), wanted))
+    for row, target in enumerate(targets):
+        scores = np.einsum("ij,j->i", vectors[:, :shared], target[:shared])
+        chosen = np.argsort(-scores, kind="stable")[:wanted]
+        found[row], best[row] = ids[chosen], scores[chosen]
+    query_ids = np.repeat(queries["id"].to_numpy(), wanted)
+    return pa.table({"query_id": query_ids, "id": found.ravel(), "score": best.ravel()})
+
+
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """A row per vector, the shorter ones padded with zeros."""
     vectors = vectors.combine_chunks()

@@ -4,10 +4,12 @@ A neighbour of a neighbour is likely to be a neighbour. Each pass joins every no
 directions, to their vectors and lets them meet. A search is a series of joins too: each query steps from the best
 nodes that it knows to their neighbours. Nodes and queries are hashed into tiles of bounded size, and a vector
 travels to a tile once, however many there ask for it. Nothing is broadcast or collected but a few entry points.
+Every search measures its recall against brute force on a sample of its queries, and widens until that suffices.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import reduce
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tickwatch.llm.neighbour_tiles import accept, introduce, step
+from tickwatch.llm.neighbour_tiles import accept, compare_all, introduce, step
 from tickwatch.llm.rows import stored, stored_result
 
 # What one task holds at most: requests for a vector, and the distinct vectors that answer them.
@@ -26,6 +28,12 @@ _LEAST_REQUESTS_PER_TILE = 1 << 14
 _OFFERS_PER_MEETING = 4
 _RANDOM_GROUPINGS = 2
 _ENTRY_POINTS = 8
+_RECALL_QUERIES = 512
+_STRIDE_PER_DEGREE = 8
+_QUERIES_PER_BLOCK = 1 << 10
+_VECTORS_PER_BLOCK = 1 << 13
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -36,39 +44,108 @@ class NeighbourGraph:
     members: DataFrame
     n_nodes: int
     degree: int
+    settled: float
 
 
-def build_graph(embeddings: DataFrame, degree: int = 32, max_passes: int = 6, settled: float = 0.05) -> NeighbourGraph:
+def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05) -> NeighbourGraph:
     """Index (vec_id, embedding), linking each vector to `degree` near ones and to as many that link to it.
 
-    It stops early once a pass changes less than the share `settled` of the links. Rows take no part if their id is
+    It goes on until a pass changes at most the share `settled` of the links. Rows take no part if their id is
     null, or their vector is null, all zero or has a null or non-finite component. An id that is repeated counts
     once, with its least vector. Short vectors count as padded with zeros, and other columns are ignored. Equal
     vectors share a node, so that copies cannot fill each other's lists.
     """
-    if degree < 1:
-        raise ValueError("degree must be positive")
+    if degree < 1 or settled < 0:
+        raise ValueError("degree must be positive, and settled must not be negative")
     rows = stored(_usable(embeddings))
     distinct = stored(rows.groupBy("vector").agg(F.min("id").alias("id")))
     members = rows.withColumnRenamed("id", "vec_id").join(distinct, "vector").select("id", "vec_id")
-    n_nodes = distinct.count()
-    nodes = stored_result(lambda: _with_links(_descend(distinct, n_nodes, degree, max_passes, settled), degree))
-    return NeighbourGraph(nodes, members, n_nodes, degree)
+    return _linked(distinct, members, distinct.count(), degree, settled)
 
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 256, stride: int = 64) -> DataFrame:
+def search(
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 256, stride: int = 64, min_recall: float = 0.9
+) -> DataFrame:
     """The `k` nearest found for each (vec_id, embedding): (query_id, rank, vec_id, score).
 
     A query starts at a few entry points and at the node of its own vector, if there is one. It keeps the best
     `beam` nodes, steps to the neighbours of `stride` of them at a time, and ends once that many stay the best.
     Scores are inner products in double precision, ties go to the smaller `vec_id`, and the row with the query's
     own id is left out. Queries that `build_graph` would not index get no rows.
+
+    `beam` and `stride` are where the effort starts. They double until the mean recall at `k` of a sample of the
+    queries, less two standard errors, reaches `min_recall`. When they outgrow the graph, it is built again with
+    twice the degree. Once a widened step could ask for every vector, all queries are answered by brute force.
     """
     if not 0 < k < beam or stride < 1:
         raise ValueError("k must be positive and below beam, and stride must be positive")
-    found = stored_result(lambda: _walk(graph, _usable(queries), k + 1, beam, stride))
+    if not 0 <= min_recall <= 1:
+        raise ValueError("min_recall must be between 0 and 1")
+    return stored_result(lambda: _widening_search(graph, stored(_usable(queries)), k, beam, stride, min_recall))
+
+
+def _linked(vectors: DataFrame, members: DataFrame, n_nodes: int, degree: int, settled: float) -> NeighbourGraph:
+    nodes = stored_result(lambda: _with_links(_descend(vectors, n_nodes, degree, settled), degree))
+    return NeighbourGraph(nodes, members, n_nodes, degree, settled)
+
+
+def _widening_search(
+    graph: NeighbourGraph, queries: DataFrame, k: int, beam: int, stride: int, min_recall: float
+) -> DataFrame:
     # No query can use more copies of a vector than this.
-    copies = _ranked(graph.members, W.partitionBy("id").orderBy("vec_id"), k + 1).drop("rank")
+    copies = stored(_ranked(graph.members, W.partitionBy("id").orderBy("vec_id"), k + 1).drop("rank"))
+    # Copies of one query count once, so that they cannot crowd the others out of the sample.
+    different = queries.groupBy("vector").agg(F.min("id").alias("id"))
+    sample = stored(different.orderBy(F.hash("id"), "id").limit(_RECALL_QUERIES))
+    exact = stored(_nearest_rows(_scan(graph, sample, k + 1), copies, k))
+
+    # After a miss only the sample walks, until a width is found that is worth trying on all queries.
+    walkers = queries
+    while True:
+        nearest = stored_result(lambda: _nearest_rows(_walk(graph, walkers, k + 1, beam, stride), copies, k))
+        recall, error = _recall(nearest, exact)
+        _log.info("recall %.3f +- %.3f at degree %d, beam %d, stride %d", recall, error, graph.degree, beam, stride)
+        if recall - 2 * error >= min_recall:
+            if walkers is queries:
+                return nearest
+            walkers = queries
+            continue
+        walkers, beam, stride = sample, 2 * beam, 2 * stride
+        degree = graph.degree if stride <= _STRIDE_PER_DEGREE * graph.degree else 2 * graph.degree
+        if stride * 2 * degree >= graph.n_nodes:
+            _log.info("comparing every query with all %d vectors", graph.n_nodes)
+            return _nearest_rows(_scan(graph, queries, k + 1), copies, k)
+        if degree > graph.degree:
+            graph = _linked(graph.nodes.select("id", "vector"), graph.members, graph.n_nodes, degree, graph.settled)
+
+
+def _recall(nearest: DataFrame, exact: DataFrame) -> tuple[float, float]:
+    """The mean share of a query's `exact` rows that were found, and its standard error."""
+    hits = exact.join(nearest.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
+    shares = hits.groupBy("query_id").agg((F.count("hit") / F.count("*")).alias("share"))
+    mean, spread, n_queries = shares.agg(F.avg("share"), F.stddev_pop("share"), F.count("*")).first()
+    return (mean, spread / math.sqrt(n_queries)) if n_queries else (1.0, 0.0)
+
+
+def _scan(graph: NeighbourGraph, queries: DataFrame, wanted: int) -> DataFrame:
+    """What `_walk` approximates: every block of queries meets every block of nodes."""
+    query_blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
+    node_blocks = max(1, math.ceil(graph.n_nodes / _VECTORS_PER_BLOCK))
+    tiles = query_blocks * node_blocks
+
+    def sent(rows: DataFrame, first: Column, n_copies: int, gap: int) -> GroupedData:
+        tile = F.explode(F.sequence(first, first + (n_copies - 1) * gap, F.lit(gap)))
+        return _by_tile(rows.select("id", "vector", tile.alias("tile")), tiles)
+
+    asking = sent(queries, _tile("id", query_blocks) * node_blocks, node_blocks, 1)
+    meeting = asking.cogroup(sent(graph.nodes, _tile("id", node_blocks), query_blocks, node_blocks))
+    best = meeting.applyInArrow(
+        lambda tile, nodes: compare_all(tile, nodes, wanted), "query_id long, id long, score double"
+    )
+    return _ranked(best, W.partitionBy("query_id").orderBy(F.desc("score"), "id"), wanted).drop("rank")
+
+
+def _nearest_rows(found: DataFrame, copies: DataFrame, k: int) -> DataFrame:
     others = found.join(copies, "id").filter(F.col("vec_id") != F.col("query_id"))
     nearest = _ranked(others, W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"), k)
     return nearest.select("query_id", "rank", "vec_id", "score")
@@ -80,19 +157,20 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
 
 
-def _descend(vectors: DataFrame, n_nodes: int, degree: int, max_passes: int, settled: float) -> DataFrame:
+def _descend(vectors: DataFrame, n_nodes: int, degree: int, settled: float) -> DataFrame:
     tiles = _tile_count(vectors, n_nodes, n_nodes * 2 * degree)
     n_groups = max(1, n_nodes // (2 * degree))
     hosts = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n_groups)) + n * n_groups for n in range(_RANDOM_GROUPINGS))
     strangers = vectors.select(F.explode(F.array(*hosts)).alias("host"), "id", F.lit(True).alias("fresh"))
 
     nodes = _improve(_with_empty_shortlist(vectors), strangers, tiles, degree, degree)
-    for _ in range(max_passes):
+    # A link is only ever replaced by a better one, so the passes come to an end.
+    while True:
         n_fresh = nodes.select(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
+        _log.info("%d of %d links changed", n_fresh, n_nodes * degree)
         if n_fresh <= settled * n_nodes * degree:
-            break
+            return nodes
         nodes = _improve(nodes, _neighbourhoods(nodes, degree), tiles, _OFFERS_PER_MEETING, degree)
-    return nodes
 
 
 def _neighbourhoods(nodes: DataFrame, degree: int) -> DataFrame:
