@@ -1,5 +1,7 @@
 """Line deduplication by templates. The boilerplate is made up for the tests."""
 
+import pytest
+
 from tests.llm.corpus import documents, has_its_extras, odd_rows, prose
 from tests.support import assert_rows, physical_plan
 from tickwatch.llm.line_templates import TemplateTree, drop_template_lines, recurring_templates
@@ -38,11 +40,42 @@ def test_recurring_lines_stay_only_in_their_first_document(spark, either_scale):
     assert "Python" not in physical_plan(result)
 
 
-def test_templates_that_share_a_leaf_stay_apart_and_can_be_dropped_everywhere(spark):
+@pytest.mark.parametrize("tree", [TREE, TemplateTree(constant_share=1e-4, min_documents=3)])
+def test_templates_that_share_a_leaf_stay_apart_and_can_be_dropped_everywhere(spark, tree):
     rows = [(n, f"Click here to greet {name} now\nClick here if {name} left us") for n, name in enumerate(NAMES)]
     rows.append((6, "Click here , said the sign\n" + "Click here to greet all now\n" * 20_000))
-    result = drop_template_lines(documents(spark, rows), TemplateTree(constant_share=1e-4, min_documents=3), False)
-    assert_rows(result.select("doc_id", "text"), [*((n, "") for n in range(6)), rows[6]])
+    result = drop_template_lines(documents(spark, rows), tree, False)
+    assert_rows(result.select("doc_id", "text"), [*((n, "") for n in range(6)), (6, "Click here , said the sign\n")])
+
+
+def nickname(number):
+    return "".join("abcdefghij"[int(digit)] for digit in f"{number:04}")
+
+
+def test_copies_and_a_hot_line_do_not_hide_the_other_templates_of_their_leaf(spark):
+    texts = [f"Posted by {nickname(n)} in the forum" for n in range(12)]
+    texts += ["Posted by our staff this morning"] * 100
+    texts += [f"Posted by a guest last night\n{nickname(n)}" for n in range(100)]
+    assert_rows(
+        recurring_templates(documents(spark, enumerate(texts))),
+        [("Posted by <*> in the forum", 12, 12), ("Posted by a guest last night", 100, 100)],
+    )
+
+
+def test_templates_are_found_however_small_their_share_of_the_leaf(spark):
+    endings = [f"on{nickname(n)} at{nickname(n)} in{nickname(n)}" for n in range(300)]
+    texts = [f"Posted by {nickname(n)} {endings[n % 8 if n < 80 else n]}" for n in range(300)]
+    expected = [(f"Posted by <*> {ending}", 10, 10) for ending in endings[:8]]
+    assert_rows(recurring_templates(documents(spark, enumerate(texts))), expected)
+
+
+def test_the_constant_of_one_template_can_be_a_variable_of_another(spark):
+    texts = [f"Posted by ana on this page\n{nickname(n)}" for n in range(20)]
+    texts += [f"Posted by {author} in the forum" for author in ["ana", *map(nickname, range(9))]]
+    assert_rows(
+        recurring_templates(documents(spark, enumerate(texts))),
+        [("Posted by ana on this page", 20, 20), ("Posted by <*> in the forum", 10, 10)],
+    )
 
 
 def test_odd_rows_and_whole_copies_come_back_unchanged(spark):

@@ -2,13 +2,15 @@
 
 As in the Drain parser (He et al., 2017), a line descends a tree of fixed depth: first by its number of tokens,
 then by its leading tokens. Tokens with a digit are variable from the start. Drain then merges the lines of a leaf
-one by one; here a token is constant if a large share of the leaf's lines have it in the same place, so the result
-does not depend on order and a crowded leaf is a plain aggregate.
+one by one; here a token is constant if many different texts have it in the same place of the leaf, so the result
+does not depend on order and a crowded leaf is a plain aggregate. The lines of the templates found then leave their
+leaf, and the rest are counted again, until no further template recurs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +21,17 @@ from tickwatch.scale.joins import lookup_join
 
 WILDCARD = "<*>"
 
+_LINE = ("text_key", "line_no", "leaf", "n_tokens")
+_TOKEN = ("leaf", "place", "token")
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed into templates, and when a template recurs.
 
     `leading_tokens`: the levels of the tree below the token count.
-    `constant_share`: the share of a leaf's lines that must agree on a token to make it constant.
+    `constant_share`: the share of a leaf's different texts that must agree on a token to make it constant. For a
+    line too rare in its leaf for that, it is a share of the most texts that could have a template in common with it.
     `similarity`: the share of a line's tokens, after the leading ones, that must be constant for the others to
     become wildcards. A line below it is its own template.
     `min_documents`: the number of different texts that a recurring template occurs in.
@@ -89,18 +95,17 @@ def _drops_per_text(documents: DataFrame, tree: TemplateTree, keep_first: bool)
 
 
 def _templated_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(document, line_no, template) for the lines in leaves that are large enough to hold a recurring template."""
-    lines = _leaf_lines(documents, tree)
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("leaf_size"))
-    lines = stored(lookup_join(lines, stored(leaves.filter(F.col("leaf_size") >= tree.min_documents)), "leaf"))
+    """(document, line_no, template) for the lines of recurring templates."""
+    lines = _crowded_lines(documents, tree)
+    matched = stored_result(lambda: _matched_lines(lines, tree))
+    return lookup_join(lines, matched, ["text_key", "line_no"]).select("document", "line_no", "template")
+
 
-    matched = lookup_join(lines, stored(_leaf_constants(lines, tree)), "leaf", "left")
-    is_constant = F.zip_with("constants", "tokens", lambda constants, token: F.array_contains(constants, token))
-    matched = with_columns_once(matched, {"is_constant": is_constant})
-    general = F.zip_with("is_constant", "tokens", lambda constant, token: F.when(constant, token).otherwise(WILDCARD))
-    similar = _is_similar(F.array_size(F.array_remove("is_constant", False)), F.size("tokens"), tree)
-    template = F.array_join(F.when(similar, general).otherwise(F.col("tokens")), " ")
-    return matched.select("document", "line_no", template.alias("template"))
+def _crowded_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines in leaves that are large enough to hold `min_documents` texts, with their `text_key`."""
+    lines = _leaf_lines(documents, tree).withColumn("text_key", F.col("document.text"))
+    leaves = lines.groupBy("leaf").count().filter(F.col("count") >= tree.min_documents)
+    return stored(lookup_join(lines, stored(leaves.select("leaf")), "leaf", "left_semi"))
 
 
 def _leaf_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -116,23 +121,61 @@ def _leaf_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     return lines.select("document", "line_no", "tokens", leaf.alias("leaf"))
 
 
-def _leaf_constants(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(leaf, constants): the constant tokens of each place, of which there are at most 1 / constant_share.
+def _matched_lines(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(text_key, line_no, template) for the templates that `min_documents` different texts have."""
+    tokens, matched = _repeated_tokens(lines, tree), []
+    while True:
+        candidates = stored(_generalised(tokens, tree))
+        recurring = stored(_in_enough_texts(candidates, ("leaf", "template"), tree))
+        matched.append(lookup_join(candidates, recurring.select("template"), "template", "left_semi"))
+        if recurring.isEmpty():
+            return reduce(DataFrame.unionByName, matched).select("text_key", "line_no", "template")
+        rest = lookup_join(candidates, recurring.select("template"), "template", "left_anti")
+        rest = stored(lookup_join(rest, recurring.select("leaf").distinct(), "leaf", "left_semi"))
+        tokens = rest.select(*_LINE, F.inline("tokens")).drop("n_texts")
+
+
+def _repeated_tokens(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """A row per token that may be constant. Counting rows by hash is cheap, and never gives fewer than the texts."""
+    sized = lines.withColumn("n_tokens", F.size("tokens"))
+    tokens = sized.select(*_LINE, F.posexplode("tokens").alias("place", "token")).withColumn("key", F.xxhash64(*_TOKEN))
+    repeated = tokens.groupBy("key").count().filter(F.col("count") >= tree.min_documents)
+    return stored(lookup_join(tokens, stored(repeated.select("key")), "key", "left_semi").drop("key"))
+
+
+def _in_enough_texts(rows: DataFrame, keys: tuple[str, ...], tree: TemplateTree) -> DataFrame:
+    counts = rows.groupBy(*keys).agg(F.count_distinct("text_key").alias("n_texts"))
+    return counts.filter(F.col("n_texts") >= tree.min_documents)
 
-    Leaves of ordinary prose have too few of them for any line to be generalised, and get no row.
+
+def _generalised(tokens: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line that has enough frequent `tokens` for a recurring `template`, once however often its text is copied.
+
+    The leading tokens are equal throughout a leaf, so they are no evidence of similarity.
     """
-    tokens = lines.select("leaf", "leaf_size", F.posexplode("tokens").alias("place", "token"))
-    counts = tokens.groupBy("leaf", "leaf_size", "place", "token").count()
-    needed = F.greatest(F.col("leaf_size") * tree.constant_share, F.lit(tree.min_documents))
-    constant = F.collect_list(F.when(F.col("count") >= needed, F.col("token")))
-    places = counts.groupBy("leaf", "place").agg(constant.alias("tokens"))
-    leaves = places.groupBy("leaf").agg(
-        F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("constants"),
-        F.count_if(F.size("tokens") > 0).alias("n_constant"),
+    counted = lookup_join(tokens, stored(_in_enough_texts(tokens, _TOKEN, tree)), _TOKEN)
+    lines = counted.groupBy(*_LINE).agg(
+        F.sort_array(F.collect_set(F.struct("place", "token", "n_texts"))).alias("tokens")
     )
-    return leaves.filter(_is_similar(F.col("n_constant"), F.size("constants"), tree)).select("leaf", "constants")
+    n_tokens = F.col("n_tokens")
+    needed = F.least(n_tokens, F.ceil((n_tokens - tree.leading_tokens) * tree.similarity) + tree.leading_tokens)
+    lines = lines.filter(F.size("tokens") >= needed)
+
+    # No template of a line is in more texts than the rarest of its `needed` commonest tokens.
+    counts = F.sort_array("tokens.n_texts", asc=False)
+    leaf_size, reach = F.array_max("tokens.n_texts"), F.get(counts, needed.cast("int") - 1)
+    peers = F.when(reach >= leaf_size * tree.constant_share, leaf_size).otherwise(reach)
+    lines = with_columns_once(lines, {"least": peers * tree.constant_share})
+    lines = with_columns_once(lines, {"constants": F.filter("tokens", lambda token: token.n_texts >= F.col("least"))})
+    return lines.select(*_LINE, "tokens", _spelled(F.col("constants"), n_tokens).alias("template"))
+
+
+def _spelled(constants: Column, n_tokens: Column) -> Column:
+    """The template that has these (place, token), and wildcards in all other places."""
 
+    def after_its_gap(constant: Column, number: Column) -> Column:
+        gap = constant.place - F.coalesce(F.get(constants, number - 1).place + 1, F.lit(0))
+        return F.concat(F.repeat(F.lit(f"{WILDCARD} "), gap), constant.token)
 
-def _is_similar(n_constant: Column, n_tokens: Column, tree: TemplateTree) -> Column:
-    """The leading tokens are equal throughout a leaf, so they are no evidence."""
-    return n_constant - tree.leading_tokens >= (n_tokens - tree.leading_tokens) * tree.similarity
+    last_gap = n_tokens - 1 - F.try_element_at(constants, F.lit(-1)).place
+    return F.concat(F.array_join(F.transform(constants, after_its_gap), " "), F.repeat(F.lit(f" {WILDCARD}"), last_gap))
