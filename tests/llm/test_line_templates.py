@@ -78,6 +78,14 @@ def test_the_constant_of_one_template_can_be_a_variable_of_another(spark):
     )
 
 
+def test_a_long_line_recurs_from_two_texts_but_only_word_for_word(spark):
+    long, short = "Anyone may copy and share this small program", "Nobody may sell this small program alone"
+    rows = [(1, f"{long}\n{short}\n{long} 1 time"), (2, f"{short}\n {long.replace(' ', '  ')}\r\n{long} 2 time")]
+    rows.append((3, rows[0][1]))
+    result = drop_template_lines(documents(spark, rows))
+    assert_rows(result.select("doc_id", "dropped_lines"), [(1, []), (2, [1]), (3, [])])
+
+
 def test_odd_rows_and_whole_copies_come_back_unchanged(spark):
     rows = odd_rows() + [(500 + copy, "The same line\nand another") for copy in range(20)]
     result = drop_template_lines(documents(spark, rows).selectExpr("*", "1 AS dropped_lines", "1 AS dropped"), TREE)

@@ -9,6 +9,7 @@ leaf, and the rest are counted again, until no further template recurs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,25 +36,29 @@ class TemplateTree:
     `similarity`: the share of a line's tokens, after the leading ones, that must be constant for the others to
     become wildcards. A line below it is its own template.
     `min_documents`: the number of different texts that a recurring template occurs in.
+    `long_line_tokens`: the length from which a line recurs as soon as two different texts have it word for word.
     """
 
     leading_tokens: int = 2
     constant_share: float = 0.2
     similarity: float = 0.5
     min_documents: int = 10
+    long_line_tokens: int = 8
 
     def __post_init__(self) -> None:
         if self.leading_tokens < 0 or self.min_documents < 2:
             raise ValueError("leading_tokens must not be negative, and min_documents must be at least 2")
         if not (0 < self.constant_share <= 1 and 0 < self.similarity <= 1):
             raise ValueError("constant_share and similarity must be above 0 and at most 1")
+        if self.long_line_tokens < 1:
+            raise ValueError("long_line_tokens must be positive")
 
 
 def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What `drop_template_lines` acts on: (template, n_texts, n_lines)."""
     counts = F.count_distinct("document.text").alias("n_texts"), F.count("*").alias("n_lines")
     templates = _templated_lines(documents, tree).groupBy("template").agg(*counts)
-    return templates.filter(F.col("n_texts") >= tree.min_documents)
+    return templates.filter(F.col("n_texts") > 1)
 
 
 def drop_template_lines(
@@ -83,22 +88,38 @@ def drop_template_lines(
 
 
 def _drops_per_text(documents: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
-    template_id = F.unhex(F.md5("template")).alias("template_id")
-    lines = stored(_templated_lines(documents, tree).select("document", "line_no", template_id))
+    lines = _templated_lines(documents, tree, lambda template: F.unhex(F.md5(template)))
+    lines = lines.withColumnRenamed("template", "template_id")
     per_text = lines.groupBy("template_id", "document.text").agg(F.min("document").alias("first"))
     templates = per_text.groupBy("template_id").agg(F.min("first").alias("first"), F.count("*").alias("n_texts"))
-    doomed = lookup_join(lines, stored(templates.filter(F.col("n_texts") >= tree.min_documents)), "template_id")
+    doomed = lookup_join(lines, stored(templates.filter(F.col("n_texts") > 1)), "template_id")
     if keep_first:
         doomed = doomed.filter(F.col("document.text") != F.col("first.text"))
     by_text = doomed.groupBy(F.col("document.text").alias("text_key"))
     return by_text.agg(F.sort_array(F.collect_set("line_no")).alias("dropped"))
 
 
-def _templated_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(document, line_no, template) for the lines of recurring templates."""
-    lines = _crowded_lines(documents, tree)
-    matched = stored_result(lambda: _matched_lines(lines, tree))
-    return lookup_join(lines, matched, ["text_key", "line_no"]).select("document", "line_no", "template")
+def _templated_lines(
+    documents: DataFrame, tree: TemplateTree, label: Callable[[Column], Column] = lambda template: template
+) -> DataFrame:
+    """(document, line_no, template) for the lines of the tree's recurring templates, and for all other long lines.
+
+    Those are their own template, digits included. Templates travel as their `label`.
+    """
+    matched = stored_result(
+        lambda: _matched_lines(_crowded_lines(documents, tree), tree).withColumn("template", label(F.col("template")))
+    )
+    is_long = F.col("line").rlike(rf"^(?:\s*+\S++){{{tree.long_line_tokens}}}")
+    literal = F.when(is_long, label(F.trim(F.regexp_replace("line", r"\s{2,}|[\x09-\x0D]", " ")))).alias("literal")
+    lines = stored(_lines(documents).select("document", "line_no", literal))
+    lines = lookup_join(lines.withColumn("text_key", F.col("document.text")), matched, ["text_key", "line_no"], "left")
+    lines = lines.select("document", "line_no", F.coalesce("template", "literal").alias("template"))
+    return stored(lines.filter(F.isnotnull("template")))
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    keyed = documents.select(document_key().alias("document"), "text")
+    return keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def _crowded_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -110,9 +131,7 @@ def _crowded_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _leaf_lines(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """(document, line_no, tokens, leaf) for every line that is not blank. The leaf is its path in the tree."""
-    keyed = documents.select(document_key().alias("document"), "text")
-    lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.col("line")
+    lines, line = _lines(documents), F.col("line")
     has_word = line.rlike(r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)")
     masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", WILDCARD)
     tokens = F.regexp_extract_all(F.when(line.rlike("[0-9]") & has_word, masked).otherwise(line), F.lit(WORD), 0)
