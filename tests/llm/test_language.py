@@ -40,6 +40,14 @@ def test_a_word_backs_off_only_as_far_as_it_must(spark):
     assert unknown == ("p", 0.5)
 
 
+def test_copies_do_not_shrink_the_sample_of_their_language(spark):
+    texts = [prose(seed, 3, ALPHABETS["aa"], 10**9) for seed in range(30)]
+    rows = [("aa", text) for text in texts] + [("bb", prose(1, 80, ALPHABETS["bb"]))]
+    plain = fit_language_model(frame(spark, LABELLED, rows), texts_per_language=30)
+    skewed = fit_language_model(frame(spark, LABELLED, rows + rows[:1] * 3000), texts_per_language=30)
+    assert sorted(skewed.tables.value[0].keys.to_pylist()) == sorted(plain.tables.value[0].keys.to_pylist())
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     [(lang, score)] = guesses(spark, model, [f"{prose(1, 9000, ALPHABETS['aa'])} {prose(2, 21_000, ALPHABETS['cc'])}"])
     assert lang == "cc" and 0.6 < score < 0.8

@@ -49,7 +49,7 @@ def fit_language_model(
     feature length, which bounds what is collected and broadcast.
     """
     labelled = labelled.select("lang", "text").dropna()
-    sizes = labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect()
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).limit(_MAX_LANGUAGES + 1).collect()
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     rates = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, texts_per_language / size)))
