@@ -24,7 +24,6 @@ from tickwatch.llm.batches import held_back
 from tickwatch.scale.timeline import Timeline, ahead, previous, total_before
 
 _LAST_TURN = (1 << 63) - 1
-_TIE_BREAKING_CHARS = 64
 _DIGESTS_AT_ONCE = 4096
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,"
@@ -96,10 +95,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
-        F.struct(F.left(text, F.lit(_TIE_BREAKING_CHARS)), F.xxhash64(text)).alias("tie"),
         text.alias("text"),
     )
-    timeline = Timeline(rows, ["conversation"], ["turn", "role", "tie"])
+    timeline = Timeline(rows, ["conversation"], ["turn", "role", "text"])
     steps = timeline.add(state=previous(role), next_role=ahead(previous(role)), n_before=total_before(F.lit(1))).rows
 
     allowed = F.when(state.isNull(), role.isin(*template.first_roles))
