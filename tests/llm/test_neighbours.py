@@ -56,6 +56,32 @@ def test_nodes_that_no_walk_reaches_are_found_by_brute_force(spark):
     assert recall_of(search(unlinked, frame(spark, EMBEDDINGS, queries), k=5).collect(), vectors, queries, 5) == 1
 
 
+def test_further_passes_of_the_descent_take_no_further_spark_jobs(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 16)).astype(np.float32)
+    rows, context = frame(spark, EMBEDDINGS, enumerate(vectors.tolist())), spark.sparkContext
+
+    def n_jobs(settled):
+        context.setLocalProperty("spark.jobGroup.id", f"descent-{settled}")
+        try:
+            build_graph(rows, degree=8, settled=settled)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"descent-{settled}"))
+
+    assert n_jobs(0.01) == n_jobs(1)
+
+
+def test_walks_alone_find_the_neighbours_in_every_segment(spark):
+    dice = np.random.default_rng(5)
+    centres = dice.normal(size=(40, 16))
+    vectors = (centres[dice.integers(0, 40, 13_000)] + 0.3 * dice.normal(size=(13_000, 16))).astype(np.float32)
+    queries = list(enumerate(vectors[::100].tolist(), start=20_000))
+    graph = build_graph(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())))
+    assert graph.segments == 3 and graph.nodes.filter("size(links) >= 32").count() == len(vectors)
+    rows = search(graph, frame(spark, EMBEDDINGS, queries), k=20, min_recall=0).collect()
+    assert recall_of(rows, vectors, queries, 20) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0]), (4, [1.0, 0.0]), (4, [1.0, 0.0]), (5, [-1.0, 0.0, 7.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]

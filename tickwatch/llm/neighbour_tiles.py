@@ -1,164 +1,259 @@
-"""The arithmetic that one task does on a tile of the neighbour graph, or on a tile of queries.
+"""The arithmetic that one task does on a segment of the neighbour graph.
 
-Nodes and queries alike keep a shortlist: the parallel arrays `found`, `scores` and `fresh`, best first. An entry
-is fresh until its own neighbours have been looked at.
+Nodes are numbered within their segment, and the number after the last one pads short lists. A link is one integer
+with the fields (owner, node, fresh, cost), so that plain sorts group, rank and deduplicate links. It is fresh until
+its node's own neighbours have been looked at. Single precision steers; every returned score is in double precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from tickwatch.llm.batches import as_lists, bounds_of, list_bounds, owners
-
-
-class Shortlist(NamedTuple):
-    """The best nodes known for a node or a query."""
-
-    found: np.ndarray
-    scores: np.ndarray
-    fresh: np.ndarray
-
-    def improved(self, found: np.ndarray, scores: np.ndarray, size: int) -> Shortlist:
-        """The best `size` of the old and the offered nodes, each once. Ties go to the smaller id."""
-        ids, firsts = np.unique(np.concatenate([self.found, found]), return_index=True)
-        scores = np.concatenate([self.scores, scores])[firsts]
-        fresh = np.concatenate([self.fresh, np.ones(len(found), bool)])[firsts]
-        best = np.argsort(-scores, kind="stable")[:size]
-        return Shortlist(ids[best], scores[best], fresh[best])
-
-
-_EMPTY = Shortlist(np.empty(0, np.int64), np.empty(0), np.empty(0, bool))
-
-
-def introduce(members: pa.Table, offers_each: int, degree: int) -> pa.Table:
-    """Compare the members of each neighbourhood, and offer each the best of the others: (id, found, scores).
-
-    A member comes with its `vector`, the `floor` that an offer must reach, and its `places`: a (host, fresh) for
-    each neighbourhood that it is in. Two members that are both stale have met before.
-    """
-    ids, floors, vectors = members["id"].to_numpy(), members["floor"].to_numpy(), _matrix(members["vector"])
-    places = members["places"].combine_chunks()
-    member_nos, places = owners(list_bounds(places)), places.flatten()
-    is_stale = ~places.field("fresh").to_numpy(zero_copy_only=False)
-
-    offers = []
-    for chosen in _groups(places.field("host").to_numpy()).values():
-        rows, stale = member_nos[chosen], is_stale[chosen]
-        local = vectors[rows].astype(float)
-        scores = local @ local.T
-        scores[(stale[:, None] & stale) | (rows[:, None] == rows)] = -np.inf
-        cut = max(len(rows) - offers_each, 0)
-        others = np.argpartition(scores, cut, axis=1)[:, cut:]
-        best = np.take_along_axis(scores, others, axis=1)
-        good = best > floors[rows, None]
-        offers.append((rows[np.nonzero(good)[0]], ids[rows[others[good]]], best[good]))
-    takers, found, scores = map(np.concatenate, zip(*offers))
-
-    order = np.argsort(takers)
-    counts = np.bincount(takers, minlength=len(ids))
-    bounds, kept = bounds_of(counts), np.ones(len(order), bool)
-    found, scores = found[order], scores[order]
-    # A hub is in very many neighbourhoods, so its offers are thinned out before they travel.
-    for hub in np.flatnonzero(counts > 2 * degree):
-        start, stop = bounds[hub : hub + 2]
-        best = _EMPTY.improved(found[start:stop], scores[start:stop], degree)
-        counts[hub], end = len(best.found), start + len(best.found)
-        found[start:end], scores[start:end], kept[end:stop] = best.found, best.scores, False
-    bounds = bounds_of(counts)
-    table = pa.table({"id": ids, "found": as_lists(found[kept], bounds), "scores": as_lists(scores[kept], bounds)})
-    return table.filter(counts > 0)
-
-
-def accept(nodes: pa.Table, offers: pa.Table, degree: int) -> pa.Table:
-    """Each node's shortlist after the offers. Only what has just come in is fresh."""
-    found, scores = (offers[name].combine_chunks() for name in ("found", "scores"))
-    by_taker = _groups(offers["id"].to_numpy()[owners(list_bounds(found))])
-    found, scores = found.flatten().to_numpy(), scores.flatten().to_numpy()
-    shortlists = []
-    for node, shortlist in zip(nodes["id"].to_pylist(), _shortlists(nodes)):
-        offered = by_taker.get(node, _EMPTY.found)
-        stale = shortlist._replace(fresh=np.zeros_like(shortlist.fresh))
-        shortlists.append(stale.improved(found[offered], scores[offered], degree))
-    return pa.table({"id": nodes["id"], "vector": nodes["vector"], **_columns(shortlists)})
-
-
-def step(queries: pa.Table, candidates: pa.Table, wanted: int, beam: int, stride: int) -> pa.Table:
-    """Score the candidates for the queries in their `askers`, and pick each query's next `frontier`.
-
-    That is the best `stride` fresh nodes of its beam, or none once a step changes neither its best `stride` nodes
-    nor its best `wanted`.
-    """
-    ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["vector"])
-    targets = _matrix(queries["vector"]).astype(float)
-    shared = min(vectors.shape[1], targets.shape[1])
-    askers = candidates["askers"].combine_chunks()
-    candidate_nos, by_asker = owners(list_bounds(askers)), _groups(askers.flatten().to_numpy())
-
-    shortlists, frontiers, watched = [], [], max(wanted, stride)
-    for query, target, before in zip(queries["id"].to_pylist(), targets, _shortlists(queries)):
-        rows = candidate_nos[by_asker.get(query, _EMPTY.found)]
-        scores = np.einsum("ij,j->i", vectors[rows, :shared].astype(float), target[:shared])
-        after = before.improved(ids[rows], scores, beam)
-        settled = np.array_equal(before.found[:watched], after.found[:watched])
-        chosen = np.flatnonzero(after.fresh)[: 0 if settled else stride]
-        after.fresh[chosen] = False
-        shortlists.append(after)
-        frontiers.append(after.found[chosen])
-    frontier = _list_array(frontiers, _EMPTY.found)
-    return pa.table({"id": queries["id"], "vector": queries["vector"], **_columns(shortlists), "frontier": frontier})
+from tickwatch.llm.batches import as_lists, bounds_of, list_bounds, positions_in
+
+_NODE_BITS = 18
+_COST_BITS = 26
+_NODE_SHIFT = _COST_BITS + 1
+_OWNER_SHIFT = _NODE_SHIFT + _NODE_BITS
+_FRESH = 1 << _COST_BITS
+
+_RANDOM_GROUPINGS = 2
+_STRANGERS_PER_LINK = 16
+# These bound the working arrays.
+_PAIRS_AT_ONCE = 1 << 17
+_OFFERS_AT_ONCE = 1 << 21
+_QUERIES_AT_ONCE = 64
+
+
+def descend(segment: pa.Table, degree: int, settled: float) -> pa.Table:
+    """(id, vector, links): neighbours meet until a pass changes at most the share `settled` of the links."""
+    if len(segment) >> _NODE_BITS:
+        raise ValueError("the segment has too many nodes")
+    segment = segment.sort_by("id")
+    vectors = _steering(_matrix(segment["vector"]))
+    links = _best(list(_among_strangers(vectors[:-1], degree)), degree)
+    # A link is only ever replaced by a better one, so the passes come to an end.
+    while np.count_nonzero(links & _FRESH) > settled * len(segment) * degree:
+        links = _improve(links, vectors, degree)
+    hosts, members = _ends(_neighbourhoods(links, degree))
+    lists = as_lists(segment["id"].to_numpy()[members], bounds_of(np.bincount(hosts, minlength=len(segment))))
+    return pa.table({"id": segment["id"], "vector": segment["vector"], "links": lists})
+
+
+def walk(queries: pa.Table, segment: pa.Table, wanted: int, beam: int, stride: int) -> pa.Table:
+    """(query_id, id, score) for the best `wanted` nodes reached from the entry points and each query's `own` node."""
+    segment = segment.sort_by("id")
+    ids, lists, n_nodes = segment["id"].combine_chunks(), segment["links"].combine_chunks(), len(segment)
+    links = _padded(positions_in(lists.flatten(), ids), np.append(np.diff(list_bounds(lists)), 0), n_nodes)
+    entries = np.random.default_rng(0).permutation(n_nodes)[: 4 * math.isqrt(n_nodes)]
+    own = positions_in(queries["own"].combine_chunks(), ids) % (n_nodes + 1)
+    targets, vectors = _comparable(queries, segment)
+    steering = _steering(vectors)
+
+    def reached() -> Iterator[np.ndarray]:
+        for some in _runs(len(targets), _QUERIES_AT_ONCE):
+            starts = np.column_stack([own[some], np.tile(entries, (len(own[some]), 1))])
+            directions = (targets[some] / _magnitude(targets[some], axis=1)).astype(np.float32)
+            yield from (nodes[nodes < n_nodes] for nodes in _beams(directions, starts, steering, links, beam, stride))
+
+    return _scored(queries["id"].to_numpy(), targets, ids.to_numpy(), vectors, reached(), wanted)
 
 
 def compare_all(queries: pa.Table, nodes: pa.Table, wanted: int) -> pa.Table:
-    """(query_id, id, score) for each query's best `wanted` of all the nodes, scored as `step` does."""
-    nodes = nodes.sort_by("id")
-    ids, vectors = nodes["id"].to_numpy(), _matrix(nodes["vector"]).astype(float)
-    targets = _matrix(queries["vector"]).astype(float)
-    shared, wanted = min(vectors.shape[1], targets.shape[1]), min(wanted, len(ids))
+    """(query_id, id, score) for each query's best `wanted` of all the nodes, scored as `walk` does."""
+    targets, vectors = _comparable(queries, nodes)
+    # A matrix product adds in an order of its own, so whatever is within rounding error of the cut stays in.
+    error = 4 * vectors.shape[1] * np.finfo(float).eps * _magnitude(vectors).item()
+
+    def contenders() -> Iterator[np.ndarray]:
+        for some in _runs(len(targets), _QUERIES_AT_ONCE):
+            for target, scores in zip(targets[some], targets[some] @ vectors.T):
+                cut = np.partition(scores, -wanted)[-wanted] if len(scores) > wanted else -np.inf
+                yield np.flatnonzero(~(scores < cut - error * np.abs(target).sum()))
+
+    return _scored(queries["id"].to_numpy(), targets, nodes["id"].to_numpy(), vectors, contenders(), wanted)
+
+
+def _among_strangers(vectors: np.ndarray, degree: int) -> Iterator[np.ndarray]:
+    """The first links: to the nearest members of random groups."""
+    dice, n_groups = np.random.default_rng(0), max(1, len(vectors) // (_STRANGERS_PER_LINK * degree))
+    for _ in range(_RANDOM_GROUPINGS):
+        for group in np.array_split(dice.permutation(len(vectors)), n_groups):
+            scores = vectors[group] @ vectors[group].T
+            cut = max(len(group) - degree - 1, 0)
+            nearest = np.argpartition(scores, cut, axis=1)[:, cut:]
+            links = _link(group[:, None], group[nearest], np.take_along_axis(scores, nearest, axis=1))
+            yield links[group[:, None] != group[nearest]]
+
+
+def _improve(links: np.ndarray, vectors: np.ndarray, degree: int) -> np.ndarray:
+    """One pass, in which the members of each neighbourhood meet. Two that are both stale have met before."""
+    n_nodes, around = len(vectors) - 1, _neighbourhoods(links, degree)
+    sizes = np.bincount(around >> _OWNER_SHIFT, minlength=n_nodes)
+    fresh = _padded(around & _FRESH > 0, sizes, False)
+    active = fresh.any(axis=1)
+    members, fresh = _padded(_ends(around)[1].astype(np.int32), sizes, n_nodes)[active], fresh[active]
+    del around
+
+    links, floors, width = links & ~_FRESH, _floors(links, n_nodes, degree), members.shape[1]
+    offers, n_offers = [], 0
+    for some in _runs(len(members), max(1, _PAIRS_AT_ONCE // width**2)):
+        nodes, is_fresh, local = members[some].ravel(), fresh[some].ravel(), vectors.take(members[some], axis=0)
+        scores = (local @ local.transpose(0, 2, 1).copy()).reshape(-1, width)
+        good = np.flatnonzero(scores > floors[nodes, None])
+        takers = good // width
+        others = takers // width * width + good - takers * width
+        new = np.flatnonzero((is_fresh[takers] | is_fresh[others]) & (takers != others) & (nodes[others] < n_nodes))
+        offers.append(_link(nodes[takers[new]], nodes[others[new]], scores.take(good[new])))
+        if (n_offers := n_offers + len(new)) >= _OFFERS_AT_ONCE:
+            links, offers, n_offers = _best([links, *offers], degree), [], 0
+            floors = _floors(links, n_nodes, degree)
+    return _best([links, *offers], degree)
+
+
+def _neighbourhoods(links: np.ndarray, degree: int) -> np.ndarray:
+    """Each node's links, and links back to the nearest `degree` of the nodes that link to it."""
+    owners, nodes = _ends(links)
+    backward = _best([nodes << _OWNER_SHIFT | owners << _NODE_SHIFT | _low(links, _NODE_SHIFT)], degree)
+    return _distinct([links, backward])
+
+
+def _floors(links: np.ndarray, n_nodes: int, degree: int) -> np.ndarray:
+    """The score that an offer to each node must beat."""
+    bounds = np.searchsorted(links >> _OWNER_SHIFT, np.arange(n_nodes + 1))
+    full = np.flatnonzero(np.diff(bounds) == degree)
+    costs = _low(links[bounds[full + 1] - 1], _COST_BITS).astype(np.uint32)
+    floors = np.full(n_nodes + 1, -np.inf, np.float32)
+    floors[full], floors[-1] = _descending(costs << 32 - _COST_BITS).view(np.float32), np.inf
+    return floors
+
+
+def _beams(
+    targets: np.ndarray, asked: np.ndarray, vectors: np.ndarray, links: np.ndarray, beam: int, stride: int
+) -> np.ndarray:
+    """Each target's best `beam` nodes, once it has stepped from all of them, the best `stride` fresh ones at a time."""
+    padding, walking = len(vectors) - 1, np.arange(len(targets))
+    unseen = np.ones((len(targets), len(vectors)), bool)
+    unseen[:, padding] = False
+    # An entry has the fields (cost, node, fresh).
+    nothing = 1 << 62 | padding << 1
+    beams = np.full((len(targets), beam), nothing)
+    while len(walking):
+        asked = np.sort(asked, axis=1)
+        places = asked + walking[:, None] * len(vectors)
+        new = unseen.take(places)
+        new[:, 1:] &= asked[:, 1:] != asked[:, :-1]
+        unseen.ravel()[places] = False
+        nodes, sizes = asked[new], new.sum(axis=1)
+        each = zip(np.split(nodes, np.cumsum(sizes)), targets[walking])
+        scores = np.concatenate([vectors.take(some, axis=0) @ target for some, target in each])
+        found = _descending(scores.view(np.uint32)).astype(np.int64) << _NODE_BITS + 1 | (nodes << 1 | 1)
+        best = np.sort(np.hstack([beams[walking], _padded(found, sizes, nothing)]), axis=1)[:, :beam]
+        chosen = (best & 1 > 0) & (np.cumsum(best & 1, axis=1) <= stride)
+        beams[walking], sizes = best - chosen, chosen.sum(axis=1)
+        frontier = _padded(_low(best[chosen] >> 1, _NODE_BITS), sizes, padding)
+        walking, asked = walking[sizes > 0], links.take(frontier, axis=0).reshape(len(sizes), -1)[sizes > 0]
+    return _low(beams >> 1, _NODE_BITS)
+
+
+def _scored(
+    query_ids: np.ndarray,
+    targets: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    candidates: Iterator[np.ndarray],
+    wanted: int,
+) -> pa.Table:
+    """The best `wanted` of each query's candidates by their exact scores. Ties go to the smaller id."""
+    found, best, sizes = [np.empty(0, np.int64)], [np.empty(0)], np.zeros(len(targets), np.int64)
+    for row, nodes in enumerate(candidates):
+        scores = np.einsum("ij,j->i", vectors.take(nodes, axis=0), targets[row])
+        chosen = np.lexsort((ids[nodes], -scores))[:wanted]
+        found.append(ids[nodes[chosen]])
+        best.append(scores[chosen])
+        sizes[row] = len(chosen)
+    return pa.table({"query_id": query_ids.repeat(sizes), "id": np.concatenate(found), "score": np.concatenate(best)})
+
+
+def _link(owners: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    costs = _descending(scores.view(np.uint32)) >> 32 - _COST_BITS
+    return owners.astype(np.int64) << _OWNER_SHIFT | nodes.astype(np.int64) << _NODE_SHIFT | (costs | _FRESH)
+
+
+def _ends(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return links >> _OWNER_SHIFT, _low(links >> _NODE_SHIFT, _NODE_BITS)
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """One link per owner and node; a stale one if there is any."""
+    links = np.concatenate(parts)
+    links.sort()
+    return _firsts(links, _NODE_SHIFT, 1)
+
+
+def _best(parts: list[np.ndarray], degree: int) -> np.ndarray:
+    """Each owner's best `degree` distinct links, best first."""
+    by_cost = _rotated(_distinct(parts), _COST_BITS)
+    by_cost.sort()
+    return _rotated(_firsts(by_cost, _OWNER_SHIFT, degree), _OWNER_SHIFT - _COST_BITS)
+
+
+def _firsts(links: np.ndarray, shift: int, limit: int) -> np.ndarray:
+    """The first `limit` of each run of sorted links that agree above their lowest `shift` bits."""
+    kept = np.ones(len(links), bool)
+    kept[limit:] = links[limit:] ^ links[:-limit] >= 1 << shift
+    return links.compress(kept)
 
-    found, best = np.empty((len(targets), wanted), np.int64), np.empty((len(targets), wanted))
-    for row, target in enumerate(targets):
-        scores = np.einsum("ij,j->i", vectors[:, :shared], target[:shared])
-        chosen = np.argsort(-scores, kind="stable")[:wanted]
-        found[row], best[row] = ids[chosen], scores[chosen]
-    query_ids = np.repeat(queries["id"].to_numpy(), wanted)
-    return pa.table({"query_id": query_ids, "id": found.ravel(), "score": best.ravel()})
 
+def _rotated(links: np.ndarray, bits: int) -> np.ndarray:
+    """Move the lowest bits up to stand right after the owner, in place."""
+    for some in _runs(len(links), _PAIRS_AT_ONCE // 8):
+        rest = _low(links[some], _OWNER_SHIFT)
+        links[some] ^= rest ^ (_low(rest, bits) << _OWNER_SHIFT - bits | rest >> bits)
+    return links
+
+
+def _low(values: np.ndarray, bits: int) -> np.ndarray:
+    return values & (1 << bits) - 1
+
+
+def _descending(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of floats into integers that sort the greatest float first, or turn those back."""
+    return bits ^ ((bits >> 31) - 1) >> 1
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """A row per vector, the shorter ones padded with zeros."""
-    vectors = vectors.combine_chunks()
-    sizes, values = np.diff(list_bounds(vectors)), vectors.flatten().to_numpy()
-    width = sizes.max(initial=0)
-    if (sizes == width).all():
-        return values.reshape(len(sizes), width)
-    matrix = np.zeros((len(sizes), width), values.dtype)
-    matrix[np.arange(width) < sizes[:, None]] = values
-    return matrix
 
+def _runs(n_items: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_items, size))
 
-def _groups(keys: np.ndarray) -> dict[int, np.ndarray]:
-    """The positions at which each key stands."""
-    order = np.argsort(keys)
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
+def _magnitude(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    return np.abs(vectors).max(axis=axis, keepdims=True, initial=np.finfo(float).tiny)
 
-def _shortlists(table: pa.Table) -> list[Shortlist]:
-    columns = [table[name].combine_chunks() for name in Shortlist._fields]
-    cuts = list_bounds(columns[0])[1:-1]
-    return list(map(Shortlist, *(np.split(lists.flatten().to_numpy(zero_copy_only=False), cuts) for lists in columns)))
 
+def _steering(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, scaled so that no product overflows, and a zero vector for padding."""
+    return np.pad((vectors / _magnitude(vectors)).astype(np.float32), ((0, 1), (0, 0)))
 
-def _columns(shortlists: Sequence[Shortlist]) -> dict[str, pa.Array]:
-    return {
-        name: _list_array([getattr(shortlist, name) for shortlist in shortlists], empty)
-        for name, empty in _EMPTY._asdict().items()
-    }
 
+def _comparable(queries: pa.Table, nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of both, without the components that are zero throughout one side because it is shorter."""
+    targets, vectors = _matrix(queries["vector"]), _matrix(nodes["vector"])
+    shared = min(targets.shape[1], vectors.shape[1])
+    return np.ascontiguousarray(targets[:, :shared]), np.ascontiguousarray(vectors[:, :shared])
 
-def _list_array(lists: Sequence[np.ndarray], empty: np.ndarray) -> pa.Array:
-    return as_lists(np.concatenate([empty, *lists]), bounds_of(np.fromiter(map(len, lists), np.int64)))
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """A row of doubles per vector, the shorter ones padded with zeros."""
+    vectors = vectors.combine_chunks()
+    return _padded(vectors.flatten().to_numpy(), np.diff(list_bounds(vectors)), 0).astype(float)
+
+
+def _padded(values: np.ndarray, sizes: np.ndarray, padding: int) -> np.ndarray:
+    """Consecutive lists of the given sizes as the rows of a matrix."""
+    matrix = np.full((len(sizes), sizes.max(initial=0)), padding, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
+    return matrix

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph (Dong et al., 2011) and greedy search on it.
 
-A neighbour of a neighbour is likely to be a neighbour. Each pass joins every node's neighbours, in both
-directions, to their vectors and lets them meet. A search is a series of joins too: each query steps from the best
-nodes that it knows to their neighbours. Nodes and queries are hashed into tiles of bounded size, and a vector
-travels to a tile once, however many there ask for it. Nothing is broadcast or collected but a few entry points.
+A neighbour of a neighbour is likely to be a neighbour. Links that cross tasks would ship a vector for every link in
+every pass and every step, so Spark hashes the nodes into segments of bounded size, and links stay within a segment.
+A vector is then shuffled once to be linked, and once for each block of queries. Every query walks every segment,
+stepping from the best nodes that it knows to their neighbours, and Spark ranks what the walks found.
 Every search measures its recall against brute force on a sample of its queries, and widens until that suffices.
 """
 
@@ -11,23 +11,23 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tickwatch.llm.neighbour_tiles import accept, compare_all, introduce, step
+from tickwatch.llm.neighbour_tiles import compare_all, descend, walk
 from tickwatch.llm.rows import stored, stored_result
 
-# What one task holds at most: requests for a vector, and the distinct vectors that answer them.
-_REQUESTS_PER_TILE = 1 << 20
-_VECTORS_PER_TILE = 1 << 18
-_LEAST_REQUESTS_PER_TILE = 1 << 14
-_OFFERS_PER_MEETING = 4
-_RANDOM_GROUPINGS = 2
-_ENTRY_POINTS = 8
+# What one task holds: about this many nodes, and as many queries.
+_NODES_PER_SEGMENT = 1 << 16
+_WALKERS_PER_BLOCK = 1 << 16
+# A smaller table still gets this many segments, as long as each is worth a task.
+_LEAST_SEGMENTS = 6
+_LEAST_NODES_PER_SEGMENT = 1 << 12
 _RECALL_QUERIES = 512
 _STRIDE_PER_DEGREE = 8
 _QUERIES_PER_BLOCK = 1 << 10
@@ -38,13 +38,17 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """`nodes` (id, vector, links) has each distinct vector under its least id; `members` (id, vec_id) has all rows."""
+    """`nodes` (id, vector, links) has each distinct vector under its least id; `members` (id, vec_id) has all rows.
+
+    The hash of its id puts a node into one of the `segments`, and all its links lead to nodes of that one.
+    """
 
     nodes: DataFrame
     members: DataFrame
     n_nodes: int
     degree: int
     settled: float
+    segments: int
 
 
 def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05) -> NeighbourGraph:
@@ -68,8 +72,9 @@ def search(
 ) -> DataFrame:
     """The `k` nearest found for each (vec_id, embedding): (query_id, rank, vec_id, score).
 
-    A query starts at a few entry points and at the node of its own vector, if there is one. It keeps the best
-    `beam` nodes, steps to the neighbours of `stride` of them at a time, and ends once that many stay the best.
+    A query starts at each segment's entry points and at the node of its own vector, if there is one. It keeps the
+    best `beam` nodes, steps to the neighbours of `stride` of them at a time, and ends once it has stepped from all
+    that it keeps. The segments share `beam` and `stride` equally, but each keeps more than `k` nodes.
     Scores are inner products in double precision, ties go to the smaller `vec_id`, and the row with the query's
     own id is left out. Queries that `build_graph` would not index get no rows.
 
@@ -81,12 +86,17 @@ def search(
         raise ValueError("k must be positive and below beam, and stride must be positive")
     if not 0 <= min_recall <= 1:
         raise ValueError("min_recall must be between 0 and 1")
-    return stored_result(lambda: _widening_search(graph, stored(_usable(queries)), k, beam, stride, min_recall))
+    placed = _usable(queries).join(graph.nodes.select("vector", F.col("id").alias("own")), "vector", "left")
+    return stored_result(lambda: _widening_search(graph, stored(placed), k, beam, stride, min_recall))
 
 
 def _linked(vectors: DataFrame, members: DataFrame, n_nodes: int, degree: int, settled: float) -> NeighbourGraph:
-    nodes = stored_result(lambda: _with_links(_descend(vectors, n_nodes, degree, settled), degree))
-    return NeighbourGraph(nodes, members, n_nodes, degree, settled)
+    to_share_work = min(_LEAST_SEGMENTS, n_nodes // _LEAST_NODES_PER_SEGMENT)
+    segments = max(1, to_share_work, math.ceil(n_nodes / _NODES_PER_SEGMENT))
+    schema = vectors.select("id", "vector", F.lit(None).cast("array<long>").alias("links")).schema
+    grouped = _by_tile(vectors.select("id", "vector", _tile("id", segments)), segments)
+    nodes = stored(grouped.applyInArrow(lambda segment: descend(segment, degree, settled), schema))
+    return NeighbourGraph(nodes, members, n_nodes, degree, settled, segments)
 
 
 def _widening_search(
@@ -95,12 +105,12 @@ def _widening_search(
     # No query can use more copies of a vector than this.
     copies = stored(_ranked(graph.members, W.partitionBy("id").orderBy("vec_id"), k + 1).drop("rank"))
     # Copies of one query count once, so that they cannot crowd the others out of the sample.
-    different = queries.groupBy("vector").agg(F.min("id").alias("id"))
+    different = queries.groupBy("vector", "own").agg(F.min("id").alias("id"))
     sample = stored(different.orderBy(F.hash("id"), "id").limit(_RECALL_QUERIES))
     exact = stored(_nearest_rows(_scan(graph, sample, k + 1), copies, k))
 
-    # After a miss only the sample walks, until a width is found that is worth trying on all queries.
-    walkers = queries
+    # Only the sample walks until a width is found that is worth trying on all queries, unless those are as few.
+    walkers = queries if queries.count() <= _RECALL_QUERIES else sample
     while True:
         nearest = stored_result(lambda: _nearest_rows(_walk(graph, walkers, k + 1, beam, stride), copies, k))
         recall, error = _recall(nearest, exact)
@@ -111,7 +121,7 @@ def _widening_search(
             walkers = queries
             continue
         walkers, beam, stride = sample, 2 * beam, 2 * stride
-        degree = graph.degree if stride <= _STRIDE_PER_DEGREE * graph.degree else 2 * graph.degree
+        degree = graph.degree if stride <= _STRIDE_PER_DEGREE * graph.degree * graph.segments else 2 * graph.degree
         if stride * 2 * degree >= graph.n_nodes:
             _log.info("comparing every query with all %d vectors", graph.n_nodes)
             return _nearest_rows(_scan(graph, queries, k + 1), copies, k)
@@ -131,17 +141,31 @@ def _scan(graph: NeighbourGraph, queries: DataFrame, wanted: int) -> DataFrame:
     """What `_walk` approximates: every block of queries meets every block of nodes."""
     query_blocks = max(1, math.ceil(queries.count() / _QUERIES_PER_BLOCK))
     node_blocks = max(1, math.ceil(graph.n_nodes / _VECTORS_PER_BLOCK))
+    return _meet(queries, query_blocks, graph.nodes.drop("links"), node_blocks, compare_all, wanted)
+
+
+def _walk(graph: NeighbourGraph, queries: DataFrame, wanted: int, beam: int, stride: int) -> DataFrame:
+    """(query_id, id, score) for the best `wanted` nodes of each query."""
+    n_queries, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(cores // graph.segments, n_queries // _QUERIES_PER_BLOCK)
+    query_blocks = max(1, to_fill_cores, math.ceil(n_queries / _WALKERS_PER_BLOCK))
+    share = {"beam": max(wanted, math.ceil(beam / graph.segments)), "stride": math.ceil(stride / graph.segments)}
+    return _meet(queries, query_blocks, graph.nodes, graph.segments, partial(walk, **share), wanted)
+
+
+def _meet(
+    queries: DataFrame, query_blocks: int, nodes: DataFrame, node_blocks: int, find: Callable, wanted: int
+) -> DataFrame:
+    """Give `find` each block of queries with each block of nodes, and keep each query's best `wanted` overall."""
     tiles = query_blocks * node_blocks
 
     def sent(rows: DataFrame, first: Column, n_copies: int, gap: int) -> GroupedData:
         tile = F.explode(F.sequence(first, first + (n_copies - 1) * gap, F.lit(gap)))
-        return _by_tile(rows.select("id", "vector", tile.alias("tile")), tiles)
+        return _by_tile(rows.withColumn("tile", tile), tiles)
 
     asking = sent(queries, _tile("id", query_blocks) * node_blocks, node_blocks, 1)
-    meeting = asking.cogroup(sent(graph.nodes, _tile("id", node_blocks), query_blocks, node_blocks))
-    best = meeting.applyInArrow(
-        lambda tile, nodes: compare_all(tile, nodes, wanted), "query_id long, id long, score double"
-    )
+    meeting = asking.cogroup(sent(nodes, _tile("id", node_blocks), query_blocks, node_blocks))
+    best = meeting.applyInArrow(lambda tile, near: find(tile, near, wanted), "query_id long, id long, score double")
     return _ranked(best, W.partitionBy("query_id").orderBy(F.desc("score"), "id"), wanted).drop("rank")
 
 
@@ -157,91 +181,11 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min("embedding").alias("vector"))
 
 
-def _descend(vectors: DataFrame, n_nodes: int, degree: int, settled: float) -> DataFrame:
-    tiles = _tile_count(vectors, n_nodes, n_nodes * 2 * degree)
-    n_groups = max(1, n_nodes // (2 * degree))
-    hosts = (F.pmod(F.xxhash64("id", F.lit(n)), F.lit(n_groups)) + n * n_groups for n in range(_RANDOM_GROUPINGS))
-    strangers = vectors.select(F.explode(F.array(*hosts)).alias("host"), "id", F.lit(True).alias("fresh"))
-
-    nodes = _improve(_with_empty_shortlist(vectors), strangers, tiles, degree, degree)
-    # A link is only ever replaced by a better one, so the passes come to an end.
-    while True:
-        n_fresh = nodes.select(F.sum(F.size(F.array_remove("fresh", False)))).first()[0] or 0
-        _log.info("%d of %d links changed", n_fresh, n_nodes * degree)
-        if n_fresh <= settled * n_nodes * degree:
-            return nodes
-        nodes = _improve(nodes, _neighbourhoods(nodes, degree), tiles, _OFFERS_PER_MEETING, degree)
-
-
-def _neighbourhoods(nodes: DataFrame, degree: int) -> DataFrame:
-    """(host, id, fresh): each node's shortlist, and the nearest `degree` of the nodes that have it on theirs."""
-    edges = nodes.select("id", F.inline(F.arrays_zip("found", "scores", "fresh")))
-    backward = _ranked(edges, W.partitionBy("found").orderBy(F.desc("scores"), "id"), degree)
-    both_ways = edges.select("id", "found", "fresh").union(backward.select("found", "id", "fresh"))
-    return both_ways.toDF("host", "id", "fresh")
-
-
-def _improve(nodes: DataFrame, neighbourhoods: DataFrame, tiles: int, offers_each: int, degree: int) -> DataFrame:
-    places = F.collect_list(F.struct("host", "fresh")).alias("places")
-    asked = neighbourhoods.groupBy("id", _tile("host", tiles)).agg(places)
-    floor = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf))
-    members = asked.join(nodes.select("id", "vector", floor.alias("floor")), "id")
-    offers = _by_tile(members, tiles).applyInArrow(
-        lambda tile: introduce(tile, offers_each, degree), "id long, found array<long>, scores array<double>"
-    )
-    takers, offered = (_by_tile(rows.select("*", _tile("id", tiles)), tiles) for rows in (nodes, offers))
-    return stored(takers.cogroup(offered).applyInArrow(lambda tile, offers: accept(tile, offers, degree), nodes.schema))
-
-
-def _with_links(nodes: DataFrame, degree: int) -> DataFrame:
-    links = _neighbourhoods(nodes, degree).groupBy("host").agg(F.collect_set("id").alias("links")).toDF("id", "links")
-    return nodes.join(links, "id", "left").select("id", "vector", F.coalesce("links", F.array()).alias("links"))
-
-
-def _walk(graph: NeighbourGraph, queries: DataFrame, wanted: int, beam: int, stride: int) -> DataFrame:
-    """(query_id, id, score) for the best `wanted` nodes of each query."""
-    entry_points = [row.id for row in graph.nodes.select("id").orderBy(F.xxhash64("id")).take(_ENTRY_POINTS)]
-    own_nodes = graph.nodes.select("vector", F.col("id").alias("own"))
-    starts = F.array_compact(F.array("own", *map(F.lit, entry_points))).alias("frontier")
-    walkers = _with_empty_shortlist(queries)
-    walkers = stored(walkers.join(own_nodes, "vector", "left").select(*walkers.columns, starts))
-
-    ended = [walkers.limit(0)]
-    while n_walking := (walking := walkers.filter(F.size("frontier") > 0)).count():
-        tiles = _tile_count(walking, graph.n_nodes, n_walking * stride * 2 * graph.degree)
-        visits = walking.select(F.col("id").alias("asker"), F.explode("frontier").alias("id")).join(graph.nodes, "id")
-        asked = (
-            visits.select("asker", F.explode(F.array_append("links", F.col("id"))).alias("id"))
-            .groupBy("id", _tile("asker", tiles))
-            .agg(F.collect_set("asker").alias("askers"))
-        )
-        candidates = _by_tile(asked.join(graph.nodes.select("id", "vector"), "id"), tiles)
-        meeting = _by_tile(walking.select("*", _tile("id", tiles)), tiles).cogroup(candidates)
-        stepped = meeting.applyInArrow(lambda tile, near: step(tile, near, wanted, beam, stride), walking.schema)
-        walkers = stored(stepped)
-        ended.append(walkers.filter(F.size("frontier") == 0))
-    best = F.inline(F.slice(F.arrays_zip("found", "scores"), 1, wanted))
-    return reduce(DataFrame.union, ended).select("id", best).toDF("query_id", "id", "score")
-
-
-def _with_empty_shortlist(vectors: DataFrame) -> DataFrame:
-    types = {"found": "long", "scores": "double", "fresh": "boolean"}
-    empty = (F.array().cast(f"array<{kind}>").alias(name) for name, kind in types.items())
-    return vectors.select("id", "vector", *empty)
-
-
 def _ranked(rows: DataFrame, order: W, limit: int) -> DataFrame:
     """The first rows of each group. Spark applies the limit before the shuffle too, which thins out a hot group."""
     return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= limit)
 
 
-def _tile_count(rows: DataFrame, n_nodes: int, n_requests: int) -> int:
-    """As few tiles as fill the cores and fit in memory, since each one more is sent many of the same vectors."""
-    to_fill_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_requests // _LEAST_REQUESTS_PER_TILE)
-    capacity = _REQUESTS_PER_TILE if n_nodes <= _VECTORS_PER_TILE else _VECTORS_PER_TILE
-    return max(1, to_fill_cores, math.ceil(n_requests / capacity))
-
-
 def _tile(key: str, tiles: int) -> Column:
     return F.pmod(F.hash(key), F.lit(tiles)).alias("tile")
 
