@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, physical_plan
+from tests.support import AS_IF_HUGE, assert_rows, at, frame, physical_plan
 from tickwatch import schemas
 from tickwatch.operators import backtests
 from tickwatch.operators.baselines import fit_baselines, latest_baselines
@@ -15,6 +16,7 @@ from tickwatch.operators.changes import batch_changes, percent_changes
 from tickwatch.operators.clipping import clipped_baselines
 from tickwatch.operators.detection import detect_anomalies
 from tickwatch.plans.inputs import prices_and_baselines, stock_quotes
+from tickwatch.session import settings
 
 MOVES = "time bigint, code string, percent_change double"
 QUOTES = [
@@ -94,6 +96,18 @@ def test_a_small_spread_around_a_large_mean_is_not_mistaken_for_flat(spark, leve
     assert_rows(flagged, [(40, "A", outlier, 40, stdev, abs(outlier) / stdev)])
 
 
+def test_rolling_windows_take_more_tasks_for_more_rows_and_flag_the_same_moves(spark):
+    dice = random.Random(6)
+    prices = moves(spark, **{code: [dice.gauss(0, 1) ** 3 for _ in range(n)] for code, n in [("HOT", 900), ("B", 100)]})
+    expected = [tuple(row) for row in backtests.rolling_anomalies(prices, window_ms=450).collect()]
+    with settings(spark, {**AS_IF_HUGE, "spark.tickwatch.sortedRowsPerTask": "50"}):
+        windows = backtests._trailing_moments(prices, 450)
+        # 1,000 instants and 550 echoes.
+        assert re.search(r"hashpartitioning\(code#\d+, block#\d+L, _slice#\w+, 31\)", physical_plan(windows))
+        assert expected
+        assert_rows(backtests.rolling_anomalies(prices, window_ms=450), expected)
+
+
 def test_clipping_matches_a_plain_loop(spark, either_scale):
     dice = random.Random(4)
     series = {

@@ -24,6 +24,7 @@ from tickwatch.scale.fence import with_columns_once
 from tickwatch.scale.joins import lookup_join
 from tickwatch.scale.ranges import with_range_no
 from tickwatch.scale.scratch import materialize_if_large
+from tickwatch.scale.sizes import sorting_tasks
 from tickwatch.scale.timeline import Timeline
 
 _MOVE = ("time", "code", "percent_change")
@@ -114,7 +115,8 @@ def _trailing_moments(moves: DataFrame, window_ms: int) -> DataFrame:
         .withColumn("block", interval_start("time", window_ms))
         .filter(F.col("block") <= moves.agg(F.max("time")).scalar())
     )
-    blocks = Timeline(events, ["code", "block"], ["time", "is_echo"])
+    # Spark sizes a task by compressed bytes, but this one holds its rows in four sorts, each wider than the last.
+    blocks = Timeline(events, ["code", "block"], ["time", "is_echo"], sorting_tasks(events))
     halves = with_running_moments(blocks, F.when(~is_echo, moments), F.when(is_echo, moments)).filter(~is_echo)
     windows = with_columns_once(halves, {"window": merge_moments("later", "earlier")})
     return windows.select("code", "time", "moments", "window")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ HOT_BROADCAST_BYTES = Limit("spark.tickwatch.hotBroadcastBytes", 16 << 20)
 # A hot key is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Limit("spark.tickwatch.minSliceRows", 16_384)
 
+# A task that sorts wide rows several times over is given about this many.
+SORTED_ROWS_PER_TASK = Limit("spark.tickwatch.sortedRowsPerTask", 200_000)
+
 # Bounds the cut points, carried values and hot keys that are broadcast, whatever the size of the input.
 _MAX_SLICES = 65_536
 SLICES_PER_PARTITION = 4
@@ -68,9 +72,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def max_slices(spark: SparkSession) -> int:
-    """The most slices worth making: a few per partition, so that hashing evens them out."""
-    return min(_MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
+def max_slices(spark: SparkSession, tasks: int | None = None) -> int:
+    """The most slices worth making: a few per task, by default of a shuffle, so that hashing evens them out."""
+    return min(_MAX_SLICES, SLICES_PER_PARTITION * (tasks or shuffle_partitions(spark)))
+
+
+def sorting_tasks(rows: DataFrame) -> int | None:
+    """How many tasks keep to `SORTED_ROWS_PER_TASK`; None if one would. A frame that is not small is counted."""
+    spark = rows.sparkSession
+    needed = 1 if is_small(rows) else math.ceil(rows.count() / SORTED_ROWS_PER_TASK.of(spark))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
 
 
 def smallest_slice(rows: DataFrame) -> int:

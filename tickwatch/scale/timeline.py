@@ -92,14 +92,14 @@ class Timeline:
 
     Rows that tie in `order` are taken in any order, so they should be interchangeable. A null key is never
     cut, unless it is wrapped in a struct. A large input is read more than once; store it first if it is
-    costly to compute.
+    costly to compute. `tasks` fixes how many tasks sort the rows; by default the session decides.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        self._keys, self._order = list(keys), list(order)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None) -> None:
+        self._keys, self._order, self._tasks = list(keys), list(order), tasks
         # `_hot_rows` is the part of `_rows` whose keys are cut; None if no key is.
         self._rows, self._hot_rows = rows, None
-        cuts = None if is_small(rows) else _plan_cuts(rows, self._keys, self._order)
+        cuts = None if is_small(rows) else _plan_cuts(rows, self._keys, self._order, tasks)
         if cuts is None:
             return
         if cuts.divide_ties:
@@ -117,6 +117,8 @@ class Timeline:
     def add(self, **columns: Running) -> Self:
         """A timeline with one new column per argument. Later calls may use these columns."""
         extended = copy.copy(self)
+        # Later windows find the rows already spread.
+        extended._tasks = None
         if self._hot_rows is None:
             extended._rows = self._within(self._rows, self._keys, columns)
         else:
@@ -132,6 +134,8 @@ class Timeline:
         return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
     def _within(self, rows: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        if self._tasks:
+            rows = rows.repartition(self._tasks, *keys)
         return rows.withColumns(
             {name: running.over(running.value, keys, self._order) for name, running in columns.items()}
         )
@@ -158,12 +162,12 @@ class _Cuts(NamedTuple):
     divide_ties: bool
 
 
-def _plan_cuts(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
+def _plan_cuts(rows: DataFrame, keys: list[str], order: list[str], tasks: int | None) -> _Cuts | None:
     """Choose cut points for every key with two slices' worth of rows; None unless some key overfills a partition.
 
     There are about `max_slices` cut points at most, which bounds them and the values carried across them.
     """
-    most_slices, least_rows = max_slices(rows.sparkSession), smallest_slice(rows)
+    most_slices, least_rows = max_slices(rows.sparkSession, tasks), smallest_slice(rows)
     rate = min(1.0, _SAMPLES_PER_SLICE / least_rows)
 
     with cached(rows.select(*keys, *order).sample(rate, seed=0)) as sample:
