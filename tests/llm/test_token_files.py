@@ -1,8 +1,10 @@
 """Grammar compression, and token files that read back exactly."""
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -14,9 +16,11 @@ from tests.support import assert_rows
 from tickwatch.llm import token_files
 from tickwatch.llm.grammar import Grammar, compress
 from tickwatch.llm.token_files import read_token_documents, read_token_range, write_token_files
+from tickwatch.llm.tokenizer import cut_into_words, encode_words
 from tickwatch.session import settings as spark_settings
 
 PHRASES = st.lists(st.tuples(st.lists(st.integers(0, 4), max_size=4), st.integers(1, 150)), max_size=12)
+FRAGMENTS = st.sampled_from([*" \n\x0b\x1c.,'!sa1Éÿ×İ\u0301\u00a0", "<|endoftext|>"]) | st.characters(codec="utf-8")
 
 
 def as_bytes(ids):
@@ -41,6 +45,24 @@ def test_long_shards_decode_from_anywhere_with_narrow_and_wide_symbols(n_ids):
         assert np.array_equal(grammar.decode(start, stop), ids[start:stop])
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(PHRASES)
+def test_a_whole_shard_decodes_through_the_expansions_of_its_symbols(phrases):
+    ids = [token for phrase, repeats in phrases for token in phrase * repeats]
+    assert Grammar.from_bytes(**compress(np.array(ids, np.int32)).to_bytes()).decode_all().tolist() == ids
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.lists(FRAGMENTS).map("".join), max_size=4))
+def test_words_are_cut_in_place_and_keep_the_ids_of_their_text(tokenizer, texts):
+    batch = pa.array(["skipped", *texts])[1:]
+    words, bounds = cut_into_words(batch)
+    assert not len(words) or words.buffers()[2].address == batch.buffers()[2].address + len("skipped")
+    for text, (start, stop) in zip(texts, pairwise(bounds), strict=True):
+        ids = encode_words(tokenizer, pc.ascii_ltrim_whitespace(words[start:stop])).flatten()
+        assert ids.to_pylist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_most_frequent_pair_becomes_the_first_rule_and_rules_nest():
     grammar = compress(np.array([7, 8, 9] * 1000 + [7, 8]))
     assert grammar.alphabet[grammar.rules[0]].tolist() == [7, 8]

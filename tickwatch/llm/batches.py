@@ -42,8 +42,12 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def take_lists(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of the chosen lists, in the order chosen."""
-    sizes = np.diff(bounds)[chosen]
-    return values[spans(bounds[chosen], sizes)], bounds_of(sizes)
+    sizes, taken = bounds[1:].take(chosen), [values[:0]]
+    for some in chunks(len(chosen)):
+        starts = bounds.take(chosen[some])
+        sizes[some] -= starts
+        taken.append(values.take(spans(starts, sizes[some])))
+    return np.concatenate(taken), bounds_of(sizes)
 
 
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
@@ -88,6 +92,11 @@ def positions_in(values: pa.Array, table: pa.Array) -> np.ndarray:
     return pc.index_in(values, value_set=table).fill_null(-1).to_numpy()
 
 
+def chunks(n_values: int, size: int = 1 << 15) -> Iterator[slice]:
+    """Cut an array into runs short enough for their working arrays to stay in the processor's cache."""
+    return (slice(start, start + size) for start in range(0, n_values, size))
+
+
 def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into at least one slice, each of about `max_bytes` or of one longer text."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]

@@ -9,8 +9,9 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from tickwatch.llm.batches import bounds_of
+from tickwatch.llm.batches import bounds_of, chunks, take_lists
 
 SYMBOLS_PER_MARK = 256
 
@@ -37,12 +38,21 @@ class Grammar(NamedTuple):
 
     def decode(self, start: int, stop: int) -> np.ndarray:
         """The ids from `start` up to `stop`, within the shard. Only the symbols that cover them are expanded."""
-        ids = np.empty(stop - start, "<u4")
         if start == stop:
-            return ids
+            return np.empty(0, "<u4")
         first, last = np.searchsorted(self.marks, start, "right") - 1, np.searchsorted(self.marks, stop)
         symbols = self.sequence[first * SYMBOLS_PER_MARK : last * SYMBOLS_PER_MARK]
-        places = self.marks[first] - start + bounds_of(self.lengths[symbols])[:-1]
+        return self._expand(symbols, start - self.marks[first], stop - start)
+
+    def decode_all(self) -> np.ndarray:
+        """All ids of the shard. Each symbol is expanded once, however often it occurs."""
+        used = np.zeros(len(self.lengths), bool)
+        used[self.sequence] = True
+        bounds = bounds_of(self.lengths * used)
+        return take_lists(self._expand(np.flatnonzero(used), 0, bounds[-1]), bounds, self.sequence)[0]
+
+    def _expand(self, symbols: np.ndarray, skipped: int, n_ids: int) -> np.ndarray:
+        ids, places = np.empty(n_ids, "<u4"), bounds_of(self.lengths[symbols])[:-1] - skipped
         while len(symbols):
             wanted = (places < len(ids)) & (places + self.lengths[symbols] > 0)
             is_rule = symbols >= len(self.alphabet)
@@ -71,7 +81,8 @@ class Grammar(NamedTuple):
 
 def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
     """Replace pairs until none occurs `min_uses` times, which is where a rule pays for itself, or symbols run out."""
-    present = np.bincount(ids) > 0
+    present = np.zeros(ids.max(initial=0) + 1, bool)
+    present[ids] = True
     alphabet = np.flatnonzero(present).astype("<u4")
     symbol = _symbol_type(len(alphabet))
     sequence = (np.cumsum(present) - 1).astype(symbol)[ids]
@@ -86,7 +97,8 @@ def compress(ids: np.ndarray, min_uses: int = 5) -> Grammar:
         rules = np.concatenate([rules, new_rules])
         lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=lengths.dtype)])
         quota *= 2
-    marks = bounds_of(lengths[sequence])[:-1:SYMBOLS_PER_MARK].astype("<i8")
+    spans = np.add.reduceat(lengths[sequence], np.arange(0, len(sequence), SYMBOLS_PER_MARK), dtype=lengths.dtype)
+    marks = bounds_of(spans)[:-1].astype("<i8")
     return Grammar(alphabet, rules, lengths, marks, sequence)
 
 
@@ -101,28 +113,64 @@ def _replace_pairs(
     """One pass: the shorter sequence, its `hopeful` places, and the pairs that its new symbols stand for.
 
     A pair of old symbols never gets more frequent. So once the quota covers all frequent pairs, the next pass
-    need only count the places that had one, and those beside a new symbol.
+    need only count the places that had one, and those beside a new symbol. The given sequence is used up.
     """
-    keys = sequence[1:].astype(f"<u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[:-1]
-    pairs, counts = np.unique(keys[hopeful], return_counts=True)
-    frequent = np.flatnonzero(counts >= min_uses)
-    pairs = pairs[frequent][np.argsort(-counts[frequent], kind="stable")[:quota]]
-
-    ranks, has_hope = np.full(len(keys), _NO_RANK, np.uint16), np.zeros(len(sequence), bool)
-    ranks[hopeful], has_hope[:-1][hopeful] = _ranks(keys[hopeful], pairs)
-    # In a run of one symbol a pair overlaps itself, so only every other one may go.
-    ranks[np.flatnonzero(keys[1:] == keys[:-1]) | 1] = _NO_RANK
-    beside = np.pad(ranks, 1, constant_values=_NO_RANK)
-    places = np.flatnonzero((ranks < beside[:-2]) & (ranks < beside[2:]))
-    ranks = ranks[places]
+    # Read at twice their width, the symbols are the pairs that start at them.
+    keys = np.ndarray(max(len(sequence) - 1, 0), f"<u{2 * sequence.itemsize}", sequence, strides=sequence.strides)
+    keys = np.ascontiguousarray(keys[hopeful])
+    frequent = _frequent(keys, min_uses)
+    pairs = frequent[:quota]
+    ranks, has_hope = _ranks(keys, pairs)
+    places, ranks = _winners(ranks, hopeful)
     useful = np.bincount(ranks, minlength=len(pairs)) >= min_uses
-    places, ranks = places[useful[ranks]], ranks[useful[ranks]]
+    chosen = useful.take(ranks)
+    places, ranks = places[chosen], ranks[chosen]
+
+    stays = np.ones(len(sequence), bool)
+    stays[1:][places] = False
+    sequence[places] = (next_symbol + np.cumsum(useful) - 1).astype(sequence.dtype).take(ranks)
+    if len(frequent) <= quota:
+        hopes = np.zeros(len(sequence), bool)
+        hopes[:-1][hopeful], hopes[places - 1] = has_hope, True
+        hopeful = np.flatnonzero(_kept(hopes.view(np.uint8), stays).view(bool)[:-1])
+    else:
+        hopeful = _EVERYWHERE
+    return _kept(sequence, stays), hopeful, pairs[useful].view(sequence.dtype).reshape(-1, 2)
+
+
+def _frequent(keys: np.ndarray, min_uses: int) -> np.ndarray:
+    """The keys that occur at least `min_uses` times, the most frequent first."""
+    keys = np.sort(keys)
+    later = keys[min_uses - 1 :]
+    firsts = keys[: len(later)]
+    starts_run = firsts == later
+    starts_run[1:] &= firsts[1:] != firsts[:-1]
+    starts = np.flatnonzero(starts_run)
+    counts = np.searchsorted(keys, keys[starts], "right") - starts
+    return keys[starts[np.argsort(-counts, kind="stable")]]
+
+
+def _winners(ranks: np.ndarray, hopeful: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    """Of the `hopeful` places, those whose pair outranks both pairs that it overlaps, and their ranks."""
+    places = np.flatnonzero(ranks != _NO_RANK)
+    ranks = ranks.take(places)
+    if not isinstance(hopeful, slice):
+        places = hopeful.take(places)
+    apart = np.diff(places) > 1
+    # In a run of one symbol a pair overlaps itself, so only every other one may go.
+    runs = np.flatnonzero((ranks[1:] == ranks[:-1]) & ~apart)
+    ranks[runs + 1 - places[runs] % 2] = _NO_RANK
+    wins = ranks != _NO_RANK
+    wins[1:] &= apart | (ranks[1:] < ranks[:-1])
+    wins[:-1] &= apart | (ranks[:-1] < ranks[1:])
+    winners = np.flatnonzero(wins)
+    return places.take(winners), ranks.take(winners)
+
 
-    replaced, stays = sequence.copy(), np.ones(len(sequence), bool)
-    replaced[places] = (next_symbol + np.cumsum(useful) - 1).astype(sequence.dtype)[ranks]
-    stays[places + 1], has_hope[places - 1] = False, True
-    hopeful = np.flatnonzero(has_hope[stays][:-1]) if len(frequent) <= quota else _EVERYWHERE
-    return replaced[stays], hopeful, pairs[useful].view(sequence.dtype).reshape(-1, 2)
+def _kept(values: np.ndarray, stays: np.ndarray) -> np.ndarray:
+    """`values[stays]`, which Arrow does faster for an irregular mask."""
+    mask = pa.Array.from_buffers(pa.bool_(), len(stays), [None, pa.py_buffer(np.packbits(stays, bitorder="little"))])
+    return pa.array(values).filter(mask).to_numpy().copy()
 
 
 def _ranks(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,8 +180,12 @@ def _ranks(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     def slots(values: np.ndarray) -> np.ndarray:
         return values * keys.dtype.type(_SCATTER >> 64 - bits) >> bits - _SLOT_BITS
 
-    taken, winners = np.unique(slots(pairs), return_index=True)
     slot_ranks, slot_keys = np.full(1 << _SLOT_BITS, _NO_RANK, np.uint16), np.zeros(_NO_RANK + 1, keys.dtype)
-    slot_ranks[taken], slot_keys[: len(pairs)] = winners, pairs
-    ranks = slot_ranks.take(slots(keys))
-    return np.where(slot_keys.take(ranks) == keys, ranks, np.uint16(_NO_RANK)), ranks != _NO_RANK
+    np.minimum.at(slot_ranks, slots(pairs), np.arange(len(pairs), dtype=np.uint16))
+    slot_keys[: len(pairs)] = pairs
+    ranks, is_taken = np.empty(len(keys), np.uint16), np.empty(len(keys), bool)
+    for some in chunks(len(keys)):
+        found = slot_ranks.take(slots(keys[some]))
+        is_taken[some] = found != _NO_RANK
+        ranks[some] = found | (slot_keys.take(found) != keys[some]) * np.uint16(_NO_RANK)
+    return ranks, is_taken

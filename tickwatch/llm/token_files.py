@@ -22,19 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tickwatch.llm.batches import (
-    bounds_of,
-    held_back,
-    list_bounds,
-    non_empty,
-    positions_in,
-    slices,
-    split_words,
-    take_lists,
-)
+from tickwatch.llm.batches import bounds_of, held_back, list_bounds, positions_in, slices, take_lists
 from tickwatch.llm.grammar import Grammar, compress
 from tickwatch.llm.rows import document_key
-from tickwatch.llm.tokenizer import BARE_WORDS, cut_at_stops, encode_each, encode_words, word_pattern
+from tickwatch.llm.tokenizer import BARE_WORDS, cut_into_words, encode_each, encode_words, word_pattern
 
 SHARD_SCHEMA = (
     "part int, part_start long, n_tokens long, doc_ids array<long>, doc_sizes array<long>,"
@@ -91,7 +82,7 @@ def read_token_documents(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, grammar in _grammars(batches):
             bounds = bounds_of(np.array(shard["doc_sizes"]))
-            ids = grammar.decode(0, shard["n_tokens"])
+            ids = grammar.decode_all()
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(shard["doc_ids"], pa.int64()),
@@ -155,26 +146,25 @@ def _encode_whole(memo: SimpleNamespace, texts: pa.Array) -> tuple[np.ndarray, n
 
 def _encode_by_words(memo: SimpleNamespace, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The same ids as `_encode_whole`, but the tokenizer only sees words that the memo lacks."""
-    words, text_bounds = split_words(texts)
+    words, text_bounds = cut_into_words(texts.cast(pa.string()))
     words = words.dictionary_encode()
-    parts, part_bounds = non_empty(cut_at_stops(words.dictionary))
-    word_ids, id_bounds = _recall(memo, parts.dictionary_encode())
-    ids, bounds = take_lists(word_ids, id_bounds[part_bounds], words.indices.to_numpy())
+    ids, bounds = take_lists(*_recall(memo, words.dictionary), words.indices.to_numpy())
     return ids, bounds[text_bounds]
 
 
-def _recall(memo: SimpleNamespace, wanted: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the wanted words and their bounds. Those that the memo lacks are encoded and added to it."""
-    words, (known_words, known_ids) = wanted.dictionary, memo.known
+def _recall(memo: SimpleNamespace, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of distinct words and their bounds. Those that the memo lacks are encoded and added to it."""
+    known_words, known_ids = memo.known
     # A shard has far fewer words than the memo, so they are the side that is hashed.
     places, rows = positions_in(known_words, words), np.full(len(words), -1)
     rows[places[places >= 0]] = np.flatnonzero(places >= 0)
     new = np.flatnonzero(rows < 0)
     rows[new] = len(known_words) + np.arange(len(new))
-    known_words = pa.concat_arrays([known_words, words.take(new)])
-    known_ids = pa.concat_arrays([known_ids, encode_words(memo.tokenizer, words.take(new))])
+    new_words = words.take(new)
+    known_words = pa.concat_arrays([known_words, new_words])
+    known_ids = pa.concat_arrays([known_ids, encode_words(memo.tokenizer, pc.ascii_ltrim_whitespace(new_words))])
 
     # Common words turn up first, so a full memo keeps its older half.
     kept = len(known_words) // 2 if known_words.nbytes + known_ids.nbytes > _MEMO_BYTES else len(known_words)
     memo.known = known_words[:kept], known_ids[:kept]
-    return take_lists(known_ids.flatten().to_numpy(), list_bounds(known_ids), rows[wanted.indices.to_numpy()])
+    return take_lists(known_ids.values.to_numpy(), known_ids.offsets.to_numpy(), rows)

@@ -11,13 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickwatch.llm.batches import as_lists
+from tickwatch.llm.batches import as_lists, bounds_of, chunks
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
 # Latin-1 letters stay letters under normalisation and lower-casing, so a token always ends between one and a stop.
 # They are spelled out because Java looks single characters up in a bitmap, but tries ranges one by one.
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_IS_LETTER = np.array([chr(code) in _LETTERS for code in range(0x100)])
 _STOPS = ".,;:!?"
 _ASCII_SPACE = r" \t\n\x0B\f\r"
 # The characters with Unicode's White_Space property.
@@ -28,7 +29,8 @@ BARE_WORDS = rf"[{_LETTERS}]++(?=[{_ASCII_SPACE}{_STOPS}])|[^{_ASCII_SPACE}]+"
 SPACED_WORDS = rf"[{_ANY_SPACE}]*+[^{_ANY_SPACE}]+|[{_ANY_SPACE}]+"
 
 _PROBE = " It's  the\tend, isn't it?\n\nÉté: 12.5 of the x;y!\u00a0 So... \r\n"
-_TEXTS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 17
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -55,9 +57,27 @@ def word_pattern(tokenizer: Tokenizer) -> str | None:
     return None
 
 
-def cut_at_stops(words: pa.Array) -> pa.ListArray:
-    """Cut words between a letter and a stop, as tokenizers for `BARE_WORDS` allow."""
-    return pc.split_pattern(pc.replace_substring_regex(words, f"([{_LETTERS}])([{_STOPS}])", r"\1 \2"), " ")
+def cut_into_words(texts: pa.StringArray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before white space and between a letter and a stop, as tokenizers for `BARE_WORDS` allow.
+
+    Returns the words and their bounds per text. A word keeps the space before it, so that no byte is copied.
+    """
+    texts = texts.fill_null("")
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    data, offsets = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    is_cut = np.empty(len(data) + 1, bool)
+    for some in chunks(len(data), _BYTES_AT_ONCE):
+        part = data[some]
+        is_cut[:-1][some] = (part == ord(" ")) | (part >= ord("\t")) & (part <= ord("\r"))
+        stops = some.start + np.flatnonzero(np.any([part == stop for stop in _STOPS.encode()], axis=0))
+        last, lead = data.take(stops - 1, mode="clip"), data.take(stops - 2, mode="clip")
+        # In UTF-8, the characters from 0xC0 to 0xFF are 0xC3 and their code less 0x40.
+        is_cut[stops] = _IS_LETTER[np.where(last < 0x80, last, (last + 0x40) * (lead == 0xC3))]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets)
 
 
 def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -82,14 +102,23 @@ def encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
         return encode_each(tokenizer, words)
     is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
     plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
-    tokenize, ids, bounds = tokenizer.model.tokenize, [], [0]
-    for word in words.take(plain).to_numpy(zero_copy_only=False):
-        ids += [token.id for token in tokenize(word.translate(spelling))]
-        bounds.append(len(ids))
-    encoded = [as_lists(np.array(ids, np.int32), np.array(bounds)), encode_each(tokenizer, words.take(others))]
+    spelled, ids, sizes = _respelled(words.take(plain), spelling), [], []
+    for tokens in map(tokenizer.model.tokenize, spelled):
+        sizes.append(len(tokens))
+        for token in tokens:
+            ids.append(token.id)
+    encoded = [as_lists(np.array(ids, np.int32), bounds_of(sizes)), encode_each(tokenizer, words.take(others))]
     return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([plain, others])))
 
 
+def _respelled(words: pa.Array, spelling: dict[int, str]) -> list[str]:
+    """What `translate` makes of each word of letters, in one lookup for all of them."""
+    table = np.array([spelling.get(code, "\n") for code in range(0x100)])
+    letters = np.frombuffer("\n".join([*words.to_numpy(zero_copy_only=False), ""]).encode("latin-1"), np.uint8)
+    codes = table.take(letters).view("<u4")
+    return codes.compress(codes > 0).tobytes().decode("utf-32-le").split("\n")[:-1]
+
+
 def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
     """How each letter reaches the model, or None unless a word of letters gets there whole, letter by letter."""
 
