@@ -50,6 +50,23 @@ def test_decoding_skips_unknown_ids_spans_batches_and_needs_no_shuffle(spark, to
     assert "partitioning" not in physical_plan(decoded)
 
 
+def test_plain_columns_reach_python_without_structs(spark, tokenizer, monkeypatch):
+    rows, sent = frame(spark, "doc_id bigint, text string", [(1, "a few words")]), []
+    map_in_arrow = type(rows).mapInArrow
+
+    def recording(source, *arguments):
+        sent.extend(kind for _, kind in source.dtypes)
+        return map_in_arrow(source, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recording)
+    assert_rows(bpe.decode(bpe.encode(rows, tokenizer, 1), tokenizer), [(1, "a</w> few</w> words</w>")])
+    assert sent and not any("struct" in kind for kind in sent)
+
+
+def test_ids_without_any_other_column_decode(spark, tokenizer):
+    assert_rows(bpe.decode(frame(spark, "ids array<int>", [([0, 1],), ([],)]), tokenizer), [('! "',), ("",)])
+
+
 def test_no_rows_give_no_rows(spark, tokenizer):
     assert bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer).isEmpty()
 

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
@@ -35,14 +36,16 @@ _ADDRESS = ["text_hash", "doc_id"]
 _RARE_MARK = b"\xff" * 4
 
 # Handing a value to Python costs far more than a lookup, so each row merges what it finds for this many items.
-_LANES = 12
+# The joins of a row become one Java method; with twelve on strings it is too large for the JVM's quick compiler.
+_WORD_LANES = 6
+_ID_LANES = 12
 _ROWS_AT_ONCE = 1 << 14
 
 # Takes a row's items and the values found for them, null where there is none; gives one value for the row.
 Merger = Callable[[list[Column], list[Column]], Column]
 
-# Takes the head of each document, the values of all their rows in order, and their bounds; gives the result columns.
-Assembler = Callable[[pa.StructArray, pa.Array, np.ndarray], list[pa.Array]]
+# Takes the first row of each document, the values of all rows in order, and their bounds; gives the result columns.
+Assembler = Callable[[pa.RecordBatch, pa.Array, np.ndarray], list[pa.Array]]
 
 
 def encode(
@@ -65,13 +68,15 @@ def encode(
     rare = stored_result(lambda: _rare_ids_per_document(documents, words, common, shared))
 
     work = documents.select(_row_without(documents, "text"), *_address(), "text")
-    places = _look_up(work.join(rare, _ADDRESS, "left"), words, common, _marked_ids, "row", "rare")
+    work = work.join(rare, _ADDRESS, "left")
+    places = _look_up(work, words, common, _WORD_LANES, _marked_ids, "rare_ids", "rare_sizes")
 
-    def assemble(heads: pa.StructArray, found: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
+    def assemble(heads: pa.RecordBatch, found: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
         ids = _fill_in_rare_words(heads, found, bounds)
         return [ids, _as_bytes(ids)] if with_bytes else [ids]
 
-    return _reassemble(places, assemble, "ids array<int>, id_bytes binary" if with_bytes else "ids array<int>")
+    columns = "ids array<int>, id_bytes binary" if with_bytes else "ids array<int>"
+    return _reassemble(places, work.schema["row"], assemble, columns)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -89,7 +94,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def merge(_: list[Column], pieces: list[Column]) -> Column:
         return F.when(F.coalesce(*pieces).isNotNull(), F.concat_ws(separator, *pieces))
 
-    def join_pieces(_: pa.StructArray, runs: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
+    def join_pieces(_: pa.RecordBatch, runs: pa.Array, bounds: np.ndarray) -> list[pa.Array]:
         known = runs.is_valid().to_numpy(zero_copy_only=False)
         texts = pc.binary_join(as_lists(runs.drop_null(), bounds_of(known)[bounds]), separator)
         if decoder is None:
@@ -98,8 +103,9 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return [pa.array(map(decoder.decode, lists), pa.string())]
 
     pieces = F.broadcast(stored(encoded.sparkSession.createDataFrame(table)))
-    places = _look_up(encoded.select(_row_without(encoded, "ids"), "ids"), F.col("ids"), pieces, merge, "row")
-    return _reassemble(places, join_pieces, "text string")
+    work = encoded.select(_row_without(encoded, "ids"), "ids")
+    places = _look_up(work, F.col("ids"), pieces, _ID_LANES, merge)
+    return _reassemble(places, work.schema["row"], join_pieces, "text string")
 
 
 def _address() -> list[Column]:
@@ -128,14 +134,14 @@ def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
 
 
 def _rare_ids_per_document(documents: DataFrame, words: Column, common: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Per address, `rare`: the ids of the document's uncommon words by position, and how many each word has."""
+    """Per address, the `rare_ids` of the document's uncommon words by position, and their number per word."""
     places = documents.select(*_address(), "text").select(*_ADDRESS, F.posexplode(words).alias("position", "word"))
     places = stored(places.join(common, "word", "left_anti"))
     table = stored(_word_table(places.select("word").distinct(), tokenizer).drop("id_bytes"))
     found = places.join(table, "word").groupBy(*_ADDRESS)
     in_order = found.agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("words"))
-    rare = F.struct(F.flatten("words").alias("ids"), F.transform("words", F.size).alias("sizes"))
-    return in_order.select(*_ADDRESS, rare.alias("rare"))
+    sizes = F.transform("words", F.size).alias("rare_sizes")
+    return in_order.select(*_ADDRESS, F.flatten("words").alias("rare_ids"), sizes)
 
 
 def _marked_ids(words: list[Column], id_bytes: list[Column]) -> Column:
@@ -144,16 +150,14 @@ def _marked_ids(words: list[Column], id_bytes: list[Column]) -> Column:
     return F.concat(*map(F.coalesce, id_bytes, marks))
 
 
-def _fill_in_rare_words(heads: pa.StructArray, runs: pa.BinaryArray, bounds: np.ndarray) -> pa.Array:
+def _fill_in_rare_words(heads: pa.RecordBatch, runs: pa.BinaryArray, bounds: np.ndarray) -> pa.Array:
     """Replace the marks among the common words' ids by their document's rare ids, which are in the same order."""
-    rare = pc.struct_field(heads, "rare")
     marked = np.frombuffer(pc.binary_join(as_lists(runs, np.array([0, len(runs)])), b"")[0].as_buffer(), "<i4")
-    sizes = np.ones(len(marked), np.int64)
-    sizes[marked < 0] = pc.struct_field(rare, "sizes").flatten().to_numpy()
-    ids = np.repeat(marked, sizes)
-    ids[ids < 0] = pc.struct_field(rare, "ids").flatten().to_numpy()
-    run_bounds = bounds_of(pc.binary_length(runs).to_numpy() // marked.itemsize)
-    return as_lists(ids, bounds_of(sizes)[run_bounds[bounds]])
+    marks, extra = np.flatnonzero(marked < 0), heads["rare_sizes"].flatten().to_numpy() - 1
+    places = np.repeat(marks - np.arange(len(marks)), extra + 1)
+    ids = np.insert(marked[marked >= 0], places, heads["rare_ids"].flatten().to_numpy())
+    starts = bounds_of(pc.binary_length(runs).to_numpy() // marked.itemsize)[bounds]
+    return as_lists(ids, starts + bounds_of(extra)[np.searchsorted(marks, starts)])
 
 
 def _as_bytes(ids: pa.ListArray) -> pa.Array:
@@ -161,24 +165,30 @@ def _as_bytes(ids: pa.ListArray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
 
 
-def _look_up(work: DataFrame, items: Column, table: DataFrame, merge: Merger, *carried: str) -> DataFrame:
-    """Join each document's items to a broadcast table of (key, value), giving rows (position, head, found).
+def _look_up(work: DataFrame, items: Column, table: DataFrame, n_lanes: int, merge: Merger, *carried: str) -> DataFrame:
+    """Join each document's items to a broadcast table of (key, value), giving rows (position, found, ...).
 
-    A row has what `merge` makes of the values for `_LANES` items in order. A document's rows count from
-    position 0, which also has the `head`: the carried columns and the number of items.
+    A row has what `merge` makes of the values for `n_lanes` items in order. Only a document's first row has the
+    fields of `row` and the `carried` columns, and instead of position 0 it has minus the number of rows. Spark
+    measures an Arrow batch after every row that it adds, which is slow for structs, so these are plain columns.
     """
     work = with_columns_once(work, {"items": F.coalesce(items, F.array())})
     position, n_items = F.col("position"), F.size("items")
-    last = F.floor(F.greatest(n_items - 1, F.lit(0)) / _LANES).cast("int")
-    rows = work.select(*carried, "items", F.explode(F.sequence(F.lit(0), last)).alias("position"))
-    lanes = [F.get("items", position * _LANES + lane) for lane in range(_LANES)]
+    last = F.floor(F.greatest(n_items - 1, F.lit(0)) / n_lanes).cast("int")
+    rows = work.select("row", *carried, "items", F.explode(F.sequence(F.lit(0), last)).alias("position"))
+    lanes = [F.get("items", position * n_lanes + lane) for lane in range(n_lanes)]
     for lane, item in enumerate(lanes):
         rows = rows.join(table.toDF(f"key_{lane}", f"value_{lane}"), item == F.col(f"key_{lane}"), "left")
-    head = F.when(position == 0, F.struct(*carried, n_items.alias("n_items"))).alias("head")
-    return rows.select(position, head, merge(lanes, [F.col(f"value_{lane}") for lane in range(_LANES)]).alias("found"))
+    head = {f"field_{n}": F.col("row")[name] for n, name in enumerate(work.schema["row"].dataType.names)}
+    head |= {name: F.col(name) for name in carried}
+    return rows.select(
+        F.when(position == 0, -1 - last).otherwise(position).alias("position"),
+        merge(lanes, [F.col(f"value_{lane}") for lane in range(n_lanes)]).alias("found"),
+        *(F.when(position == 0, value).alias(name) for name, value in head.items()),
+    )
 
 
-def _reassemble(places: DataFrame, assemble: Assembler, columns: str) -> DataFrame:
+def _reassemble(places: DataFrame, row: StructField, assemble: Assembler, columns: str) -> DataFrame:
     """Fold the rows of `_look_up` back into the carried `row`, with the `columns` that `assemble` makes.
 
     Broadcast joins leave a document's rows together. That saves shuffling every item; the positions are checked,
@@ -188,16 +198,17 @@ def _reassemble(places: DataFrame, assemble: Assembler, columns: str) -> DataFra
     def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_documents(batches):
             positions = batch["position"].to_numpy()
-            starts = np.flatnonzero(positions == 0)
-            heads = batch["head"].take(starts)
-            n_rows = np.maximum(heads.field("n_items").to_numpy() - 1, 0) // _LANES + 1
-            if not np.array_equal(positions, spans(np.zeros_like(starts), n_rows)):
+            starts = np.flatnonzero(positions < 0)
+            heads, n_rows = batch.take(starts), -positions[starts]
+            if not np.array_equal(np.maximum(positions, 0), spans(np.zeros_like(starts), n_rows)):
                 raise RuntimeError("the items of a document did not arrive in order")
             results = assemble(heads, batch["found"], bounds_of(n_rows))
-            yield pa.record_batch([heads.field("row"), *results], ["row", *names])
+            fields = [heads[f"field_{n}"] for n in range(row_type.num_fields)]
+            rows = pa.StructArray.from_arrays(fields, type=row_type) if fields else pa.repeat({}, len(heads))
+            yield pa.record_batch([rows, *results], ["row", *names])
 
     added = StructType.fromDDL(columns)
-    names, row = added.names, StructField("row", places.schema["head"].dataType["row"].dataType)
+    names, row_type = added.names, to_arrow_type(row.dataType)
     folded = places.mapInArrow(held_back(fold), StructType([row, *added]))
     return unpacked(folded, **{name: F.col(name) for name in names})
 
@@ -206,7 +217,7 @@ def _whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Regroup batches into larger ones that end where a document does."""
     pending, n_pending = [], 0
     for batch in batches:
-        start = pc.index(batch["position"], 0).as_py() if n_pending >= _ROWS_AT_ONCE else -1
+        start = pc.index(pc.less(batch["position"], 0), True).as_py() if n_pending >= _ROWS_AT_ONCE else -1
         if start >= 0:
             yield pa.concat_batches([*pending, batch[:start]])
             pending, n_pending, batch = [], 0, batch[start:]

@@ -25,7 +25,7 @@ _ASCII_SPACE = r" \t\n\x0B\f\r"
 _ANY_SPACE = _ASCII_SPACE + r"\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 
 # Both patterns mean the same to Java and to Python.
-BARE_WORDS = rf"[{_LETTERS}]++(?=[{_ASCII_SPACE}{_STOPS}])|[^{_ASCII_SPACE}]+"
+BARE_WORDS = rf"[{_LETTERS}]+(?=[{_ASCII_SPACE}{_STOPS}])|[^{_ASCII_SPACE}]+"
 SPACED_WORDS = rf"[{_ANY_SPACE}]*+[^{_ANY_SPACE}]+|[{_ANY_SPACE}]+"
 
 _PROBE = " It's  the\tend, isn't it?\n\nÉté: 12.5 of the x;y!\u00a0 So... \r\n"
